@@ -76,10 +76,10 @@ CSV_BODIES = [
 
 SITE_CELLS = [
     None,
-    " A ,B,, ,A　",
+    " A ,B,, ,A\u3000",
     "X, X,X,A",
     "O'Hara, it's,say \"no\",both ' and \",back\\slash",
-    "A,\ttab,new\nline,\xa0nbsp,　wide,\x01\x7f​,\U000e0001,é😀",
+    "A,\ttab,new\nline,\xa0nbsp,\u3000wide,\x01\x7f\u200b,\U000e0001,é😀",
 ]
 
 
@@ -165,7 +165,12 @@ def _pages(ids):
             rows.append(page(next(ids), extract, "/bad", feed="cdms_site_list", http_status=502))
     rows.append(page(next(ids), next(ids), feed="cdms_site_list", data=[]))
     rows += [
-        page(next(ids), next(ids), feed=feed, data=[{"name__v": f" N{n % 3}", "modified_date__v": day}])
+        page(
+            next(ids),
+            next(ids),
+            feed=feed,
+            data=[{"name__v": f" N{n % 3}", "modified_date__v": day}],
+        )
         for n, day in enumerate(f"2025-01-{n * 7 % 28 + 1:02d}" for n in range(20))
         for feed in ("ctms_study_list", "person_changes")
     ]
@@ -180,7 +185,11 @@ def _calls(ids):
         for second in (-0.000001, 0, 59.5, 60, 60.000001, 119.5, 120, 300)
     ]
     calls += [("create", 500, 401, EXPIRED), ("create", 700, 500, None), ("verify", 760, 200, "{}")]
-    calls += [("create", 900, 200, "{}"), ("verify", 960.000001, 200, found), ("other", 901, 200, "")]
+    calls += [
+        ("create", 900, 200, "{}"),
+        ("verify", 960.000001, 200, found),
+        ("other", 901, 200, ""),
+    ]
     return [
         {
             "call_id": next(ids),
@@ -220,7 +229,15 @@ def _edge_rows():
     studies = [f"K{n}" for n in range(1, len(LITERAL_CELLS) + 1)]
     long_name = "A very long study name, of far more than thirty-two characters"
     organizations = [None, [], [""], ["", ""], ["null"], ["[]"], ["teshmarind", None], [" a", "a"]]
-    dates = ["2025-02-30", "2025-3-1", "2025-03-01\n", "2024-01-01", "2025-06-30", "2026-01-01", None]
+    dates = [
+        "2025-02-30",
+        "2025-3-1",
+        "2025-03-01\n",
+        "2024-01-01",
+        "2025-06-30",
+        "2026-01-01",
+        None,
+    ]
     times = ["2000-01-01T00:00:00.000Z", "2025-02-30T00:00:00.000Z", "2025-03-09T02:30:00.000Z", ""]
     return {
         "api_pages": _pages(ids),
@@ -233,12 +250,27 @@ def _edge_rows():
         + [pending_study("E-old", times[0]), pending_study("E-id", times[2], external_id__v="")],
         "cdms_studies": [
             {"id": f"C{n}", "name__v": name, "status__v": ACTIVE}
-            for n, name in enumerate(["K1", "k1", " K1", "K2", long_name, "", "name__v", "a\r\nb", "#"])
+            for n, name in enumerate(
+                ["K1", "k1", " K1", "K2", long_name, "", "name__v", "a\r\nb", "#"]
+            )
         ],
         "sites": [
-            {"id": f"W{n}", "source_system": system, "study__v": "C0", "name__v": name, "status__v": ACTIVE}
+            {
+                "id": f"W{n}",
+                "source_system": system,
+                "study__v": "C0",
+                "name__v": name,
+                "status__v": ACTIVE,
+            }
             for n, (system, name) in enumerate(
-                [("cdms", "A"), ("cdms", "A"), ("cdms", None), ("cdms", "😀"), ("cdms", "￮"), ("x", "B")]
+                [
+                    ("cdms", "A"),
+                    ("cdms", "A"),
+                    ("cdms", None),
+                    ("cdms", "😀"),
+                    ("cdms", "\uffee"),
+                    ("x", "B"),
+                ]
             )
         ],
         "site_list_rows": [
@@ -247,27 +279,44 @@ def _edge_rows():
             for kind, column in (("study_sites", "sites__vr"), ("site_studies", "study__vr"))
         ],
         "import_rows": [
-            {"row_id": next(ids), "upload_id": -1, "uploaded_at": T0, "user_name": "new %s", **cells}
+            {
+                "row_id": next(ids),
+                "upload_id": -1,
+                "uploaded_at": T0,
+                "user_name": "new %s",
+                **cells,
+            }
             for study in [*studies, "A", "B", None, "K", "K1😀", long_name[1:-1], long_name + "xyz"]
             for cells in ({"study": study, "site_access": sites} for sites in SITE_CELLS)
         ]
         + [
-            {"row_id": next(ids), "upload_id": -2, "uploaded_at": T0, "user_name": name, "study": "K1"}
+            {
+                "row_id": next(ids),
+                "upload_id": -2,
+                "uploaded_at": T0,
+                "user_name": name,
+                "study": "K1",
+            }
             for name in ['a "b",\r\n\\ c\r', " 007 ", "NA", *(f"user {n}" for n in range(30))]
         ],
         "csv_files": [
             csv_file(next(ids), kind, header + body.format("new"))
             for kind, header in [
-                ("template", '﻿"User Name",Study,Site Access'),
+                ("template", '\ufeff"User Name",Study,Site Access'),
                 ("template", "\n\nStudy,Study,user name"),
                 ("study_list", "name__v,global_id__sys,external_id__v"),
             ]
             for body in CSV_BODIES
         ]
-        + [csv_file(next(ids), "template", text) for text in (None, "", "﻿\r\n", "User Name")]
+        + [csv_file(next(ids), "template", text) for text in (None, "", "\ufeff\r\n", "User Name")]
         + [csv_file(next(ids), "notes", "User Name\nx")],
         "user_accounts": [
-            {"account_id": next(ids), "source_system": system, "user_name__v": f"c{n}", "user_email__v": f"C{n + 1} "}
+            {
+                "account_id": next(ids),
+                "source_system": system,
+                "user_name__v": f"c{n}",
+                "user_email__v": f"C{n + 1} ",
+            }
             for n, system in enumerate(["ctms", "cdms", "x"] * 20)
         ],
         "study_persons": [

@@ -32,7 +32,7 @@ def grouped(rows, key, order):
 def parse_csv(content):
     """The header and the records (as dicts) of a file, read character by character; else None."""
     lines, cells, cell, state = [], [], [], "line start"
-    text = (content or "").removeprefix("﻿") + "\n"
+    text = (content or "").removeprefix("\ufeff") + "\n"
     for at, char in enumerate(text):
         if state == "quoted":
             state = "closed" if char == '"' else state
@@ -197,7 +197,9 @@ def validation_error_summary(source):
             "held_rows": sum(not row["errors"] and not row["released"] for row in rows),
             "error_rate": sum(bool(row["errors"]) for row in rows) / len(rows),
         }
-        for study, rows in grouped(validate(source, listed_lookup(source)), "study", "row_no").items()
+        for study, rows in grouped(
+            validate(source, listed_lookup(source)), "study", "row_no"
+        ).items()
     ]
 
 
@@ -257,7 +259,9 @@ def csv_header_check(source):
             verdict = "MISSING" if file["content"] is None else "UNREADABLE"
             required = optional = records = None
             if parsed:
-                required, optional = (",".join(h for h in hs if h not in parsed[0]) for hs in headers)
+                required, optional = (
+                    ",".join(h for h in hs if h not in parsed[0]) for hs in headers
+                )
                 records = len(parsed[1])
                 verdict = "MISSING_COLUMNS" if required else "OK" if records else "EMPTY"
             result.append(
@@ -300,7 +304,9 @@ def template_file_validate(source):
         messages = [
             error["message"]
             for row_no, record in enumerate(records, start=2)
-            for error in check(row_no, record["User Name"], record["Study"], record["Site Access"])[:1]
+            for error in check(
+                row_no, record["User Name"], record["Study"], record["Site Access"]
+            )[:1]
         ]
         refusal = "NO_USER_COLUMN" if parsed else "UNREADABLE"
         result.append(
@@ -372,7 +378,9 @@ def study_create_reconcile(source):
             outcome = "FAILED"
             reason = "Created but not found" if accepted else "Creation request failed"
         result.append({**request, "outcome": outcome, "reason": reason})
-    return pick(result, "file_id", "row_no", "study_master_name", "external_id", "outcome", "reason")
+    return pick(
+        result, "file_id", "row_no", "study_master_name", "external_id", "outcome", "reason"
+    )
 
 
 def study_create_resume(source):

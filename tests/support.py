@@ -101,3 +101,11 @@ def written_csv(path):
 def written_json(path):
     files = sorted(Path(path).rglob("*.txt"))
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+class Stop(BaseException):
+    """The end of the process, which no handler in a job gets to see."""
+
+
+def stop(*_arguments, **_options):
+    raise Stop

@@ -1,4 +1,4 @@
-"""Spark jobs that keep a data-capture system (CDMS) in step with a trial-management system (CTMS)."""
+"""Spark jobs that sync a trial-management system (CTMS) to a data-capture system (CDMS)."""
 
 import sys
 

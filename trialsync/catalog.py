@@ -11,7 +11,7 @@ from trialsync.plans.persons import estimates, history, onboarding, oversight, p
 from trialsync.plans.runs import audit, duration
 from trialsync.plans.studies import class_model, portfolio, sync
 from trialsync.plans.studies import from_pages as study_pages
-from trialsync.plans.templates import files, imports, quality, validate
+from trialsync.plans.templates import files, imports, ingest, quality, validate
 from trialsync.streaming import calls, pages, persons, studies, templates
 
 SUBJECTS = {
@@ -50,6 +50,7 @@ SUBJECTS = {
         estimates.approx_landing_lag,
     ),
     "Import templates": (
+        ingest.csv_folder_ingest,
         files.csv_header_check,
         files.csv_template_ingest,
         files.template_file_validate,

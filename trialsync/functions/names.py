@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from trialsync.functions.text import non_empty
 
-# Cyrillic letters, and Latin letters that Unicode does not decompose, as single plain letters.
-_ROMANISED = dict(zip("абвгдеёжзийклмнопрстуфхцчшщыэюяøæœłđðß", "abvgdeezziiklmnoprstufhccssyeuaoaoldds"))
+# Cyrillic letters, and Latin letters that Unicode does not decompose, and their plain letters.
+_FOREIGN = "абвгдеёжзийклмнопрстуфхцчшщыэюяøæœłđðß"
+_ROMANISED = "abvgdeezziiklmnoprstufhccssyeuaoaoldds"
 
 # Plain letters that stand for the same sound in different spellings.
 _SAME_SOUND = {"c": "k", "q": "k", "j": "i", "y": "i", "w": "v"}
@@ -17,8 +18,9 @@ _SAME_SOUND = {"c": "k", "q": "k", "j": "i", "y": "i", "w": "v"}
 def _plain_letters() -> dict[str, str]:
     accented = (chr(code) for code in range(0xDF, 0x250))
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in accented}
-    letters = {k: v for k, v in bases.items() if k.islower() and v.isascii()} | _ROMANISED
-    return {letter: _SAME_SOUND.get(plain, plain) for letter, plain in letters.items()} | _SAME_SOUND
+    letters = {letter: base for letter, base in bases.items() if base.isascii() and base.islower()}
+    letters.update(zip(_FOREIGN, _ROMANISED, strict=True))
+    return {letter: _SAME_SOUND.get(base, base) for letter, base in letters.items()} | _SAME_SOUND
 
 
 _PLAIN_LETTERS = _plain_letters()

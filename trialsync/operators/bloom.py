@@ -29,8 +29,8 @@ class BloomFilter:
     def build(cls, rows: DataFrame, column: str) -> "BloomFilter":
         """Summarise a text column. Repeated texts only make the filter more exact."""
         word_count = rows.count() // _TEXTS_PER_WORD + 1
-        words = rows.groupBy(_word_no(column, word_count)).agg(F.bit_or(_bits(column)).alias("bits"))
-        return cls(words, word_count)
+        bits = F.bit_or(_bits(column)).alias("bits")
+        return cls(rows.groupBy(_word_no(column, word_count)).agg(bits), word_count)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BloomFilter":

@@ -68,6 +68,6 @@ def _jump(nodes: DataFrame) -> DataFrame:
         if reached.isEmpty():
             return nodes.join(ranked, "node")
         ranked = ranked.unionByName(reached)
-        two_steps = lookup(links.toDF("node", "via"), links.toDF("via", "next_node"), ["via"], "inner")
-        links = materialize(two_steps.select("node", "next_node"))
+        first, second = links.toDF("node", "via"), links.toDF("via", "next_node")
+        links = materialize(lookup(first, second, ["via"], "inner").select("node", "next_node"))
         stride *= 2

@@ -9,17 +9,23 @@ fixed number of segments.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialsync.session import shuffle_partitions
+from trialsync.operators.rows import spread
+from trialsync.storage.workspace import materialize
 
 MAX_DISTANCE = 2
 
 _LONGEST_SHORT_TEXT = 32
 _SEGMENTS = 16
 
+_BYTES_PER_KEY = 32
+_MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def near_matches(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """All (``query``, ``target``, ``distance``) within distance 2, from two one-column frames."""
-    queries, targets = _spread(queries), _spread(targets)
+    queries, targets = (
+        materialize(spread(texts.toDF("text").distinct())) for texts in (queries, targets)
+    )
     length = F.length("text")
 
     short_targets = _character_keys(targets.where(length <= _LONGEST_SHORT_TEXT))
@@ -28,19 +34,16 @@ def near_matches(queries: DataFrame, targets: DataFrame) -> DataFrame:
     target_keys = short_targets.union(_segment_keys(targets, stretches=[0]))
     query_keys = short_queries.union(_segment_keys(queries, stretches=[-1, 0, 1]))
 
-    # Spark does not see that keys multiply the rows, and must not broadcast on its estimate.
-    candidates = query_keys.toDF("query", "key").join(
-        target_keys.toDF("target", "key").hint("merge"), "key"
+    # Spark's estimate misses that keys multiply the rows, so their size is measured instead.
+    query_bytes = query_keys.agg(F.sum(F.octet_length("text") + _BYTES_PER_KEY)).first()[0] or 0
+    strategy = "broadcast" if query_bytes <= _MAX_BROADCAST_BYTES else "merge"
+    candidates = target_keys.toDF("target", "key").join(
+        query_keys.toDF("query", "key").hint(strategy), "key"
     )
     distance = F.levenshtein("query", "target", MAX_DISTANCE).alias("distance")
     return candidates.select("query", "target", distance).where("distance >= 0").distinct()
 
 
-def _spread(texts: DataFrame) -> DataFrame:
-    """The distinct texts over all tasks: they are small, but much work follows for each."""
-    return texts.toDF("text").repartition(shuffle_partitions(texts.sparkSession), "text").distinct()
-
-
 def _key(start_1: Column, end_1: Column, start_2: Column, end_2: Column) -> Column:
     """The hash of the text without two gaps, given as half-open offsets from 0."""
     text = F.col("text")
@@ -49,13 +52,20 @@ def _key(start_1: Column, end_1: Column, start_2: Column, end_2: Column) -> Colu
 
 
 def _character_keys(texts: DataFrame) -> DataFrame:
-    # Gaps past the end cut nothing, which gives the keys with one or no character missing.
-    length = F.length("text")
-    keys = F.transform(
-        F.sequence(F.lit(0), length),
-        lambda i: F.transform(F.sequence(i + 1, length + 1), lambda j: _key(i, i + 1, j, j + 1)),
+    """Gaps past the end cut nothing, which gives the keys with one or no character missing."""
+    length, i, j = F.length("text"), F.col("i"), F.col("j")
+
+    def starts_run(at: Column) -> Column:
+        """Cutting a later one of several equal characters would only repeat a key."""
+        return F.substring("text", at + 1, 1) != F.substring("text", at, 1)
+
+    return (
+        texts.withColumn("i", F.explode(F.sequence(F.lit(0), length)))
+        .where((i == 0) | starts_run(i))
+        .withColumn("j", F.explode(F.sequence(i + 1, length + 1)))
+        .where((j == i + 1) | starts_run(j))
+        .select("text", _key(i, i + 1, j, j + 1))
     )
-    return texts.select("text", F.explode(F.array_distinct(F.flatten(keys))))
 
 
 def _segment_keys(texts: DataFrame, stretches: list[int]) -> DataFrame:
@@ -66,7 +76,8 @@ def _segment_keys(texts: DataFrame, stretches: list[int]) -> DataFrame:
         return (segment.cast("bigint") * target_length / _SEGMENTS).cast("int")
 
     def key(i: Column, j: Column) -> Column:
-        return _key(offset(i), offset(i + 1) + first, offset(j) + first, offset(j + 1) + first + second)
+        first_gap = (offset(i), offset(i + 1) + first)
+        return _key(*first_gap, offset(j) + first, offset(j + 1) + first + second)
 
     keys = F.transform(
         F.sequence(F.lit(0), F.lit(_SEGMENTS - 2)),

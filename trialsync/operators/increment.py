@@ -10,23 +10,24 @@ from trialsync.storage.sync_state import Run, SyncState
 
 def sync_increment(
     state: SyncState,
-    select: Callable[[str], DataFrame],
-    export: Callable[[DataFrame, Run], None],
+    select: Callable[[Run], DataFrame],
+    export: Callable[[DataFrame, Run], None] | None = None,
 ) -> tuple[DataFrame, Run]:
     """Run one sync and return its rows and its run record.
 
-    ``select`` gives the rows that changed after a watermark, with their ``modified_date__v``.
-    They are read more than once, so it should checkpoint them if they are costly. The watermark
-    moves only after ``export`` has returned: a stop in between repeats the run and loses nothing.
-    An empty increment exports nothing and keeps the watermark.
+    ``select`` gives the rows that changed after the run's ``watermark_before``, with their
+    ``modified_date__v``. They are read more than once, so it should checkpoint costly rows, or
+    write them itself in place of an ``export``. The watermark moves last: a stop before that
+    repeats the run and loses nothing. An empty increment exports nothing and keeps the watermark.
     """
     run = state.begin()
     try:
-        rows = select(run.watermark_before)
+        rows = select(run)
         row_count, newest = rows.agg(F.count("*"), F.max("modified_date__v")).first()
         if row_count == 0:
             return rows, state.finish(run, "EMPTY")
-        export(rows, run)
+        if export:
+            export(rows, run)
         newest = max(newest, run.watermark_before)
         state.store_watermark(run, newest)
     except Exception as error:

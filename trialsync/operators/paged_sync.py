@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsync.sources.pages import EXTRACT, complete_records, incomplete_extracts
@@ -32,11 +32,14 @@ def sync_pages(
     return records
 
 
-def advance_watermarks(rows: DataFrame, column: str, path: str) -> DataFrame:
-    """Raise the stored ``watermark`` of each connector and feed to the column's greatest value."""
+def stored_watermarks(spark: SparkSession, path: str) -> DataFrame:
+    """The ``watermark`` of each connector and feed that has one."""
+    return SnapshotTable(spark, path).read("connector_id bigint, feed string, watermark string")
 
-    def greatest(marks: DataFrame) -> DataFrame:
-        return marks.groupBy("connector_id", "feed").agg(F.max("watermark").alias("watermark"))
 
-    marks = rows.select("connector_id", "feed", F.col(column).alias("watermark")).dropna()
-    return SnapshotTable(rows.sparkSession, path).merge(marks, greatest)
+def advance_watermarks(rows: DataFrame, column: str, path: str) -> None:
+    """Raise the stored watermark of each connector and feed to the column's greatest value."""
+    spark, feed = rows.sparkSession, ("connector_id", "feed")
+    marks = stored_watermarks(spark, path).union(rows.select(*feed, column).dropna())
+    greatest = marks.groupBy(*feed).agg(F.max("watermark").alias("watermark"))
+    SnapshotTable(spark, path).replace(greatest)

@@ -1,18 +1,25 @@
 """Cutting template rows into bulk-import request bodies of bounded size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsync.functions.template import under_headers
-from trialsync.operators.running import GroupOrder, running_count
+from trialsync.operators.running import GroupOrder, running_sum
 
 
-def number_batches(rows: DataFrame, group: str, order: str, batch_size: int) -> DataFrame:
-    """Add ``batch_no``, from 1 in each group; only a group's last batch may be smaller."""
+def number_batches(
+    rows: DataFrame, order: GroupOrder, batch_size: int, only: Column | None = None
+) -> DataFrame:
+    """Add ``batch_no``, from 1 in each group; only a group's last batch may be smaller.
+
+    Rows that do not meet ``only`` are in no batch.
+    """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    counted = GroupOrder.of(rows, [group], order).scan(rows, batch_no=running_count().exclusive())
-    return counted.withColumn("batch_no", F.expr(f"int(batch_no div {batch_size:d} + 1)"))
+    only = F.lit(True) if only is None else only
+    counted = order.scan(rows, rows_before=running_sum(only.cast("int")).exclusive())
+    batch_no = F.when(only, F.expr(f"int(rows_before div {batch_size:d} + 1)"))
+    return counted.withColumn("batch_no", batch_no).drop("rows_before")
 
 
 def batch_payloads(rows: DataFrame, group: str, order: str) -> DataFrame:

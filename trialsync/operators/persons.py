@@ -84,12 +84,13 @@ def site_staff(
 
     picks = directories.pick_lists.select("id", "name__v")
     external_types = picks.where(name != rules.INTERNAL_PERSON_TYPE)
+    mapped_roles = picks.where(name.isin(*role_map))
     studies = directories.studies.select("id", "name__v", "status__v")
     sites = directories.sites.select("id", "name__v")
 
     staff = assignments.where(F.col("previous_study_state__c") == rules.RUNNING_STUDY_STATE)
     staff = resolve(staff, "person_type__c", external_types, "person_type__cr", "inner")
-    staff = resolve(staff, "team_role__v", picks.where(name.isin(*role_map)), "team_role__vr", "inner")
+    staff = resolve(staff, "team_role__v", mapped_roles, "team_role__vr", "inner")
     if "study_country__clin" in assignments.columns:
         staff = resolve(staff, "study_country__clin", picks, "study_country__clinr", "left")
     staff = resolve(staff, "study__clin", studies, "study__clinr", "left")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 # Few rows per batch, as each may hold a whole response.
 _ROWS_PER_BATCH = 256
 
-# Spark numbers a task's rows in 33 bits; this leaves 11 bits for the task and the rest for the wave.
+# Spark numbers a task's rows in 33 bits. The next 11 bits are for the task, the rest for the wave.
 _WAVE_SHIFT = 44
 MAX_CONNECTIONS = 2048
 

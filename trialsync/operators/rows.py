@@ -1,4 +1,4 @@
-"""Small operators on rows: newest versions, splitting a backfill, computing a column once."""
+"""Small operators on rows: newest versions, loads of a backfill, and control over costly work."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -6,6 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialsync.session import shuffle_partitions
+
 
 def latest(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """The whole row with the greatest ``order`` per key.
@@ -32,6 +34,11 @@ def split_loads(rows: DataFrame, sequence: str, loads: int) -> list[DataFrame]:
     return [rows.where(F.col(sequence).between(start, end - 1)) for start, end in pairwise(starts)]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all tasks. Spark sizes tasks by bytes, too few for small but costly rows."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession))
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as parsed text, in a way that evaluates them once per row.
 

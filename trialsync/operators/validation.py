@@ -46,47 +46,47 @@ def check_rows(
     *,
     user_column: str = "user_name",
     sites_per_study: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Check template rows against (``study``, ``site``) pairs and a :func:`login_roster`.
 
-    Returns ``row_key``, the tidy ``user_name`` and ``study``, ``code`` and ``detail`` of the first
-    failing check ('OK' and null if none fails), and ``errors``, all failing checks in order.
+    Returns ``row_key``, ``keep``, the tidy ``user_name`` and ``study``, ``code`` and ``detail`` of
+    the first failing check ('OK' and null if none fails), and ``errors``, all failing checks.
 
     A site has to belong to the row's study. Without ``sites_per_study``, studies and sites are
     independent lists and the study may be left blank.
     """
-    rows = rows.select(
-        *row_key,
-        tidy(user_column).alias("user_name"),
-        tidy("study").alias("study"),
-        tidy("site_access").alias("site_access"),
+    rows = rows.withColumns(
+        {"user_name": tidy(user_column), "study": tidy("study"), "site_access": tidy("site_access")}
     )
     unknown = _unknown_names(rows, row_key, study_sites, sites_per_study)
     users = lookup(rows, roster.select("user_name", "presence"), ["user_name"])
     checked = users.join(unknown, list(row_key), "left")
 
     user, study, presence = F.col("user_name"), F.col("study"), F.col("presence")
+    study_detail = F.format_string(UNKNOWN_STUDY, study, user)
     sites = printed_list("unknown_sites")
     if sites_per_study:
         site_detail = F.format_string(UNKNOWN_STUDY_SITES, sites, study, user)
     else:
         site_detail = F.format_string(UNKNOWN_SITES, sites, user)
     systems = F.when(presence == "BOTH", BOTH_SYSTEMS).otherwise(presence)
-    checks = [
-        (F.col("unknown_study"), F.lit("STUDY"), F.format_string(UNKNOWN_STUDY, study, user)),
-        (F.array_size("unknown_sites") > 0, F.lit("SITE"), site_detail),
-        (presence.isNotNull(), presence, F.format_string(EXISTING_USER, user, systems)),
-    ]
-    errors = [
-        F.when(fails, F.struct(F.lit(no).alias("check_no"), code.alias("code"), text.alias("detail")))
-        for no, (fails, code, text) in enumerate(checks, start=1)
-    ]
+    user_detail = F.format_string(EXISTING_USER, user, systems)
+    errors = F.array(
+        F.when(F.col("unknown_study"), _error(1, F.lit("STUDY"), study_detail)),
+        F.when(F.array_size("unknown_sites") > 0, _error(2, F.lit("SITE"), site_detail)),
+        F.when(presence.isNotNull(), _error(3, presence, user_detail)),
+    )
     first = F.get("errors", 0)
     return checked.select(
-        *row_key, "user_name", "study", F.array_compact(F.array(*errors)).alias("errors")
+        *row_key, *keep, "user_name", "study", F.array_compact(errors).alias("errors")
     ).withColumns({"code": F.coalesce(first["code"], F.lit("OK")), "detail": first["detail"]})
 
 
+def _error(check_no: int, code: Column, detail: Column) -> Column:
+    return F.struct(F.lit(check_no).alias("check_no"), code.alias("code"), detail.alias("detail"))
+
+
 def _unknown_names(
     rows: DataFrame, row_key: Sequence[str], study_sites: DataFrame, sites_per_study: bool
 ) -> DataFrame:

@@ -26,7 +26,7 @@ def link_accounts(accounts: DataFrame) -> DataFrame:
     components = connected_components(tokens.select("login", "address"))
     linked = lookup(tokens.withColumn("node", F.coalesce("login", "address")), components, ["node"])
     identity = F.coalesce("component", "node").alias("identity")
-    return materialize(linked.select(*tokens.columns, identity))
+    return linked.select(*tokens.columns, identity)
 
 
 def account_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
@@ -34,7 +34,7 @@ def account_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 
     A cluster is named after its least account id.
     """
-    accounts = link_accounts(read_table(spark, source, "user_accounts"))
+    accounts = materialize(link_accounts(read_table(spark, source, "user_accounts")))
     clusters = accounts.groupBy("identity").agg(
         F.min("account_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),

@@ -9,8 +9,6 @@ The model learns from the people whose address is a handle, as their accounts ar
 handle is hidden from them, and a candidate is right if it is linked to it.
 """
 
-from itertools import combinations
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,72 +17,76 @@ from pyspark.sql import functions as F
 from trialsync.functions.names import address_traits, initial, surname_key
 from trialsync.functions.text import folded, non_empty, tidy
 from trialsync.operators.joins import lookup
-from trialsync.operators.persons import current_assignments
-from trialsync.operators.rows import compute_once
+from trialsync.operators.rows import compute_once, spread
 from trialsync.plans.accounts.identities import link_accounts
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
 from trialsync.storage.workspace import materialize, output_folder
 
-_DETAILS = ("initial", "number", "domain")
-_TRAITS = ("surname", *_DETAILS)
+# A pattern is a set of traits, written as the sum of their bits.
+_TRAIT_BITS = {"initial": 1, "number": 2, "domain": 4, "surname": 8}
 
-# The surname with any of the details, or all of the details under a new surname.
-_PATTERNS = [
-    *(("surname", *details) for size in range(4) for details in combinations(_DETAILS, size)),
-    _DETAILS,
-]
+# Candidates agree in all but the surname, or in the surname and any of the other traits.
+_NEW_SURNAME = 7
+_PATTERNS = (_NEW_SURNAME, *range(8, 16))
 
 # One in this many of the people with a known account is kept from training, to measure the model.
 _HOLD_OUT_ONE_IN = 5
 
 
 def _handles(accounts: DataFrame) -> DataFrame:
-    named = link_accounts(accounts).select("*", F.explode(F.array("login", "address")).alias("handle"))
+    """Each distinct login or address, with its identity and the first account that has it."""
+    named = link_accounts(accounts).withColumn("handle", F.explode(F.array("login", "address")))
     handles = named.dropna(subset="handle").groupBy("handle", "identity")
-    return materialize(handles.agg(F.min("account_id").alias("account_id")))
+    return materialize(spread(handles.agg(F.min("account_id").alias("account_id"))))
 
 
 def _people(changes: DataFrame, handles: DataFrame) -> DataFrame:
     """One row per address, or per name without one, with the account that has this address."""
-    current = current_assignments(changes, "email__clin", "first_name__v", "last_name__v").select(
+    spellings = changes.select("email__clin", "first_name__v", "last_name__v").distinct()
+    spellings = spellings.select(
         non_empty(folded("email__clin")).alias("address"),
         tidy("first_name__v").alias("first_name"),
         tidy("last_name__v").alias("last_name"),
     )
     person = F.coalesce("address", folded(F.concat_ws(" ", "first_name", "last_name")))
     people = (
-        current.groupBy(person.alias("person"))
+        spellings.groupBy(person.alias("person"))
         .agg(F.max(F.struct("address", "last_name", "first_name")).alias("fullest"))
         .where(F.col("person") != "")
         .select("person", "fullest.*")
     )
     known = handles.toDF("address", "own_identity", "own_account_id")
-    return materialize(lookup(people, known, ["address"]))
+    return materialize(spread(lookup(people, known, ["address"])))
 
 
 def _pattern_keys(traits: DataFrame, *keep: str) -> DataFrame:
     """One row per ``pattern`` for which a row has all the traits, with their values as ``key``."""
-    texts = (
-        F.concat(*(F.concat(F.lit(f" {trait}="), trait) for trait in pattern)) for pattern in _PATTERNS
-    )
-    keyed = traits.select(*keep, F.posexplode(F.array(*texts)).alias("pattern", "text"))
-    return keyed.dropna(subset="text").select(*keep, "pattern", F.xxhash64("text").alias("key"))
+
+    def keyed(pattern: int) -> Column:
+        names = [trait for trait, bit in _TRAIT_BITS.items() if pattern & bit]
+        known = " AND ".join(f"{name} IS NOT NULL" for name in names)
+        key = f"CASE WHEN {known} THEN xxhash64({pattern}, {', '.join(names)}) END"
+        return F.expr(f"struct({pattern} AS pattern, {key} AS key)")
+
+    return traits.select(*keep, F.inline(F.array(*map(keyed, _PATTERNS)))).dropna(subset="key")
 
 
 def _probes(people: DataFrame) -> DataFrame:
-    """The pattern keys of people, under the surname of their address and that of their name."""
+    """The keys of people, under the surname in their address (``variant`` 0) and in their name."""
     traits = address_traits(F.col("address"))
     traits["initial"] = F.coalesce(traits["initial"], initial(F.col("first_name")))
     surnames = F.array_distinct(F.array(traits.pop("surname"), surname_key(F.col("last_name"))))
-    described = compute_once(people, **traits).select(
-        "*", F.xxhash64("address").alias("own_id"), F.posexplode(surnames).alias("variant", "surname")
-    )
+    described = compute_once(people, own_id=F.xxhash64("address"), **traits)
+    described = described.select("*", F.posexplode(surnames).alias("variant", "surname"))
     return _pattern_keys(described, "person", "own_id", "own_identity", "variant")
 
 
 def _candidates(people: DataFrame, handles: DataFrame) -> DataFrame:
-    """Per person and pattern, one agreeing handle other than their own, and how many agree."""
+    """The handles other than their own that stand for a person's groups.
+
+    Each comes with all the traits in which it agrees, and the number of handles that agree as well.
+    """
     handles = handles.withColumn("handle_id", F.xxhash64("handle"))
     groups = (
         _pattern_keys(compute_once(handles, **address_traits(F.col("handle"))), "handle_id")
@@ -95,15 +97,16 @@ def _candidates(people: DataFrame, handles: DataFrame) -> DataFrame:
             F.max("handle_id").alias("last_id"),
         )
     )
-    keyed_by_address = (F.col("variant") == 0) | (F.col("pattern") == _PATTERNS.index(_DETAILS))
+    keyed_by_address = (F.col("variant") == 0) | (F.col("pattern") == _NEW_SURNAME)
     holds_own = F.col("own_identity").isNotNull() & keyed_by_address
     other_id = F.coalesce(F.nullif("first_id", "own_id"), F.nullif("last_id", "own_id"))
-    agreeing = lookup(_probes(people), groups, ["key"], "inner").select(
-        "person",
-        "own_identity",
-        "pattern",
-        other_id.alias("handle_id"),
-        F.greatest(F.col("size") - holds_own.cast("int"), F.lit(1)).alias("lookalikes"),
+    agreeing = (
+        lookup(_probes(people), groups, ["key"], "inner")
+        .groupBy("person", "own_identity", other_id.alias("handle_id"))
+        .agg(
+            F.bit_or("pattern").alias("pattern"),
+            F.min(F.col("size") - holds_own.cast("int")).alias("lookalikes"),
+        )
     )
     label = (F.col("identity") == F.col("own_identity")).cast("double").alias("label")
     candidates = lookup(agreeing, handles, ["handle_id"], "inner")
@@ -111,13 +114,8 @@ def _candidates(people: DataFrame, handles: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    """Which traits agree, and the logarithm of the number of handles that agree as well."""
-    agrees = (
-        F.col("pattern").isin([no for no, pattern in enumerate(_PATTERNS) if trait in pattern])
-        for trait in _TRAITS
-    )
-    values = F.array(*(flag.cast("double") for flag in agrees), F.log("lookalikes"))
-    return array_to_vector(values).alias("features")
+    agrees = (F.sign(F.col("pattern").bitwiseAND(bit)) for bit in _TRAIT_BITS.values())
+    return array_to_vector(F.array(*agrees, F.log1p("lookalikes"))).alias("features")
 
 
 def _fit(training: DataFrame) -> LogisticRegressionModel | None:
@@ -129,10 +127,22 @@ def _fit(training: DataFrame) -> LogisticRegressionModel | None:
     return regression.fit(examples.select(_features(), "label", "count"))
 
 
-def _quality(held_out: DataFrame, threshold: float) -> DataFrame:
-    suggested = F.col("best.probability") >= threshold
+def _best_candidates(candidates: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Each person's most probable candidate, and whether any of them is known to be right."""
+    if model:
+        scored = model.transform(candidates.select("*", _features()))
+        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    else:
+        scored = candidates.withColumn("probability", F.lit(None).cast("double"))
+    return scored.groupBy("person").agg(
+        F.max(F.struct("probability", "handle", "account_id", "label")).alias("best"),
+        (F.max("label") == 1).alias("findable"),
+    )
+
+
+def _quality(held_out: DataFrame, suggested: Column) -> DataFrame:
     right = F.count_if(suggested & (F.col("best.label") == 1))
-    return held_out.agg(
+    return held_out.dropna(subset="findable").agg(
         F.count("*").alias("people"),
         F.count_if(suggested).alias("suggestions"),
         F.try_divide(right, F.count_if(suggested)).alias("precision"),
@@ -145,9 +155,10 @@ def person_account_matching(
 ) -> DataFrame:
     """Match study staff to existing accounts despite changed addresses and other spellings.
 
-    One row per person: SAME_ADDRESS if an account has their address, LIKELY_MATCH if another handle
-    is theirs with at least the ``threshold`` probability, else NO_ACCOUNT. Saves the ``model``, and
-    its ``quality`` on held-out people; recall is over those who have a right candidate.
+    One row per person with their closest account: SAME_ADDRESS if it has their address,
+    LIKELY_MATCH if it is theirs with at least the ``threshold`` probability, else NO_ACCOUNT, where
+    the closest handle is still shown. Saves the ``model``, and its ``quality`` on held-out people;
+    recall is over those who have a right candidate.
     """
     output = output_folder(spark, output)
     handles = _handles(read_table(spark, source, "user_accounts"))
@@ -157,35 +168,18 @@ def person_account_matching(
     held_out = F.pmod(F.xxhash64("person"), F.lit(_HOLD_OUT_ONE_IN)) == 0
     if model := _fit(candidates.where(~held_out).dropna(subset="label")):
         model.write().overwrite().save(f"{output}/model")
-        scored = model.transform(candidates.select("*", _features()))
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-    else:
-        scored = candidates.withColumn("probability", F.lit(0.0))
-    best = scored.groupBy("person").agg(
-        F.max(F.struct("probability", "handle", "account_id", "label")).alias("best"),
-        (F.max("label") == 1).alias("findable"),
-    )
-    measured = best.where(held_out).dropna(subset="findable")
-    write_table(_quality(measured, threshold), f"{output}/quality")
-
-    def match(decision: str, account_id: str, handle: str, probability: Column) -> Column:
-        return F.struct(
-            F.lit(decision).alias("decision"),
-            F.col(account_id).alias("account_id"),
-            F.col(handle).alias("account_handle"),
-            probability.alias("match_probability"),
-        )
+    best = _best_candidates(candidates, model)
+    suggested, known = F.col("best.probability") >= threshold, F.col("own_account_id").isNotNull()
+    write_table(_quality(best.where(held_out), suggested), f"{output}/quality")
 
-    probability = F.col("best.probability")
-    matched = F.when(
-        F.col("own_account_id").isNotNull(),
-        match("SAME_ADDRESS", "own_account_id", "address", F.lit(1.0)),
-    ).when(
-        probability >= threshold, match("LIKELY_MATCH", "best.account_id", "best.handle", probability)
-    )
-    return (
-        people.join(best, "person", "left")
-        .withColumn("match", matched)
-        .select("person", "first_name", "last_name", "match.*")
-        .fillna({"decision": "NO_ACCOUNT"})
+    decision = F.when(known, "SAME_ADDRESS").when(suggested, "LIKELY_MATCH").otherwise("NO_ACCOUNT")
+    account_id = F.coalesce("own_account_id", F.when(suggested, F.col("best.account_id")))
+    return people.join(best, "person", "left").select(
+        "person",
+        "first_name",
+        "last_name",
+        decision.alias("decision"),
+        account_id.alias("account_id"),
+        F.when(known, F.col("address")).otherwise(F.col("best.handle")).alias("closest_handle"),
+        F.when(known, 1.0).otherwise(F.col("best.probability")).alias("match_probability"),
     )

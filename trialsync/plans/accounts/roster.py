@@ -15,10 +15,12 @@ _THETA_PRECISION = 14
 
 
 def user_roster_presence(spark: SparkSession, source: str) -> DataFrame:
-    """Build one roster of logins, showing where each exists, how often and with how many addresses."""
+    """Build one roster of logins, showing in which systems each exists and how often."""
     addresses = F.count_distinct(non_empty(folded("user_email__v"))).alias("distinct_emails")
     roster = login_roster(read_table(spark, source, "user_accounts"), addresses)
-    return roster.select("user_name", "cdms_accounts", "ctms_accounts", "presence", "distinct_emails")
+    return roster.select(
+        "user_name", "cdms_accounts", "ctms_accounts", "presence", "distinct_emails"
+    )
 
 
 def approx_roster_overlap(spark: SparkSession, source: str) -> DataFrame:
@@ -62,7 +64,8 @@ def approx_existing_user_screen(
     if reuse_summary:
         summary = BloomFilter.load(spark, path)
     else:
-        logins = read_table(spark, source, "user_accounts").select(tidy("user_name__v").alias("login"))
+        accounts = read_table(spark, source, "user_accounts")
+        logins = accounts.select(tidy("user_name__v").alias("login"))
         summary = BloomFilter.build(logins, "login").save(path)
     users = (
         read_table(spark, source, "import_rows")

@@ -61,13 +61,13 @@ def build_outbox(
         return F.struct(F.lit(kind).alias("call_kind"), path, body.cast("string").alias("request"))
 
     by_name = F.concat(F.lit("?study_master_name="), F.url_encode("study_master_name"))
-    study_calls = F.array(call("create", F.lit(""), request_body()), call("verify", by_name, F.lit(None)))
+    create, verify = call("create", F.lit(""), request_body()), call("verify", by_name, F.lit(None))
     studies = read_requests(spark, source, organization).where(F.col("decision") == "REQUEST")
     studies = studies.select(
         F.col("file_id").alias("source_id"),
         F.col("row_no").alias("item_no"),
         "study_master_name",
-        F.inline(study_calls),
+        F.inline(F.array(create, verify)),
     )
     imports = upload_payloads(read_table(spark, source, "import_rows")).select(
         F.col("upload_id").alias("source_id"),
@@ -129,7 +129,9 @@ def deliver(outbox: DataFrame, log: AppendLog, connect: Callable[[], Client], pa
     wave = F.when(is_import, study_waves + F.pmod(item, F.lit(import_waves or 1))).otherwise(
         F.pmod(item, F.lit(study_waves or 1))
     )
-    waves = stage(pending.withColumn("wave", wave), partition_by=["wave"])
+    waves = pending.withColumn("wave", wave)
+    if max(study_waves, import_waves) > 1:
+        waves = stage(waves.repartition("wave"), partition_by=["wave"])
     for wave_no in range(study_waves + import_waves):
         lanes = (
             waves.where(F.col("wave") == wave_no)
@@ -165,6 +167,8 @@ def cdms_delivery(
     organization: str = rules.SPONSOR,
     calls_per_second: float = Pace.calls_per_second,
     connections: int = Pace.connections,
+    verify_after_seconds: float = Pace.verify_after_seconds,
+    calls_per_wave: int = Pace.calls_per_wave,
 ) -> DataFrame:
     """Send the creation requests and user imports to CDMS at a paced rate, and record the answers.
 
@@ -174,8 +178,8 @@ def cdms_delivery(
     """
     outbox = build_outbox(spark, source, endpoints, organization)
     log = AppendLog(spark, f"{output}/calls")
-    connect = partial(HttpClient, base_url, session_file)
-    deliver(outbox, log, connect, Pace(calls_per_second, connections))
+    pace = Pace(calls_per_second, connections, verify_after_seconds, calls_per_wave)
+    deliver(outbox, log, partial(HttpClient, base_url, session_file), pace)
     study_calls = log.read(_LOG_SCHEMA).where(F.col("call_kind") != "import")
     study_calls = study_calls.withColumnRenamed("source_id", "file_id")
     write_table(study_calls, f"{output}/create_calls.parquet")

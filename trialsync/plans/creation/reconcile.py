@@ -36,8 +36,8 @@ def _outcomes(spark: SparkSession, source: str, organization: str = rules.SPONSO
     ended_expired = _last_call(F.col("session_expired")).eqNullSafe(F.max("call_id"))
     attempted = F.bool_or(F.col("call_kind") == "create") & ~ended_expired
     # Only a 401 can mean an expired session, so no other body needs parsing.
-    calls = read_table(spark, source, "create_calls")
-    calls = parse_calls(calls.withColumn("body", F.when(F.col("http_status") == 401, F.col("body"))))
+    refusal = F.when(F.col("http_status") == 401, F.col("body"))
+    calls = parse_calls(read_table(spark, source, "create_calls").withColumn("body", refusal))
     attempts = calls.groupBy(*key).agg(attempted.alias("attempted"), _last_creation_accepted())
 
     requests = lookup(read_requests(spark, source, organization), attempts, key)
@@ -110,7 +110,7 @@ def registry_lookup_results(spark: SparkSession, source: str) -> DataFrame:
 
 
 def study_provisioning_status(spark: SparkSession, source: str) -> DataFrame:
-    """Trace each study that awaits a CDMS counterpart through its creation calls to the registry."""
+    """Trace each study that awaits a CDMS counterpart through creation calls to the registry."""
     studies = read_table(spark, source, "ctms_studies").where(awaits_cdms())
     studies = studies.select("id", "global_id__sys", tidy("name__v").alias("study_master_name"))
     attempts = (

@@ -56,7 +56,8 @@ def read_requests(spark: SparkSession, source: str, organization: str = rules.SP
 
 def request_body() -> Column:
     """The JSON body that asks CDMS to create a study."""
-    return F.to_json(F.struct("study_master_name", "organization_name", "external_id")).alias("body")
+    request = F.struct("study_master_name", "organization_name", "external_id")
+    return F.to_json(request).alias("body")
 
 
 def log_failures(rows: DataFrame, output: str) -> None:

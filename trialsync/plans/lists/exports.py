@@ -70,7 +70,7 @@ def study_site_list_export(
     """
     output = output_folder(spark, output)
     studies = read_table(spark, source, "cdms_studies").where(is_active()).select("id", "name__v")
-    sites = read_table(spark, source, "sites").where((F.col("source_system") == "cdms") & is_active())
+    sites = read_table(spark, source, "sites").where("source_system = 'cdms'").where(is_active())
     # Only the sites of exported studies are gathered, and each name just once with its count, so
     # no task receives more than the one cell that the export format asks for.
     names = sites.groupBy(F.col("study__v").alias("id"), or_empty("name__v").alias("site")).count()
@@ -81,8 +81,8 @@ def study_site_list_export(
         return F.array_repeat(F.struct(name["site"].alias("name__v")), name["count"].cast("int"))
 
     data = F.coalesce(F.flatten(F.transform("counted", repeated)), F.array()).alias("data")
-    table = studies.join(nested, "id", "left").select("id", "name__v", F.struct(data).alias("sites__vr"))
-    table = write_table(table, f"{output}/study_sites")
+    table = studies.join(nested, "id", "left").withColumn("sites__vr", F.struct(data))
+    table = write_table(table.drop("counted"), f"{output}/study_sites")
     as_text = table.select("name__v", F.to_json("sites__vr").alias("sites__vr"))
     write_csv(as_text, f"{output}/study_sites_csv")
     return table.select(

@@ -55,7 +55,7 @@ def feed_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     fields = (
         pages.select("feed", "fetched_at", F.explode(F.coalesce("data", "users")).alias("record"))
         .where(F.col("record").isNotNull())
-        .select("feed", "fetched_at", F.posexplode_outer("record").alias("at", "field_name", "value"))
+        .select("*", F.posexplode_outer("record").alias("at", "field_name", "value"))
     )
     # Every record, even one without fields, has exactly one row that is not at a later position.
     profiles = materialize(

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from trialsync import rules
 from trialsync.functions.times import utc_now
 from trialsync.operators.joins import lookup
+from trialsync.operators.paged_sync import stored_watermarks
 from trialsync.operators.remote_calls import check_connections, map_calls, wave_row_id
 from trialsync.sources.pages import EXTRACT, FIRST_PAGE, parse_pages
 from trialsync.sources.remote import Client, HttpClient
 from trialsync.sources.schemas import TABLES
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
-from trialsync.storage.versioned import AppendLog, SnapshotTable
+from trialsync.storage.versioned import AppendLog
 from trialsync.storage.workspace import materialize, output_folder
 
 _PAGE = [*EXTRACT, "page_path"]
@@ -52,7 +53,7 @@ def _follow_links(
 
 
 def _frontier(requests: DataFrame, landed: DataFrame, first_wave: int) -> DataFrame:
-    """The requests with the page to go on from: announced, but neither good nor tried in this run."""
+    """Each request with its next page: one announced, but neither good nor tried in this run."""
     first_pages = requests.select(*EXTRACT, F.lit(FIRST_PAGE).alias("page_path"))
     announced = first_pages.union(landed.select(*EXTRACT, "next_page").dropna()).distinct()
     settled = landed.where((F.col("page_status") == "OK") | (F.col("wave") >= first_wave))
@@ -106,7 +107,7 @@ def api_feed_landing(
     connections: int = 8,
     pages_per_wave: int = 1000,
 ) -> DataFrame:
-    """Run the queries in the table ``feed_requests`` against the remote systems, and land the pages.
+    """Send the queries in the table ``feed_requests`` to the remote systems, and land the pages.
 
     ``{watermark}`` in a query stands for the feed's value in the ``watermarks`` table of a page
     sync. All responses are kept in ``landed``. The last one for each page is published as
@@ -116,9 +117,7 @@ def api_feed_landing(
     requests = read_table(spark, source, "feed_requests")
     watermark = F.lit(rules.FIRST_WATERMARK)
     if watermarks:
-        schema = "connector_id bigint, feed string, watermark string"
-        stored = SnapshotTable(spark, watermarks).read(schema)
-        requests = lookup(requests, stored, ["connector_id", "feed"])
+        requests = lookup(requests, stored_watermarks(spark, watermarks), ["connector_id", "feed"])
         watermark = F.coalesce("watermark", watermark)
     requests = requests.withColumn("query", F.replace("query", F.lit("{watermark}"), watermark))
     log = AppendLog(spark, f"{output}/landed")

@@ -18,12 +18,13 @@ _LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 
 def approx_study_headcount(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many different people, by address, each study has ever had in the feed."""
-    people = F.hll_sketch_agg(non_empty(folded("email__clin")), _HLL_PRECISION)
+    sketch = F.hll_sketch_agg(non_empty(folded("email__clin")), _HLL_PRECISION)
+    people = F.hll_sketch_estimate(sketch)
     return (
         read_table(spark, source, "study_persons")
         .where(F.col("study__clin").isNotNull())
         .groupBy("study__clin")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_estimate(people).alias("people_estimate"))
+        .agg(F.count("*").alias("row_count"), people.alias("people_estimate"))
     )
 
 

@@ -6,30 +6,35 @@ from pyspark.sql import functions as F
 from trialsync.operators.running import GroupOrder, last_seen, running_count
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
-from trialsync.storage.versioned import SnapshotTable
+from trialsync.storage.versioned import MergedTable
 from trialsync.storage.workspace import output_folder
 
 
-def merge_person_changes(table: SnapshotTable, changes: DataFrame) -> DataFrame:
-    """Merge changes into the table of current assignments, in any order and any number of times.
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    version = F.struct(*rows.drop("id", "first_landed_at").columns)
+    assignments = rows.groupBy("id").agg(
+        F.max_by(version, "change_id").alias("version"),
+        F.min("first_landed_at").alias("first_landed_at"),
+    )
+    return assignments.select("id", "version.*", "first_landed_at")
+
+
+def assignment_table(spark: SparkSession, output: str) -> MergedTable:
+    """The table of current assignments, with all feed columns.
 
     The greatest ``change_id`` wins as a whole. ``first_landed_at`` keeps the earliest arrival.
     """
-    version = F.struct(*changes.drop("id").columns)
+    return MergedTable(spark, f"{output}/current_assignments", _newest_versions)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        assignments = rows.groupBy("id").agg(
-            F.max_by(version, "change_id").alias("version"),
-            F.min("first_landed_at").alias("first_landed_at"),
-        )
-        return assignments.select("id", "version.*", "first_landed_at")
 
-    return table.merge(changes.withColumn("first_landed_at", F.col("landed_at")), newest)
+def merge_person_changes(table: MergedTable, changes: DataFrame) -> DataFrame:
+    """Merge changes into the table, in any order and any number of times, and return it."""
+    return table.merge(changes.withColumn("first_landed_at", F.col("landed_at")))
 
 
 def person_feed_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge the person changes in the source into ``current_assignments``, and return that table."""
-    table = SnapshotTable(spark, f"{output_folder(spark, output)}/current_assignments")
+    """Merge the source's person changes into ``current_assignments``, and return that table."""
+    table = assignment_table(spark, output_folder(spark, output))
     return merge_person_changes(table, read_table(spark, source, "study_persons"))
 
 

@@ -10,6 +10,7 @@ from trialsync.functions.template import template_cells
 from trialsync.functions.text import tidy
 from trialsync.operators.increment import sync_increment
 from trialsync.operators.payloads import batch_payloads, number_batches
+from trialsync.operators.running import GroupOrder
 from trialsync.operators.validation import check_rows, login_roster
 from trialsync.plans.persons.template import changed_import_lines
 from trialsync.sources.site_lists import live_sites
@@ -39,14 +40,12 @@ def person_onboarding(
     roster = login_roster(read_table(spark, source, "user_accounts"))
     is_valid = F.col("code") == "OK"
 
-    def check(watermark: str) -> DataFrame:
-        tidied = {name: tidy(name) for name in ("user_name", "study", "site_access")}
-        lines = changed_import_lines(spark, source, watermark, role_map).withColumns(tidied)
-        lines = materialize(lines)
-        codes = check_rows(lines, ["id"], study_sites, roster).select("id", "code", "detail")
-        checked = materialize(lines.join(codes, "id"))
-        batched = materialize(number_batches(checked.where(is_valid), "study", "id", batch_size))
-        return batched.unionByName(checked.where(~is_valid), allowMissingColumns=True)
+    def check(run: Run) -> DataFrame:
+        lines = materialize(changed_import_lines(spark, source, run.watermark_before, role_map))
+        order = GroupOrder.of(lines.withColumn("study", tidy("study")), ["study"], "id")
+        cells = lines.drop("id", "user_name", "study").columns
+        checked = check_rows(lines, ["id"], study_sites, roster, keep=cells).drop("errors")
+        return materialize(number_batches(order.hold(checked), order, batch_size, only=is_valid))
 
     def export(rows: DataFrame, run: Run) -> None:
         template = rows.select("id", "code", "detail", "batch_no", *template_cells(constants))

@@ -123,6 +123,6 @@ def site_investigator_gaps(spark: SparkSession, source: str, *, year: int = 2025
         strict_date(F.col("start_date__clin")).alias("start"),
         strict_date(F.col("end_date__clin")).alias("end"),
     )
-    sites = read_table(spark, source, "sites").where((F.col("source_system") == "ctms") & is_active())
+    sites = read_table(spark, source, "sites").where("source_system = 'ctms'").where(is_active())
     site_ids = sites.select(F.col("id").alias("site_id"))
     return uncovered_days(site_ids, covers, date(year, 1, 1), date(year, 12, 31))

@@ -5,6 +5,8 @@ modification that landed on an earlier day, and watermarks never fall, so a chan
 landing day or never. All polls can therefore be worked out at once, without a loop over the days.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from trialsync.operators.increment import sync_increment
 from trialsync.operators.persons import current_change_ids
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
-from trialsync.storage.sync_state import SyncState
+from trialsync.storage.sync_state import Run, SyncState
 from trialsync.storage.versioned import AppendLog
-from trialsync.storage.workspace import materialize, output_folder
+from trialsync.storage.workspace import output_folder
 
 
 def _landed_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -50,14 +52,13 @@ def person_sync_daily_polls(
     """
     output = output_folder(spark, output)
     changes = _with_watermark(_landed_changes(spark, source), first_watermark)
-    changes = materialize(changes.distinct())
     is_taken = F.col("modified_date__v") > F.col("watermark")
-    sync_increment(
-        SyncState(spark, f"{output}/state", first_watermark),
-        lambda _stored: changes.where(is_taken).drop("watermark"),
-        lambda taken, _run: write_table(taken, f"{output}/taken_changes"),
-    )
-    return changes.groupBy("poll_date", F.col("watermark").alias("watermark_before")).agg(
+    taken = changes.where(is_taken).drop("watermark").distinct()
+    state = SyncState(spark, f"{output}/state", first_watermark)
+    sync_increment(state, lambda _run: write_table(taken, f"{output}/taken_changes"))
+
+    landed = changes.select("change_id", "poll_date", "modified_date__v", "watermark").distinct()
+    return landed.groupBy("poll_date", F.col("watermark").alias("watermark_before")).agg(
         F.max(F.greatest("modified_date__v", "watermark")).alias("watermark_after"),
         F.count("*").alias("landed_changes"),
         F.count_if(is_taken).alias("taken_changes"),
@@ -104,23 +105,24 @@ def person_sync_lookback(
     if lookback_days < 0:
         raise ValueError("lookback_days must not be negative")
     output = output_folder(spark, output)
-    state = SyncState(spark, f"{output}/state", fallback)
     log = AppendLog(spark, f"{output}/taken_changes")
-    modified = strict_time(F.col("modified_date__v"))
-    lookback = F.make_dt_interval(F.lit(lookback_days))
-    changes = _landed_changes(spark, source).where(modified.isNotNull())
+    modified, lookback = F.col("modified_date__v"), timedelta(days=lookback_days)
+    changes = _landed_changes(spark, source).where(strict_time(modified).isNotNull())
 
-    def poll(watermark: str) -> DataFrame:
+    def poll(run: Run) -> DataFrame:
+        # No poll of this run reaches back further, so both scans can skip all that is older.
+        first_day = date.fromisoformat(run.watermark_before[:10]) - lookback
+        in_reach = modified >= first_day.isoformat()
         taken = (
-            _with_watermark(changes, watermark)
-            .where(modified >= F.col("watermark").cast("timestamp_ntz") - lookback)
-            .withColumn("recovered", F.col("modified_date__v") <= F.col("watermark"))
+            _with_watermark(changes.where(in_reach), run.watermark_before)
+            .where(strict_time(modified) >= F.col("watermark").cast("timestamp_ntz") - lookback)
+            .withColumn("recovered", modified <= F.col("watermark"))
             .drop("watermark")
             .distinct()
         )
         # What a stopped attempt at this very run wrote is about to be replaced, so it is not read.
-        sent = log.read(taken.schema, before=state.next_run_no()).select("change_id")
-        return materialize(taken.join(sent, "change_id", "left_anti"))
+        sent = log.read(taken.schema, before=run.run_no).where(in_reach)
+        return log.append(taken.join(sent, "change_id", "left_anti"), run.run_no)
 
-    taken, _ = sync_increment(state, poll, lambda rows, run: log.append(rows, run.run_no))
+    taken, _ = sync_increment(SyncState(spark, f"{output}/state", fallback), poll)
     return taken.select("change_id", "id", "poll_date", "recovered")

@@ -14,7 +14,7 @@ from trialsync.operators.persons import Directories, import_fields, only_current
 from trialsync.sources.schemas import PERSON_FIELDS, PERSON_RECORD
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_csv
-from trialsync.storage.sync_state import SyncState
+from trialsync.storage.sync_state import Run, SyncState
 from trialsync.storage.workspace import materialize, output_folder
 
 
@@ -79,11 +79,15 @@ def person_import_template(
     rows, each with its assignment's ``id``.
     """
     output = output_folder(spark, output)
-    lines, _ = sync_increment(
-        SyncState(spark, f"{output}/state", fallback),
-        lambda mark: materialize(changed_import_lines(spark, source, mark, role_map, keep_country)),
-        lambda rows, _run: _write_template(rows, constants, output),
-    )
+
+    def select(run: Run) -> DataFrame:
+        watermark = run.watermark_before
+        return materialize(changed_import_lines(spark, source, watermark, role_map, keep_country))
+
+    def export(lines: DataFrame, _run: Run) -> None:
+        _write_template(lines, constants, output)
+
+    lines, _ = sync_increment(SyncState(spark, f"{output}/state", fallback), select, export)
     return lines.select("id", *template_cells(constants))
 
 

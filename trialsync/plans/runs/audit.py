@@ -74,7 +74,8 @@ def sync_run_audit(spark: SparkSession, source: str, output: str | None = None)
     Replaces and returns the table ``run_audit``.
     """
     log = read_table(spark, source, "sync_log")
-    return write_table(logged_runs(log, line_order(log)), f"{output_folder(spark, output)}/run_audit")
+    runs = logged_runs(log, line_order(log))
+    return write_table(runs, f"{output_folder(spark, output)}/run_audit")
 
 
 def state_store_outages(spark: SparkSession, source: str) -> DataFrame:

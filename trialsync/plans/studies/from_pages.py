@@ -13,7 +13,7 @@ from trialsync.sources.pages import complete_records
 from trialsync.sources.schemas import STUDY_FIELDS, STUDY_RECORD
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_csv, write_table
-from trialsync.storage.versioned import AppendLog, SnapshotTable
+from trialsync.storage.versioned import AppendLog, MergedTable
 from trialsync.storage.workspace import output_folder
 
 _ORGANIZATION_KEY = "organization__vr.name__v"
@@ -86,13 +86,13 @@ def study_sync_skip_processed(
     return handed_on.select("id", "name__v", "extract_id", "skipped_records")
 
 
-def merge_study_pages(table: SnapshotTable, pages: DataFrame) -> DataFrame:
-    """Merge whole extracts into the table of current studies, in any order and any number of times.
+def current_studies(spark: SparkSession, output: str) -> MergedTable:
+    """The table of current studies, which takes whole extracts in any order, any number of times.
 
     The record that was modified last wins as a whole; ties go to the one that landed last.
     """
     order = F.struct("modified_date__v", "page_id", "record_no")
-    return table.merge(_identified_studies(pages), lambda rows: latest(rows, ["id"], order))
+    return MergedTable(spark, f"{output}/current_studies", lambda rows: latest(rows, ["id"], order))
 
 
 def study_pages_upsert(
@@ -102,9 +102,9 @@ def study_pages_upsert(
 
     The landed extracts are merged in ``loads`` commits. Returns the table.
     """
-    table = SnapshotTable(spark, f"{output_folder(spark, output)}/current_studies")
+    table = current_studies(spark, output_folder(spark, output))
     for load in split_loads(_study_pages(spark, source), "extract_id", loads):
-        studies = merge_study_pages(table, load)
+        studies = table.merge(_identified_studies(load))
     return studies.select(
         "id", "name__v", "status__v", "protocol_title__clin", "modified_date__v", "page_id"
     )

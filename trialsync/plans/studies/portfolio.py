@@ -15,7 +15,7 @@ from trialsync.sources.tables import read_table
 def organization_portfolio(
     spark: SparkSession, source: str, *, irt_partners: Sequence[str] = rules.IRT_PARTNERS
 ) -> DataFrame:
-    """Count the studies of each spelling of an organization, and show which the IRT rule catches."""
+    """Count each organization's studies, and show which spellings the IRT rule catches."""
     studies = compute_once(
         read_table(spark, source, "ctms_studies"),
         partners=tidy_names("organization_names.data.name__v"),

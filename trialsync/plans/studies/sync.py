@@ -38,25 +38,26 @@ def sync_studies(
     keep_exports: bool = False,
 ) -> tuple[DataFrame, Run]:
     """Export the pending studies that changed after the watermark; return them and the run."""
-    pending = pending_studies(studies, irt_partners)
+
+    def select(run: Run) -> DataFrame:
+        changed = studies.where(F.col("modified_date__v") > run.watermark_before)
+        return pending_studies(changed, irt_partners)
 
     def export(rows: DataFrame, run: Run) -> None:
         write_csv(rows, f"{export_path}/run_no={run.run_no}" if keep_exports else export_path)
 
-    return sync_increment(state, lambda mark: pending.where(F.col("modified_date__v") > mark), export)
+    return sync_increment(state, select, export)
 
 
 def kept_exports(state: SyncState, export_path: str) -> DataFrame:
-    """The kept exports of all completed runs, each row with its run's number and watermarks."""
+    """The kept exports of the runs that stored their watermark, with run number and watermarks."""
     columns = [*STUDY_FIELDS, "run_no"]
-    if Folder(state.spark, export_path).find("run_no=*"):
+    if Folder(state.spark, export_path).exists():
         exports = read_csv(state.spark, export_path, columns)
     else:
         exports = no_rows(state.spark, text_schema(columns))
     exports = exports.withColumn("run_no", F.col("run_no").cast("int"))
-    runs = state.runs().where(F.col("status") == "COMPLETED")
-    runs = runs.select("run_no", "watermark_before", "watermark_after")
-    return lookup(exports, runs, ["run_no"], "inner")
+    return lookup(exports, state.watermark_moves(), ["run_no"], "inner")
 
 
 def study_sync(

@@ -36,7 +36,7 @@ def csv_header_check(spark: SparkSession, source: str) -> DataFrame:
     files = read_table(spark, source, "csv_files").where(kind.isin(*rules.REQUIRED_HEADERS))
 
     def absent(headers: Mapping[str, Sequence[str]]) -> Column:
-        per_kind = (F.when(kind == name, absent_headers(wanted)) for name, wanted in headers.items())
+        per_kind = (F.when(kind == name, absent_headers(headers[name])) for name in headers)
         return F.array_join(F.coalesce(*per_kind), ",")
 
     required, optional = absent(rules.REQUIRED_HEADERS), absent(rules.OPTIONAL_HEADERS)
@@ -98,7 +98,8 @@ def template_file_validate(
         login_roster(read_table(spark, source, "user_accounts")),
     )
     in_order = F.sort_array(F.collect_list(F.struct("row_no", error_message().alias("message"))))
-    errors = checked.where("code != 'OK'").groupBy("file_id").agg(in_order["message"].alias("errors"))
+    failing = checked.where("code != 'OK'")
+    errors = failing.groupBy("file_id").agg(in_order["message"].alias("errors"))
     files = lines.groupBy("file_id", "refusal").agg(F.count_if(is_record).alias("record_count"))
     outcome = F.when(F.col("errors").isNull(), "PASSED").otherwise("REJECTED")
     reports = files.join(errors, "file_id", "left").select(

@@ -14,7 +14,7 @@ from trialsync.plans.templates.validate import check_uploads, file_order
 from trialsync.session import shuffle_partitions
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_csv, write_lines
-from trialsync.storage.versioned import SnapshotTable
+from trialsync.storage.versioned import MergedTable
 from trialsync.storage.workspace import materialize, output_folder
 
 
@@ -23,9 +23,9 @@ def user_import_csv_handoff(
 ) -> DataFrame:
     """Hand over each faultless upload as a CSV file, and hold back uploads with any error.
 
-    Replaces ``uploads_csv``, where an upload is the one file in ``upload_id=N/part=1``. Only an
-    upload of more than ``rows_per_file`` rows continues in further parts, so that no single task
-    has to write it. Returns the rows that were written.
+    Replaces ``uploads_csv``, where an upload is the one file in ``upload_id=N``. Only an upload of
+    more than ``rows_per_file`` rows may go on in further files, in the order of their names, so
+    that no single task has to write it. Returns the rows that were written.
     """
     rows = read_table(spark, source, "import_rows").drop("uploaded_at")
     failing = check_uploads(spark, source).where("code != 'OK'").select("upload_id").distinct()
@@ -33,21 +33,20 @@ def user_import_csv_handoff(
     released = lookup(rows, order.hold(failing), ["upload_id"], "left_anti")
     numbered = materialize(order.scan(released, rows_before=running_count().exclusive()))
 
-    file_key = ("upload_id", "part")
+    part = F.expr(f"rows_before div {rows_per_file:d}")
     files = (
-        numbered.withColumn("part", F.expr(f"rows_before div {rows_per_file:d} + 1"))
-        .repartition(shuffle_partitions(spark), *file_key)
-        .sortWithinPartitions(*file_key, "row_id")
-        .select(*file_key, *under_headers())
+        numbered.repartitionByRange(shuffle_partitions(spark), "upload_id", part)
+        .sortWithinPartitions("upload_id", "row_id")
+        .select("upload_id", *under_headers())
     )
-    write_csv(files, f"{output_folder(spark, output)}/uploads_csv", partition_by=file_key)
+    write_csv(files, f"{output_folder(spark, output)}/uploads_csv", partition_by=["upload_id"])
     row_no = (F.col("rows_before") + 2).alias("row_no")
     return numbered.select("upload_id", row_no, *rules.TEMPLATE_COLUMNS).fillna("")
 
 
 def upload_payloads(rows: DataFrame, batch_size: int = rules.IMPORT_BATCH_SIZE) -> DataFrame:
     """The request bodies for import rows: each upload in file order, cut into batches."""
-    batched = number_batches(rows, "upload_id", "row_id", batch_size)
+    batched = number_batches(rows, file_order(rows), batch_size)
     return batch_payloads(batched, "upload_id", "row_id")
 
 
@@ -67,12 +66,8 @@ def user_import_payloads(
     return batches
 
 
-def merge_user_access(table: SnapshotTable, rows: DataFrame) -> DataFrame:
-    """Merge import rows into the access table, in any order and any number of times.
-
-    Sites and countries add up; role and study access come from the row with the greatest id.
-    """
-    grants = rows.select(
+def _grants(rows: DataFrame) -> DataFrame:
+    return rows.select(
         tidy("user_name").alias("user_name"),
         tidy("study").alias("study"),
         listed_names("site_access").alias("sites"),
@@ -82,17 +77,24 @@ def merge_user_access(table: SnapshotTable, rows: DataFrame) -> DataFrame:
         F.col("row_id").alias("last_row_id"),
     ).where((F.col("user_name") != "") & (F.col("study") != ""))
 
-    def add_up(grants: DataFrame) -> DataFrame:
-        # Names enter the sets one by one, so a busy user's state is never larger than the result.
-        names = grants.withColumn("name", F.explode_outer(F.arrays_zip("sites", "countries")))
-        access = names.groupBy("user_name", "study").agg(
-            F.sort_array(F.collect_set("name.sites")).alias("sites"),
-            F.sort_array(F.collect_set("name.countries")).alias("countries"),
-            F.max(F.struct("last_row_id", "study_role", "study_access")).alias("last"),
-        )
-        return access.select("*", "last.*")
 
-    return table.merge(grants, add_up)
+def _add_up(grants: DataFrame) -> DataFrame:
+    # Names enter the sets one by one, so a busy user's state is never larger than the result.
+    names = grants.withColumn("name", F.explode_outer(F.arrays_zip("sites", "countries")))
+    access = names.groupBy("user_name", "study").agg(
+        F.sort_array(F.collect_set("name.sites")).alias("sites"),
+        F.sort_array(F.collect_set("name.countries")).alias("countries"),
+        F.max(F.struct("last_row_id", "study_role", "study_access")).alias("last"),
+    )
+    return access.select("*", "last.*")
+
+
+def access_table(spark: SparkSession, output: str) -> MergedTable:
+    """The table of each user's access to each study.
+
+    Sites and countries add up; role and study access come from the row with the greatest id.
+    """
+    return MergedTable(spark, f"{output}/user_access", _add_up)
 
 
 def user_access_append_merge(
@@ -102,9 +104,9 @@ def user_access_append_merge(
 
     The rows are merged in ``loads`` commits. Returns the table, one row per user and study.
     """
-    table = SnapshotTable(spark, f"{output_folder(spark, output)}/user_access")
+    table = access_table(spark, output_folder(spark, output))
     for load in split_loads(read_table(spark, source, "import_rows"), "row_id", loads):
-        access = merge_user_access(table, load)
+        access = table.merge(_grants(load))
     return access.select(
         "user_name",
         "study",

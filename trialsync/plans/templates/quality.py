@@ -36,7 +36,7 @@ def template_duplicate_grants(spark: SparkSession, source: str) -> DataFrame:
 
 
 def validation_error_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Count per study the errors by kind, and the good rows that the gate releases or holds back."""
+    """Count each study's errors by kind, and its good rows that are released or held back."""
     studies = (
         validate_uploads(spark, source)
         .groupBy("study")

@@ -27,4 +27,5 @@ def load_sql(name: str) -> str:
 def expand_sql(text: str) -> str:
     """A statement with the statements that it names filled in."""
     template = Template(text)
-    return template.substitute({name: f"(\n{load_sql(name)})" for name in template.get_identifiers()})
+    parts = {name: f"(\n{load_sql(name)})" for name in template.get_identifiers()}
+    return template.substitute(parts)

@@ -13,12 +13,20 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._path_class(self.path))
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1
         matches = self._files.globStatus(self._child(pattern)) or ()
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size(self) -> int:
+        """The bytes in the folder."""
+        return self._files.getContentSummary(self._path_class(self.path)).getLength()
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._child(name))

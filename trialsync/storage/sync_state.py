@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trialsync import rules
 from trialsync.functions.times import utc_now
+from trialsync.storage.files import no_rows
 from trialsync.storage.folder import Folder
 
 _LOG = logging.getLogger(__name__)
@@ -70,19 +71,29 @@ class SyncState:
 
     def store_watermark(self, run: Run, watermark: str) -> None:
         """Move the watermark, which closes the run for good. Its output must be written first."""
-        document = {"run_no": run.run_no, "watermark": watermark}
+        document = {"run_no": run.run_no, "previous": run.watermark_before, "watermark": watermark}
         self._watermarks.create(f"{run.run_no:08d}.json", json.dumps(document))
 
     def finish(self, run: Run, status: str, **outcome) -> Run:
         """Record how an attempt ended; ``outcome`` sets further fields of :class:`Run`."""
         return self._record(replace(run, status=status, finished_at=_now(), **outcome))
 
+    def watermark_moves(self) -> DataFrame:
+        """The ``run_no`` of each run that stored a watermark, and the values before and after."""
+        moves = self._documents(self._watermarks, "run_no int, previous string, watermark string")
+        return moves.toDF("run_no", "watermark_before", "watermark_after")
+
     def runs(self) -> DataFrame:
         """One row per attempt; one that was killed stays 'UNFINISHED'."""
-        records = self.spark.read.json(self._runs.path, _RUN_SCHEMA)
+        records = self._documents(self._runs, _RUN_SCHEMA)
         last_word = F.max_by(F.struct("*"), F.col("finished_at").isNotNull())
         return records.groupBy("run_no", "attempt").agg(last_word.alias("run")).select("run.*")
 
+    def _documents(self, folder: Folder, schema: str) -> DataFrame:
+        if folder.exists():
+            return self.spark.read.json(folder.path, schema)
+        return no_rows(self.spark, schema)
+
     def _record(self, run: Run) -> Run:
         name = f"{run.run_no:08d}-{run.attempt:03d}-{run.status}.json"
         self._runs.create(name, json.dumps(asdict(run)))

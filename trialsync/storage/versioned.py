@@ -3,6 +3,7 @@
 A version counts once Spark has left its ``_SUCCESS`` marker in it. A stop in mid-write therefore
 leaves the table as it was, and the next attempt writes that version anew. A stream passes its
 batch id as the version, which makes a repeated batch harmless. Each table has one writer at a time.
+Superseded versions are left to the storage's retention rules, so a reader never loses its files.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,75 +13,116 @@ from pyspark.sql import DataFrame, SparkSession
 from trialsync.storage.files import Schema, no_rows
 from trialsync.storage.folder import Folder
 
+# A merged table is written anew once the loads beside it reach this number or share of its size.
+_MAX_PENDING_LOADS = 32
+_MAX_PENDING_SHARE = 0.25
+
+
+def _read(spark: SparkSession, locations: Sequence[str], schema: Schema | None) -> DataFrame:
+    if locations:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(*locations)
+    if schema is None:
+        raise FileNotFoundError("the table has no committed version")
+    return no_rows(spark, schema)
+
 
 class _Versions:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.path = path
+        self.folder = Folder(spark, path)
         self._partition_by = list(partition_by)
-        self._folder = Folder(spark, path)
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The committed versions in ascending order."""
-        markers = self._folder.find("v[0-9]*/_SUCCESS")
+    def committed(self, before: int | None = None) -> dict[int, str]:
+        """The location of each committed version, in ascending order."""
+        markers = self.folder.find("v[0-9]*/_SUCCESS")
         numbers = sorted(int(marker.split("/")[0][1:]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        return {n: self._location(n) for n in numbers if before is None or n < before}
 
     def next_version(self) -> int:
         """The version that the next write gets."""
-        return max(self.versions(), default=0) + 1
+        return max(self.committed(), default=0) + 1
 
     def _write(self, rows: DataFrame, version: int | None) -> DataFrame:
-        version = self.next_version() if version is None else version
+        location = self._location(self.next_version() if version is None else version)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._location(version), mode="overwrite", partitionBy=self._partition_by)
-        return self._read([version], rows.schema)
-
-    def _read(self, versions: list[int], schema: Schema | None) -> DataFrame:
-        if versions:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(*map(self._location, versions))
-        if schema is None:
-            raise FileNotFoundError(f"no committed version in {self.path}")
-        return no_rows(self.spark, schema)
+        writer.parquet(location, mode="overwrite", partitionBy=self._partition_by)
+        return _read(self.spark, [location], rows.schema)
 
     def _location(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
+        return f"{self.folder.path}/v{version:08d}"
 
 
 class SnapshotTable(_Versions):
-    """A table of which every version is a whole copy. Older copies are left to the retention
-    rules of the storage, so a reader is never pulled from under."""
+    """A table of which every version is a whole copy."""
 
-    def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
+    def read(self, schema: Schema | None = None) -> DataFrame:
         """The newest copy. Given a schema, a table that was never written reads as empty."""
-        return self._read(self.versions(before)[-1:], schema)
+        return _read(self.spark, list(self.committed().values())[-1:], schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store a new copy and return it."""
+        """Store a new copy, which may be computed from the old one, and return it."""
         return self._write(rows, version)
 
-    def merge(
-        self,
-        load: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
-    ) -> DataFrame:
-        """Store and return ``combine(stored rows + load)``.
-
-        ``load`` has the table's columns, and ``combine`` reduces such rows to one per key.
-        """
-        stored = self.read(load.schema, before=version)
-        return self._write(combine(stored.unionByName(load)).select(*load.columns), version)
-
 
 class AppendLog(_Versions):
     """A table to which every version adds rows."""
 
     def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
         """All committed rows. Given a schema, a log that was never written reads as empty."""
-        return self._read(self.versions(before), schema)
+        return _read(self.spark, list(self.committed(before).values()), schema)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add all of the rows or none, and return them as stored."""
         return self._write(rows, version)
+
+
+class MergedTable:
+    """A table with one row per key, into which loads are merged.
+
+    ``combine`` reduces rows with the table's columns to one per key, and must be associative.
+    Rewriting a large table for every small load would waste nearly all of the work. So a load is
+    reduced and kept beside the table, where readers combine the two, until enough have gathered
+    to pay for a rewrite.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self._combine = lambda rows: combine(rows).select(*rows.columns)
+        self._copies = SnapshotTable(spark, f"{path}/whole")
+        self._loads = AppendLog(spark, f"{path}/loads")
+
+    def merge(self, load: DataFrame, version: int | None = None) -> DataFrame:
+        """Merge rows that have the table's columns, and return the table."""
+        if version is None:
+            version = max(self._copies.next_version(), self._loads.next_version())
+        parts = self._parts(before=version)
+        if self._rewrite_is_due(parts):
+            stored = _read(self.spark, parts, load.schema)
+            self._copies.replace(self._combine(stored.unionByName(load)), version)
+        else:
+            self._loads.append(self._combine(load), version)
+        return self.read(load.schema)
+
+    def read(
+        self, schema: Schema | None = None, before: int | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The table, or its rows for some distinct ``keys``, as it was ``before`` a version."""
+        parts = self._parts(before)
+        rows = _read(self.spark, parts, schema)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return self._combine(rows) if len(parts) > 1 else rows
+
+    def _parts(self, before: int | None) -> list[str]:
+        """The locations of the newest whole copy and of the loads since."""
+        copies = self._copies.committed(before)
+        if not copies:
+            return []
+        newest, loads = max(copies), self._loads.committed(before)
+        return [copies[newest], *(loads[version] for version in loads if version > newest)]
+
+    def _rewrite_is_due(self, parts: list[str]) -> bool:
+        if not parts or len(parts) > _MAX_PENDING_LOADS:
+            return True
+        whole, *pending = (Folder(self.spark, part).size() for part in parts)
+        return sum(pending) >= whole * _MAX_PENDING_SHARE

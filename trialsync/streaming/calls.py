@@ -9,7 +9,7 @@ from trialsync.operators.joins import lookup
 from trialsync.operators.rows import latest
 from trialsync.sources.calls import parse_calls
 from trialsync.sources.tables import stream_table
-from trialsync.storage.versioned import AppendLog
+from trialsync.storage.versioned import AppendLog, MergedTable
 from trialsync.storage.workspace import output_folder
 from trialsync.streaming.runner import drain_batches
 
@@ -37,6 +37,10 @@ def _outcomes(slotted: DataFrame) -> DataFrame:
     )
 
 
+def _newest_outcomes(outcomes: DataFrame) -> DataFrame:
+    return latest(outcomes, ["call_id"], "batch_id")
+
+
 def stream_create_verify_match(
     spark: SparkSession,
     source: str,
@@ -52,7 +56,8 @@ def stream_create_verify_match(
     creation is UNCONFIRMED until its lookup arrives. Returns each creation's newest outcome.
     """
     output = output_folder(spark, output)
-    call_log, match_log = (AppendLog(spark, f"{output}/{name}") for name in ("calls", "matches"))
+    call_log = AppendLog(spark, f"{output}/calls")
+    matches = MergedTable(spark, f"{output}/matches", _newest_outcomes)
 
     def slotted(calls: DataFrame) -> DataFrame:
         return time_slots(calls, "called_at", F.col("call_kind") == "verify", within_seconds)
@@ -63,10 +68,10 @@ def stream_create_verify_match(
         earlier = slotted(call_log.read(batch.schema, before=batch_id))
         nearby = lookup(earlier, arrived.select(*slot).distinct(), slot, "left_semi")
         outcomes = _outcomes(arrived.unionByName(nearby))
-        match_log.append(outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        matches.merge(outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     calls = stream_table(spark, source, "create_calls", files_per_batch)
     calls = parse_calls(calls.where(F.col("call_kind").isin("create", "verify")))
     calls = calls.withColumn("found", F.col("match_count") > 0).drop("body", "fault", "match_count")
     drain_batches(calls, output, update)
-    return latest(match_log.read(_MATCH_SCHEMA), ["call_id"], "batch_id").drop("batch_id")
+    return matches.read(_MATCH_SCHEMA).drop("batch_id")

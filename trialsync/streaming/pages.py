@@ -11,7 +11,11 @@ from trialsync.streaming.runner import drain_batches
 
 
 def stream_page_health(
-    spark: SparkSession, source: str, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count landed pages, faults, expired sessions and records per feed and day.
 

@@ -1,6 +1,7 @@
 """Streams over the person change feed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from trialsync.operators.joins import lookup
 from trialsync.operators.persons import Directories, import_fields, site_staff
 from trialsync.operators.rows import latest
 from trialsync.sources.tables import stream_table
-from trialsync.storage.versioned import AppendLog, SnapshotTable
+from trialsync.storage.versioned import AppendLog, MergedTable
 from trialsync.storage.workspace import materialize, output_folder
 from trialsync.streaming.runner import drain_batches
 
+_SITE = ("study__clin", "site__clin")
 _STAFFING_SCHEMA = (
     "study__clin string, assignment_count bigint, active_assignments bigint, staffed_sites bigint"
 )
@@ -43,14 +45,17 @@ def stream_person_template(
         lines = staff.select("change_id", "id", *import_line(role_map))
         return lines.select("change_id", "id", *template_cells(constants))
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # The state commits only if the whole batch is read; a join with an empty side skips that.
+        log.append(template_lines(materialize(batch)), batch_id)
+
     changes = (
         stream_table(spark, source, "study_persons", files_per_batch)
         .where(F.col("previous_study_state__c") == rules.RUNNING_STUDY_STATE)
         .select(*import_fields())
         .dropDuplicates(["change_id"])
     )
-    # The state only commits if the whole batch is read, which a join with an empty side would skip.
-    drain_batches(changes, output, lambda batch, no: log.append(template_lines(materialize(batch)), no))
+    drain_batches(changes, output, append)
     return log.read(template_lines(changes).schema).select(
         "change_id", "id", "user_name", "activation_date", "study", "site_access", "study_role"
     )
@@ -71,48 +76,60 @@ def _moves(batch: DataFrame, log: AppendLog, batch_id: int) -> DataFrame:
     return arrived.join(held, "id", "left").where(is_newer)
 
 
-def _count_changes(moves: DataFrame) -> DataFrame:
-    """One more assignment at each new post, and one less at each old one."""
+def _site_steps(moves: DataFrame) -> DataFrame:
+    """By how much the moves change each site's counts: up at a new post, down at an old one."""
+
+    def step(post: str, sign: int) -> Column:
+        return F.struct(
+            *(f"{post}.{name}" for name in _SITE),
+            F.lit(sign).alias("assignment_count"),
+            F.when(F.col(f"{post}.active"), sign).otherwise(0).alias("active_assignments"),
+        )
 
-    def change(post: str, sign: int) -> Column:
-        step = F.lit(sign).cast("bigint")
-        active = F.when(F.col(f"{post}.active"), step).otherwise(0)
-        place = (f"{post}.study__clin", f"{post}.site__clin")
-        return F.struct(*place, step.alias("assignments"), active.alias("active"))
+    steps = moves.select(F.inline(F.array(step("post", 1), step("old_post", -1))))
+    return _add_up(_SITE, steps.dropna(subset="study__clin"))
 
-    changes = moves.select(F.inline(F.array(change("post", 1), change("old_post", -1))))
-    return changes.dropna(subset="study__clin")
 
+def _study_steps(site_steps: DataFrame, counts_before: DataFrame) -> DataFrame:
+    """The same steps for each study, where a site counts when it gains or loses all its staff."""
+    before = counts_before.select(*_SITE, F.col("active_assignments").alias("were_active"))
+    were_active = F.zeroifnull("were_active")
+    is_staffed = (were_active + F.col("active_assignments") > 0) & F.col("site__clin").isNotNull()
+    staffed = (is_staffed.cast("bigint") - (were_active > 0).cast("bigint")).alias("staffed_sites")
+    steps = site_steps.join(before, list(_SITE), "left")
+    return steps.select("study__clin", "assignment_count", "active_assignments", staffed)
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in ("assignments", "active"))
-    return counts.groupBy("study__clin", "site__clin").agg(*totals).where("assignments > 0")
+
+def _add_up(key: Sequence[str], counts: DataFrame) -> DataFrame:
+    """The sums per key, without the keys whose sums are all zero."""
+    names = counts.drop(*key).columns
+    sums = counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in names))
+    return sums.where(" OR ".join(f"{name} != 0" for name in names))
 
 
 def stream_study_staffing(
-    spark: SparkSession, source: str, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the table ``staffing`` current as assignments begin, move and end.
 
-    A batch logs its ``moves`` and adds only their differences to the ``site_counts``, so the
-    assignments that it does not touch are neither regrouped nor rewritten. Returns the table.
+    A batch logs its ``moves`` and adds only their differences to ``site_counts`` and ``staffing``,
+    so what it does not touch is neither regrouped nor rewritten. Returns the table.
     """
     output = output_folder(spark, output)
     move_log = AppendLog(spark, f"{output}/moves")
-    site_counts = SnapshotTable(spark, f"{output}/site_counts")
-    staffing = SnapshotTable(spark, f"{output}/staffing")
+    site_counts = MergedTable(spark, f"{output}/site_counts", partial(_add_up, _SITE))
+    staffing = MergedTable(spark, f"{output}/staffing", partial(_add_up, ["study__clin"]))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        moves = move_log.append(_moves(batch, move_log, batch_id), batch_id)
-        sites = site_counts.merge(_count_changes(moves), _add_up, batch_id)
-        studies = sites.groupBy("study__clin").agg(
-            F.sum("assignments").alias("assignment_count"),
-            F.sum("active").alias("active_assignments"),
-            F.count(F.when(F.col("active") > 0, F.col("site__clin"))).alias("staffed_sites"),
-        )
-        staffing.replace(studies, batch_id)
+        steps = _site_steps(move_log.append(_moves(batch, move_log, batch_id), batch_id))
+        counts_before = site_counts.read(steps.schema, batch_id, keys=steps.select(*_SITE))
+        staffing.merge(_study_steps(steps, counts_before), batch_id)
+        site_counts.merge(steps, batch_id)
 
     changes = stream_table(spark, source, "study_persons", files_per_batch)
-    columns = ("id", "change_id", "study__clin", "site__clin", "state__v")
-    drain_batches(changes.select(*columns), output, update)
+    drain_batches(changes.select("id", "change_id", *_SITE, "state__v"), output, update)
     return staffing.read(_STAFFING_SCHEMA)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trialsync.operators.validation import check_rows, error_counts, login_roster
 from trialsync.sources.site_lists import listed_sites
 from trialsync.sources.tables import read_table, stream_table
-from trialsync.storage.versioned import AppendLog, SnapshotTable
+from trialsync.storage.versioned import AppendLog, MergedTable
 from trialsync.storage.workspace import materialize, output_folder
 from trialsync.streaming.runner import drain_batches
 
@@ -28,7 +28,11 @@ def _add_up(verdicts: DataFrame) -> DataFrame:
 
 
 def stream_template_gate(
-    spark: SparkSession, source: str, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Validate template rows as they arrive, and keep each upload's verdict current.
 
@@ -37,14 +41,17 @@ def stream_template_gate(
     """
     output = output_folder(spark, output)
     errors = AppendLog(spark, f"{output}/errors")
-    verdicts = SnapshotTable(spark, f"{output}/verdicts")
+    verdicts = MergedTable(spark, f"{output}/verdicts", _add_up)
     fails = F.col("code") != "OK"
 
     @cache
     def lists() -> tuple[DataFrame, DataFrame]:
+        """The lists to check against, computed only once if there may be several batches."""
         study_sites = listed_sites(read_table(spark, source, "site_list_rows"))
         roster = login_roster(read_table(spark, source, "user_accounts"))
-        return materialize(study_sites), materialize(roster)
+        if files_per_batch:
+            return materialize(study_sites), materialize(roster)
+        return study_sites, roster
 
     def update(batch: DataFrame, batch_id: int) -> None:
         checked = materialize(check_rows(batch, ["upload_id", "row_id"], *lists()).drop("errors"))
@@ -55,7 +62,7 @@ def stream_template_gate(
             F.min(F.when(fails, F.col("row_id"))).alias("first_error_row_id"),
             F.bool_and(~fails).alias("released"),
         )
-        verdicts.merge(uploads, _add_up, batch_id)
+        verdicts.merge(uploads, batch_id)
 
     rows = stream_table(spark, source, "import_rows", files_per_batch)
     columns = ("upload_id", "row_id", "user_name", "study", "site_access")
