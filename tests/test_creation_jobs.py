@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.awkward import EXPIRED, T0, csv_file
+from tests.awkward import EXPIRED, T0, csv_file, pending_study
 from tests.support import tuples, written_json, written_table
+from trialsync.plans.creation.onboarding import study_onboarding
 from trialsync.plans.creation.reconcile import study_create_reconcile, study_create_resume
 from trialsync.plans.creation.requests import study_create_requests
 from trialsync.storage.versioned import AppendLog
@@ -73,3 +74,16 @@ def test_the_waiting_requests_shrink_as_studies_are_sent(spark, lists, output):
     lists.add("create_calls", [creation(1, "A", 200), creation(2, "B", 401, EXPIRED)])
     assert waiting() == ["B"]
     assert not AppendLog(spark, f"{output}/failure_log").committed()
+
+
+def test_onboarding_requests_each_new_name_once(spark, source, output):
+    names = {"1": "New ", "2": "New", "3": "Known", "4": None}
+    source.add("ctms_studies", [pending_study(n, "2025", name__v=names[n]) for n in names])
+    source.add("cdms_studies", [{"id": "x", "name__v": "Known"}])
+    for _ in range(2):
+        study_onboarding(spark, source.path, output, organization="Acme")
+    assert written_json(f"{output}/requests") == [
+        {"study_master_name": "New", "organization_name": "Acme", "external_id": ""}
+    ]
+    held = {row["id"]: row["decision"] for row in written_table(f"{output}/not_requested")}
+    assert held == {"2": "SAME_NAME", "3": "REGISTERED", "4": "REJECT"}

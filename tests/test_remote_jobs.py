@@ -1,4 +1,4 @@
-"""Landing and delivery against scripted clients. Hosts and session ids are made up for the tests."""
+"""Landing and delivery against scripted clients. Hosts and session ids are made up."""
 
 import io
 import json
@@ -91,7 +91,7 @@ def test_a_looping_extract_comes_to_an_end(spark, output, pages_per_wave):
     landed = land_extracts(
         requests, AppendLog(spark, output), looping, pages_per_wave=pages_per_wave
     )
-    assert tuples(last_attempts(landed), "page_path") == sorted(zip(links))
+    assert tuples(landed, "page_path") == sorted(zip(links))
 
 
 def test_landed_feeds_start_at_their_watermark_and_serve_as_a_source(

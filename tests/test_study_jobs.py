@@ -10,6 +10,7 @@ from trialsync.plans.studies.from_pages import (
     study_pages_upsert,
     study_sync_from_pages,
     study_sync_skip_processed,
+    study_sync_with_salvage,
 )
 from trialsync.plans.studies.sync import kept_exports, study_sync
 from trialsync.rules import FIRST_WATERMARK
@@ -43,6 +44,17 @@ def test_each_sync_exports_only_what_changed(spark, source, output):
     ]
 
 
+def test_a_late_study_at_the_watermark_can_be_caught_once(spark, source, output):
+    def run():
+        return tuples(study_sync(spark, source.path, output, catch_ties=True), "id")
+
+    source.add("ctms_studies", [pending_study("A", FEB)])
+    assert run() == [("A",)]
+    source.add("ctms_studies", [pending_study("tied", FEB), pending_study("late", JAN)])
+    assert run() == [("tied",)]
+    assert run() == []
+
+
 def test_the_watermark_reaches_the_scan(spark, source, capsys):
     study_sync(spark, source.path, fallback=FEB).explain("formatted")
     assert f"GreaterThan(modified_date__v,{FEB})" in capsys.readouterr().out
@@ -82,7 +94,10 @@ def test_a_restarted_run_replaces_its_own_export(spark, source, output, monkeypa
     assert (2, 1, "UNFINISHED") in tuples(state.runs(), "run_no", "attempt", "status")
 
 
-def test_a_partial_extract_is_set_aside_and_moves_no_watermark(spark, source, output):
+@pytest.mark.parametrize(
+    ("job", "ids"), [(study_sync_from_pages, "ABD"), (study_sync_with_salvage, "ABCD")]
+)
+def test_a_partial_extract_is_set_aside_and_moves_no_watermark(spark, source, output, job, ids):
     source.add(
         "api_pages",
         [
@@ -94,9 +109,9 @@ def test_a_partial_extract_is_set_aside_and_moves_no_watermark(spark, source, ou
             page(6, 5, connector_id=2, data=[{"id": "D", "modified_date__v": JAN}]),
         ],
     )
-    study_sync_from_pages(spark, source.path, output)
+    job(spark, source.path, output)
     header, records = written_csv(f"{output}/studies_csv")
-    assert header == STUDY_FIELDS and sorted(r["id"] for r in records) == ["A", "B", "D"]
+    assert header == STUDY_FIELDS and sorted(r["id"] for r in records) == list(ids)
     reasons = {r["extract_id"]: r["reason"] for r in written_table(f"{output}/incomplete_extracts")}
     assert reasons == {2: "MISSING_PAGES", 3: "FAILED_PAGES", 4: "NO_FIRST_PAGE"}
     watermarks = stored_watermarks(spark, f"{output}/watermarks")

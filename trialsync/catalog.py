@@ -3,6 +3,7 @@
 from trialsync.plans.accounts import identities, matching, roster
 from trialsync.plans.creation import delivery, requests
 from trialsync.plans.creation import reconcile as creation
+from trialsync.plans.creation.onboarding import study_onboarding
 from trialsync.plans.lists import exports
 from trialsync.plans.lists import from_pages as list_pages
 from trialsync.plans.lists import reconcile as list_checks
@@ -18,6 +19,7 @@ SUBJECTS = {
     "Studies": (
         sync.study_sync,
         study_pages.study_sync_from_pages,
+        study_pages.study_sync_with_salvage,
         study_pages.study_sync_skip_processed,
         study_pages.study_pages_upsert,
         portfolio.organization_portfolio,
@@ -25,6 +27,7 @@ SUBJECTS = {
     ),
     "Study creation": (
         requests.study_create_requests,
+        study_onboarding,
         delivery.cdms_delivery,
         creation.study_create_reconcile,
         creation.study_create_resume,

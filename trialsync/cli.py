@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import get_origin
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from trialsync.catalog import JOBS
 from trialsync.session import build_session
@@ -22,6 +22,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--source", required=True, help="the folder of the raw tables")
         command.add_argument("--output", required=True, help="the folder for results and state")
+        if _writes_itself(job):
+            skip = "write only the job's own outputs, not the rows that it returns"
+            command.add_argument("--skip-result", action="store_true", help=skip)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -44,18 +47,17 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option | {"type": numbers.get(parameter.annotation, str)}
 
 
-def run_job(
-    spark: SparkSession, job: Callable[..., DataFrame], source: str, output: str, **options
-) -> DataFrame:
-    """Run a job or a report, and store what it returns as ``<output>/results/<its name>``."""
-    if "output" in inspect.signature(job).parameters:
-        options["output"] = output
-    return write_table(job(spark, source, **options), f"{output}/results/{job.__name__}")
+def _writes_itself(job: Callable[..., DataFrame]) -> bool:
+    return "output" in inspect.signature(job).parameters
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run a job or a report, and store the rows that it returns in ``<output>/results``."""
     options = vars(build_parser().parse_args(arguments))
-    name = options.pop("job")
-    result = run_job(build_session(f"trialsync {name}"), JOBS[name], **options)
-    print(f"{name}: {result.count()} rows in {options['output']}/results/{name}")
+    name, skip_result = options.pop("job"), options.pop("skip_result", False)
+    job, result_path = JOBS[name], f"{options['output']}/results/{name}"
+    if not _writes_itself(job):
+        del options["output"]
+    result = job(build_session(f"trialsync {name}"), **options)
+    if not skip_result:
+        print(f"{write_table(result, result_path).count()} rows in {result_path}")

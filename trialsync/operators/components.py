@@ -70,7 +70,9 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         node_type = batch["a"].type
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
+            # The least node stays the root, so a task that is run again gives the same labels.
+            least, other = sorted((root(a), root(b)))
+            parents[other] = least
     if parents:
         labels = {"node": list(parents), "component": [root(node) for node in parents]}
         yield pa.record_batch({name: pa.array(ids, node_type) for name, ids in labels.items()})

@@ -5,7 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialsync.sources.pages import EXTRACT, complete_records, incomplete_extracts
+from trialsync.operators.joins import lookup
+from trialsync.operators.page_walk import walk_extracts
+from trialsync.sources.pages import (
+    EXTRACT,
+    complete_records,
+    incomplete_extracts,
+    page_records,
+    parse_pages,
+)
 from trialsync.storage.files import write_table
 from trialsync.storage.versioned import SnapshotTable
 from trialsync.storage.workspace import materialize
@@ -17,18 +25,26 @@ def sync_pages(
     columns: list[Column],
     export: Callable[[DataFrame], None],
     output: str,
+    keep_leading_pages: bool = False,
 ) -> DataFrame:
     """Export the records of complete extracts, then move each connector's watermark.
 
     ``columns`` shape a record and include its ``modified_date__v``. Incomplete extracts go to
-    ``incomplete_extracts``: exporting a part would move the watermark past the missing records.
+    ``incomplete_extracts``. With ``keep_leading_pages`` their usable pages are exported too, marked
+    as ``salvaged``, but never move a watermark: it would pass the records that are missing.
     """
     incomplete = write_table(incomplete_extracts(pages), f"{output}/incomplete_extracts")
-    records = complete_records(pages, record_type, incomplete)
-    records = materialize(records.select(*EXTRACT, "page_id", "record_no", *columns))
+    records = complete_records(pages, record_type, incomplete).withColumn("salvaged", F.lit(False))
+    if keep_leading_pages:
+        broken = lookup(pages, incomplete.select(*EXTRACT), EXTRACT, "left_semi")
+        leading = pages.join(walk_extracts(broken).where("usable"), "page_id", "left_semi")
+        salvaged = page_records(parse_pages(leading, record_type), *EXTRACT, "page_id")
+        records = records.unionByName(salvaged.withColumn("salvaged", F.lit(True)))
+    records = materialize(records.select(*EXTRACT, "page_id", "record_no", "salvaged", *columns))
     if not records.isEmpty():
         export(records)
-        advance_watermarks(records, "modified_date__v", f"{output}/watermarks")
+        whole = records.where("NOT salvaged")
+        advance_watermarks(whole, "modified_date__v", f"{output}/watermarks")
     return records
 
 

@@ -72,15 +72,17 @@ def check_rows(
         site_detail = F.format_string(UNKNOWN_SITES, sites, user)
     systems = F.when(presence == "BOTH", BOTH_SYSTEMS).otherwise(presence)
     user_detail = F.format_string(EXISTING_USER, user, systems)
+    study_fails, sites_fail = F.col("unknown_study"), F.array_size("unknown_sites") > 0
     errors = F.array(
-        F.when(F.col("unknown_study"), _error(1, F.lit("STUDY"), study_detail)),
-        F.when(F.array_size("unknown_sites") > 0, _error(2, F.lit("SITE"), site_detail)),
+        F.when(study_fails, _error(1, F.lit("STUDY"), study_detail)),
+        F.when(sites_fail, _error(2, F.lit("SITE"), site_detail)),
         F.when(presence.isNotNull(), _error(3, presence, user_detail)),
     )
-    first = F.get("errors", 0)
+    # The code does not depend on the messages, so jobs that only count or gate never format any.
+    code = F.coalesce(F.when(study_fails, "STUDY").when(sites_fail, "SITE"), presence, F.lit("OK"))
     return checked.select(
-        *row_key, *keep, "user_name", "study", F.array_compact(errors).alias("errors")
-    ).withColumns({"code": F.coalesce(first["code"], F.lit("OK")), "detail": first["detail"]})
+        *row_key, *keep, user, study, code.alias("code"), F.array_compact(errors).alias("errors")
+    ).withColumn("detail", F.get("errors", 0)["detail"])
 
 
 def _error(check_no: int, code: Column, detail: Column) -> Column:

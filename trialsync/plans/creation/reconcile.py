@@ -14,7 +14,7 @@ from trialsync.storage.files import write_lines
 from trialsync.storage.workspace import materialize, output_folder
 
 
-def _mark_registered(rows: DataFrame, cdms_studies: DataFrame) -> DataFrame:
+def mark_registered(rows: DataFrame, cdms_studies: DataFrame) -> DataFrame:
     """Add ``in_registry``: whether CDMS has a study of exactly this name, whatever its status."""
     names = cdms_studies.select(F.col("name__v").alias("study_master_name")).distinct()
     marked = lookup(rows, names.withColumn("in_registry", F.lit(True)), ["study_master_name"])
@@ -49,7 +49,7 @@ def _outcomes(spark: SparkSession, source: str, organization: str = rules.SPONSO
     )
     failure = F.when(F.col("accepted"), rules.CREATED_NOT_FOUND).otherwise(rules.REQUEST_FAILED)
     reason = F.when(outcome == "FAILED", failure).otherwise(F.col("reason"))
-    requests = _mark_registered(requests, read_table(spark, source, "cdms_studies"))
+    requests = mark_registered(requests, read_table(spark, source, "cdms_studies"))
     return requests.withColumns({"outcome": outcome, "reason": reason})
 
 
@@ -105,7 +105,7 @@ def registry_lookup_results(spark: SparkSession, source: str) -> DataFrame:
         "match_count",
         (F.col("match_count") > 0).alias("found"),
     )
-    marked = _mark_registered(lookups.distinct(), read_table(spark, source, "cdms_studies"))
+    marked = mark_registered(lookups.distinct(), read_table(spark, source, "cdms_studies"))
     return marked.select(*lookups.columns, "in_registry")
 
 
@@ -131,7 +131,7 @@ def study_provisioning_status(spark: SparkSession, source: str) -> DataFrame:
         .when(F.col("accepted"), "CREATED_NOT_FOUND")
         .otherwise("REQUEST_FAILED")
     )
-    return _mark_registered(traced, read_table(spark, source, "cdms_studies")).select(
+    return mark_registered(traced, read_table(spark, source, "cdms_studies")).select(
         "id",
         F.col("study_master_name").alias("study"),
         F.zeroifnull("create_attempts").alias("create_attempts"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trialsync.functions.text import tidy_names
 from trialsync.operators.joins import lookup
-from trialsync.operators.rows import latest
+from trialsync.operators.rows import compute_once, latest
 from trialsync.operators.running import GroupOrder, last_seen
 from trialsync.sources.pages import (
     EXTRACT,
@@ -88,11 +88,12 @@ def list_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
             F.lit(added).alias("added"),
         )
 
-    names = tidy_names(_entry_name("data.user_name__v", "data.name__v")).alias("names")
-    named = parse_pages(pages, "struct<name__v: string, user_name__v: string>")
+    names = tidy_names(_entry_name("data.user_name__v", "data.name__v"))
+    parsed = parse_pages(pages, "struct<name__v: string, user_name__v: string>")
+    named = compute_once(parsed, names=names).select(*EXTRACT, "names")
     votes = F.array(vote("previous", "extract_id", True), vote("extract_id", "following", False))
     return (
-        lookup(named.select(*EXTRACT, names), extracts, EXTRACT, "inner")
+        lookup(named, extracts, EXTRACT, "inner")
         .select(*_LIST, "names", F.inline(votes))
         .dropna(subset=["previous_extract_id", "extract_id"])
         .withColumn("entry_name", F.explode("names"))

@@ -81,13 +81,19 @@ def land_extracts(
         raise ValueError("pages_per_wave must be at least 1")
     first_wave = log.next_version()
     for wave in islice(count(first_wave), max_waves):
-        frontier = materialize(_frontier(requests, log.read(_LANDED_SCHEMA), first_wave))
+        landed = log.read(_LANDED_SCHEMA)
+        frontier = materialize(_frontier(requests, landed, first_wave))
         if frontier.isEmpty():
             break
         lanes = frontier.repartitionByRange(connections, *EXTRACT).sortWithinPartitions(*EXTRACT)
         pages = map_calls(lanes, partial(_follow_links, connect, pages_per_wave), _FETCHED_SCHEMA)
-        pages = pages.withColumns({"page_id": wave_row_id(wave), "wave": F.lit(wave)})
-        log.append(parse_pages(pages).drop("data", "users"), wave)
+        # A loop may lead back to the pages of an earlier wave, which the task cannot know.
+        new_pages = (
+            pages.join(landed.where(F.col("page_status") == "OK"), _PAGE, "left_anti")
+            .coalesce(connections)
+            .withColumns({"page_id": wave_row_id(wave), "wave": F.lit(wave)})
+        )
+        log.append(parse_pages(new_pages).drop("data", "users"), wave)
     return log.read(_LANDED_SCHEMA)
 
 

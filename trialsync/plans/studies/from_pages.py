@@ -33,6 +33,22 @@ def _organizations() -> Column:
     return F.transform(named, lambda organization: organization[_ORGANIZATION_KEY])
 
 
+def _sync(
+    pages: DataFrame, output: str | None, irt_partners: Sequence[str], keep_leading_pages: bool
+) -> DataFrame:
+    output = output_folder(pages.sparkSession, output)
+    studies = sync_pages(
+        pages,
+        STUDY_RECORD,
+        export_columns(_organizations(), irt_partners),
+        lambda rows: write_csv(rows.select(*STUDY_FIELDS), f"{output}/studies_csv"),
+        output,
+        keep_leading_pages,
+    )
+    shown = ("page_id", "record_no", "extract_id", "id", "name__v", "modified_date__v")
+    return studies.select(*shown, F.col("organization_names").alias("study_class"), "salvaged")
+
+
 def study_sync_from_pages(
     spark: SparkSession,
     source: str,
@@ -44,18 +60,23 @@ def study_sync_from_pages(
 
     Writes ``incomplete_extracts``, ``studies_csv`` and then each connector's ``watermarks``.
     """
-    output = output_folder(spark, output)
-    studies = sync_pages(
-        _study_pages(spark, source),
-        STUDY_RECORD,
-        export_columns(_organizations(), irt_partners),
-        lambda rows: write_csv(rows.select(*STUDY_FIELDS), f"{output}/studies_csv"),
-        output,
-    )
-    study_class = F.col("organization_names").alias("study_class")
-    return studies.select(
-        "page_id", "record_no", "extract_id", "id", "name__v", "modified_date__v", study_class
-    )
+    pages = _study_pages(spark, source)
+    return _sync(pages, output, irt_partners, keep_leading_pages=False).drop("salvaged")
+
+
+def study_sync_with_salvage(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    irt_partners: Sequence[str] = rules.IRT_PARTNERS,
+) -> DataFrame:
+    """Sync as ``study_sync_from_pages`` does, and also export the leading pages of broken extracts.
+
+    These ``salvaged`` studies need not wait for the next extract. They move no watermark, so that
+    extract fetches them again, together with the ones that were lost.
+    """
+    return _sync(_study_pages(spark, source), output, irt_partners, keep_leading_pages=True)
 
 
 def study_sync_skip_processed(

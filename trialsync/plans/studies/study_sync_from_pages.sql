@@ -1,8 +1,3 @@
-SELECT page_id, record_no, extract_id, record ->> 'id' AS id, record ->> 'name__v' AS name__v,
-       record ->> 'modified_date__v' AS modified_date__v, $class_of_organizations AS study_class
-FROM (SELECT *,
-             [json_extract_string(o, '/organization__vr.name__v')
-              FOR o IN try_cast((record -> '/organization_names/data') AS JSON[])
-              IF list_contains(json_keys(o), 'organization__vr.name__v')] AS organizations
-      FROM $complete_records
-      WHERE feed = 'study_changes')
+SELECT *
+FROM $landed_studies
+WHERE page_id IN (SELECT page_id FROM $complete_pages)

@@ -14,6 +14,7 @@ from trialsync.sources.tables import read_table
 from trialsync.storage.files import no_rows, read_csv, text_schema, write_csv
 from trialsync.storage.folder import Folder
 from trialsync.storage.sync_state import Run, SyncState
+from trialsync.storage.versioned import AppendLog
 from trialsync.storage.workspace import output_folder
 
 
@@ -36,15 +37,26 @@ def sync_studies(
     *,
     irt_partners: Sequence[str] = rules.IRT_PARTNERS,
     keep_exports: bool = False,
+    exported: AppendLog | None = None,
 ) -> tuple[DataFrame, Run]:
-    """Export the pending studies that changed after the watermark; return them and the run."""
+    """Export the pending studies that changed after the watermark; return them and the run.
+
+    With a log of the ``exported`` versions, changes at the watermark itself are taken too, once.
+    """
+    modified, version = F.col("modified_date__v"), ["id", "modified_date__v"]
 
     def select(run: Run) -> DataFrame:
-        changed = studies.where(F.col("modified_date__v") > run.watermark_before)
+        changed = studies.where(modified > run.watermark_before)
+        if exported:
+            sent = exported.read(studies.select(*version).schema, before=run.run_no)
+            tied = studies.where(modified == run.watermark_before).join(sent, version, "left_anti")
+            changed = changed.unionByName(tied)
         return pending_studies(changed, irt_partners)
 
     def export(rows: DataFrame, run: Run) -> None:
         write_csv(rows, f"{export_path}/run_no={run.run_no}" if keep_exports else export_path)
+        if exported:
+            exported.append(rows.select(*version), run.run_no)
 
     return sync_increment(state, select, export)
 
@@ -68,22 +80,25 @@ def study_sync(
     fallback: str = rules.FIRST_WATERMARK,
     irt_partners: Sequence[str] = rules.IRT_PARTNERS,
     keep_exports: bool = False,
+    catch_ties: bool = False,
 ) -> DataFrame:
     """Export the changed CTMS studies that await a CDMS counterpart, classified by their partners.
 
     Replaces ``studies_csv``, or with ``keep_exports`` adds a folder for this run to it. The
     watermark and the run records are kept in ``state``; ``fallback`` stands in for a watermark
-    that is absent or unreadable. Returns the exported studies and the new watermark.
+    that is absent or unreadable. With ``catch_ties``, a study that turns up later with exactly the
+    watermark's time is not lost. Returns the exported studies and the new watermark.
     """
     output = output_folder(spark, output)
-    exported, run = sync_studies(
+    studies, run = sync_studies(
         read_table(spark, source, "ctms_studies"),
         SyncState(spark, f"{output}/state", fallback),
         f"{output}/studies_csv",
         irt_partners=irt_partners,
         keep_exports=keep_exports,
+        exported=AppendLog(spark, f"{output}/exported_versions") if catch_ties else None,
     )
-    return exported.select(
+    return studies.select(
         "id",
         "name__v",
         "global_id__sys",

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialsync.functions.text import non_empty
 from trialsync.operators.joins import lookup
 from trialsync.sources.responses import parse_responses
 
@@ -25,15 +24,13 @@ def parse_pages(pages: DataFrame, record_type: str = "struct<>") -> DataFrame:
         f"responseDetails struct<next_page: string>, "
         f"data array<{record_type}>, users array<{record_type}>",
     )
-    good = F.when(F.col("fault").isNull(), F.col("response"))
-    record_count = F.coalesce(F.array_size(good["data"]), F.array_size(good["users"]), F.lit(0))
-    return parsed.select(
+    return parsed.selectExpr("*", "if(fault IS NULL, response, NULL) AS good").selectExpr(
         *pages.columns,
-        F.coalesce("fault", F.lit("OK")).alias("page_status"),
-        non_empty(good["responseDetails"]["next_page"]).alias("next_page"),
-        record_count.alias("record_count"),
-        good["data"].alias("data"),
-        good["users"].alias("users"),
+        "coalesce(fault, 'OK') AS page_status",
+        "nullif(good.responseDetails.next_page, '') AS next_page",
+        "coalesce(array_size(good.data), array_size(good.users), 0) AS record_count",
+        "good.data",
+        "good.users",
     )
 
 

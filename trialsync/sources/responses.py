@@ -14,6 +14,18 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+_FAULT = f"""
+    CASE
+        WHEN http_status IS NULL THEN 'NETWORK_ERROR'
+        WHEN http_status = 401 AND array_contains(
+            try_variant_get(_object.errors, '$', 'array<struct<type: string>>').type,
+            '{EXPIRED_SESSION_ERROR}') THEN 'SESSION_EXPIRED'
+        WHEN http_status != 200 THEN 'HTTP_ERROR'
+        WHEN _object IS NULL THEN 'BAD_BODY'
+        WHEN _object.errors IS NOT NULL THEN 'API_ERROR'
+    END
+"""
+
 
 def parse_responses(responses: DataFrame, fields: str) -> DataFrame:
     """Parse each body once against the declared ``fields``; other keys are ignored.
@@ -30,19 +42,12 @@ def parse_responses(responses: DataFrame, fields: str) -> DataFrame:
     # Only such bodies, and the broken ones, are read again as variants.
     typed = F.from_json(framed, f"{frame}, misfit string", _STRICT_JSON)
     lenient = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}, misfit string>")
-    parsed = F.when(F.col("_typed.misfit").isNull(), F.col("_typed")).otherwise(lenient)
-    responses = compute_once(responses.withColumn("_typed", typed), _frame=parsed)
-
-    values = F.col("_frame.values")
-    response = F.when(F.col("_frame.closed") & (F.size(values) == 1), F.get(values, 0))
-    status = F.col("http_status")
-    errors = F.try_variant_get(response["errors"], "$", "array<struct<type: string>>")
-    expired = (status == 401) & F.array_contains(errors["type"], EXPIRED_SESSION_ERROR)
-    fault = (
-        F.when(status.isNull(), "NETWORK_ERROR")
-        .when(expired, "SESSION_EXPIRED")
-        .when(status != 200, "HTTP_ERROR")
-        .when(response.isNull(), "BAD_BODY")
-        .when(response["errors"].isNotNull(), "API_ERROR")
+    parsed = F.when(F.expr("_typed.misfit IS NULL"), F.col("_typed")).otherwise(lenient)
+    whole_object = "if(_frame.closed AND size(_frame.values) = 1, _frame.values[0], NULL)"
+    objects = (
+        responses.withColumn("_typed", typed)
+        .withColumn("_frame", parsed)
+        .withColumn("_object", F.expr(whole_object))
     )
-    return responses.withColumns({"response": response, "fault": fault}).drop("_typed", "_frame")
+    classified = compute_once(objects, response=F.col("_object"), fault=F.expr(_FAULT))
+    return classified.drop("_typed", "_frame", "_object")

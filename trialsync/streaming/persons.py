@@ -13,7 +13,7 @@ from trialsync.operators.persons import Directories, import_fields, site_staff
 from trialsync.operators.rows import latest
 from trialsync.sources.tables import stream_table
 from trialsync.storage.versioned import AppendLog, MergedTable
-from trialsync.storage.workspace import materialize, output_folder
+from trialsync.storage.workspace import output_folder
 from trialsync.streaming.runner import drain_batches
 
 _SITE = ("study__clin", "site__clin")
@@ -33,8 +33,9 @@ def stream_person_template(
 ) -> DataFrame:
     """Append a template line to ``template_lines`` for every change of site staff, once each.
 
-    A copy may land any time after the original, so the stream's state keeps every change id; use
-    the RocksDB state store for a large feed. Returns the cells that differ between the lines.
+    Copies are reduced within a batch and then checked against the table itself. Deduplicating in
+    the stream's state would keep every change id for ever, and send all copies of one change to a
+    single task. Returns the cells that differ between the lines.
     """
     output = output_folder(spark, output)
     directories = Directories.read(spark, source)
@@ -46,14 +47,18 @@ def stream_person_template(
         return lines.select("change_id", "id", *template_cells(constants))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # The state commits only if the whole batch is read; a join with an empty side skips that.
-        log.append(template_lines(materialize(batch)), batch_id)
+        lines = template_lines(batch.distinct())
+        if log.committed(before=batch_id):
+            # Change ids grow with time, so the files of most earlier batches are skipped.
+            oldest = batch.agg(F.min("change_id")).first()[0]
+            sent = log.read(lines.schema, before=batch_id).where(F.col("change_id") >= oldest)
+            lines = lines.join(sent, "change_id", "left_anti")
+        log.append(lines, batch_id)
 
     changes = (
         stream_table(spark, source, "study_persons", files_per_batch)
         .where(F.col("previous_study_state__c") == rules.RUNNING_STUDY_STATE)
         .select(*import_fields())
-        .dropDuplicates(["change_id"])
     )
     drain_batches(changes, output, append)
     return log.read(template_lines(changes).schema).select(

@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
 
 def drain(writer: DataStreamWriter, output: str) -> None:
     """Process all input that has arrived, continuing from the checkpoint in ``output``."""
@@ -18,16 +16,4 @@ def drain_batches(
     stream: DataFrame, output: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> None:
     """Pass each batch and its id to ``handle``. After a stop, the last batch may come again."""
-
-    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for a stream with state. The work on a batch has no
-        # state, and its joins rely on it to split hot keys.
-        settings = batch.sparkSession.conf
-        before = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE))
-        try:
-            handle(batch, batch_id)
-        finally:
-            settings.set(_ADAPTIVE, before)
-
-    drain(stream.writeStream.outputMode(mode).foreachBatch(handle_adaptively), output)
+    drain(stream.writeStream.outputMode(mode).foreachBatch(handle), output)
