@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 
 from tests.awkward import T0, pending_study
 from tests.brute_force import trim
@@ -124,33 +123,29 @@ def test_matching_finds_changed_addresses_but_not_namesakes(spark, source, outpu
     surnames = ["".join(dice.sample("abdefglmnoprsu", 7)) for _ in range(150)]
     people, accounts, expected = [], [], {}
     for n in range(1200):
-        surname, kind = dice.choice(surnames), ("same", "renamed", "moved", "new")[n % 4]
-        mailbox, domain = f"{dice.choice('abd')}.{surname}{n}", f"@site{dice.randrange(9)}.example"
-        address, changed = mailbox + domain, f"{mailbox}.2{domain}"
-        spelling = surname.replace("a", "ä").title()
-        people.append(
-            {"change_id": n, "id": str(n), "email__clin": address, "last_name__v": spelling}
-        )
-        handles = {
-            "same": (address, address),
-            "renamed": (address, changed),
-            "moved": (changed, None),
-        }
-        if kind in handles:
-            accounts.append(
-                dict(zip(("account_id", "user_name__v", "user_email__v"), (n, *handles[kind])))
-            )
-        decision = {"moved": "LIKELY_MATCH", "new": "NO_ACCOUNT"}.get(kind, "SAME_ADDRESS")
-        expected[address] = (decision, n if kind in handles else None)
-    source.add("study_persons", [person | {"landed_at": T0} for person in people * 2])
-    source.add("user_accounts", [account | {"source_system": "cdms"} for account in accounts])
+        surname, first = dice.choice(surnames), dice.choice("abd")
+        domain = f"@site{dice.randrange(9)}.example"
+        address = f"{first}.{surname}{n}{domain}"
+        decision, login = [
+            ("SAME_ADDRESS", address.upper()),
+            ("LIKELY_MATCH", f"{first}.{surname}{n}.2{domain}"),
+            ("LIKELY_MATCH", f"{first}_{surname.replace('l', 'll')}{n}@elsewhere.example"),
+            ("LIKELY_MATCH", f"{first}.{dice.choice(surnames)}ova{n}{domain}"),
+            ("NO_ACCOUNT", None),
+        ][n % 5]
+        person = {"email__clin": address, "last_name__v": surname.replace("a", "ä").title()}
+        people.append({"change_id": n, "id": str(n), "landed_at": T0, **person})
+        accounts.append({"account_id": n, "source_system": "cdms", "user_name__v": login})
+        expected[address] = (decision, n if login else None)
+    source.add("study_persons", people * 2)
+    source.add("user_accounts", accounts)
 
     result = person_account_matching(spark, source.path, output).collect()
     assert len(result) == len(expected)
     assert {row.person: (row.decision, row.account_id) for row in result} == expected
     (quality,) = written_table(f"{output}/quality")
-    assert quality["suggestions"] > 30 and min(quality["precision"], quality["recall"]) > 0.95
-    assert LogisticRegressionModel.load(f"{output}/model").numFeatures > 0
+    assert quality["matched_people"] > 100 and quality["false_match_rate"] < 0.05
+    assert written_table(f"{output}/model")
 
 
 def test_matching_gives_every_address_one_decision(spark, any_source):

@@ -54,20 +54,18 @@ def _visiting_orders(heads: pa.Array, nodes: pa.Array, links: pa.Array) -> pa.Ar
 
 
 def _jump(nodes: DataFrame) -> DataFrame:
-    """Double the ranked prefix and the length of every link until nothing new is reached."""
+    """Double the ranked prefix and the length of every link until no chain fills the prefix."""
     ranked = nodes.where("is_head").select("node", F.lit(1).cast("bigint").alias("position"))
     links = nodes.where(F.col("next_node").isNotNull()).select("node", "next_node")
     stride = 1
     while True:
-        reached = materialize(
-            ranked.join(links, "node")
-            .groupBy(F.col("next_node").alias("node"))
-            .agg((F.min("position") + stride).alias("position"))
-            .join(ranked, "node", "left_anti")
+        reached = ranked.join(links, "node").select("next_node", F.col("position") + stride)
+        first_visits = ranked.union(reached).groupBy("node").agg(
+            F.min("position").alias("position")
         )
-        if reached.isEmpty():
+        ranked = materialize(first_visits)
+        stride *= 2
+        if ranked.where(F.col("position") == stride).isEmpty():
             return nodes.join(ranked, "node")
-        ranked = ranked.unionByName(reached)
         first, second = links.toDF("node", "via"), links.toDF("via", "next_node")
         links = materialize(lookup(first, second, ["via"], "inner").select("node", "next_node"))
-        stride *= 2

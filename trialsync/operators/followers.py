@@ -7,15 +7,16 @@ next, and two running minima answer both parts without forming any pairs.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsync.functions.times import seconds_between
 from trialsync.operators.joins import lookup
+from trialsync.operators.running import GroupOrder, running_min
 
 
 def time_slots(events: DataFrame, time: str, is_follower: Column, seconds: int) -> DataFrame:
-    """Give every event its ``slot``, its ``offset`` in it, and its ``role`` there.
+    """Give every event its ``slot``, its ``offset`` in microseconds, and its ``role`` there.
 
     A follower is listed a second time, in the slot before, whose leaders it may still follow. Each
     slot can then be answered from its own rows alone.
@@ -27,23 +28,23 @@ def time_slots(events: DataFrame, time: str, is_follower: Column, seconds: int)
     roles = F.when(is_follower, F.lit(["same_slot", "next_slot"])).otherwise(F.lit(["leader"]))
     shift = F.when(F.col("role") == "next_slot", seconds).otherwise(0)
     return events.withColumn("role", F.explode(roles)).withColumns(
-        {"slot": (instant - offset).cast("bigint") - shift, "offset": offset}
+        {
+            "slot": (instant - offset).cast("bigint") - shift,
+            "offset": (offset * 10**6).cast("bigint"),
+        }
     )
 
 
 def least_follower(slotted: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
-    """The leaders, each with ``follower``: the least ``value`` in its range, bounds included.
-
-    Events are first reduced to one row per instant, so a slot's window is bounded by its length.
-    """
-    slot, role = [*key, "slot"], F.col("role")
-    instants = slotted.groupBy(*slot, "offset").agg(
+    """The leaders, each with ``follower``: the least ``value`` in its range, bounds included."""
+    instant, role = [*key, "slot", "offset"], F.col("role")
+    instants = slotted.groupBy(*instant).agg(
         *(F.min(F.when(role == name, value)).alias(name) for name in ("same_slot", "next_slot"))
     )
-    in_slot = Window.partitionBy(*slot)
-    follower = F.least(
-        F.min("same_slot").over(in_slot.orderBy(F.desc("offset"))),
-        F.min("next_slot").over(in_slot.orderBy("offset")),
+    scanned = GroupOrder.of(slotted, [*key, "slot"], "offset").scan(
+        instants,
+        rest_of_slot=running_min(F.col("same_slot")).backwards(),
+        start_of_next=running_min(F.col("next_slot")),
     )
-    answers = instants.select(*slot, "offset", follower.alias("follower"))
-    return lookup(slotted.where(role == "leader"), answers, [*slot, "offset"])
+    answers = scanned.select(*instant, F.least("rest_of_slot", "start_of_next").alias("follower"))
+    return lookup(slotted.where(role == "leader"), answers, instant)

@@ -76,6 +76,16 @@ def running_max(value: Column) -> Running:
     )
 
 
+def running_min(value: Column) -> Running:
+    """The least value so far."""
+    return Running(
+        value,
+        aggregate=F.min,
+        summarise=lambda value, _order, _descending: F.min(value),
+        combine=F.least,
+    )
+
+
 def last_seen(value: Column) -> Running:
     """The most recent value that is not null. Made exclusive it is a lag, backwards a lead."""
 

@@ -10,7 +10,7 @@ from trialsync.sources.tables import read_table
 from trialsync.storage.workspace import materialize
 
 
-def link_accounts(accounts: DataFrame) -> DataFrame:
+def _link_accounts(accounts: DataFrame) -> DataFrame:
     """Each account's folded ``login`` and ``address``, and the ``identity`` that links share.
 
     The texts are the nodes of the graph and an account is the edge between its two, so a mailbox
@@ -34,7 +34,7 @@ def account_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 
     A cluster is named after its least account id.
     """
-    accounts = materialize(link_accounts(read_table(spark, source, "user_accounts")))
+    accounts = materialize(_link_accounts(read_table(spark, source, "user_accounts")))
     clusters = accounts.groupBy("identity").agg(
         F.min("account_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),

@@ -5,40 +5,42 @@ traits that may agree, the handles are grouped by their values. Handles of one g
 the model, so a group is represented by one handle and its size, and a person meets one candidate
 per pattern. No pairs are formed within a group, however common a surname is.
 
-The model learns from the people whose address is a handle, as their accounts are known. That
-handle is hidden from them, and a candidate is right if it is linked to it.
+Nobody has labelled the matches, so the model learns how often each pattern agrees by chance. It
+searches once more for decoys, who are made of the traits of different people and so have no
+account. What real people find beyond what the decoys find are true matches. See Elias and Gygi,
+"Target-decoy search strategy for increased confidence in large-scale protein identifications by
+mass spectrometry" (Nature Methods, 2007).
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialsync.functions.names import address_traits, initial, surname_key
 from trialsync.functions.text import folded, non_empty, tidy
 from trialsync.operators.joins import lookup
 from trialsync.operators.rows import compute_once, spread
-from trialsync.plans.accounts.identities import link_accounts
+from trialsync.session import shuffle_partitions
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
 from trialsync.storage.workspace import materialize, output_folder
 
-# A pattern is a set of traits, written as the sum of their bits.
+# A pattern is a set of traits, written as the sum of their bits. Candidates agree in all but the
+# surname (7), or in the surname and any of the other traits (8 to 15).
 _TRAIT_BITS = {"initial": 1, "number": 2, "domain": 4, "surname": 8}
+_PATTERNS = range(7, 16)
 
-# Candidates agree in all but the surname, or in the surname and any of the other traits.
-_NEW_SURNAME = 7
-_PATTERNS = (_NEW_SURNAME, *range(8, 16))
+# What the model knows of a candidate: its pattern, and log2 of the handles that agree as well.
+_EVIDENCE = ["pattern", "crowding"]
 
-# One in this many of the people with a known account is kept from training, to measure the model.
+# One in this many people is kept from learning, to measure the model.
 _HOLD_OUT_ONE_IN = 5
 
 
 def _handles(accounts: DataFrame) -> DataFrame:
-    """Each distinct login or address, with its identity and the first account that has it."""
-    named = link_accounts(accounts).withColumn("handle", F.explode(F.array("login", "address")))
-    handles = named.dropna(subset="handle").groupBy("handle", "identity")
-    return materialize(spread(handles.agg(F.min("account_id").alias("account_id"))))
+    """Each distinct login or address, with the first account that has it."""
+    handle = F.explode(F.array(folded("user_name__v"), folded("user_email__v"))).alias("handle")
+    handles = accounts.select("account_id", handle).where(F.col("handle") != "")
+    return handles.groupBy("handle").agg(F.min("account_id").alias("account_id"))
 
 
 def _people(changes: DataFrame, handles: DataFrame) -> DataFrame:
@@ -56,8 +58,31 @@ def _people(changes: DataFrame, handles: DataFrame) -> DataFrame:
         .where(F.col("person") != "")
         .select("person", "fullest.*")
     )
-    known = handles.toDF("address", "own_identity", "own_account_id")
-    return materialize(spread(lookup(people, known, ["address"])))
+    return lookup(people, handles.toDF("address", "own_account_id"), ["address"])
+
+
+def _seekers(people: DataFrame) -> DataFrame:
+    """The traits of each person and of their ``decoy``, once per form of their surname."""
+    traits = address_traits(F.col("address"))
+    traits["initial"] = F.coalesce(traits["initial"], initial(F.col("first_name")))
+    surnames = F.array_distinct(F.array(traits.pop("surname"), surname_key(F.col("last_name"))))
+
+    # A decoy keeps the surname and borrows each other trait from another neighbour in hash order.
+    hand = F.pmod(F.xxhash64("person"), F.lit(shuffle_partitions(people.sparkSession)))
+    neighbours = Window.partitionBy(hand).orderBy(F.xxhash64("person"), "person")
+
+    def borrowed(trait: str, distance: int) -> Column:
+        nearby = (shift(F.struct(trait), distance).over(neighbours) for shift in (F.lag, F.lead))
+        return F.coalesce(*nearby)[trait].alias(trait)
+
+    real = F.struct(F.lit(False).alias("decoy"), *traits)
+    decoy = F.struct(F.lit(True).alias("decoy"), *(borrowed(t, n) for n, t in enumerate(traits, 1)))
+    return (
+        compute_once(people, surnames=surnames, **traits)
+        .select("person", "surnames", F.array(real, decoy).alias("both"))
+        .select("person", "surnames", F.inline("both"))
+        .withColumn("surname", F.explode("surnames"))
+    )
 
 
 def _pattern_keys(traits: DataFrame, *keep: str) -> DataFrame:
@@ -72,81 +97,40 @@ def _pattern_keys(traits: DataFrame, *keep: str) -> DataFrame:
     return traits.select(*keep, F.inline(F.array(*map(keyed, _PATTERNS)))).dropna(subset="key")
 
 
-def _probes(people: DataFrame) -> DataFrame:
-    """The keys of people, under the surname in their address (``variant`` 0) and in their name."""
-    traits = address_traits(F.col("address"))
-    traits["initial"] = F.coalesce(traits["initial"], initial(F.col("first_name")))
-    surnames = F.array_distinct(F.array(traits.pop("surname"), surname_key(F.col("last_name"))))
-    described = compute_once(people, own_id=F.xxhash64("address"), **traits)
-    described = described.select("*", F.posexplode(surnames).alias("variant", "surname"))
-    return _pattern_keys(described, "person", "own_id", "own_identity", "variant")
-
-
-def _candidates(people: DataFrame, handles: DataFrame) -> DataFrame:
-    """The handles other than their own that stand for a person's groups.
-
-    Each comes with all the traits in which it agrees, and the number of handles that agree as well.
-    """
-    handles = handles.withColumn("handle_id", F.xxhash64("handle"))
+def _candidates(seekers: DataFrame, handles: DataFrame) -> DataFrame:
+    """The handles that stand for a seeker's groups, each with all the traits in which it agrees."""
     groups = (
         _pattern_keys(compute_once(handles, **address_traits(F.col("handle"))), "handle_id")
         .groupBy("key")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("handle_id").alias("first_id"),
-            F.max("handle_id").alias("last_id"),
-        )
+        .agg(F.count("*").alias("size"), F.min("handle_id").alias("handle_id"))
     )
-    keyed_by_address = (F.col("variant") == 0) | (F.col("pattern") == _NEW_SURNAME)
-    holds_own = F.col("own_identity").isNotNull() & keyed_by_address
-    other_id = F.coalesce(F.nullif("first_id", "own_id"), F.nullif("last_id", "own_id"))
-    agreeing = (
-        lookup(_probes(people), groups, ["key"], "inner")
-        .groupBy("person", "own_identity", other_id.alias("handle_id"))
-        .agg(
-            F.bit_or("pattern").alias("pattern"),
-            F.min(F.col("size") - holds_own.cast("int")).alias("lookalikes"),
-        )
+    return (
+        lookup(_pattern_keys(seekers, "person", "decoy"), groups, ["key"], "inner")
+        .groupBy("person", "decoy", "handle_id")
+        .agg(F.bit_or("pattern").alias("pattern"), F.floor(F.log2(F.min("size"))).alias("crowding"))
     )
-    label = (F.col("identity") == F.col("own_identity")).cast("double").alias("label")
-    candidates = lookup(agreeing, handles, ["handle_id"], "inner")
-    return candidates.select("person", "pattern", "lookalikes", "handle", "account_id", label)
-
-
-def _features() -> Column:
-    agrees = (F.sign(F.col("pattern").bitwiseAND(bit)) for bit in _TRAIT_BITS.values())
-    return array_to_vector(F.array(*agrees, F.log1p("lookalikes"))).alias("features")
-
-
-def _fit(training: DataFrame) -> LogisticRegressionModel | None:
-    """Fit on the counts of equal examples; without right and wrong ones there is no model."""
-    examples = materialize(training.groupBy("pattern", "lookalikes", "label").count())
-    if not examples.agg(F.min("label") < F.max("label")).first()[0]:
-        return None
-    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
-    return regression.fit(examples.select(_features(), "label", "count"))
-
-
-def _best_candidates(candidates: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Each person's most probable candidate, and whether any of them is known to be right."""
-    if model:
-        scored = model.transform(candidates.select("*", _features()))
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-    else:
-        scored = candidates.withColumn("probability", F.lit(None).cast("double"))
-    return scored.groupBy("person").agg(
-        F.max(F.struct("probability", "handle", "account_id", "label")).alias("best"),
-        (F.max("label") == 1).alias("findable"),
+
+
+def _learn(candidates: DataFrame) -> DataFrame:
+    """The ``probability`` of a match for each kind of evidence: the share that is not chance.
+
+    Chance is taken at the upper end of its 95% interval, so rare evidence proves nothing.
+    """
+    real, decoys = F.count_if(~F.col("decoy")), F.count_if("decoy")
+    by_chance = decoys + 2 * F.sqrt(decoys) + 3
+    return candidates.groupBy(*_EVIDENCE).agg(
+        real.alias("real_candidates"),
+        decoys.alias("decoy_candidates"),
+        F.greatest(1 - F.try_divide(by_chance, real), F.lit(0.0)).alias("probability"),
     )
 
 
-def _quality(held_out: DataFrame, suggested: Column) -> DataFrame:
-    right = F.count_if(suggested & (F.col("best.label") == 1))
-    return held_out.dropna(subset="findable").agg(
-        F.count("*").alias("people"),
-        F.count_if(suggested).alias("suggestions"),
-        F.try_divide(right, F.count_if(suggested)).alias("precision"),
-        F.try_divide(right, F.count_if("findable")).alias("recall"),
+def _quality(best: DataFrame, suggested: Column) -> DataFrame:
+    real, decoys = F.count_if(suggested & ~F.col("decoy")), F.count_if(suggested & F.col("decoy"))
+    return best.agg(
+        real.alias("matched_people"),
+        decoys.alias("matched_decoys"),
+        F.try_divide(decoys, real).alias("false_match_rate"),
     )
 
 
@@ -155,31 +139,37 @@ def person_account_matching(
 ) -> DataFrame:
     """Match study staff to existing accounts despite changed addresses and other spellings.
 
-    One row per person with their closest account: SAME_ADDRESS if it has their address,
-    LIKELY_MATCH if it is theirs with at least the ``threshold`` probability, else NO_ACCOUNT, where
-    the closest handle is still shown. Saves the ``model``, and its ``quality`` on held-out people;
-    recall is over those who have a right candidate.
+    One row per person: SAME_ADDRESS if an account has their address, LIKELY_MATCH if the closest
+    handle is theirs with at least the ``threshold`` probability, else NO_ACCOUNT. Replaces the
+    tables ``model`` and ``quality``, the rate of false matches estimated on held-out people.
     """
     output = output_folder(spark, output)
-    handles = _handles(read_table(spark, source, "user_accounts"))
-    people = _people(read_table(spark, source, "study_persons"), handles)
-    candidates = materialize(_candidates(people, handles))
-
-    held_out = F.pmod(F.xxhash64("person"), F.lit(_HOLD_OUT_ONE_IN)) == 0
-    if model := _fit(candidates.where(~held_out).dropna(subset="label")):
-        model.write().overwrite().save(f"{output}/model")
-    best = _best_candidates(candidates, model)
-    suggested, known = F.col("best.probability") >= threshold, F.col("own_account_id").isNotNull()
+    handles = materialize(spread(_handles(read_table(spark, source, "user_accounts"))))
+    people = materialize(spread(_people(read_table(spark, source, "study_persons"), handles)))
+    handles = handles.withColumn("handle_id", F.xxhash64("handle"))
+    known = F.col("own_account_id").isNotNull()
+    candidates = materialize(_candidates(_seekers(people.where(~known)), handles))
+
+    held_out = F.pmod(F.hash("person"), F.lit(_HOLD_OUT_ONE_IN)) == 0
+    model = write_table(_learn(candidates.where(~held_out)), f"{output}/model")
+    strongest = F.max(F.struct("probability", F.bit_count("pattern"), "handle_id")).alias("best")
+    best = (
+        lookup(candidates, model, _EVIDENCE)
+        .groupBy("person", "decoy")
+        .agg(strongest)
+        .select("person", "decoy", "best.probability", "best.handle_id")
+    )
+    suggested = F.col("probability") >= threshold
     write_table(_quality(best.where(held_out), suggested), f"{output}/quality")
 
+    closest = lookup(best.where("NOT decoy"), handles, ["handle_id"], "inner")
     decision = F.when(known, "SAME_ADDRESS").when(suggested, "LIKELY_MATCH").otherwise("NO_ACCOUNT")
-    account_id = F.coalesce("own_account_id", F.when(suggested, F.col("best.account_id")))
-    return people.join(best, "person", "left").select(
+    return people.join(closest, "person", "left").select(
         "person",
         "first_name",
         "last_name",
         decision.alias("decision"),
-        account_id.alias("account_id"),
-        F.when(known, F.col("address")).otherwise(F.col("best.handle")).alias("closest_handle"),
-        F.when(known, 1.0).otherwise(F.col("best.probability")).alias("match_probability"),
+        F.coalesce("own_account_id", F.when(suggested, F.col("account_id"))).alias("account_id"),
+        F.when(known, F.col("address")).otherwise(F.col("handle")).alias("closest_handle"),
+        F.when(known, 1.0).otherwise(F.zeroifnull("probability")).alias("match_probability"),
     )
