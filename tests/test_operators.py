@@ -153,12 +153,15 @@ def test_near_matches_are_those_of_comparing_all_pairs(spark, monkeypatch, broad
     lengths = (0, 1, 2, 5, 12, 30, 31, 32, 33, 34, 35, 47, 300)
     stems = ["a" * 32, *("".join(dice.choices("ab😀", k=length)) for length in lengths)]
     queries, targets = ({mistype(stem) for stem in stems * copies} for copies in (25, 6))
-    expected = [
+    pairs = [
         (query, target, min(n for n in range(3) if within_edits(query, target, n)))
         for query in queries
         for target in targets
         if within_edits(query, target, 2)
     ]
+    close = {query for query, _, distance in pairs if distance < 2}
+    expected = [pair for pair in pairs if pair[2] < 2 or pair[0] not in close]
+    assert sum(distance == 2 and len(query) > 32 for query, _, distance in expected) > 20
     frames = (spark.createDataFrame(list(zip(texts)), "t string") for texts in (queries, targets))
     assert tuples(edit_distance.near_matches(*frames)) == sorted(expected, key=repr)
 

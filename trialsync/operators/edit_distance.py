@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from trialsync.operators.rows import spread
 from trialsync.storage.workspace import materialize
 
-MAX_DISTANCE = 2
-
 _LONGEST_SHORT_TEXT = 32
 _SEGMENTS = 16
 
@@ -22,25 +20,33 @@ _MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def near_matches(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """All (``query``, ``target``, ``distance``) within distance 2, from two one-column frames."""
+    """(``query``, ``target``, ``distance``) from two one-column frames of texts.
+
+    A query gets all its targets within one edit or, if it has none, all those within two. Where
+    names lie densely the second kind outnumbers the first by far, and is then rarely needed.
+    """
     queries, targets = (
         materialize(spread(texts.toDF("text").distinct())) for texts in (queries, targets)
     )
-    length = F.length("text")
+    close = materialize(_within(queries, targets, edits=1))
+    others = queries.join(close.select(F.col("query").alias("text")), "text", "left_anti")
+    return close.union(_within(spread(others), targets, edits=2))
+
+
+def _within(queries: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
+    def keys(texts: DataFrame, longest_short: int, stretches: list[int]) -> DataFrame:
+        short = _character_keys(texts.where(F.length("text") <= longest_short), edits)
+        return short.union(_segment_keys(texts, stretches))
 
-    short_targets = _character_keys(targets.where(length <= _LONGEST_SHORT_TEXT))
-    short_queries = _character_keys(queries.where(length <= _LONGEST_SHORT_TEXT + MAX_DISTANCE))
     # In a query, each gap may be one character shorter or longer than the target's segment.
-    target_keys = short_targets.union(_segment_keys(targets, stretches=[0]))
-    query_keys = short_queries.union(_segment_keys(queries, stretches=[-1, 0, 1]))
+    query_keys = keys(queries, _LONGEST_SHORT_TEXT + edits, [-1, 0, 1]).toDF("query", "key")
+    target_keys = keys(targets, _LONGEST_SHORT_TEXT, [0]).toDF("target", "key")
 
     # Spark's estimate misses that keys multiply the rows, so their size is measured instead.
-    query_bytes = query_keys.agg(F.sum(F.octet_length("text") + _BYTES_PER_KEY)).first()[0] or 0
-    strategy = "broadcast" if query_bytes <= _MAX_BROADCAST_BYTES else "merge"
-    candidates = target_keys.toDF("target", "key").join(
-        query_keys.toDF("query", "key").hint(strategy), "key"
-    )
-    distance = F.levenshtein("query", "target", MAX_DISTANCE).alias("distance")
+    size = query_keys.agg(F.sum(F.octet_length("query") + _BYTES_PER_KEY)).first()[0] or 0
+    strategy = "broadcast" if size <= _MAX_BROADCAST_BYTES else "merge"
+    candidates = target_keys.join(query_keys.hint(strategy), "key")
+    distance = F.levenshtein("query", "target", edits).alias("distance")
     return candidates.select("query", "target", distance).where("distance >= 0").distinct()
 
 
@@ -51,7 +57,7 @@ def _key(start_1: Column, end_1: Column, start_2: Column, end_2: Column) -> Colu
     return F.xxhash64(F.concat(F.left(text, start_1), between, F.substr(text, end_2 + 1)))
 
 
-def _character_keys(texts: DataFrame) -> DataFrame:
+def _character_keys(texts: DataFrame, edits: int) -> DataFrame:
     """Gaps past the end cut nothing, which gives the keys with one or no character missing."""
     length, i, j = F.length("text"), F.col("i"), F.col("j")
 
@@ -59,13 +65,12 @@ def _character_keys(texts: DataFrame) -> DataFrame:
         """Cutting a later one of several equal characters would only repeat a key."""
         return F.substring("text", at + 1, 1) != F.substring("text", at, 1)
 
-    return (
-        texts.withColumn("i", F.explode(F.sequence(F.lit(0), length)))
-        .where((i == 0) | starts_run(i))
-        .withColumn("j", F.explode(F.sequence(i + 1, length + 1)))
-        .where((j == i + 1) | starts_run(j))
-        .select("text", _key(i, i + 1, j, j + 1))
-    )
+    gaps = texts.withColumn("i", F.explode(F.sequence(F.lit(0), length)))
+    gaps = gaps.where((i == 0) | starts_run(i))
+    if edits == 1:
+        return gaps.select("text", _key(i, i + 1, i + 1, i + 1))
+    gaps = gaps.withColumn("j", F.explode(F.sequence(i + 1, length + 1)))
+    return gaps.where((j == i + 1) | starts_run(j)).select("text", _key(i, i + 1, j, j + 1))
 
 
 def _segment_keys(texts: DataFrame, stretches: list[int]) -> DataFrame:

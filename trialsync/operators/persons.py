@@ -52,46 +52,49 @@ def current_assignments(changes: DataFrame, *columns: str) -> DataFrame:
     return latest(versions, ["id"], "change_id").drop("change_id")
 
 
-def current_change_ids(changes: DataFrame) -> DataFrame:
-    """The ``change_id`` of each assignment's newest version."""
-    return changes.groupBy("id").agg(F.max("change_id").alias("change_id")).select("change_id")
-
-
 def only_current(selected: DataFrame, changes: DataFrame) -> DataFrame:
     """Those of the selected changes that no change in the whole feed supersedes, each once.
 
     Unlike :func:`current_assignments`, this lets filters reach the scan: of the rest of the feed
-    only two columns are read.
+    only two columns are read. One aggregation removes both the copies and the superseded changes.
     """
-    return selected.distinct().join(current_change_ids(changes), "change_id", "left_semi")
+    fields = F.struct(*(f"`{name}`" for name in selected.drop("id", "change_id").columns))
+    contenders = selected.select("id", "change_id", fields.alias("fields")).union(
+        changes.select("id", "change_id", F.lit(None))
+    )
+    is_selected = F.col("fields").isNotNull()
+    winners = latest(contenders, ["id"], F.struct("change_id", is_selected))
+    return winners.where(is_selected).select("id", "change_id", "fields.*")
+
+
+def _resolve(rows: DataFrame, field: str, table: DataFrame, path: str, how: str) -> DataFrame:
+    """Add the columns of the row that a field points to, under the API's dotted names."""
+    values = (F.col(column).alias(f"{path}.{column}") for column in table.drop("id").columns)
+    return lookup(rows, table.select(F.col("id").alias(field), *values), [field], how).drop(field)
 
 
 def site_staff(
-    assignments: DataFrame,
-    directories: Directories,
-    role_map: Mapping[str, str] = rules.ROLE_MAP,
+    changes: DataFrame, directories: Directories, role_map: Mapping[str, str] = rules.ROLE_MAP
 ) -> DataFrame:
-    """The assignments of external staff in a mapped role on a running study, with names resolved.
+    """The changes of external staff in a mapped role on a running study, with pick lists resolved.
 
-    The names get the dotted column names under which the API returns them. The country is only
-    resolved if the assignments have that column.
+    The country is only resolved if the changes have that column.
     """
-    name = F.col("name__v")
-
-    def resolve(rows: DataFrame, field: str, table: DataFrame, path: str, how: str) -> DataFrame:
-        values = (F.col(column).alias(f"{path}.{column}") for column in table.drop("id").columns)
-        return lookup(rows, table.select(F.col("id").alias(field), *values), [field], how)
-
-    picks = directories.pick_lists.select("id", "name__v")
+    picks, name = directories.pick_lists.select("id", "name__v"), F.col("name__v")
     external_types = picks.where(name != rules.INTERNAL_PERSON_TYPE)
     mapped_roles = picks.where(name.isin(*role_map))
+
+    staff = changes.where(F.col("previous_study_state__c") == rules.RUNNING_STUDY_STATE)
+    staff = _resolve(staff, "person_type__c", external_types, "person_type__cr", "inner")
+    staff = _resolve(staff, "team_role__v", mapped_roles, "team_role__vr", "inner")
+    if "study_country__clin" in changes.columns:
+        staff = _resolve(staff, "study_country__clin", picks, "study_country__clinr", "left")
+    return staff.drop("previous_study_state__c")
+
+
+def with_study_and_site(staff: DataFrame, directories: Directories) -> DataFrame:
+    """Resolve study and site. Those tables grow with the data, so this step should come last."""
     studies = directories.studies.select("id", "name__v", "status__v")
     sites = directories.sites.select("id", "name__v")
-
-    staff = assignments.where(F.col("previous_study_state__c") == rules.RUNNING_STUDY_STATE)
-    staff = resolve(staff, "person_type__c", external_types, "person_type__cr", "inner")
-    staff = resolve(staff, "team_role__v", mapped_roles, "team_role__vr", "inner")
-    if "study_country__clin" in assignments.columns:
-        staff = resolve(staff, "study_country__clin", picks, "study_country__clinr", "left")
-    staff = resolve(staff, "study__clin", studies, "study__clinr", "left")
-    return resolve(staff, "site__clin", sites, "site__clinr", "left")
+    staff = _resolve(staff, "study__clin", studies, "study__clinr", "left")
+    return _resolve(staff, "site__clin", sites, "site__clinr", "left")

@@ -15,7 +15,9 @@ def latest(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFram
     It is an aggregate, so each task reduces a hot key to one row before the shuffle.
     """
     values = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.groupBy(*key).agg(F.max_by(values, order).alias("_row")).select(*key, "_row.*")
+    # Spark sorts for this aggregate. Ids share long prefixes, so leading with a hash is faster.
+    groups = rows.groupBy(F.xxhash64(*key), *key)
+    return groups.agg(F.max_by(values, order).alias("_row")).select(*key, "_row.*")
 
 
 def split_loads(rows: DataFrame, sequence: str, loads: int) -> list[DataFrame]:

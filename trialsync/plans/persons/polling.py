@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from trialsync import rules
 from trialsync.functions.times import strict_time
 from trialsync.operators.increment import sync_increment
-from trialsync.operators.persons import current_change_ids
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
 from trialsync.storage.sync_state import Run, SyncState
@@ -85,7 +84,8 @@ def person_sync_missed_changes(
         .where(F.col("reason").isNotNull())
         .distinct()
     )
-    current = current_change_ids(changes).withColumn("is_current", F.lit(True))
+    newest = changes.groupBy("id").agg(F.max("change_id").alias("change_id"))
+    current = newest.select("change_id", F.lit(True).alias("is_current"))
     return missed.join(current, "change_id", "left").fillna({"is_current": False})
 
 

@@ -10,7 +10,13 @@ from trialsync.functions.template import import_line, template_cells, under_head
 from trialsync.functions.text import folded, non_empty, tidy
 from trialsync.operators.increment import sync_increment
 from trialsync.operators.paged_sync import sync_pages
-from trialsync.operators.persons import Directories, import_fields, only_current, site_staff
+from trialsync.operators.persons import (
+    Directories,
+    import_fields,
+    only_current,
+    site_staff,
+    with_study_and_site,
+)
 from trialsync.sources.schemas import PERSON_FIELDS, PERSON_RECORD
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_csv
@@ -27,7 +33,9 @@ def _changed_staff(
 ) -> DataFrame:
     changes = read_table(spark, source, "study_persons")
     changed = changes.where(F.col("modified_date__v") > watermark).select(*fields)
-    return site_staff(only_current(changed, changes), Directories.read(spark, source), role_map)
+    directories = Directories.read(spark, source)
+    staff = only_current(site_staff(changed, directories, role_map), changes)
+    return with_study_and_site(staff, directories)
 
 
 def changed_import_lines(

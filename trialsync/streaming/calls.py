@@ -1,5 +1,7 @@
 """Pairing study-creation calls with the registry lookups that follow them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +66,16 @@ def stream_create_verify_match(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = slotted(call_log.append(batch, batch_id))
-        slot = [*_STUDY, "slot"]
-        earlier = slotted(call_log.read(batch.schema, before=batch_id))
-        nearby = lookup(earlier, arrived.select(*slot).distinct(), slot, "left_semi")
-        outcomes = _outcomes(arrived.unionByName(nearby))
+        if call_log.committed(before=batch_id):
+            # Calls that share a slot are less than two limits apart, so older files are skipped.
+            first = arrived.agg(F.min("called_at").cast("string")).first()[0]
+            since = F.lit(first).cast("timestamp_ntz") - timedelta(seconds=2 * within_seconds)
+            earlier = call_log.read(batch.schema, batch_id).where(F.col("called_at") >= since)
+            slots = arrived.select(*_STUDY, "slot").distinct()
+            arrived = arrived.unionByName(
+                lookup(slotted(earlier), slots, slots.columns, "left_semi")
+            )
+        outcomes = _outcomes(arrived)
         matches.merge(outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     calls = stream_table(spark, source, "create_calls", files_per_batch)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trialsync import rules
 from trialsync.functions.template import import_line, template_cells
 from trialsync.operators.joins import lookup
-from trialsync.operators.persons import Directories, import_fields, site_staff
+from trialsync.operators.persons import Directories, import_fields, site_staff, with_study_and_site
 from trialsync.operators.rows import latest
 from trialsync.sources.tables import stream_table
 from trialsync.storage.versioned import AppendLog, MergedTable
@@ -42,12 +42,13 @@ def stream_person_template(
     log = AppendLog(spark, f"{output}/template_lines")
 
     def template_lines(changes: DataFrame) -> DataFrame:
-        staff = site_staff(changes, directories, role_map)
+        staff = site_staff(changes, directories, role_map).distinct()
+        staff = with_study_and_site(staff, directories)
         lines = staff.select("change_id", "id", *import_line(role_map))
         return lines.select("change_id", "id", *template_cells(constants))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        lines = template_lines(batch.distinct())
+        lines = template_lines(batch)
         if log.committed(before=batch_id):
             # Change ids grow with time, so the files of most earlier batches are skipped.
             oldest = batch.agg(F.min("change_id")).first()[0]
@@ -55,11 +56,7 @@ def stream_person_template(
             lines = lines.join(sent, "change_id", "left_anti")
         log.append(lines, batch_id)
 
-    changes = (
-        stream_table(spark, source, "study_persons", files_per_batch)
-        .where(F.col("previous_study_state__c") == rules.RUNNING_STUDY_STATE)
-        .select(*import_fields())
-    )
+    changes = stream_table(spark, source, "study_persons", files_per_batch).select(*import_fields())
     drain_batches(changes, output, append)
     return log.read(template_lines(changes).schema).select(
         "change_id", "id", "user_name", "activation_date", "study", "site_access", "study_role"
