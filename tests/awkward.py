@@ -7,8 +7,9 @@ column that may be null sometimes is. Hand-written edge cases are added to that.
 import json
 import random
 from datetime import datetime, timedelta
-from itertools import count
+from itertools import count, cycle, product
 
+# A time that the clocks skip in New York.
 T0 = datetime(2025, 3, 9, 2, 30)
 ACTIVE = "active__v"
 
@@ -61,6 +62,11 @@ LITERAL_CELLS = [
     repr({"data": [{"name__v": f"S{n}"} for n in range(3000)]}),
 ]
 
+LISTED_STUDIES = [f"K{n}" for n in range(1, len(LITERAL_CELLS) + 1)]
+LONG_NAME = "A very long study name, of far more than thirty-two characters"
+QUOTED_TEXT = 'a "b",\r\n\\ c\r'
+TIMES = ["2025-03-09T02:30:00.000Z", "2000-01-01T00:00:00.000Z", "2025-02-30T00:00:00.000Z", ""]
+
 CSV_BODIES = [
     "\n{0},K1,A\n",
     '\r\n\r\n"{0}","K1","A, B"\r\n\r\n"two\r\nlines","K1",""\r\n',
@@ -224,115 +230,99 @@ def _log(ids):
     return [{"line_id": next(ids), "connector_id": -1, "log_line": line} for line in lines]
 
 
-def _edge_rows():
-    ids = count(2**40, 2**33)
-    studies = [f"K{n}" for n in range(1, len(LITERAL_CELLS) + 1)]
-    long_name = "A very long study name, of far more than thirty-two characters"
+def _ctms_studies():
     organizations = [None, [], [""], ["", ""], ["null"], ["[]"], ["teshmarind", None], [" a", "a"]]
-    dates = [
-        "2025-02-30",
-        "2025-3-1",
-        "2025-03-01\n",
-        "2024-01-01",
-        "2025-06-30",
-        "2026-01-01",
-        None,
+    rows = [
+        pending_study(f"E{n}", TIMES[0], names, protocol_title__clin=QUOTED_TEXT)
+        for n, names in enumerate(organizations)
+    ]
+    rows.append(pending_study("at the fallback", TIMES[1]))
+    rows.append(pending_study("empty external id", TIMES[0], external_id__v=""))
+    return rows
+
+
+def _cdms_studies():
+    names = ["K1", "k1", " K1", "K2", LONG_NAME, "", "name__v", "a\r\nb", "#"]
+    return [{"id": f"C{n}", "name__v": name, "status__v": ACTIVE} for n, name in enumerate(names)]
+
+
+def _sites():
+    site = {"source_system": "cdms", "study__v": "C0", "status__v": ACTIVE}
+    # The last two sort differently by code point than by UTF-16 unit.
+    names = ["A", "A", None, "😀", "\uffee"]
+    rows = [{**site, "id": f"W{n}", "name__v": name} for n, name in enumerate(names)]
+    return [*rows, {**site, "id": "foreign", "source_system": "x", "name__v": "B"}]
+
+
+def _site_list(ids):
+    lines = [("K12", LITERAL_CELLS[0]), *zip(LISTED_STUDIES, LITERAL_CELLS)]
+    return [
+        {"line_id": next(ids), "list_kind": kind, "name__v": f"{name}\t", column: cell}
+        for name, cell in lines
+        for kind, column in (("study_sites", "sites__vr"), ("site_studies", "study__vr"))
+    ]
+
+
+def _import_rows(ids):
+    def row(upload_id, user_name, study, site_access=None):
+        cells = {"user_name": user_name, "study": study, "site_access": site_access}
+        return {"row_id": next(ids), "upload_id": upload_id, "uploaded_at": T0, **cells}
+
+    studies = [*LISTED_STUDIES, "A", "B", None, "K", "K1😀", LONG_NAME[1:-1], LONG_NAME + "xyz"]
+    faulty = [row(-1, "new %s", study, sites) for study in studies for sites in SITE_CELLS]
+    users = [QUOTED_TEXT, " 007 ", "NA", *(f"user {n}" for n in range(30))]
+    return faulty + [row(-2, user, "K1") for user in users]
+
+
+def _csv_files(ids):
+    headers = [
+        ("template", '\ufeff"User Name",Study,Site Access'),
+        ("template", "\n\nStudy,Study,user name"),
+        ("study_list", "name__v,global_id__sys,external_id__v"),
     ]
-    times = ["2000-01-01T00:00:00.000Z", "2025-02-30T00:00:00.000Z", "2025-03-09T02:30:00.000Z", ""]
+    files = [(kind, header + body.format("new")) for kind, header in headers for body in CSV_BODIES]
+    files += [("template", text) for text in (None, "", "\ufeff\r\n", "User Name")]
+    files.append(("notes", "User Name\nx"))
+    return [csv_file(next(ids), kind, content) for kind, content in files]
+
+
+def _renamed_accounts(ids):
+    chain = [{"user_name__v": f"c{n}", "user_email__v": f"C{n + 1} "} for n in range(60)]
+    systems = cycle(["ctms", "cdms", "x"])
+    return [{"account_id": next(ids), "source_system": next(systems), **link} for link in chain]
+
+
+def _investigators(ids):
+    dates = ["2025-02-30", "2025-3-1", "2025-03-01\n", "2024-01-01", "2025-06-30", "2026-01-01"]
+    return [
+        {
+            "change_id": next(ids),
+            "id": f"Q{start}{end}",
+            "team_role__v": "TR0000",
+            "site__clin": "W0",
+            "start_date__clin": start,
+            "end_date__clin": end,
+            "modified_date__v": modified,
+            "landed_at": T0,
+        }
+        for (start, end), modified in zip(product([*dates, None], repeat=2), cycle(TIMES))
+    ]
+
+
+def _edge_rows():
+    ids = count(2**40, 2**33)
     return {
         "api_pages": _pages(ids),
         "create_calls": _calls(ids),
         "sync_log": _log(ids),
-        "ctms_studies": [
-            pending_study(f"E{n}", times[2], names, protocol_title__clin='a "b",\r\n\\ c\r')
-            for n, names in enumerate(organizations)
-        ]
-        + [pending_study("E-old", times[0]), pending_study("E-id", times[2], external_id__v="")],
-        "cdms_studies": [
-            {"id": f"C{n}", "name__v": name, "status__v": ACTIVE}
-            for n, name in enumerate(
-                ["K1", "k1", " K1", "K2", long_name, "", "name__v", "a\r\nb", "#"]
-            )
-        ],
-        "sites": [
-            {
-                "id": f"W{n}",
-                "source_system": system,
-                "study__v": "C0",
-                "name__v": name,
-                "status__v": ACTIVE,
-            }
-            for n, (system, name) in enumerate(
-                [
-                    ("cdms", "A"),
-                    ("cdms", "A"),
-                    ("cdms", None),
-                    ("cdms", "😀"),
-                    ("cdms", "\uffee"),
-                    ("x", "B"),
-                ]
-            )
-        ],
-        "site_list_rows": [
-            {"line_id": next(ids), "list_kind": kind, "name__v": f"{name}\t", column: cell}
-            for name, cell in [("K12", LITERAL_CELLS[0]), *zip(studies, LITERAL_CELLS)]
-            for kind, column in (("study_sites", "sites__vr"), ("site_studies", "study__vr"))
-        ],
-        "import_rows": [
-            {
-                "row_id": next(ids),
-                "upload_id": -1,
-                "uploaded_at": T0,
-                "user_name": "new %s",
-                **cells,
-            }
-            for study in [*studies, "A", "B", None, "K", "K1😀", long_name[1:-1], long_name + "xyz"]
-            for cells in ({"study": study, "site_access": sites} for sites in SITE_CELLS)
-        ]
-        + [
-            {
-                "row_id": next(ids),
-                "upload_id": -2,
-                "uploaded_at": T0,
-                "user_name": name,
-                "study": "K1",
-            }
-            for name in ['a "b",\r\n\\ c\r', " 007 ", "NA", *(f"user {n}" for n in range(30))]
-        ],
-        "csv_files": [
-            csv_file(next(ids), kind, header + body.format("new"))
-            for kind, header in [
-                ("template", '\ufeff"User Name",Study,Site Access'),
-                ("template", "\n\nStudy,Study,user name"),
-                ("study_list", "name__v,global_id__sys,external_id__v"),
-            ]
-            for body in CSV_BODIES
-        ]
-        + [csv_file(next(ids), "template", text) for text in (None, "", "\ufeff\r\n", "User Name")]
-        + [csv_file(next(ids), "notes", "User Name\nx")],
-        "user_accounts": [
-            {
-                "account_id": next(ids),
-                "source_system": system,
-                "user_name__v": f"c{n}",
-                "user_email__v": f"C{n + 1} ",
-            }
-            for n, system in enumerate(["ctms", "cdms", "x"] * 20)
-        ],
-        "study_persons": [
-            {
-                "change_id": next(ids),
-                "id": f"Q{start}{end}",
-                "team_role__v": "TR0000",
-                "site__clin": "W0",
-                "start_date__clin": start,
-                "end_date__clin": end,
-                "modified_date__v": times[n % len(times)],
-                "landed_at": T0,
-            }
-            for start in dates
-            for n, end in enumerate(dates)
-        ],
+        "ctms_studies": _ctms_studies(),
+        "cdms_studies": _cdms_studies(),
+        "sites": _sites(),
+        "site_list_rows": _site_list(ids),
+        "import_rows": _import_rows(ids),
+        "csv_files": _csv_files(ids),
+        "user_accounts": _renamed_accounts(ids),
+        "study_persons": _investigators(ids),
     }
 
 

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import Source
-from trialsync.session import GROUP_ROWS_SETTING, build_session
+from tests.support import AS_IF_LARGE, Source
+from trialsync.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -41,14 +41,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Take the paths that large inputs take, in a time zone with daylight saving."""
-    configure(
-        {
-            GROUP_ROWS_SETTING: "8",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -159,6 +159,5 @@ def test_matching_gives_every_address_one_decision(spark, any_source):
     }
     decisions = {row.person: row.decision for row in result}
     assert len(decisions) == len(result) and addresses <= set(decisions)
-    assert {
-        p for p, decision in decisions.items() if decision == "SAME_ADDRESS"
-    } == addresses & handles
+    found = {p for p, decision in decisions.items() if decision == "SAME_ADDRESS"}
+    assert found == addresses & handles

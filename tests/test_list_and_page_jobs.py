@@ -66,9 +66,8 @@ def test_only_a_newer_complete_extract_replaces_a_stored_list(spark, tmp_path, o
 def test_the_study_filter_is_optional(spark, source, output):
     users = [{"user_name__v": name, "study_name": study} for name, study in zip("abc", "XXY")]
     source.add("api_pages", [page(1, 1, feed="cdms_study_users", users=users)])
-    assert tuples(
-        users_by_study(spark, source.path, output, study=""), "study_filter"
-    ) == [("",)] * 3
+    found = tuples(users_by_study(spark, source.path, output, study=""), "study_filter")
+    assert found == [("",)] * 3
     users_by_study(spark, source.path, output, study="Y")
     assert len(written_csv(f"{output}/all_users_csv")[1]) == 3
     assert [r["user_name__v"] for r in written_csv(f"{output}/study_users_csv")[1]] == ["c"]
@@ -77,9 +76,8 @@ def test_the_study_filter_is_optional(spark, source, output):
 def test_faulty_pages_keep_their_whole_body(spark, source, output):
     source.add("api_pages", [page(1, 1), page(2, 2, body="x" * 999)])
     page_triage(spark, source.path, output)
-    assert [
-        (r["page_id"], len(r["body"])) for r in written_table(f"{output}/faulty_pages")
-    ] == [(2, 999)]
+    found = [(r["page_id"], len(r["body"])) for r in written_table(f"{output}/faulty_pages")]
+    assert found == [(2, 999)]
 
 
 def test_the_records_of_usable_pages_are_numbered_along_the_links(spark, source, output):
@@ -94,9 +92,8 @@ def test_the_records_of_usable_pages_are_numbered_along_the_links(spark, source,
     )
     page_chain_walk(spark, source.path, output)
     records = written_table(f"{output}/records")
-    assert sorted(
-        (r["record_position"], json.loads(r["record"])["n"]) for r in records
-    ) == [(1, 1), (2, 2), (3, 3)]
+    found = sorted((r["record_position"], json.loads(r["record"])["n"]) for r in records)
+    assert found == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_the_current_watermark_is_the_end_of_the_history(spark, source, output):
@@ -106,6 +103,5 @@ def test_the_current_watermark_is_the_end_of_the_history(spark, source, output):
     source.add("api_pages", [changes(1, 2), changes(2, 1), changes(3, 3, link="/lost")])
     feed_watermarks(spark, source.path, output)
     assert len(written_table(f"{output}/watermark_history")) == 3
-    assert tuples(
-        stored_watermarks(spark, f"{output}/watermarks")
-    ) == [(1, "study_changes", "2025-02")]
+    found = tuples(stored_watermarks(spark, f"{output}/watermarks"))
+    assert found == [(1, "study_changes", "2025-02")]

@@ -93,12 +93,10 @@ def test_persons_from_pages_fill_the_template(spark, source, output):
     person_template_from_pages(spark, source.path, output)
     header, (line,) = written_csv(f"{output}/template_csv")
     assert header == TEMPLATE_HEADERS
-    assert [
-        line[name] for name in ("User Name", "Site Access", "Status")
-    ] == [" a ", "N, E", "Active"]
-    assert tuples(
-        stored_watermarks(spark, f"{output}/watermarks")
-    ) == [(1, "person_changes", stamp(1))]
+    found = [line[name] for name in ("User Name", "Site Access", "Status")]
+    assert found == [" a ", "N, E", "Active"]
+    found = tuples(stored_watermarks(spark, f"{output}/watermarks"))
+    assert found == [(1, "person_changes", stamp(1))]
 
 
 def test_onboarding_writes_payloads_and_failures_before_its_watermark(
@@ -114,13 +112,11 @@ def test_onboarding_writes_payloads_and_failures_before_its_watermark(
     result = person_onboarding(spark, trial.path, output, batch_size=2)
     assert tuples(result, "id", "batch_no") == [("a", 1), ("b", None), ("c", 1), ("d", 2)]
     payloads = written_json(f"{output}/payloads")
-    assert sorted(
-        [user["Email"][0] for user in p["users"]] for p in payloads
-    ) == [["a", "c"], ["d"]]
+    found = sorted([user["Email"][0] for user in p["users"]] for p in payloads)
+    assert found == [["a", "c"], ["d"]]
     assert all(tuple(p["users"][0]) == TEMPLATE_HEADERS for p in payloads)
-    assert [
-        (r["id"], r["code"]) for r in written_table(f"{output}/failing_rows")
-    ] == [("b", "CDMS")]
+    found = [(r["id"], r["code"]) for r in written_table(f"{output}/failing_rows")]
+    assert found == [("b", "CDMS")]
     assert SyncState(spark, f"{output}/state").watermark() == stamp(3)
 
 

@@ -104,9 +104,8 @@ def test_landed_feeds_start_at_their_watermark_and_serve_as_a_source(
     monkeypatch.setattr(landing, "HttpClient", client(lambda _, body: (200, {"asked": body})))
     landing.api_feed_landing(spark, source.path, output, watermarks=f"{output}/marks")
     pages = read_table(spark, output, "api_pages").orderBy("connector_id").collect()
-    assert [
-        json.loads(page.body)["asked"][:12] for page in pages
-    ] == ["q=after+2025", "q=after+2000"]
+    found = [json.loads(page.body)["asked"][:12] for page in pages]
+    assert found == ["q=after+2025", "q=after+2000"]
     assert tuples(extract_completeness(spark, output), "complete") == [(True,), (True,)]
 
 
@@ -171,9 +170,8 @@ def test_delivered_calls_are_published_for_reconciliation(spark, to_send, output
         "calls_per_second": 1000,
         "verify_after_seconds": 0,
     }
-    assert tuples(
-        delivery.cdms_delivery(spark, to_send.path, output, **options), "outcome"
-    ) == [("DELIVERED",)] * 9
+    found = tuples(delivery.cdms_delivery(spark, to_send.path, output, **options), "outcome")
+    assert found == [("DELIVERED",)] * 9
     calls = read_table(spark, output, "create_calls").where("study_master_name = 'A & B'")
     assert tuples(calls, "file_id", "call_kind", "body") == [
         (1, "create", '{"asked": "/create_study"}'),

@@ -1,11 +1,12 @@
 """Every job with a fixed result against its SQL statement or its row-by-row version."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, dicts
+from tests.support import AS_IF_LARGE, Source, assert_same_rows, dicts
 from trialsync.catalog import JOBS
 from trialsync.specs import has_sql, load_sql
 
@@ -16,20 +17,46 @@ SELF_CONTAINED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def sources(generated, awkward_source, tmp_path_factory):
+    empty = Source.empty(tmp_path_factory.mktemp("empty"))
+    return {"generated": generated, "awkward": awkward_source, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sources):
+    """The jobs of the selected tests, run a few at a time, since one alone leaves cores idle."""
+    large = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        large.conf.set(setting, value)
+
+    def run(tables, name):
+        return dicts(JOBS[name](large if tables == "awkward" else spark, sources[tables].path))
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    wanted = [(test.callspec.params["tables"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["generated", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, any_source, name):
-    expected = any_source.sql(load_sql(name))
+def test_job_matches_its_sql(runs, sources, tables, name):
+    expected = sources[tables].sql(load_sql(name))
     assert expected
-    assert_same_rows(dicts(JOBS[name](spark, any_source.path)), expected)
+    assert_same_rows(runs[tables, name].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["generated", "awkward"])
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
-def test_job_matches_its_row_by_row_version(spark, any_source, name):
-    expected = getattr(brute_force, name)(any_source)
+def test_job_matches_its_row_by_row_version(runs, sources, tables, name):
+    expected = getattr(brute_force, name)(sources[tables])
     assert expected
-    assert_same_rows(dicts(JOBS[name](spark, any_source.path)), expected)
+    assert_same_rows(runs[tables, name].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", SELF_CONTAINED)
-def test_empty_tables_give_an_empty_result(spark, source, name):
-    assert JOBS[name](spark, source.path).collect() == []
+def test_empty_tables_give_an_empty_result(runs, tables, name):
+    assert runs[tables, name].result() == []

@@ -29,9 +29,8 @@ def test_each_sync_exports_only_what_changed(spark, source, output):
     assert study_sync(spark, source.path, output).isEmpty()
     header, records = written_csv(f"{output}/studies_csv")
     assert header == STUDY_FIELDS and len(header) == 19
-    assert {
-        r["id"]: r["organization_names"] for r in records
-    } == {"A": "IRT study", "B": "Non IRT study"}
+    found = {r["id"]: r["organization_names"] for r in records}
+    assert found == {"A": "IRT study", "B": "Non IRT study"}
 
     source.add("ctms_studies", [pending_study("tied", FEB), pending_study("C", MAR)])
     study_sync(spark, source.path, output)

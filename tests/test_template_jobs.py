@@ -120,9 +120,8 @@ def test_a_folder_of_plain_csv_files_can_be_validated(spark, tmp_path, output):
         (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "drop" / name).write_bytes(text.encode())
     report = csv_folder_ingest(spark, str(tmp_path / "drop"), output)
-    assert tuples(
-        report.dropna(subset="defect"), "file_name", "defect"
-    ) == [("cut.csv", "OPEN_QUOTE")]
+    found = tuples(report.dropna(subset="defect"), "file_name", "defect")
+    assert found == [("cut.csv", "OPEN_QUOTE")]
     assert tuples(template_validate(spark, output), "user_name", "message", "released") == [
         ("ann", None, True),
         ("bob", "Row 2: User 'bob' already exists in CDMS.", False),

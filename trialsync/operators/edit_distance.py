@@ -30,7 +30,7 @@ def near_matches(queries: DataFrame, targets: DataFrame) -> DataFrame:
     )
     close = materialize(_within(queries, targets, edits=1))
     others = queries.join(close.select(F.col("query").alias("text")), "text", "left_anti")
-    return close.union(_within(spread(others), targets, edits=2))
+    return close.union(_within(materialize(spread(others)), targets, edits=2))
 
 
 def _within(queries: DataFrame, targets: DataFrame, edits: int) -> DataFrame:

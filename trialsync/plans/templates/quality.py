@@ -10,6 +10,7 @@ from trialsync.operators.validation import error_counts
 from trialsync.plans.templates.validate import validate_uploads
 from trialsync.sources.site_lists import active_studies
 from trialsync.sources.tables import read_table
+from trialsync.storage.workspace import materialize
 
 
 def template_duplicate_grants(spark: SparkSession, source: str) -> DataFrame:
@@ -57,15 +58,16 @@ def unknown_study_suggestions(spark: SparkSession, source: str) -> DataFrame:
 
     Case is ignored in the distance. ``candidate_count`` tells how many studies are just as near.
     """
-    known = active_studies(read_table(spark, source, "cdms_studies")).select("study").distinct()
-    unknown = (
-        read_table(spark, source, "import_rows")
-        .groupBy(tidy("study").alias("study"))
-        .agg(F.count("*").alias("row_count"))
-        .where(F.col("study") != "")
-        .join(known, "study", "left_anti")
-        .withColumn("query", F.lower("study"))
+    studies = active_studies(read_table(spark, source, "cdms_studies"))
+    asked = read_table(spark, source, "import_rows").select(tidy("study"), F.lit(False))
+    names = materialize(
+        studies.select("study", F.lit(True).alias("known"))
+        .union(asked)
+        .groupBy("study")
+        .agg(F.bool_or("known").alias("known"), F.count("*").alias("row_count"))
     )
+    known = names.where("known")
+    unknown = names.where("NOT known AND study != ''").withColumn("query", F.lower("study"))
     spellings = known.groupBy(F.lower("study").alias("target")).agg(
         F.min("study").alias("suggestion"), F.count("*").alias("spellings")
     )

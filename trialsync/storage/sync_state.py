@@ -31,7 +31,7 @@ class Run:
     started_at: str
     watermark_before: str
     watermark_after: str
-    status: str = "UNFINISHED"
+    status: str = "STARTED"
     rows_saved: int = 0
     finished_at: str | None = None
     detail: str | None = None
@@ -65,7 +65,7 @@ class SyncState:
     def begin(self) -> Run:
         """Record the start of the next run, or of another attempt at an unfinished one."""
         run_no = self.next_run_no()
-        attempt = len(self._runs.find(f"{run_no:08d}-*-UNFINISHED.json")) + 1
+        attempt = len(self._runs.find(f"{run_no:08d}-*-STARTED.json")) + 1
         watermark = self.watermark()
         return self._record(Run(run_no, attempt, _now(), watermark, watermark))
 
@@ -84,10 +84,11 @@ class SyncState:
         return moves.toDF("run_no", "watermark_before", "watermark_after")
 
     def runs(self) -> DataFrame:
-        """One row per attempt; one that was killed stays 'UNFINISHED'."""
+        """One row per attempt; one whose end was never recorded is 'UNFINISHED'."""
         records = self._documents(self._runs, _RUN_SCHEMA)
         last_word = F.max_by(F.struct("*"), F.col("finished_at").isNotNull())
-        return records.groupBy("run_no", "attempt").agg(last_word.alias("run")).select("run.*")
+        attempts = records.groupBy("run_no", "attempt").agg(last_word.alias("run")).select("run.*")
+        return attempts.replace("STARTED", "UNFINISHED", "status")
 
     def _documents(self, folder: Folder, schema: str) -> DataFrame:
         if folder.exists():
