@@ -139,9 +139,11 @@ def test_components_of_chains_stars_and_pairs(spark, configure, rows_per_task):
     assert sorted(row[1] for row in members) == sorted(map(list, [chain, star, *pairs]))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**25])
-def test_near_matches_are_those_of_comparing_all_pairs(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(edit_distance, "_MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("crowded", [False, True])
+def test_near_matches_are_those_of_comparing_all_pairs(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(edit_distance, "_MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(edit_distance, "_MAX_TARGETS_PER_SEGMENT_KEY", 2)
     dice = random.Random(0)
 
     def mistype(text):

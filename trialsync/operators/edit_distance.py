@@ -1,19 +1,21 @@
 """An exact join on Levenshtein distance at most 2, without comparing all pairs.
 
-Two edits touch at most two places of a text. Both sides therefore produce keys by cutting out two
-gaps, and only texts with a common key are compared. For short texts the gaps are single
-characters. That would give long texts quadratically many keys, so there they are two out of a
-fixed number of segments.
+Each edit touches one place of a text. Both sides therefore produce keys by cutting out one gap per
+edit, and only texts with a common key are compared. In short texts the gaps are single characters.
+That would give long texts very many keys, so there a gap is one of a fixed number of segments. Long
+texts that would crowd into one such key, as numbered copies of a title do, go back to characters.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialsync.operators.joins import lookup
 from trialsync.operators.rows import spread
 from trialsync.storage.workspace import materialize
 
 _LONGEST_SHORT_TEXT = 32
 _SEGMENTS = 16
+_MAX_TARGETS_PER_SEGMENT_KEY = 100
 
 _BYTES_PER_KEY = 32
 _MAX_BROADCAST_BYTES = 32 * 2**20
@@ -28,69 +30,82 @@ def near_matches(queries: DataFrame, targets: DataFrame) -> DataFrame:
     queries, targets = (
         materialize(spread(texts.toDF("text").distinct())) for texts in (queries, targets)
     )
-    close = materialize(_within(queries, targets, edits=1))
+    any_long = not targets.where(F.length("text") > _LONGEST_SHORT_TEXT).isEmpty()
+    close = materialize(_within(1, queries, targets, any_long))
     others = queries.join(close.select(F.col("query").alias("text")), "text", "left_anti")
-    return close.union(_within(materialize(spread(others)), targets, edits=2))
-
-
-def _within(queries: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
-    def keys(texts: DataFrame, longest_short: int, stretches: list[int]) -> DataFrame:
-        short = _character_keys(texts.where(F.length("text") <= longest_short), edits)
-        return short.union(_segment_keys(texts, stretches))
-
-    # In a query, each gap may be one character shorter or longer than the target's segment.
-    query_keys = keys(queries, _LONGEST_SHORT_TEXT + edits, [-1, 0, 1]).toDF("query", "key")
-    target_keys = keys(targets, _LONGEST_SHORT_TEXT, [0]).toDF("target", "key")
+    return close.union(_within(2, materialize(spread(others)), targets, any_long))
+
+
+def _within(edits: int, queries: DataFrame, targets: DataFrame, any_long: bool) -> DataFrame:
+    length = F.length("text")
+    query_keys = _character_keys(queries.where(length <= _LONGEST_SHORT_TEXT + edits), edits)
+    target_keys = _character_keys(targets.where(length <= _LONGEST_SHORT_TEXT), edits)
+    if any_long:
+        # In a query, each gap may be one character shorter or longer than the target's segment.
+        query_segments = _segment_keys(queries, edits, stretches=[-1, 0, 1])
+        target_segments = _segment_keys(targets, edits, stretches=[0])
+        sizes = target_segments.groupBy("key").count()
+        crowded = materialize(sizes.where(F.col("count") > _MAX_TARGETS_PER_SEGMENT_KEY))
+        query_keys = query_keys.union(_uncrowd(query_segments, crowded, edits))
+        target_keys = target_keys.union(_uncrowd(target_segments, crowded, edits))
 
     # Spark's estimate misses that keys multiply the rows, so their size is measured instead.
-    size = query_keys.agg(F.sum(F.octet_length("query") + _BYTES_PER_KEY)).first()[0] or 0
+    size = query_keys.agg(F.sum(F.octet_length("text") + _BYTES_PER_KEY)).first()[0] or 0
     strategy = "broadcast" if size <= _MAX_BROADCAST_BYTES else "merge"
-    candidates = target_keys.join(query_keys.hint(strategy), "key")
-    distance = F.levenshtein("query", "target", edits).alias("distance")
-    return candidates.select("query", "target", distance).where("distance >= 0").distinct()
-
+    return (
+        target_keys.toDF("target", "key")
+        .join(query_keys.toDF("query", "key").hint(strategy), "key")
+        .select("query", "target", F.levenshtein("query", "target", edits).alias("distance"))
+        .where("distance >= 0")
+        .distinct()
+    )
 
-def _key(start_1: Column, end_1: Column, start_2: Column, end_2: Column) -> Column:
-    """The hash of the text without two gaps, given as half-open offsets from 0."""
-    text = F.col("text")
-    between = F.substr(text, end_1 + 1, start_2 - end_1)
-    return F.xxhash64(F.concat(F.left(text, start_1), between, F.substr(text, end_2 + 1)))
 
+def _uncrowd(segment_keys: DataFrame, crowded: DataFrame, edits: int) -> DataFrame:
+    """The keys that are not crowded, and character keys for every text that has a crowded one."""
+    in_crowd = lookup(segment_keys, crowded, ["key"], "left_semi").select("text").distinct()
+    selective = lookup(segment_keys, crowded, ["key"], "left_anti")
+    return _character_keys(spread(in_crowd), edits).unionByName(selective)
 
-def _character_keys(texts: DataFrame, edits: int) -> DataFrame:
-    """Gaps past the end cut nothing, which gives the keys with one or no character missing."""
-    length, i, j = F.length("text"), F.col("i"), F.col("j")
 
-    def starts_run(at: Column) -> Column:
-        """Cutting a later one of several equal characters would only repeat a key."""
-        return F.substring("text", at + 1, 1) != F.substring("text", at, 1)
+def _key(gaps: list[tuple[Column, Column]]) -> Column:
+    """The hash of the text without the gaps, which are ascending half-open offsets from 0."""
+    pieces, offset = [], F.lit(0)
+    for start, end in gaps:
+        pieces.append(F.substr("text", offset + 1, start - offset))
+        offset = end
+    return F.xxhash64(F.concat(*pieces, F.substr("text", offset + 1))).alias("key")
 
-    gaps = texts.withColumn("i", F.explode(F.sequence(F.lit(0), length)))
-    gaps = gaps.where((i == 0) | starts_run(i))
-    if edits == 1:
-        return gaps.select("text", _key(i, i + 1, i + 1, i + 1))
-    gaps = gaps.withColumn("j", F.explode(F.sequence(i + 1, length + 1)))
-    return gaps.where((j == i + 1) | starts_run(j)).select("text", _key(i, i + 1, j, j + 1))
 
-
-def _segment_keys(texts: DataFrame, stretches: list[int]) -> DataFrame:
-    first, second = F.col("first_stretch"), F.col("second_stretch")
-    target_length = F.length("text") - first - second
+def _character_keys(texts: DataFrame, edits: int) -> DataFrame:
+    """Gaps past the end cut nothing, which gives the keys with fewer characters missing."""
+    gaps, first_free = [], F.lit(0)
+    for n in range(edits):
+        at = F.col(f"at_{n}")
+        texts = texts.withColumn(f"at_{n}", F.explode(F.sequence(first_free, F.length("text") + n)))
+        # Cutting a later one of several equal characters would only repeat a key.
+        starts_run = F.substring("text", at + 1, 1) != F.substring("text", at, 1)
+        texts = texts.where((at == first_free) | starts_run)
+        first_free = at + 1
+        gaps.append((at, first_free))
+    return texts.select("text", _key(gaps))
+
+
+def _segment_keys(texts: DataFrame, edits: int, stretches: list[int]) -> DataFrame:
+    """Segments are those of a target from which the text differs by the stretch of each gap."""
+    for n in range(edits):
+        texts = texts.withColumn(f"stretch_{n}", F.explode(F.lit(stretches)))
+    target_length = F.length("text") - sum(F.col(f"stretch_{n}") for n in range(edits))
+    texts = texts.where(target_length > _LONGEST_SHORT_TEXT)
 
     def offset(segment: Column) -> Column:
         return (segment.cast("bigint") * target_length / _SEGMENTS).cast("int")
 
-    def key(i: Column, j: Column) -> Column:
-        first_gap = (offset(i), offset(i + 1) + first)
-        return _key(*first_gap, offset(j) + first, offset(j + 1) + first + second)
-
-    keys = F.transform(
-        F.sequence(F.lit(0), F.lit(_SEGMENTS - 2)),
-        lambda i: F.transform(F.sequence(i + 1, F.lit(_SEGMENTS - 1)), lambda j: key(i, j)),
-    )
-    return (
-        texts.withColumn("first_stretch", F.explode(F.lit(stretches)))
-        .withColumn("second_stretch", F.explode(F.lit(stretches)))
-        .where(target_length > _LONGEST_SHORT_TEXT)
-        .select("text", F.explode(F.array_distinct(F.flatten(keys))))
-    )
+    gaps, first_free, shift = [], F.lit(0), F.lit(0)
+    for n in range(edits):
+        at, last = F.col(f"at_{n}"), F.lit(_SEGMENTS - edits + n)
+        texts = texts.withColumn(f"at_{n}", F.explode(F.sequence(first_free, last)))
+        start = offset(at) + shift
+        first_free, shift = at + 1, shift + F.col(f"stretch_{n}")
+        gaps.append((start, offset(first_free) + shift))
+    return texts.select("text", _key(gaps))

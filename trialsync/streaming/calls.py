@@ -51,10 +51,10 @@ def stream_create_verify_match(
     within_seconds: int = 60,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Pair each creation call with the first lookup of its study soon after, and judge the pair.
+    """Pair each creation call with the lookup that follows it, and flag unconfirmed creations.
 
     A stream-stream join would drop late calls and hold back unmatched ones. Instead each batch is
-    added to ``calls``, and the creations close to its calls are judged anew in ``matches``. A
+    added to ``calls``, and the creations close to its calls are paired anew in ``matches``. A
     creation is UNCONFIRMED until its lookup arrives. Returns each creation's newest outcome.
     """
     output = output_folder(spark, output)
