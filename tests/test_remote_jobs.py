@@ -35,6 +35,7 @@ def client(answer):
 
 
 def test_the_http_client_signs_its_calls_and_reports_faults(tmp_path, monkeypatch):
+    # The session id is made up for the test.
     (tmp_path / "session").write_text("not-a-real-session\n")
     requests = []
 

@@ -107,7 +107,7 @@ def study_sync_skip_processed(
     return handed_on.select("id", "name__v", "extract_id", "skipped_records")
 
 
-def current_studies(spark: SparkSession, output: str) -> MergedTable:
+def study_table(spark: SparkSession, output: str) -> MergedTable:
     """The table of current studies, which takes whole extracts in any order, any number of times.
 
     The record that was modified last wins as a whole; ties go to the one that landed last.
@@ -123,7 +123,7 @@ def study_pages_upsert(
 
     The landed extracts are merged in ``loads`` commits. Returns the table.
     """
-    table = current_studies(spark, output_folder(spark, output))
+    table = study_table(spark, output_folder(spark, output))
     for load in split_loads(_study_pages(spark, source), "extract_id", loads):
         studies = table.merge(_identified_studies(load))
     return studies.select(

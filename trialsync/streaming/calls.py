@@ -1,6 +1,7 @@
 """Pairing study-creation calls with the registry lookups that follow them."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,11 @@ def _outcomes(slotted: DataFrame) -> DataFrame:
     )
 
 
-def _newest_outcomes(outcomes: DataFrame) -> DataFrame:
-    return latest(outcomes, ["call_id"], "batch_id")
+def match_table(spark: SparkSession, output: str) -> MergedTable:
+    """The table of each creation's outcome, from the last batch that touched it."""
+    return MergedTable(
+        spark, f"{output}/matches", partial(latest, key=["call_id"], order="batch_id")
+    )
 
 
 def stream_create_verify_match(
@@ -59,7 +63,7 @@ def stream_create_verify_match(
     """
     output = output_folder(spark, output)
     call_log = AppendLog(spark, f"{output}/calls")
-    matches = MergedTable(spark, f"{output}/matches", _newest_outcomes)
+    matches = match_table(spark, output)
 
     def slotted(calls: DataFrame) -> DataFrame:
         return time_slots(calls, "called_at", F.col("call_kind") == "verify", within_seconds)

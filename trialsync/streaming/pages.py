@@ -7,7 +7,7 @@ from trialsync.sources.pages import parse_pages
 from trialsync.sources.tables import stream_table
 from trialsync.storage.versioned import SnapshotTable
 from trialsync.storage.workspace import output_folder
-from trialsync.streaming.runner import drain_batches
+from trialsync.streaming.runner import drain_totals
 
 
 def stream_page_health(
@@ -35,5 +35,5 @@ def stream_page_health(
         )
     )
     table = SnapshotTable(spark, f"{output}/page_health")
-    drain_batches(health, output, table.replace, mode="complete")
+    drain_totals(health, output, table.replace, state_stores=4)
     return table.read(health.schema)

@@ -109,6 +109,11 @@ def _add_up(key: Sequence[str], counts: DataFrame) -> DataFrame:
     return sums.where(" OR ".join(f"{name} != 0" for name in names))
 
 
+def staffing_table(spark: SparkSession, output: str) -> MergedTable:
+    """The table of each study's assignments, active assignments and staffed sites."""
+    return MergedTable(spark, f"{output}/staffing", partial(_add_up, ["study__clin"]))
+
+
 def stream_study_staffing(
     spark: SparkSession,
     source: str,
@@ -124,7 +129,7 @@ def stream_study_staffing(
     output = output_folder(spark, output)
     move_log = AppendLog(spark, f"{output}/moves")
     site_counts = MergedTable(spark, f"{output}/site_counts", partial(_add_up, _SITE))
-    staffing = MergedTable(spark, f"{output}/staffing", partial(_add_up, ["study__clin"]))
+    staffing = staffing_table(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         steps = _site_steps(move_log.append(_moves(batch, move_log, batch_id), batch_id))

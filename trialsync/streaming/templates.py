@@ -27,6 +27,11 @@ def _add_up(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def verdict_table(spark: SparkSession, output: str) -> MergedTable:
+    """The table of each upload's error counts and verdict so far."""
+    return MergedTable(spark, f"{output}/verdicts", _add_up)
+
+
 def stream_template_gate(
     spark: SparkSession,
     source: str,
@@ -41,7 +46,7 @@ def stream_template_gate(
     """
     output = output_folder(spark, output)
     errors = AppendLog(spark, f"{output}/errors")
-    verdicts = MergedTable(spark, f"{output}/verdicts", _add_up)
+    verdicts = verdict_table(spark, output)
     fails = F.col("code") != "OK"
 
     @cache
