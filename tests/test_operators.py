@@ -101,6 +101,12 @@ def test_a_scan_spreads_a_hot_group_over_the_tasks(spark, configure):
     assert max(Counter(row.task for row in hot).values()) < len(hot) / 2
 
 
+def test_the_number_of_cuts_does_not_grow_with_the_rows(spark, as_if_large):
+    for size in (10_000, 3_000_000):
+        rows = spark.range(size).withColumn("key", F.lit(0))
+        assert 16 < len(GroupOrder.of(rows, ["key"], "id").cuts) < 48
+
+
 @pytest.mark.parametrize("rows_per_task", ["10", "100000"])
 def test_chains_are_ranked_from_their_heads(spark, configure, rows_per_task):
     configure({GROUP_ROWS_SETTING: rows_per_task})
@@ -168,7 +174,9 @@ def test_near_matches_are_those_of_comparing_all_pairs(spark, monkeypatch, crowd
     assert tuples(edit_distance.near_matches(*frames)) == sorted(expected, key=repr)
 
 
-def test_least_followers_are_those_of_a_range_join(spark):
+@pytest.mark.parametrize(("seconds", "rows_per_task"), [(7, "100000"), (90, "8")])
+def test_least_followers_are_those_of_a_range_join(spark, configure, seconds, rows_per_task):
+    configure({GROUP_ROWS_SETTING: rows_per_task})
     dice, start = random.Random(0), datetime(1969, 12, 31, 23, 58)
     events = [
         (
@@ -180,11 +188,13 @@ def test_least_followers_are_those_of_a_range_join(spark):
         for n in range(300)
     ]
     frame = spark.createDataFrame(events, "n int, key string, follows boolean, at timestamp_ntz")
-    found = least_follower(time_slots(frame, "at", F.col("follows"), 7), ["key"], F.col("n"))
+    found = least_follower(time_slots(frame, "at", F.col("follows"), seconds), ["key"], F.col("n"))
 
     def followers(key, at):
         return [
-            e[0] for e in events if e[1:3] == (key, True) and 0 <= (e[3] - at).total_seconds() <= 7
+            e[0]
+            for e in events
+            if e[1:3] == (key, True) and 0 <= (e[3] - at).total_seconds() <= seconds
         ]
 
     expected = [

@@ -113,20 +113,19 @@ class GroupOrder:
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: str) -> "GroupOrder":
-        """Find the cuts in one pass over the group and order columns.
+        """Find the cuts from a count and a bounded sample of the group and order columns.
 
         ``rows`` may be any cheap frame that is distributed like the ones to be scanned.
         """
-        spark = rows.sparkSession
-        rate = _SAMPLES_PER_BLOCK / group_rows_per_task(spark)
-        sample = (
-            rows.select(F.xxhash64(*group), order, F.rand(seed=0).alias("_draw"))
-            .where(F.col("_draw") < rate)
-            .orderBy("_draw")
-            .take(min(_SAMPLES_PER_PARTITION * shuffle_partitions(spark), _MAX_SAMPLES))
-        )
-        step = min(_SAMPLES_PER_BLOCK, group_rows_per_task(spark))
-        sampled_groups = groupby(sorted({row[:2] for row in sample}), key=itemgetter(0))
+        spark, row_count = rows.sparkSession, rows.count()
+        limit = group_rows_per_task(spark)
+        if row_count <= limit:
+            return cls(tuple(group), order, ())
+        step = _SAMPLES_PER_BLOCK
+        sample_size = min(_SAMPLES_PER_PARTITION * shuffle_partitions(spark), _MAX_SAMPLES)
+        rate = min(step / limit, sample_size / row_count, 1.0)
+        sample = rows.select(F.xxhash64(*group), order).sample(rate, seed=0).collect()
+        sampled_groups = groupby(sorted(set(map(tuple, sample))), key=itemgetter(0))
         cuts = [cut for _, points in sampled_groups for cut in list(points)[step::step]]
         return cls(tuple(group), order, tuple(cuts))
 
