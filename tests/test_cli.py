@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.awkward import pending_study
@@ -33,3 +35,8 @@ def test_a_job_and_a_report_run_from_the_command_line(spark, source, output):
     main(["study_list_reconcile", *locations])
     (finding,) = written_table(f"{output}/results/study_list_reconcile")
     assert finding["finding"] == "CTMS_ONLY"
+
+
+def test_a_job_can_leave_out_its_returned_rows(spark, source, output):
+    main(["active_study_lists", "--source", source.path, "--output", output, "--skip-result"])
+    assert {path.name for path in Path(output).iterdir()} == {"cdms_study_list", "ctms_study_list"}

@@ -175,6 +175,13 @@ def test_look_back_sends_each_change_once_across_runs_and_stops(spark, source, o
     assert SyncState(spark, f"{output}/state").watermark() == watermark
 
 
+def test_without_look_back_only_ties_are_recovered(spark, source):
+    versions = [(5, 5), (5, 6), (4, 6), (7, 7)]
+    source.add("study_persons", [change(n, "a", *times) for n, times in enumerate(versions)])
+    taken = person_sync_lookback(spark, source.path, lookback_days=0)
+    assert tuples(taken, "change_id", "recovered") == [(0, False), (1, True), (3, False)]
+
+
 def test_merges_ignore_the_order_and_the_repeats_of_loads(spark, tmp_path, output):
     newer, older = Source.empty(tmp_path / "newer"), Source.empty(tmp_path / "older")
     newer.add("study_persons", [change(2, "a", landed=5, site__clin=None)])

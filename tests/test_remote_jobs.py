@@ -178,3 +178,9 @@ def test_delivered_calls_are_published_for_reconciliation(spark, to_send, output
         (1, "create", '{"asked": "/create_study"}'),
         (1, "verify", '{"asked": "/study_masters?study_master_name=A+%26+B"}'),
     ]
+
+
+def test_delivery_refuses_speculative_tasks():
+    outbox = SimpleNamespace(sparkSession=SimpleNamespace(conf={"spark.speculation": "true"}))
+    with pytest.raises(RuntimeError, match="spark.speculation"):
+        deliver(outbox, None, None, Pace())
