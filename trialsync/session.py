@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and the one tuning setting of the library."""
+"""Spark sessions, and the one tuning setting of the library."""
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,18 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+def private_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of a session with other settings, which jobs on the original never get to see."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,16 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._path_class(self.path))
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._files.makeQualified(self._path_class(self.path)).toString()
+
+    def require_new(self) -> str:
+        """The :meth:`uri` of a folder to write into, which must not hold anything yet."""
+        if self.find("*"):
+            raise FileExistsError(self.path)
+        return self.uri()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1
