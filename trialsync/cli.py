@@ -12,12 +12,14 @@ from trialsync.catalog import JOBS
 from trialsync.session import build_session
 from trialsync.storage.files import write_table
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="trialsync", description="Run a job or a report.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--source", required=True, help="the folder of the raw tables")
@@ -51,11 +53,11 @@ def _writes_itself(job: Callable[..., DataFrame]) -> bool:
     return "output" in inspect.signature(job).parameters
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run a job or a report, and store the rows that it returns in ``<output>/results``."""
     options = vars(build_parser().parse_args(arguments))
     name, skip_result = options.pop("job"), options.pop("skip_result", False)
-    job, result_path = JOBS[name], f"{options['output']}/results/{name}"
+    job, result_path = jobs[name], f"{options['output']}/results/{name}"
     if not _writes_itself(job):
         del options["output"]
     result = job(build_session(f"trialsync {name}"), **options)
