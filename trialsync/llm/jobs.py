@@ -145,3 +145,20 @@ def _documents(spark: SparkSession, source: str) -> DataFrame:
 
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        benchmark_overlap,
+        embedding_neighbours,
+        token_file_export,
+        document_languages,
+        language_model_scores,
+        document_token_counts,
+        near_duplicate_groups,
+        sampled_piece_ids,
+        url_verdicts,
+        warc_export,
+    )
+}
