@@ -5,9 +5,11 @@ those that quote a benchmark; the rest are encoded. Every stage is stored as a P
 the next reads it, so a lost executor repeats at most a part of one stage.
 
 The filters return the rows that they keep with all columns unchanged, whatever their names.
-Every stage gives no rows for no rows.
+Every stage gives no rows for no rows. Run it as ``python corpus_pipeline.py SOURCE OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialsync.llm.decontamination import drop_contaminated
@@ -16,6 +18,7 @@ from trialsync.llm.near_duplicates import drop_near_duplicates
 from trialsync.llm.pieces import encode_pieces
 from trialsync.llm.tables import read_corpus_table, use_all_cores
 from trialsync.llm.tokenizer_files import PIECE_MODEL, tokenizer_path
+from trialsync.session import build_session
 from trialsync.storage.workspace import stage
 
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.source).write.parquet(arguments.output)
