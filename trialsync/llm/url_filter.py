@@ -123,7 +123,7 @@ def _url_part(url: Column, group: int) -> Column:
 
 
 def _lineage(host: Column, suffixes: Sequence[str]) -> Column:
-    """The suffix, registered domain and name of a host. IP addresses share an empty suffix."""
+    """The suffix, registered domain and name of a host. All IP addresses share one suffix."""
     name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
 
     def tail(labels: int) -> Column:
@@ -137,7 +137,7 @@ def _lineage(host: Column, suffixes: Sequence[str]) -> Column:
     is_address = name.rlike(r"\A([0-9.]+|\[.*\])\z")
     nodes = [
         F.lit(""),
-        F.when(is_address, "").otherwise(suffix),
+        F.when(is_address, "(address)").otherwise(suffix),
         F.when(is_address, name).otherwise(domain),
         name,
     ]
