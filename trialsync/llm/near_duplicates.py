@@ -75,9 +75,9 @@ def drop_near_duplicates(
     other_columns = F.to_json(F.col("document").dropFields("text"))
     return (
         docs.select(_identity(), F.struct("*").alias("document"))
-        .join(keepers, "identity", "semi")
         .groupBy("identity")
         .agg(F.min_by("document", other_columns).alias("document"))
+        .join(keepers, "identity", "semi")
         .select("document.*")
     )
 
@@ -108,8 +108,7 @@ def _label(docs: DataFrame, width: int, similarity: Similarity, limit: int) -> D
     members = nodes.join(neighbourhoods, "node").select("identity", "node", "component")
     whole_set = apply_to_text(partial(_whole_set, width), "values:array<long>")
     sets = stage(
-        docs.select(_identity(), "text")
-        .join(members, "identity")
+        lookup(docs.select(_identity(), "text"), members, ["identity"], "inner")
         .dropDuplicates(["identity"])
         .select("node", F.col("component").alias("group"), whole_set["values"].alias("values"))
     )
