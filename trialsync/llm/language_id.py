@@ -42,6 +42,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _GRAM_HASHES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else 0 for byte in range(256))
 _SLICE_BYTES = 1 << 18
+_BYTES_PER_COUNT = 1 << 19
 
 _ERROR_COST = 10.0
 _MAX_EPOCHS = 50
@@ -171,15 +172,16 @@ def _features(texts: pa.Array) -> np.ndarray:
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
     margin = " " * (len(_GRAM_HASHES) - 1)
     data, offsets = from_blobs(pc.binary_join_element_wise(margin, lowered, margin, ""))
-    letters = np.frombuffer(data.tobytes().translate(_LETTER_BYTES), np.uint8)
-    windows = sliding(letters, np.uint32).copy()
-    row_starts = owners(np.diff(offsets)) * _FEATURES
-    cells = np.empty((len(_GRAM_HASHES), len(letters)), np.int64)
-    for size, multiplier in enumerate(_GRAM_HASHES, start=1):
-        grams = windows & ((1 << 8 * size) - 1)
-        np.add(row_starts, grams * multiplier >> (32 - _FEATURE_BITS), out=cells[size - 1])
-    counts = np.bincount(cells.ravel(), minlength=len(texts) * _FEATURES).astype(np.float32)
-    counts = counts.reshape(len(texts), _FEATURES)
+    windows = sliding(np.frombuffer(data.tobytes().translate(_LETTER_BYTES), np.uint8), np.uint32)
+    counts = np.zeros((len(texts), _FEATURES), np.float32)
+    for start in range(0, len(windows), _BYTES_PER_COUNT):
+        part = windows[start : start + _BYTES_PER_COUNT].copy()
+        row_starts = owners(np.diff(np.clip(offsets - start, 0, len(part)))) * _FEATURES
+        cells = np.empty((len(_GRAM_HASHES), len(part)), np.int64)
+        for size, multiplier in enumerate(_GRAM_HASHES, start=1):
+            grams = part & ((1 << 8 * size) - 1)
+            np.add(row_starts, grams * multiplier >> (32 - _FEATURE_BITS), out=cells[size - 1])
+        counts += np.bincount(cells.ravel(), minlength=counts.size).reshape(counts.shape)
     counts[:, 0] = 0  # where the n-grams without any letter fall
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
