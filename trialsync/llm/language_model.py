@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trialsync.llm.arrays import chain, owners
 from trialsync.llm.ngram_counts import Block, CountedCorpus
+from trialsync.storage.workspace import output_folder
 
 _MAX_ORDER = 3
 _OCTAVES = 64
@@ -62,7 +63,10 @@ def score_documents(
         base_score double, score double
     """
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-    return corpus.map_blocks(score, schema).withColumn("perplexity", perplexity)
+    # The counts have a session of their own; the stored scores are read in the caller's.
+    folder = output_folder(docs.sparkSession, None)
+    corpus.map_blocks(score, schema).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder).withColumn("perplexity", perplexity)
 
 
 def fit_mixture_weights(corpus: CountedCorpus, order: int) -> np.ndarray:
