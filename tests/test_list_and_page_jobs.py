@@ -3,13 +3,18 @@
 import ast
 import json
 
+import pytest
+
 from tests.awkward import page
 from tests.support import Source, tuples, written_csv, written_table
+from trialsync.catalog import JOBS
 from trialsync.operators.paged_sync import stored_watermarks
 from trialsync.plans.lists.exports import study_site_list_export, user_list_export
 from trialsync.plans.lists.from_pages import reference_lists_from_pages, users_by_study
 from trialsync.plans.pages.feeds import feed_watermarks
 from trialsync.plans.pages.triage import page_chain_walk, page_triage
+from trialsync.plans.studies.from_pages import study_sync_from_pages
+from trialsync.sources import pages
 
 
 def test_exporting_a_list_again_replaces_it(spark, awkward_source, output):
@@ -71,6 +76,8 @@ def test_the_study_filter_is_optional(spark, source, output):
     users_by_study(spark, source.path, output, study="Y")
     assert len(written_csv(f"{output}/all_users_csv")[1]) == 3
     assert [r["user_name__v"] for r in written_csv(f"{output}/study_users_csv")[1]] == ["c"]
+    users_by_study(spark, source.path, output, study="")
+    assert written_csv(f"{output}/study_users_csv")[1] == []
 
 
 def test_faulty_pages_keep_their_whole_body(spark, source, output):
@@ -105,3 +112,52 @@ def test_the_current_watermark_is_the_end_of_the_history(spark, source, output):
     assert len(written_table(f"{output}/watermark_history")) == 3
     found = tuples(stored_watermarks(spark, f"{output}/watermarks"))
     assert found == [(1, "study_changes", "2025-02")]
+
+
+def test_a_body_is_good_exactly_if_it_is_one_whole_object(spark, source):
+    # The broken bodies are made up for the test.
+    bodies = {
+        '{"x":1,"x":2,"data":[1]}': ("OK", 1),
+        '\n {"data":[],"data":[[],{"a":1,"a":2},null]} ': ("OK", 3),
+        '{"x":1,"x":2,"data":7,"errors":null}': ("API_ERROR", 0),
+        '{"errors":[{"type":"A","type":"B"}]}': ("API_ERROR", 0),
+        '{"x":1,"x":2,"data":[1]} junk': ("BAD_BODY", 0),
+        '[{"x":1,"x":2}]': ("BAD_BODY", 0),
+        '"{}"': ("BAD_BODY", 0),
+        '{"data":[{"id":"6"}]}], "closed": true} junk': ("BAD_BODY", 0),
+        '{"data":[]}], "other": [{}': ("BAD_BODY", 0),
+    }
+    source.add("api_pages", [page(n, n, body=body) for n, body in enumerate(bodies)])
+    found = tuples(page_triage(spark, source.path), "page_id", "page_status", "record_count")
+    assert [row[1:] for row in found] == list(bodies.values())
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("study_sync_from_pages", "name__v"),
+        ("study_sync_with_salvage", "name__v"),
+        ("study_sync_skip_processed", "name__v"),
+        ("reference_lists_from_pages", "entry_name"),
+    ],
+)
+def test_one_parse_exports_every_object_of_a_complete_extract(
+    spark, source, monkeypatch, name, column
+):
+    records = '{"id":"1","name__v":"a","connect_to_vault_cdms__v":"false","sites__vr":5}, 7'
+    body = f'{{"x":1,"x":2,"data":[{records},{{"id":"2","name__v":"b"}}]}}'
+    feeds = ("study_changes", "cdms_study_list")
+    source.add("api_pages", [page(n, n, feed=feed, body=body) for n, feed in enumerate(feeds)])
+    parses, parse = [], pages.parse_responses
+    monkeypatch.setattr(pages, "parse_responses", lambda *a: parses.append(a) or parse(*a))
+    assert tuples(JOBS[name](spark, source.path), column) == [("a",), ("b",)]
+    assert len(parses) == 1
+
+
+def test_organizations_may_arrive_as_printed_text(spark, source):
+    nested = {"data": [{"organization__vr.name__v": "Teshmarind's"}], "more": None}
+    cells = [nested, repr(nested), json.dumps(nested), "{'data': [", "7", None]
+    source.add("api_pages", [page(1, 1, data=[{"organization_names": cell} for cell in cells])])
+    studies = study_sync_from_pages(spark, source.path, printed_organizations=True)
+    found = [study_class for _, study_class in tuples(studies, "record_no", "study_class")]
+    assert found == ["IRT study"] * 3 + [""] * 3

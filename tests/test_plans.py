@@ -1,6 +1,7 @@
 """The shape of the plans that Spark makes for the reports."""
 
 import inspect
+import re
 
 import pytest
 
@@ -29,4 +30,6 @@ def test_an_increment_reads_only_two_columns_of_older_changes(spark, generated,
 
 def test_a_page_body_is_parsed_once(spark, generated, capsys):
     text = plan(JOBS["extract_completeness"](spark, generated.path), capsys)
-    assert text.count("from_json(") == 1
+    # The readers that come after the typed one are conditional, and see only the bodies it refuses.
+    typed_reader = r"from_json\(StructField\(\w+,ArrayType\(StructType\(StructField\(errors,Variant"
+    assert len(re.findall(typed_reader, text)) == 1

@@ -6,6 +6,7 @@ hand edits, reach Python's literal parser, which never runs code.
 """
 
 import ast
+import json
 import warnings
 
 import pandas as pd
@@ -38,17 +39,33 @@ def nested_names(cell: Column) -> Column:
     return F.when(as_printed, matched).otherwise(parse(F.when(~as_printed, cell)))
 
 
-def _parse_cells(cells: pd.Series) -> pd.DataFrame:
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore")
-        return pd.DataFrame([_parse_cell(cell) for cell in cells], columns=["names", "intact"])
+def nested_value(cell: Column, fields: str) -> Column:
+    """The declared fields of a cell that is JSON or a Python literal; null if it is neither."""
 
+    @F.pandas_udf("string")
+    def as_json(cells: pd.Series) -> pd.Series:
+        return cells.map(lambda text: json.dumps(_evaluate(text), skipkeys=True, default=str))
 
-def _parse_cell(cell: str | None) -> tuple[list[str], bool]:
+    is_json = F.json_object_keys(cell).isNotNull()
+    return F.from_json(F.when(is_json, cell).otherwise(as_json(F.when(~is_json, cell))), fields)
+
+
+def _evaluate(cell: str | None) -> object:
+    if not cell:
+        return None
     try:
-        value = ast.literal_eval(cell) if cell else None
+        with warnings.catch_warnings(action="ignore"):
+            return ast.literal_eval(cell)
     except (ValueError, SyntaxError, TypeError, OverflowError, MemoryError, RecursionError):
-        return [], False
+        return None
+
+
+def _parse_cells(cells: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_parse_cell(cell) for cell in cells], columns=["names", "intact"])
+
+
+def _parse_cell(cell: str | None) -> tuple[list[str], bool]:
+    value = _evaluate(cell)
     if not isinstance(value, dict) or not isinstance(value.get("data"), (list, tuple)):
         return [], False
     names = []

@@ -7,19 +7,19 @@ from trialsync.operators.chains import rank_chains
 from trialsync.operators.joins import lookup
 from trialsync.operators.rows import latest
 from trialsync.operators.running import GroupOrder, running_max, running_sum
-from trialsync.sources.pages import EXTRACT, FIRST_PAGE, parse_pages
+from trialsync.sources.pages import EXTRACT, FIRST_PAGE
 from trialsync.storage.workspace import materialize
 
 # Faults after which the pages before them are not to be trusted either.
 _FATAL_ENDS = ("SESSION_EXPIRED", "NETWORK_ERROR", "BAD_BODY")
 
 
-def walk_extracts(pages: DataFrame) -> DataFrame:
+def walk_extracts(parsed: DataFrame) -> DataFrame:
     """The good pages that the links of each extract lead through, in order from its first page.
 
     Of a path that landed twice, the later page counts.
     """
-    landed = parse_pages(pages).select(
+    landed = parsed.select(
         *EXTRACT, "page_path", "page_id", "page_status", "next_page", "record_count"
     )
     landed = materialize(latest(landed, [*EXTRACT, "page_path"], "page_id"))

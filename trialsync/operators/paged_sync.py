@@ -12,7 +12,7 @@ from trialsync.sources.pages import (
     complete_records,
     incomplete_extracts,
     page_records,
-    parse_pages,
+    stage_pages,
 )
 from trialsync.storage.files import write_table
 from trialsync.storage.versioned import SnapshotTable
@@ -33,12 +33,13 @@ def sync_pages(
     ``incomplete_extracts``. With ``keep_leading_pages`` their usable pages are exported too, marked
     as ``salvaged``, but never move a watermark: it would pass the records that are missing.
     """
+    pages = stage_pages(pages, record_type)
     incomplete = write_table(incomplete_extracts(pages), f"{output}/incomplete_extracts")
-    records = complete_records(pages, record_type, incomplete).withColumn("salvaged", F.lit(False))
+    records = complete_records(pages, incomplete).withColumn("salvaged", F.lit(False))
     if keep_leading_pages:
         broken = lookup(pages, incomplete.select(*EXTRACT), EXTRACT, "left_semi")
         leading = pages.join(walk_extracts(broken).where("usable"), "page_id", "left_semi")
-        salvaged = page_records(parse_pages(leading, record_type), *EXTRACT, "page_id")
+        salvaged = page_records(leading, *EXTRACT, "page_id")
         records = records.unionByName(salvaged.withColumn("salvaged", F.lit(True)))
     records = materialize(records.select(*EXTRACT, "page_id", "record_no", "salvaged", *columns))
     if not records.isEmpty():

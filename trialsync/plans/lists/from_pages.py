@@ -11,7 +11,7 @@ from trialsync.sources.pages import (
     EXTRACT,
     complete_records,
     page_records,
-    parse_pages,
+    stage_pages,
     summarise_extracts,
 )
 from trialsync.sources.schemas import LIST_RECORD, STUDY_USER_RECORD
@@ -24,12 +24,13 @@ _LIST = ("connector_id", "feed")
 _USER_FIELDS = ("user_name__v", "user_email__v", "study_name")
 
 
-def _list_pages(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, "api_pages").where(F.col("feed").endswith("_list"))
+def _list_pages(spark: SparkSession, source: str, record_type: str) -> DataFrame:
+    pages = read_table(spark, source, "api_pages").where(F.col("feed").endswith("_list"))
+    return stage_pages(pages, record_type)
 
 
 def _complete_extracts(pages: DataFrame) -> DataFrame:
-    return summarise_extracts(parse_pages(pages)).where("complete").select(*EXTRACT)
+    return summarise_extracts(pages).where("complete").select(*EXTRACT)
 
 
 def _entry_name(user_name: str, name: str) -> Column:
@@ -44,9 +45,9 @@ def reference_lists_from_pages(
     The table ``lists`` has one partition per feed and keeps sites nested. A stored list stays as
     it is until a complete extract that is at least as new has landed. Returns all entries.
     """
-    pages = _list_pages(spark, source)
+    pages = _list_pages(spark, source, LIST_RECORD)
     table = SnapshotTable(spark, f"{output_folder(spark, output)}/lists", partition_by=["feed"])
-    landed = parse_pages(pages, LIST_RECORD).select(*EXTRACT, "page_id", "data")
+    landed = pages.select(*EXTRACT, "page_id", "data")
     stored = table.read(page_records(landed, *EXTRACT, "page_id").schema)
 
     candidates = (
@@ -74,7 +75,7 @@ def list_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
     Each entry votes ADDED in the comparison that ends with its extract, and REMOVED in the one that
     starts with it. An entry with votes of one kind only has changed.
     """
-    pages = _list_pages(spark, source)
+    pages = _list_pages(spark, source, "struct<name__v: string, user_name__v: string>")
     order = GroupOrder.of(pages, _LIST, "extract_id")
     neighbour = last_seen(F.col("extract_id")).exclusive()
     extracts = order.scan(
@@ -89,8 +90,7 @@ def list_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
         )
 
     names = tidy_names(_entry_name("data.user_name__v", "data.name__v"))
-    parsed = parse_pages(pages, "struct<name__v: string, user_name__v: string>")
-    named = compute_once(parsed, names=names).select(*EXTRACT, "names")
+    named = compute_once(pages, names=names).select(*EXTRACT, "names")
     votes = F.array(vote("previous", "extract_id", True), vote("extract_id", "following", False))
     return (
         lookup(named, extracts, EXTRACT, "inner")
@@ -111,11 +111,11 @@ def users_by_study(
     """Export the CDMS users of the per-study endpoint: all of them, and those of one study.
 
     Writes ``all_users_csv`` and ``study_users_csv``. Without ``study`` it takes the study with the
-    most records; with '' there is no second list. Returns both lists by ``study_filter``.
+    most records; with '' the second list is empty. Returns both lists by ``study_filter``.
     """
     output = output_folder(spark, output)
     pages = read_table(spark, source, "api_pages").where(F.col("feed") == "cdms_study_users")
-    records = complete_records(pages, STUDY_USER_RECORD, array="users")
+    records = complete_records(stage_pages(pages, STUDY_USER_RECORD, "users"), array="users")
     records = materialize(records.select("page_id", "record_no", *_USER_FIELDS))
     if study is None:
         sizes = records.where(F.col("study_name") != "").groupBy("study_name").count()
@@ -127,7 +127,5 @@ def users_by_study(
         return users.select(F.lit(study_filter).alias("study_filter"), "*")
 
     everyone = export(records, "", "all_users_csv")
-    if not study:
-        return everyone
-    in_study = records.where(F.col("study_name") == study)
+    in_study = records.where(F.col("study_name") == (study or None))
     return everyone.union(export(in_study, study, "study_users_csv"))

@@ -7,7 +7,7 @@ from trialsync.operators.page_walk import walk_extracts
 from trialsync.sources.pages import EXTRACT, parse_pages, summarise_extracts
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
-from trialsync.storage.workspace import materialize, output_folder
+from trialsync.storage.workspace import materialize, output_folder, stage
 
 _EXCERPT_LENGTH = 200
 
@@ -37,12 +37,12 @@ def page_chain_walk(spark: SparkSession, source: str, output: str | None = None)
     The records of usable pages go to ``records`` as JSON, with their position in the extract. No
     watermark moves for them. Returns the accepted pages, and why each walk ended.
     """
-    pages = read_table(spark, source, "api_pages")
+    pages = parse_pages(read_table(spark, source, "api_pages"), "string")
+    pages = stage(pages.drop("body"))
     walked = materialize(walk_extracts(pages))
     usable = walked.where("usable").select("page_id", "records_before")
     records = (
-        parse_pages(pages, "string")
-        .join(usable, "page_id")
+        pages.join(usable, "page_id")
         .select(*EXTRACT, "page_id", "records_before", F.posexplode(F.coalesce("data", "users")))
         .select(
             *EXTRACT,

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsync import rules
+from trialsync.functions.literals import nested_value
 from trialsync.operators.paged_sync import sync_pages
 from trialsync.operators.rows import latest, split_loads
 from trialsync.plans.studies.sync import export_columns
-from trialsync.sources.pages import complete_records
-from trialsync.sources.schemas import STUDY_FIELDS, STUDY_RECORD
+from trialsync.sources.pages import complete_records, stage_pages
+from trialsync.sources.schemas import FLAT_STUDY_RECORD, STUDY_FIELDS, STUDY_RECORD
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_csv, write_table
 from trialsync.storage.versioned import AppendLog, MergedTable
@@ -24,23 +25,30 @@ def _study_pages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _identified_studies(pages: DataFrame) -> DataFrame:
-    records = complete_records(pages, STUDY_RECORD).where(F.col("id") != "")
+    records = complete_records(stage_pages(pages, STUDY_RECORD)).where(F.col("id") != "")
     return records.select("extract_id", "page_id", "record_no", *STUDY_FIELDS)
 
 
-def _organizations() -> Column:
-    named = F.filter("organization_names.data", lambda o: F.map_contains_key(o, _ORGANIZATION_KEY))
+def _organizations(printed: bool) -> Column:
+    cell = F.col("organization_names")
+    if printed:
+        cell = nested_value(cell, "data array<map<string, string>>")
+    named = F.filter(cell["data"], lambda o: F.map_contains_key(o, _ORGANIZATION_KEY))
     return F.transform(named, lambda organization: organization[_ORGANIZATION_KEY])
 
 
 def _sync(
-    pages: DataFrame, output: str | None, irt_partners: Sequence[str], keep_leading_pages: bool
+    pages: DataFrame,
+    output: str | None,
+    irt_partners: Sequence[str],
+    printed_organizations: bool,
+    keep_leading_pages: bool = False,
 ) -> DataFrame:
     output = output_folder(pages.sparkSession, output)
     studies = sync_pages(
         pages,
-        STUDY_RECORD,
-        export_columns(_organizations(), irt_partners),
+        FLAT_STUDY_RECORD if printed_organizations else STUDY_RECORD,
+        export_columns(_organizations(printed_organizations), irt_partners),
         lambda rows: write_csv(rows.select(*STUDY_FIELDS), f"{output}/studies_csv"),
         output,
         keep_leading_pages,
@@ -55,13 +63,15 @@ def study_sync_from_pages(
     output: str | None = None,
     *,
     irt_partners: Sequence[str] = rules.IRT_PARTNERS,
+    printed_organizations: bool = False,
 ) -> DataFrame:
     """Classify and export the study records of all complete extracts, repeats included.
 
-    Writes ``incomplete_extracts``, ``studies_csv`` and then each connector's ``watermarks``.
+    Writes ``incomplete_extracts``, ``studies_csv`` and then each connector's ``watermarks``. With
+    ``printed_organizations``, organizations may also arrive as the text of a Python literal.
     """
     pages = _study_pages(spark, source)
-    return _sync(pages, output, irt_partners, keep_leading_pages=False).drop("salvaged")
+    return _sync(pages, output, irt_partners, printed_organizations).drop("salvaged")
 
 
 def study_sync_with_salvage(
@@ -70,13 +80,15 @@ def study_sync_with_salvage(
     output: str | None = None,
     *,
     irt_partners: Sequence[str] = rules.IRT_PARTNERS,
+    printed_organizations: bool = False,
 ) -> DataFrame:
     """Sync as ``study_sync_from_pages`` does, and also export the leading pages of broken extracts.
 
     These ``salvaged`` studies need not wait for the next extract. They move no watermark, so that
     extract fetches them again, together with the ones that were lost.
     """
-    return _sync(_study_pages(spark, source), output, irt_partners, keep_leading_pages=True)
+    pages = _study_pages(spark, source)
+    return _sync(pages, output, irt_partners, printed_organizations, keep_leading_pages=True)
 
 
 def study_sync_skip_processed(

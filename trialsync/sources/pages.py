@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trialsync.operators.joins import lookup
 from trialsync.sources.responses import parse_responses
+from trialsync.storage.workspace import stage
 
 # The columns that identify an extract, which is one run of one paged query.
 EXTRACT = ("connector_id", "feed", "extract_id")
@@ -34,6 +35,15 @@ def parse_pages(pages: DataFrame, record_type: str = "struct<>") -> DataFrame:
     )
 
 
+def stage_pages(pages: DataFrame, record_type: str, array: str = "data") -> DataFrame:
+    """Parse each body once, into a table of its status, its link and the records of one array.
+
+    Completeness and records then come from the same reading, and each reads only its own columns.
+    """
+    state = ("page_id", "page_path", "page_status", "next_page", "record_count")
+    return stage(parse_pages(pages, record_type).select(*EXTRACT, *state, array))
+
+
 def summarise_extracts(
     parsed: DataFrame, **totals: tuple[Callable[[str], Column], Column]
 ) -> DataFrame:
@@ -67,14 +77,14 @@ def summarise_extracts(
     return extracts.withColumn("complete", F.col("has_first_page") & faultless)
 
 
-def incomplete_extracts(pages: DataFrame) -> DataFrame:
+def incomplete_extracts(parsed: DataFrame) -> DataFrame:
     """The extracts that must not be used, each with a ``reason``."""
     reason = (
         F.when(~F.col("has_first_page"), "NO_FIRST_PAGE")
         .when(F.col("failed_pages") > 0, "FAILED_PAGES")
         .otherwise("MISSING_PAGES")
     )
-    extracts = summarise_extracts(parse_pages(pages))
+    extracts = summarise_extracts(parsed)
     return extracts.where(~F.col("complete")).withColumn("reason", reason).drop("complete")
 
 
@@ -88,14 +98,13 @@ def page_records(parsed: DataFrame, *keep: str, array: str = "data") -> DataFram
 
 
 def complete_records(
-    pages: DataFrame, record_type: str, incomplete: DataFrame | None = None, array: str = "data"
+    parsed: DataFrame, incomplete: DataFrame | None = None, array: str = "data"
 ) -> DataFrame:
     """The records of all complete extracts, with their extract, ``page_id`` and ``record_no``.
 
-    A job that has stored the :func:`incomplete_extracts` passes them in.
+    Takes the result of :func:`stage_pages`, and its :func:`incomplete_extracts` if they are stored.
     """
     if incomplete is None:
-        incomplete = incomplete_extracts(pages)
-    parsed = parse_pages(pages, record_type).select(*EXTRACT, "page_id", array)
+        incomplete = incomplete_extracts(parsed)
     usable = lookup(parsed, incomplete.select(*EXTRACT), EXTRACT, "left_anti")
     return page_records(usable, *EXTRACT, "page_id", array=array)

@@ -1,7 +1,10 @@
 """Reading recorded HTTP responses: rows with an ``http_status`` and a JSON ``body``."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from trialsync.operators.rows import compute_once
 
@@ -14,6 +17,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# A key that no body can know, and so no body can open or close a frame that is made with it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 _FAULT = f"""
     CASE
         WHEN http_status IS NULL THEN 'NETWORK_ERROR'
@@ -35,19 +41,51 @@ def parse_responses(responses: DataFrame, fields: str) -> DataFrame:
     has an ``errors`` key), else null. A value of another type than declared reads as null.
     """
     # Spark's JSON readers ignore text after the first value. Inside this frame they cannot.
-    framed = F.concat(F.lit('{"values": ['), "body", F.lit('], "closed": true}'))
-    frame = f"values array<struct<errors variant, {fields}>>, closed boolean"
+    framed = F.concat(F.lit(f'{{"{_SEAL}": ['), "body", F.lit(f', {{"{_SEAL}": true}}]}}'))
+    content = f"errors variant, {fields}, {_SEAL} boolean"
+    frame = f"{_SEAL} array<struct<{content}>>, misfit string"
+    bare_frame = f"{_SEAL} array<struct<{_SEAL} boolean>>, misfit string"
 
-    # The typed reader is about twice as fast, but gives up on a value of an unexpected type.
-    # Only such bodies, and the broken ones, are read again as variants.
-    typed = F.from_json(framed, f"{frame}, misfit string", _STRICT_JSON)
-    lenient = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}, misfit string>")
+    # The typed reader is the fastest, but gives up on a value of an unexpected type. Such bodies
+    # are read again as variants, and if a key repeats, which variants refuse, level by level.
+    typed = F.from_json(framed, frame, _STRICT_JSON)
+    lenient = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
     parsed = F.when(F.expr("_typed.misfit IS NULL"), F.col("_typed")).otherwise(lenient)
-    whole_object = "if(_frame.closed AND size(_frame.values) = 1, _frame.values[0], NULL)"
+    is_whole = F.from_json(framed, bare_frame, _STRICT_JSON)[_SEAL][_SEAL] == F.lit([None, True])
+    whole_object = F.when(F.col("_values")[_SEAL] == F.lit([None, True]), F.col("_values")[0]).when(
+        F.when(F.col("_values").isNull(), is_whole),
+        F.expr(_by_levels(r"trim(LEADING ' \t\r\n' FROM body)", StructType.fromDDL(content))),
+    )
     objects = (
         responses.withColumn("_typed", typed)
-        .withColumn("_frame", parsed)
-        .withColumn("_object", F.expr(whole_object))
+        .withColumn("_values", parsed[_SEAL])
+        .withColumn("_object", whole_object)
     )
     classified = compute_once(objects, response=F.col("_object"), fault=F.expr(_FAULT))
-    return classified.drop("_typed", "_frame", "_object")
+    return classified.drop("_typed", "_values", "_object")
+
+
+def _by_levels(text: str, kind: DataType) -> str:
+    """SQL that reads JSON text as a type, taking the members of each level as text first."""
+    if isinstance(kind, ArrayType):
+        elements = f"from_json({text}, 'array<string>')"
+        read = f"transform({elements}, element -> {_by_levels('element', kind.elementType)})"
+        return f"if(startswith({text}, '['), {read}, NULL)"
+    if isinstance(kind, MapType):
+        entries = f"from_json({text}, 'map<string, string>')"
+        return f"transform_values({entries}, (key, value) -> {_by_levels('value', kind.valueType)})"
+    if isinstance(kind, VariantType):
+        return f"coalesce(try_parse_json(coalesce({text}, 'null')), cast({text} AS variant))"
+    if not isinstance(kind, StructType):
+        return f"try_cast({text} AS {kind.simpleString()})"
+    members = []
+    for field in kind:
+        value = _by_levels(f"level.texts.`{field.name}`", field.dataType)
+        if isinstance(field.dataType, VariantType):
+            present = f"array_contains(json_object_keys(level.raw), '{field.name}')"
+            value = f"if({present}, {value}, NULL)"
+        members.append(f"{value} AS `{field.name}`")
+    texts = ", ".join(f"`{name}`: string" for name in kind.names)
+    level = f"struct({text} AS raw, from_json({text}, 'struct<{texts}>') AS texts)"
+    read = f"transform(array({level}), level -> struct({', '.join(members)}))[0]"
+    return f"if(startswith({text}, '{{'), {read}, NULL)"

@@ -68,6 +68,7 @@ NESTED_NAMES = "struct<data: array<struct<name__v: string>>>"
 
 # Organizations are maps, because a struct cannot tell a lacking name from a null one.
 STUDY_RECORD = f"struct<{_ddl(_study('map<string, string>'))}>"
+FLAT_STUDY_RECORD = f"struct<{_ddl(_study('string') | {'organization_names': 'string'})}>"
 PERSON_RECORD = f"struct<{_texts(*PERSON_FIELDS)}>"
 STUDY_USER_RECORD = f"struct<{_texts('user_name__v', 'user_email__v', 'study_name')}>"
 
