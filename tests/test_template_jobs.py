@@ -70,19 +70,22 @@ def test_unreadable_files_are_set_aside_and_records_kept_whole(
     assert_same_rows(written_table(f"{output}/{table}"), records)
 
 
-def test_each_released_upload_is_a_csv_file_in_row_order(spark, awkward_source, output):
+def test_each_released_upload_is_one_csv_file_of_any_size(
+    spark, awkward_source, output, as_if_large, configure
+):
+    configure({"spark.sql.files.maxRecordsPerFile": "4"})
     expected = brute_force.user_import_csv_handoff(awkward_source)
     uploads = brute_force.grouped(expected, "upload_id", "row_no")
-    for rows_per_file in (4, 1000):
-        user_import_csv_handoff(spark, awkward_source.path, output, rows_per_file=rows_per_file)
+    assert max(map(len, uploads.values())) > 8
+    for _ in range(2):
+        user_import_csv_handoff(spark, awkward_source.path, output)
         for upload_id, rows in uploads.items():
             header, records = written_csv(f"{output}/uploads_csv/upload_id={upload_id}")
             assert header == TEMPLATE_HEADERS
             assert records == [
                 {h: row[name] for name, h in TEMPLATE_COLUMNS.items()} for row in rows
             ]
-        files = len(list(Path(output).rglob("*.csv")))
-        assert files > len(uploads) if rows_per_file == 4 else files == len(uploads)
+        assert len(list(Path(output).rglob("*.csv"))) == len(uploads)
 
 
 @pytest.mark.parametrize("batch_size", [7, 500])

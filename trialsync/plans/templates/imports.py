@@ -1,6 +1,6 @@
 """Handing templates over to CDMS, and what the imports do to its access table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialsync import rules
@@ -9,8 +9,7 @@ from trialsync.functions.text import listed_names, or_empty, tidy
 from trialsync.operators.joins import lookup
 from trialsync.operators.payloads import batch_payloads, number_batches
 from trialsync.operators.rows import split_loads
-from trialsync.operators.running import running_count
-from trialsync.plans.templates.validate import check_uploads, file_order
+from trialsync.plans.templates.validate import failing_uploads, file_order
 from trialsync.session import shuffle_partitions
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_csv, write_lines
@@ -19,29 +18,23 @@ from trialsync.storage.workspace import materialize, output_folder
 
 
 def user_import_csv_handoff(
-    spark: SparkSession, source: str, output: str | None = None, *, rows_per_file: int = 1_000_000
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Hand over each faultless upload as a CSV file, and hold back uploads with any error.
 
-    Replaces ``uploads_csv``, where an upload is the one file in ``upload_id=N``. Only an upload of
-    more than ``rows_per_file`` rows may go on in further files, in the order of their names, so
-    that no single task has to write it. Returns the rows that were written.
+    Replaces ``uploads_csv``, where an upload of any size is the one file in ``upload_id=N``. A file
+    has one writer, so one shuffle and one sort, which may spill, serve both the numbering and the
+    writing. Returns the rows that were written.
     """
     rows = read_table(spark, source, "import_rows").drop("uploaded_at")
-    failing = check_uploads(spark, source).where("code != 'OK'").select("upload_id").distinct()
-    order = file_order(rows)
-    released = lookup(rows, order.hold(failing), ["upload_id"], "left_anti")
-    numbered = materialize(order.scan(released, rows_before=running_count().exclusive()))
-
-    part = F.expr(f"rows_before div {rows_per_file:d}")
-    files = (
-        numbered.repartitionByRange(shuffle_partitions(spark), "upload_id", part)
-        .sortWithinPartitions("upload_id", "row_id")
-        .select("upload_id", *under_headers())
-    )
-    write_csv(files, f"{output_folder(spark, output)}/uploads_csv", partition_by=["upload_id"])
-    row_no = (F.col("rows_before") + 2).alias("row_no")
-    return numbered.select("upload_id", row_no, *rules.TEMPLATE_COLUMNS).fillna("")
+    released = lookup(rows, failing_uploads(spark, source), ["upload_id"], "left_anti")
+    uploads = released.repartition(shuffle_partitions(spark), "upload_id")
+    up_to_here = Window.partitionBy("upload_id").orderBy("row_id")
+    numbered = materialize(uploads.withColumn("row_no", F.count("*").over(up_to_here) + 1))
+    files = numbered.sortWithinPartitions("upload_id", "row_id")
+    path = f"{output_folder(spark, output)}/uploads_csv"
+    write_csv(files.select("upload_id", *under_headers()), path, partition_by=["upload_id"])
+    return numbered.select("upload_id", "row_no", *rules.TEMPLATE_COLUMNS).fillna("")
 
 
 def upload_payloads(rows: DataFrame, batch_size: int = rules.IMPORT_BATCH_SIZE) -> DataFrame:

@@ -30,6 +30,11 @@ def check_uploads(
     return check_rows(rows, ["upload_id", "row_id"], study_sites, roster, **options)
 
 
+def failing_uploads(spark: SparkSession, source: str) -> DataFrame:
+    """The ``upload_id`` of each upload in which any row fails a check."""
+    return check_uploads(spark, source).where("code != 'OK'").select("upload_id").distinct()
+
+
 def validate_uploads(
     spark: SparkSession, source: str, study_sites: DataFrame | None = None, **options
 ) -> DataFrame:

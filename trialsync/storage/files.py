@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -43,7 +43,13 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     if len(rows.columns) == 1:
         # A lone null would be an empty line, which readers skip. An empty text is quoted.
         rows = rows.fillna("")
-    rows.write.options(**_CSV_FORMAT).partitionBy(*partition_by).mode("overwrite").csv(path)
+    writer = rows.write.options(maxRecordsPerFile=0, **_CSV_FORMAT)
+    writer.partitionBy(*partition_by).mode("overwrite").csv(path)
+
+
+def csv_line(record: Column) -> Column:
+    """A struct as the line that :func:`write_csv` would write, without its line break."""
+    return F.to_csv(record, {name: str(value) for name, value in _CSV_FORMAT.items()})
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
