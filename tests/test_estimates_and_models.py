@@ -14,7 +14,7 @@ from trialsync.plans.accounts.matching import person_account_matching
 from trialsync.plans.accounts.roster import approx_existing_user_screen, approx_roster_overlap
 from trialsync.plans.persons.estimates import approx_landing_lag, approx_study_headcount
 from trialsync.plans.runs.duration import least_squares
-from trialsync.plans.studies.class_model import study_class_model
+from trialsync.plans.studies.class_model import fit_class_model, study_class_model
 from trialsync.specs import load_sql
 
 
@@ -110,6 +110,14 @@ def test_the_class_model_ranks_held_out_studies(spark, generated, output):
     assert PipelineModel.load(f"{output}/model").stages
 
 
+def test_the_class_model_learns_from_rare_terms_too(spark):
+    rows = [(float(n % 2), ["study", f"drug{n % 300}"]) for n in range(1200)]
+    training = spark.createDataFrame(rows, "label double, terms array<string>")
+    right = fit_class_model(training).transform(training).where("prediction = label")
+    # A few of the terms share a hashed weight with one of the other class.
+    assert right.count() > 0.97 * len(rows)
+
+
 def test_without_both_classes_every_chance_is_a_half(spark, source):
     source.add(
         "ctms_studies", [pending_study("A", "2024"), pending_study("B", None, ["Teshmarind"])]
@@ -137,17 +145,34 @@ def test_matching_finds_changed_addresses_but_not_namesakes(spark, source, outpu
         people.append({"change_id": n, "id": str(n), "landed_at": T0, **person})
         accounts.append({"account_id": n, "source_system": "cdms", "user_name__v": login})
         expected[address] = (decision, n if login else None)
+    twins = ["z.twin7@old.example", "z_twin7@older.example", "y.owner8@site1.example"]
+    accounts += [{"account_id": -n, "user_name__v": login} for n, login in enumerate(twins, 1)]
+    others = {
+        "z.twin7@site1.example": ("AMBIGUOUS", None),
+        "y.owner8@site1.example": ("SAME_ADDRESS", -3),
+        "y.owner8@site2.example": ("NO_ACCOUNT", None),
+    }
+    people += [{**people[0], "email__clin": address, "last_name__v": None} for address in others]
+    expected |= others
     source.add("study_persons", people * 2)
     source.add("user_accounts", accounts)
 
     result = person_account_matching(spark, source.path, output).collect()
     assert len(result) == len(expected)
     assert {row.person: (row.decision, row.account_id) for row in result} == expected
+    (tie,) = (row for row in result if row.decision == "AMBIGUOUS")
+    assert (tie.candidate_count, tie.closest_handle) == (2, twins[1])
     (quality,) = written_table(f"{output}/quality")
     assert quality["matched_people"] > 100 and quality["false_match_rate"] < 0.05
     assert written_table(f"{output}/model")
 
 
+def test_matching_does_not_depend_on_the_number_of_partitions(spark, generated, configure):
+    few = tuples(person_account_matching(spark, generated.path))
+    configure({"spark.sql.shuffle.partitions": "150"})
+    assert tuples(person_account_matching(spark, generated.path)) == few
+
+
 def test_matching_gives_every_address_one_decision(spark, any_source):
     result = person_account_matching(spark, any_source.path).collect()
     addresses = {

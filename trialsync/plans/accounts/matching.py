@@ -1,9 +1,9 @@
 """Finding the account that a member of study staff already has under another address.
 
 People and account handles (logins and addresses) are reduced to four traits. For every pattern of
-traits that may agree, the handles are grouped by their values. Handles of one group look alike to
-the model, so a group is represented by one handle and its size, and a person meets one candidate
-per pattern. No pairs are formed within a group, however common a surname is.
+traits that may agree, the accounts are grouped by their values. Accounts of one group look alike
+to the model, so a person meets each group once, as its size and its least account id. No pairs are
+formed within a group, however common a surname is, and a group of several is reported as a tie.
 
 Nobody has labelled the matches, so the model learns how often each pattern agrees by chance. It
 searches once more for decoys, who are made of the traits of different people and so have no
@@ -19,7 +19,6 @@ from trialsync.functions.names import address_traits, initial, surname_key
 from trialsync.functions.text import folded, non_empty, tidy
 from trialsync.operators.joins import lookup
 from trialsync.operators.rows import compute_once, spread
-from trialsync.session import shuffle_partitions
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
 from trialsync.storage.workspace import materialize, output_folder
@@ -29,20 +28,31 @@ from trialsync.storage.workspace import materialize, output_folder
 _TRAIT_BITS = {"initial": 1, "number": 2, "domain": 4, "surname": 8}
 _PATTERNS = range(7, 16)
 
-# What the model knows of a candidate: its pattern, and log2 of the handles that agree as well.
-_EVIDENCE = ["pattern", "crowding"]
+# Decoys are dealt within hands of about this many people.
+_PEOPLE_PER_HAND = 10_000
 
 # One in this many people is kept from learning, to measure the model.
 _HOLD_OUT_ONE_IN = 5
 
 
 def _handles(accounts: DataFrame) -> DataFrame:
-    """Each distinct login or address, with the first account that has it."""
+    """The login and the address of each account."""
     handle = F.explode(F.array(folded("user_name__v"), folded("user_email__v"))).alias("handle")
-    handles = accounts.select("account_id", handle).where(F.col("handle") != "")
+    return accounts.select("account_id", handle).where(F.col("handle") != "")
+
+
+def _first_accounts(handles: DataFrame) -> DataFrame:
     return handles.groupBy("handle").agg(F.min("account_id").alias("account_id"))
 
 
+def _unclaimed(handles: DataFrame, people: DataFrame) -> DataFrame:
+    """Each distinct handle of the accounts that do not have anybody's exact address."""
+    addresses = people.select(F.col("address").alias("handle")).dropna()
+    claimed = lookup(handles, addresses, ["handle"], "left_semi").select("account_id")
+    taken = handles.join(claimed, "account_id", "left_semi").select("handle").distinct()
+    return lookup(_first_accounts(handles), taken, ["handle"], "left_anti")
+
+
 def _people(changes: DataFrame, handles: DataFrame) -> DataFrame:
     """One row per address, or per name without one, with the account that has this address."""
     spellings = changes.select("email__clin", "first_name__v", "last_name__v").distinct()
@@ -58,7 +68,7 @@ def _people(changes: DataFrame, handles: DataFrame) -> DataFrame:
         .where(F.col("person") != "")
         .select("person", "fullest.*")
     )
-    return lookup(people, handles.toDF("address", "own_account_id"), ["address"])
+    return lookup(people, _first_accounts(handles).toDF("address", "own_account_id"), ["address"])
 
 
 def _seekers(people: DataFrame) -> DataFrame:
@@ -68,7 +78,7 @@ def _seekers(people: DataFrame) -> DataFrame:
     surnames = F.array_distinct(F.array(traits.pop("surname"), surname_key(F.col("last_name"))))
 
     # A decoy keeps the surname and borrows each other trait from another neighbour in hash order.
-    hand = F.pmod(F.xxhash64("person"), F.lit(shuffle_partitions(people.sparkSession)))
+    hand = F.pmod(F.xxhash64("person"), F.lit(people.count() // _PEOPLE_PER_HAND + 1))
     neighbours = Window.partitionBy(hand).orderBy(F.xxhash64("person"), "person")
 
     def borrowed(trait: str, distance: int) -> Column:
@@ -98,27 +108,48 @@ def _pattern_keys(traits: DataFrame, *keep: str) -> DataFrame:
 
 
 def _candidates(seekers: DataFrame, handles: DataFrame) -> DataFrame:
-    """The handles that stand for a seeker's groups, each with all the traits in which it agrees."""
+    """The accounts that head a seeker's groups, each with its closest ``pattern`` and ``size``."""
+    traits = compute_once(handles, **address_traits(F.col("handle")))
     groups = (
-        _pattern_keys(compute_once(handles, **address_traits(F.col("handle"))), "handle_id")
+        _pattern_keys(traits, "account_id", "handle")
         .groupBy("key")
-        .agg(F.count("*").alias("size"), F.min("handle_id").alias("handle_id"))
+        .agg(
+            F.count_distinct("account_id").alias("size"),
+            F.min(F.struct("account_id", "handle")).alias("head"),
+        )
     )
+    fit = F.struct(F.bit_count("pattern").alias("traits"), "pattern", "size", "head.handle")
     return (
         lookup(_pattern_keys(seekers, "person", "decoy"), groups, ["key"], "inner")
-        .groupBy("person", "decoy", "handle_id")
-        .agg(F.bit_or("pattern").alias("pattern"), F.floor(F.log2(F.min("size"))).alias("crowding"))
+        .groupBy("person", "decoy", "head.account_id")
+        .agg(F.max(fit).alias("fit"))
+        .select("person", "decoy", "account_id", "fit.*")
+    )
+
+
+def _best(candidates: DataFrame, model: DataFrame) -> DataFrame:
+    """For each seeker, how many accounts have the strongest evidence, and the least of them."""
+    equals = (
+        lookup(candidates, model, ["pattern"])
+        .groupBy("person", "decoy", "probability", "traits")
+        .agg(F.sum("size").alias("tied"), F.min(F.struct("account_id", "handle")).alias("least"))
+    )
+    return (
+        equals.groupBy("person", "decoy")
+        .agg(F.max(F.struct("probability", "traits", "tied", "least")).alias("best"))
+        .select("person", "decoy", "best.probability", "best.tied", "best.least.*")
     )
 
 
 def _learn(candidates: DataFrame) -> DataFrame:
-    """The ``probability`` of a match for each kind of evidence: the share that is not chance.
+    """The ``probability`` of a match with a lone candidate, by pattern: the share beyond chance.
 
     Chance is taken at the upper end of its 95% interval, so rare evidence proves nothing.
     """
     real, decoys = F.count_if(~F.col("decoy")), F.count_if("decoy")
     by_chance = decoys + 2 * F.sqrt(decoys) + 3
-    return candidates.groupBy(*_EVIDENCE).agg(
+    lone = candidates.where("size = 1")
+    return lone.groupBy("pattern").agg(
         real.alias("real_candidates"),
         decoys.alias("decoy_candidates"),
         F.greatest(1 - F.try_divide(by_chance, real), F.lit(0.0)).alias("probability"),
@@ -140,36 +171,39 @@ def person_account_matching(
     """Match study staff to existing accounts despite changed addresses and other spellings.
 
     One row per person: SAME_ADDRESS if an account has their address, LIKELY_MATCH if the closest
-    handle is theirs with at least the ``threshold`` probability, else NO_ACCOUNT. Replaces the
-    tables ``model`` and ``quality``, the rate of false matches estimated on held-out people.
+    account is theirs with at least the ``threshold`` probability, AMBIGUOUS if several accounts are
+    that close, else NO_ACCOUNT. Of ``candidate_count`` tied accounts none is assigned, and the
+    handle shown is that of the least id. An account with anybody's exact address is offered to
+    nobody else. Replaces the tables ``model`` and ``quality``, the rate of false matches estimated
+    on held-out people.
     """
     output = output_folder(spark, output)
-    handles = materialize(spread(_handles(read_table(spark, source, "user_accounts"))))
+    handles = materialize(_handles(read_table(spark, source, "user_accounts")))
     people = materialize(spread(_people(read_table(spark, source, "study_persons"), handles)))
-    handles = handles.withColumn("handle_id", F.xxhash64("handle"))
     known = F.col("own_account_id").isNotNull()
-    candidates = materialize(_candidates(_seekers(people.where(~known)), handles))
+    on_offer = spread(_unclaimed(handles, people))
+    candidates = materialize(_candidates(_seekers(people.where(~known)), on_offer))
 
     held_out = F.pmod(F.hash("person"), F.lit(_HOLD_OUT_ONE_IN)) == 0
     model = write_table(_learn(candidates.where(~held_out)), f"{output}/model")
-    strongest = F.max(F.struct("probability", F.bit_count("pattern"), "handle_id")).alias("best")
-    best = (
-        lookup(candidates, model, _EVIDENCE)
-        .groupBy("person", "decoy")
-        .agg(strongest)
-        .select("person", "decoy", "best.probability", "best.handle_id")
-    )
-    suggested = F.col("probability") >= threshold
+    best, close = _best(candidates, model), F.col("probability") >= threshold
+    suggested = close & (F.col("tied") == 1)
     write_table(_quality(best.where(held_out), suggested), f"{output}/quality")
 
-    closest = lookup(best.where("NOT decoy"), handles, ["handle_id"], "inner")
-    decision = F.when(known, "SAME_ADDRESS").when(suggested, "LIKELY_MATCH").otherwise("NO_ACCOUNT")
-    return people.join(closest, "person", "left").select(
+    decision = (
+        F.when(known, "SAME_ADDRESS")
+        .when(suggested, "LIKELY_MATCH")
+        .when(close, "AMBIGUOUS")
+        .otherwise("NO_ACCOUNT")
+    )
+    probability = F.zeroifnull(F.col("probability") / F.col("tied"))
+    return people.join(best.where("NOT decoy"), "person", "left").select(
         "person",
         "first_name",
         "last_name",
         decision.alias("decision"),
         F.coalesce("own_account_id", F.when(suggested, F.col("account_id"))).alias("account_id"),
         F.when(known, F.col("address")).otherwise(F.col("handle")).alias("closest_handle"),
-        F.when(known, 1.0).otherwise(F.zeroifnull("probability")).alias("match_probability"),
+        F.when(known, 1).otherwise(F.zeroifnull("tied")).alias("candidate_count"),
+        F.when(known, 1.0).otherwise(probability).alias("match_probability"),
     )

@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,8 @@ from trialsync.storage.workspace import materialize, output_folder
 
 _ATTRIBUTES = ("study_type__v", "critical_path_study__c", "sponsoringfunding__c")
 
-# Terms in under 1% of the studies are mostly drug and disease names, which only invite
-# overfitting. The bound on the vocabulary is also the bound on the model that tasks receive.
-_MIN_TERM_SHARE = 0.01
-_MAX_TERMS = 4096
+# Every term is hashed into this many weights, which bounds the model that tasks receive.
+_WEIGHTS = 1 << 14
 
 
 def study_terms() -> Column:
@@ -31,16 +29,14 @@ def study_terms() -> Column:
 
 
 def fit_class_model(training: DataFrame) -> PipelineModel:
-    """Fit a ridge logistic regression of ``label`` on the presence of ``terms``."""
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        binary=True,
-        minDF=_MIN_TERM_SHARE,
-        vocabSize=_MAX_TERMS,
-    )
-    regression = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[vectorizer, regression]).fit(training)
+    """Fit a ridge logistic regression of ``label`` on the presence of ``terms``.
+
+    Terms are not standardised, so the penalty holds back the rare ones, mostly names of drugs and
+    diseases, far more than the common ones.
+    """
+    hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=_WEIGHTS)
+    regression = LogisticRegression(regParam=0.01, standardization=False, maxIter=30, tol=1e-4)
+    return Pipeline(stages=[hashing, regression]).fit(training)
 
 
 def _quality(held_out: DataFrame, has_both_classes: bool) -> DataFrame:
@@ -93,5 +89,6 @@ def study_class_model(
         )
     else:
         scored = studies.withColumn("irt_probability", F.lit(0.5))
+    scored = materialize(scored.select(*studies.drop("terms").columns, "irt_probability"))
     write_table(_quality(scored.where(in_test), bool(can_rank)), f"{output}/quality")
-    return scored.select("id", "study_class", "data_split", "irt_probability")
+    return scored.drop("label")
