@@ -65,6 +65,18 @@ def test_a_repeated_version_adds_nothing_to_a_log(spark, output):
     assert tuples(log.read(before=1)) == [(0,)]
 
 
+def test_a_long_log_is_read_from_few_files_and_listed_once(spark, output, monkeypatch):
+    log, files, listings = AppendLog(spark, output), [], []
+    find = log.folder.find
+    monkeypatch.setattr(log.folder, "find", lambda glob: listings.append(glob) or find(glob))
+    for version in sorted([*range(70), 8, 64]):
+        log.append(spark.range(version, version + 1, numPartitions=1), version)
+        files.append(len(log.read("id bigint").inputFiles()))
+    assert max(files) <= 15 and files[-1] == 7 and len(listings) == 1
+    for before in (7, 8, 9, 63, 70):
+        assert sorted(tuples(AppendLog(spark, output).read(before=before))) == [*zip(range(before))]
+
+
 def test_a_merged_table_is_rewritten_only_for_large_loads(spark, output):
     table = MergedTable(spark, output, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
 

@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, tuples
 from trialsync.catalog import JOBS
 from trialsync.specs import has_sql, load_sql
+from trialsync.storage import versioned
 from trialsync.storage.versioned import AppendLog
+from trialsync.streaming import runner
 
 STREAMED_TABLES = {
     "stream_study_sync": "ctms_studies",
@@ -53,3 +55,36 @@ def test_batches_and_restarts_do_not_change_the_result(
         assert_same_rows(result, brute_force.stream_template_gate(awkward_source))
         failing = sum(row["code"] != "OK" for row in brute_force.template_validate(awkward_source))
         assert AppendLog(spark, f"{output}/errors").read().count() == failing
+
+
+def test_the_files_that_a_staffing_batch_reads_do_not_grow_with_history(
+    spark, source, output, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    post = {"study__clin": "S", "state__v": "active_state__v", "landed_at": awkward.T0}
+    for n in range(40):
+        change = {"change_id": n, "id": str(n % 10), "site__clin": str(n % 3)}
+        source.add("study_persons", [post | change])
+    widths, read = [], versioned._read
+
+    def counted_read(*arguments):
+        rows = read(*arguments)
+        widths.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(versioned, "_read", counted_read)
+    staffing = JOBS["stream_study_staffing"](spark, source.path, output, files_per_batch=1)
+    assert tuples(staffing) == [("S", 10, 10, 3)]
+    assert len(widths) > 40 and max(widths) <= 4
+
+
+def test_page_health_leaves_the_shared_session_alone(spark, source, monkeypatch):
+    seen, start = [], runner.DataStreamWriter.start
+
+    def watched_start(writer):
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return start(writer)
+
+    monkeypatch.setattr(runner.DataStreamWriter, "start", watched_start)
+    JOBS["stream_page_health"](spark, source.path)
+    assert seen == [spark.conf.get("spark.sql.shuffle.partitions")]

@@ -6,7 +6,9 @@ batch id as the version, which makes a repeated batch harmless. Each table has o
 Superseded versions are left to the storage's retention rules, so a reader never loses its files.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,10 @@ from trialsync.storage.folder import Folder
 _MAX_PENDING_LOADS = 32
 _MAX_PENDING_SHARE = 0.25
 
+# A log packs this many consecutive versions, or packs, into one file, unless they are large.
+_PARTS_PER_PACK = 8
+_MAX_PACK_BYTES = 512 << 20
+
 
 def _read(spark: SparkSession, locations: Sequence[str], schema: Schema | None) -> DataFrame:
     if locations:
@@ -31,21 +37,31 @@ class _Versions:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._partition_by = list(partition_by)
+        # Once it has written, this object is the table's one writer and need not list it again.
+        self._known: set[int] | None = None
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """The location of each committed version, in ascending order."""
-        markers = self.folder.find("v[0-9]*/_SUCCESS")
-        numbers = sorted(int(marker.split("/")[0][1:]) for marker in markers)
+        numbers = sorted(self._numbers())
         return {n: self._location(n) for n in numbers if before is None or n < before}
 
     def next_version(self) -> int:
         """The version that the next write gets."""
-        return max(self.committed(), default=0) + 1
+        return max(self._numbers(), default=0) + 1
+
+    def _numbers(self) -> set[int]:
+        if self._known is not None:
+            return self._known
+        return {int(marker.split("/")[0][1:]) for marker in self.folder.find("v[0-9]*/_SUCCESS")}
 
     def _write(self, rows: DataFrame, version: int | None) -> DataFrame:
-        location = self._location(self.next_version() if version is None else version)
+        self._known = self._numbers()
+        version = self.next_version() if version is None else version
+        location = self._location(version)
+        self._known.discard(version)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(location, mode="overwrite", partitionBy=self._partition_by)
+        self._known.add(version)
         return _read(self.spark, [location], rows.schema)
 
     def _location(self, version: int) -> str:
@@ -65,16 +81,44 @@ class SnapshotTable(_Versions):
 
 
 class AppendLog(_Versions):
-    """A table to which every version adds rows."""
+    """A table to which every version adds rows.
+
+    Small versions are copied into packs of 8, 64, 512 and so on, once a later version shows that
+    they will not be repeated. The files to read then grow only with the logarithm of their number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._packs = cache(lambda span: SnapshotTable(spark, f"{path}/_packs/of_{span}"))
 
     def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
         """All committed rows. Given a schema, a log that was never written reads as empty."""
-        return _read(self.spark, list(self.committed(before).values()), schema)
+        end = self.next_version() if before is None else before
+        return _read(self.spark, self._parts(0, end), schema)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add all of the rows or none, and return them as stored."""
+        version = self.next_version() if version is None else version
+        for span in _spans(version):
+            parts = self._parts(version - span, version) if version % span == 0 else []
+            size = sum(Folder(self.spark, part).size() for part in parts)
+            if len(parts) > 1 and size <= _MAX_PACK_BYTES:
+                packed = _read(self.spark, parts, rows.schema).coalesce(1)
+                self._packs(span).replace(packed, version - span)
         return self._write(rows, version)
 
+    def _parts(self, start: int, end: int) -> list[str]:
+        """The fewest locations that hold the versions from ``start`` up to ``end``."""
+        parts = {n: location for n, location in self.committed(end).items() if n >= start}
+        for span in _spans(end - start):
+            packs = self._packs(span).committed(before=end - span + 1)
+            parts = {n: packs.get(n - n % span, location) for n, location in parts.items()}
+        return list(dict.fromkeys(parts.values()))
+
+
+def _spans(limit: int) -> Iterator[int]:
+    return takewhile(lambda span: span <= limit, (_PARTS_PER_PACK**level for level in count(1)))
+
 
 class MergedTable:
     """A table with one row per key, into which loads are merged.

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialsync.session import private_session
 from trialsync.sources.pages import parse_pages
 from trialsync.sources.tables import stream_table
 from trialsync.storage.versioned import SnapshotTable
 from trialsync.storage.workspace import output_folder
 from trialsync.streaming.runner import drain_totals
 
+# Spark opens a state store per shuffle partition, far too many for so small an aggregate.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
+
 
 def stream_page_health(
     spark: SparkSession,
@@ -23,9 +27,9 @@ def stream_page_health(
     counts on its own day. Returns the table ``page_health``, which every batch renews.
     """
     output = output_folder(spark, output)
-    status = F.col("page_status")
+    session, status = private_session(spark, _FEW_STATE_STORES), F.col("page_status")
     health = (
-        parse_pages(stream_table(spark, source, "api_pages", files_per_batch))
+        parse_pages(stream_table(session, source, "api_pages", files_per_batch))
         .groupBy("feed", F.col("fetched_at").cast("date").alias("fetch_date"))
         .agg(
             F.count("*").alias("page_count"),
@@ -35,5 +39,5 @@ def stream_page_health(
         )
     )
     table = SnapshotTable(spark, f"{output}/page_health")
-    drain_totals(health, output, table.replace, state_stores=4)
+    drain_totals(health, output, table.replace)
     return table.read(health.schema)

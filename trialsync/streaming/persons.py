@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from trialsync import rules
 from trialsync.functions.template import import_line, template_cells
-from trialsync.operators.joins import lookup
 from trialsync.operators.persons import Directories, import_fields, site_staff, with_study_and_site
 from trialsync.operators.rows import latest
 from trialsync.sources.tables import stream_table
 from trialsync.storage.versioned import AppendLog, MergedTable
-from trialsync.storage.workspace import output_folder
+from trialsync.storage.workspace import materialize, output_folder
 from trialsync.streaming.runner import drain_batches
 
 _SITE = ("study__clin", "site__clin")
@@ -63,7 +62,7 @@ def stream_person_template(
     )
 
 
-def _moves(batch: DataFrame, log: AppendLog, batch_id: int) -> DataFrame:
+def _moves(batch: DataFrame, posts: MergedTable, batch_id: int) -> DataFrame:
     """The assignments for which a batch brings a newer ``post``, with the ``old_post`` it ends."""
     post = F.struct(
         "change_id",
@@ -72,8 +71,7 @@ def _moves(batch: DataFrame, log: AppendLog, batch_id: int) -> DataFrame:
         F.col("state__v").eqNullSafe(rules.ACTIVE_STATE).alias("active"),
     )
     arrived = batch.groupBy("id").agg(F.max_by(post, "change_id").alias("post"))
-    earlier = lookup(log.read(arrived.schema, batch_id), arrived.select("id"), ["id"], "left_semi")
-    held = latest(earlier, ["id"], "post.change_id").toDF("id", "old_post")
+    held = posts.read(arrived.schema, batch_id, keys=arrived.select("id")).toDF("id", "old_post")
     is_newer = F.col("old_post").isNull() | (F.col("post.change_id") > F.col("old_post.change_id"))
     return arrived.join(held, "id", "left").where(is_newer)
 
@@ -123,19 +121,22 @@ def stream_study_staffing(
 ) -> DataFrame:
     """Keep the table ``staffing`` current as assignments begin, move and end.
 
-    A batch logs its ``moves`` and adds only their differences to ``site_counts`` and ``staffing``,
-    so what it does not touch is neither regrouped nor rewritten. Returns the table.
+    A batch is compared with the current ``posts``, never with their history, and adds only the
+    differences to ``site_counts`` and ``staffing``. Returns the table.
     """
     output = output_folder(spark, output)
-    move_log = AppendLog(spark, f"{output}/moves")
+    newest_post = partial(latest, key=["id"], order="post.change_id")
+    posts = MergedTable(spark, f"{output}/posts", newest_post)
     site_counts = MergedTable(spark, f"{output}/site_counts", partial(_add_up, _SITE))
     staffing = staffing_table(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        steps = _site_steps(move_log.append(_moves(batch, move_log, batch_id), batch_id))
+        moves = materialize(_moves(batch, posts, batch_id))
+        steps = _site_steps(moves)
         counts_before = site_counts.read(steps.schema, batch_id, keys=steps.select(*_SITE))
         staffing.merge(_study_steps(steps, counts_before), batch_id)
         site_counts.merge(steps, batch_id)
+        posts.merge(moves.drop("old_post"), batch_id)
 
     changes = stream_table(spark, source, "study_persons", files_per_batch)
     drain_batches(changes.select("id", "change_id", *_SITE, "state__v"), output, update)

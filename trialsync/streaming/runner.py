@@ -3,21 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
+from pyspark.sql.streaming import DataStreamWriter
 
 BatchHandler = Callable[[DataFrame, int], object]
 
 
-def _start(writer: DataStreamWriter, output: str) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-    return writer.trigger(availableNow=True).start()
-
-
 def drain(writer: DataStreamWriter, output: str) -> None:
     """Process all input that has arrived, continuing from the checkpoint in ``output``."""
-    _start(writer, output).awaitTermination()
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def drain_batches(stream: DataFrame, output: str, handle: BatchHandler) -> None:
@@ -25,17 +19,6 @@ def drain_batches(stream: DataFrame, output: str, handle: BatchHandler) -> None:
     drain(stream.writeStream.foreachBatch(handle), output)
 
 
-def drain_totals(totals: DataFrame, output: str, handle: BatchHandler, state_stores: int) -> None:
-    """Pass the whole of a small streaming aggregate to ``handle`` after each batch.
-
-    Spark opens one state store per shuffle partition, far too many for a small aggregate. A stream
-    copies the session's settings as it starts, so the number is changed for just that moment.
-    """
-    settings = totals.sparkSession.conf
-    usual = settings.get(_PARTITIONS)
-    settings.set(_PARTITIONS, state_stores)
-    try:
-        query = _start(totals.writeStream.outputMode("complete").foreachBatch(handle), output)
-    finally:
-        settings.set(_PARTITIONS, usual)
-    query.awaitTermination()
+def drain_totals(totals: DataFrame, output: str, handle: BatchHandler) -> None:
+    """Pass the whole of a small streaming aggregate to ``handle`` after each batch."""
+    drain(totals.writeStream.outputMode("complete").foreachBatch(handle), output)
