@@ -174,6 +174,29 @@ def test_near_matches_are_those_of_comparing_all_pairs(spark, monkeypatch, crowd
     assert tuples(edit_distance.near_matches(*frames)) == sorted(expected, key=repr)
 
 
+def test_the_keys_of_long_similar_names_grow_only_with_their_length(spark, monkeypatch):
+    made, segment_keys = [], edit_distance._segment_keys
+
+    def counted_keys(*arguments):
+        keys = segment_keys(*arguments)
+        made[-1] += keys.count()
+        return keys
+
+    monkeypatch.setattr(edit_distance, "_segment_keys", counted_keys)
+    for length in (250, 1000):
+        stem = "".join(random.Random(0).choices("abcdefgh", k=length - 1))
+        targets = [stem[:90] + chr(0x4E00 + n) + stem[90:] for n in range(200)]
+        queries = [targets[7][1:], targets[8][2:], stem[1:], stem[2:]]
+        made.append(0)
+        frames = (spark.createDataFrame(list(zip(side)), "t string") for side in (queries, targets))
+        assert set(tuples(edit_distance.near_matches(*frames))) == {
+            (queries[0], targets[7], 1),
+            (queries[1], targets[8], 2),
+            *((queries[2], target, 2) for target in targets),
+        }
+    assert made[1] < 4.5 * made[0] and made[1] < 200 * 12 * 1000
+
+
 @pytest.mark.parametrize(("seconds", "rows_per_task"), [(7, "100000"), (90, "8")])
 def test_least_followers_are_those_of_a_range_join(spark, configure, seconds, rows_per_task):
     configure({GROUP_ROWS_SETTING: rows_per_task})

@@ -2,10 +2,15 @@
 
 Each edit touches one place of a text. Both sides therefore produce keys by cutting out one gap per
 edit, and only texts with a common key are compared. In short texts the gaps are single characters.
-That would give long texts very many keys, so there a gap is one of a fixed number of segments. Long
-texts that would crowd into one such key, as numbered copies of a title do, go back to characters.
+That would give long texts very many keys, so there a gap is one of a fixed number of segments. Where
+long texts crowd into one such key, as numbered copies of a title do, only its gaps are cut into
+finer segments. So the keys of such a text grow with its length, not with the square of it.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from trialsync.storage.workspace import materialize
 
 _LONGEST_SHORT_TEXT = 32
 _SEGMENTS = 16
+_FINER_BY = 4
 _MAX_TARGETS_PER_SEGMENT_KEY = 100
 
 _BYTES_PER_KEY = 32
@@ -28,7 +34,10 @@ def near_matches(queries: DataFrame, targets: DataFrame) -> DataFrame:
     names lie densely the second kind outnumbers the first by far, and is then rarely needed.
     """
     queries, targets = (
-        materialize(spread(texts.toDF("text").distinct())) for texts in (queries, targets)
+        materialize(
+            spread(texts.toDF("text").distinct()).withColumn("id", F.monotonically_increasing_id())
+        )
+        for texts in (queries, targets)
     )
     any_long = not targets.where(F.length("text") > _LONGEST_SHORT_TEXT).isEmpty()
     close = materialize(_within(1, queries, targets, any_long))
@@ -37,35 +46,71 @@ def near_matches(queries: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _within(edits: int, queries: DataFrame, targets: DataFrame, any_long: bool) -> DataFrame:
+    pairs = _short_pairs(edits, queries, targets)
+    if any_long:
+        pairs = pairs.union(_long_pairs(edits, queries, targets))
+    distance = F.levenshtein("query", "target", edits)
+    return pairs.withColumn("distance", distance).where("distance >= 0").distinct()
+
+
+def _short_pairs(edits: int, queries: DataFrame, targets: DataFrame) -> DataFrame:
     length = F.length("text")
     query_keys = _character_keys(queries.where(length <= _LONGEST_SHORT_TEXT + edits), edits)
     target_keys = _character_keys(targets.where(length <= _LONGEST_SHORT_TEXT), edits)
-    if any_long:
-        # In a query, each gap may be one character shorter or longer than the target's segment.
-        query_segments = _segment_keys(queries, edits, stretches=[-1, 0, 1])
-        target_segments = _segment_keys(targets, edits, stretches=[0])
-        sizes = target_segments.groupBy("key").count()
-        crowded = materialize(sizes.where(F.col("count") > _MAX_TARGETS_PER_SEGMENT_KEY))
-        query_keys = query_keys.union(_uncrowd(query_segments, crowded, edits))
-        target_keys = target_keys.union(_uncrowd(target_segments, crowded, edits))
-
     # Spark's estimate misses that keys multiply the rows, so their size is measured instead.
     size = query_keys.agg(F.sum(F.octet_length("text") + _BYTES_PER_KEY)).first()[0] or 0
     strategy = "broadcast" if size <= _MAX_BROADCAST_BYTES else "merge"
     return (
         target_keys.toDF("target", "key")
         .join(query_keys.toDF("query", "key").hint(strategy), "key")
-        .select("query", "target", F.levenshtein("query", "target", edits).alias("distance"))
-        .where("distance >= 0")
-        .distinct()
+        .select("query", "target")
     )
 
 
-def _uncrowd(segment_keys: DataFrame, crowded: DataFrame, edits: int) -> DataFrame:
-    """The keys that are not crowded, and character keys for every text that has a crowded one."""
-    in_crowd = lookup(segment_keys, crowded, ["key"], "left_semi").select("text").distinct()
-    selective = lookup(segment_keys, crowded, ["key"], "left_anti")
-    return _character_keys(spread(in_crowd), edits).unionByName(selective)
+def _long_pairs(edits: int, queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Long texts meet by their ids, and are fetched once per pair."""
+    meetings = (
+        query_keys.toDF("query_id", "key").join(target_keys.toDF("target_id", "key"), "key")
+        for query_keys, target_keys in _selective_keys(edits, queries, targets)
+    )
+    pairs = reduce(DataFrame.union, meetings).drop("key").distinct()
+    pairs = lookup(pairs, queries.toDF("query", "query_id"), ["query_id"], "inner")
+    pairs = lookup(pairs, targets.toDF("target", "target_id"), ["target_id"], "inner")
+    return pairs.select("query", "target")
+
+
+def _selective_keys(
+    edits: int, queries: DataFrame, targets: DataFrame
+) -> Iterator[list[DataFrame]]:
+    """For ever finer segments, the uncrowded (id, key) of the queries and of the targets."""
+    everywhere = F.lit(list(range(_SEGMENTS))).alias("choices")
+    searches = []
+    # In a query, each gap may be one character shorter or longer than the target's segment.
+    for texts, stretches in ((queries, (-1, 0, 1)), (targets, (0,))):
+        ways = [F.lit(list(way)).alias("stretches") for way in product(stretches, repeat=edits)]
+        searches.append(texts.withColumn("ways", F.array(*(F.struct(w, everywhere) for w in ways))))
+
+    segments = _SEGMENTS
+    while True:
+        keys = [materialize(_segment_keys(texts, edits, segments)) for texts in searches]
+        sizes = keys[1].where(F.col("target_length") > segments).groupBy("key").count()
+        crowded = materialize(sizes.where(F.col("count") > _MAX_TARGETS_PER_SEGMENT_KEY))
+        yield [lookup(side, crowded, ["key"], "left_anti").select("id", "key") for side in keys]
+        if crowded.isEmpty():
+            return
+        searches = [
+            spread(texts.join(_finer_ways(lookup(side, crowded, ["key"], "left_semi")), "id"))
+            for texts, side in zip((queries, targets), keys)
+        ]
+        segments *= _FINER_BY
+
+
+def _finer_ways(crowded_keys: DataFrame) -> DataFrame:
+    def parts(segment: Column) -> Column:
+        return F.sequence(segment * _FINER_BY, (segment + 1) * _FINER_BY - 1)
+
+    way = F.struct("stretches", F.flatten(F.transform("gaps", parts)).alias("choices"))
+    return crowded_keys.groupBy("id").agg(F.collect_set(way).alias("ways"))
 
 
 def _key(gaps: list[tuple[Column, Column]]) -> Column:
@@ -91,21 +136,28 @@ def _character_keys(texts: DataFrame, edits: int) -> DataFrame:
     return texts.select("text", _key(gaps))
 
 
-def _segment_keys(texts: DataFrame, edits: int, stretches: list[int]) -> DataFrame:
-    """Segments are those of a target from which the text differs by the stretch of each gap."""
-    for n in range(edits):
-        texts = texts.withColumn(f"stretch_{n}", F.explode(F.lit(stretches)))
-    target_length = F.length("text") - sum(F.col(f"stretch_{n}") for n in range(edits))
-    texts = texts.where(target_length > _LONGEST_SHORT_TEXT)
+def _segment_keys(texts: DataFrame, edits: int, segments: int) -> DataFrame:
+    """A key for each choice of gaps that one of a text's ``ways`` allows.
+
+    Segments are those of a target from which the text differs by the stretch of each gap.
+    """
+    stretches = [F.col("stretches")[n] for n in range(edits)]
+    texts = (
+        texts.select("id", "text", F.inline("ways"))
+        .withColumn("target_length", F.length("text") - sum(stretches))
+        .where(F.col("target_length") > _LONGEST_SHORT_TEXT)
+    )
 
     def offset(segment: Column) -> Column:
-        return (segment.cast("bigint") * target_length / _SEGMENTS).cast("int")
+        return (segment.cast("bigint") * F.col("target_length") / segments).cast("int")
 
     gaps, first_free, shift = [], F.lit(0), F.lit(0)
-    for n in range(edits):
-        at, last = F.col(f"at_{n}"), F.lit(_SEGMENTS - edits + n)
-        texts = texts.withColumn(f"at_{n}", F.explode(F.sequence(first_free, last)))
+    for n, stretch in enumerate(stretches):
+        at = F.col(f"at_{n}")
+        texts = texts.withColumn(f"at_{n}", F.explode("choices")).where(at >= first_free)
         start = offset(at) + shift
-        first_free, shift = at + 1, shift + F.col(f"stretch_{n}")
+        first_free, shift = at + 1, shift + stretch
         gaps.append((start, offset(first_free) + shift))
-    return texts.select("text", _key(gaps))
+    chosen = F.array(*(f"at_{n}" for n in range(edits))).alias("gaps")
+    key = F.xxhash64(_key(gaps), chosen, "target_length").alias("key")
+    return texts.select("id", key, "stretches", chosen, "target_length")
