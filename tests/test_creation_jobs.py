@@ -87,3 +87,12 @@ def test_onboarding_requests_each_new_name_once(spark, source, output):
     ]
     held = {row["id"]: row["decision"] for row in written_table(f"{output}/not_requested")}
     assert held == {"2": "SAME_NAME", "3": "REGISTERED", "4": "REJECT"}
+
+
+def test_onboarding_asks_for_a_name_once_across_runs(spark, source, output):
+    source.add("ctms_studies", [pending_study("2", "2024", name__v="New")])
+    study_onboarding(spark, source.path, output)
+    source.add("ctms_studies", [pending_study("1", "2025", name__v="New")])
+    later = study_onboarding(spark, source.path, output)
+    assert tuples(later, "id", "decision") == [("1", "REQUESTED_BEFORE")]
+    assert len(written_json(f"{output}/requests")) == 1

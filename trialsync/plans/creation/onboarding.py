@@ -13,10 +13,11 @@ from trialsync.plans.studies.sync import pending_studies
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_lines, write_table
 from trialsync.storage.sync_state import Run, SyncState
+from trialsync.storage.versioned import AppendLog
 from trialsync.storage.workspace import materialize, output_folder
 
 
-def _decide(changed: DataFrame, cdms_studies: DataFrame) -> DataFrame:
+def _decide(changed: DataFrame, cdms_studies: DataFrame, requested_names: DataFrame) -> DataFrame:
     studies = pending_studies(changed, rules.IRT_PARTNERS).select(
         "id",
         tidy("name__v").alias("study_master_name"),
@@ -31,10 +32,13 @@ def _decide(changed: DataFrame, cdms_studies: DataFrame) -> DataFrame:
     decision = (
         F.when(~F.col("identified"), "REJECT")
         .when(F.col("in_registry"), "REGISTERED")
+        .when(F.col("requested"), "REQUESTED_BEFORE")
         .when(F.col("id") != F.col("first"), "SAME_NAME")
         .otherwise("REQUEST")
     )
     marked = mark_registered(lookup(studies, firsts, ["study_master_name"]), cdms_studies)
+    requested = requested_names.withColumn("requested", F.lit(True))
+    marked = lookup(marked, requested, ["study_master_name"])
     return marked.select(*studies.drop("identified").columns, decision.alias("decision"))
 
 
@@ -49,21 +53,25 @@ def study_onboarding(
     """Run the study sync and turn its studies into creation requests, with no CSV file in between.
 
     A study gets a REQUEST unless it lacks an identifier (REJECT), CDMS has its name (REGISTERED),
-    or a study of this run with a smaller id asks for that name (SAME_NAME). Writes this run's
-    folder in ``requests`` and in ``not_requested``, and only then moves the watermark in ``state``.
+    an earlier run asked for that name (REQUESTED_BEFORE), or a study of this run with a smaller id
+    does (SAME_NAME). Writes this run's folder in ``requests`` and in ``not_requested``, adds to the
+    ledger ``requested_names``, and only then moves the watermark in ``state``.
     """
     output = output_folder(spark, output)
     studies, requested = read_table(spark, source, "ctms_studies"), F.col("decision") == "REQUEST"
+    ledger = AppendLog(spark, f"{output}/requested_names")
 
     def select(run: Run) -> DataFrame:
         changed = studies.where(F.col("modified_date__v") > run.watermark_before)
-        return materialize(_decide(changed, read_table(spark, source, "cdms_studies")))
+        earlier = ledger.read("study_master_name string", before=run.run_no)
+        return materialize(_decide(changed, read_table(spark, source, "cdms_studies"), earlier))
 
     def export(rows: DataFrame, run: Run) -> None:
         requests = rows.where(requested).withColumn("organization_name", F.lit(organization))
         folder = f"run_no={run.run_no}"
         write_lines(requests.select(request_body()), "body", f"{output}/requests/{folder}")
         write_table(rows.where(~requested), f"{output}/not_requested/{folder}")
+        ledger.append(requests.select("study_master_name"), run.run_no)
 
     decided, _ = sync_increment(SyncState(spark, f"{output}/state", fallback), select, export)
     return decided.select("id", "study_master_name", "study_class", "decision")
