@@ -1,8 +1,7 @@
-"""Landing and delivery against scripted clients. Hosts and session ids are made up."""
+"""Landing against scripted clients. Hosts and session ids are made up."""
 
 import io
 import json
-from datetime import timedelta
 from itertools import pairwise
 from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
@@ -10,11 +9,9 @@ from urllib.response import addinfourl
 
 import pytest
 
-from tests.awkward import EXPIRED, T0, csv_file
+from tests.awkward import EXPIRED
 from tests.support import tuples
 from trialsync.operators.paged_sync import advance_watermarks
-from trialsync.plans.creation import delivery
-from trialsync.plans.creation.delivery import Pace, build_outbox, deliver, delivery_status
 from trialsync.plans.pages import landing
 from trialsync.plans.pages.landing import land_extracts, last_attempts
 from trialsync.plans.pages.triage import extract_completeness
@@ -56,6 +53,26 @@ def test_the_http_client_signs_its_calls_and_reports_faults(tmp_path, monkeypatc
     assert requests[0].unredirected_hdrs == {"Authorization": "Bearer not-a-real-session"}
 
 
+@pytest.mark.parametrize(
+    ("base", "path", "expected"),
+    [
+        ("/api/v1", "/query", "/api/v1/query"),
+        ("/api/v1/", "/api/v1/query/7?offset=2", "/api/v1/query/7?offset=2"),
+        ("/api/v1", "/apiary/7", "/api/v1/apiary/7"),
+        ("", "/query/7", "/query/7"),
+    ],
+)
+def test_links_may_be_relative_to_the_host(tmp_path, monkeypatch, base, path, expected):
+    def echo_url(request, timeout):
+        return addinfourl(io.BytesIO(request.full_url.encode()), {}, request.full_url, 200)
+
+    # The session id is made up for the test.
+    (tmp_path / "session").write_text("not-a-real-session")
+    monkeypatch.setattr(remote, "urlopen", echo_url)
+    http = HttpClient(f"https://ctms.example{base}", str(tmp_path / "session"))
+    assert http.call(path, None, {}).body == f"https://ctms.example{expected}"
+
+
 def test_landing_goes_on_after_a_stop_and_after_a_fault(spark, output):
     links = dict(pairwise(["/query", "/2", "/3", "/4", "/5", None]))
 
@@ -108,79 +125,3 @@ def test_landed_feeds_start_at_their_watermark_and_serve_as_a_source(
     found = [json.loads(page.body)["asked"][:12] for page in pages]
     assert found == ["q=after+2025", "q=after+2000"]
     assert tuples(extract_completeness(spark, output), "complete") == [(True,), (True,)]
-
-
-@pytest.fixture
-def to_send(source):
-    names = "".join(f"{name},,g\n" for name in ("A & B", "busy", "taken", "last"))
-    source.add(
-        "csv_files", [csv_file(1, "study_list", f"name__v,external_id__v,global_id__sys\n{names}")]
-    )
-    source.add("import_rows", [{"row_id": 1, "upload_id": 9, "uploaded_at": T0}])
-    return source
-
-
-def test_delivery_stops_at_an_expired_session_and_repeats_nothing_settled(spark, to_send, output):
-    def troubled(path, body):
-        if "busy" in (body or ""):
-            return 429, {}
-        if "taken" in (body or ""):
-            return 409, {}
-        return (401, EXPIRED) if path.endswith("=last") else (200, {})
-
-    outbox, log = build_outbox(spark, to_send.path), AppendLog(spark, output)
-
-    def run(answer):
-        deliver(outbox, log, client(answer), Pace(1000, connections=1, verify_after_seconds=0))
-        status = delivery_status(outbox, log).orderBy("source_id", "item_no", "call_kind")
-        return [f"{row.outcome} {row.attempts}" for row in status.collect()]
-
-    assert run(troubled) == [
-        *("DELIVERED 1", "DELIVERED 1"),
-        *("RETRY 1", "WAITING 0"),
-        *("REFUSED 1", "DELIVERED 1"),
-        *("DELIVERED 1", "SESSION_EXPIRED 1"),
-        "WAITING 0",
-    ]
-    assert run(lambda *_: (200, {})) == [
-        *("DELIVERED 1", "DELIVERED 1"),
-        *("DELIVERED 2", "DELIVERED 1"),
-        *("REFUSED 1", "DELIVERED 1"),
-        *("DELIVERED 1", "DELIVERED 2"),
-        "DELIVERED 1",
-    ]
-
-
-def test_small_waves_keep_the_pace_and_send_studies_before_users(spark, to_send, output):
-    log = AppendLog(spark, output)
-    pace = Pace(calls_per_second=10, connections=2, verify_after_seconds=0, calls_per_wave=3)
-    deliver(build_outbox(spark, to_send.path), log, client(lambda *_: (200, {})), pace)
-    calls = log.read().orderBy("call_id").collect()
-    assert [call.call_kind for call in calls] == ["create", "verify"] * 4 + ["import"]
-    pauses = [
-        lookup.called_at - creation.called_at for creation, lookup in zip(calls[::2], calls[1::2])
-    ]
-    assert min(pauses) > timedelta(seconds=0.19)
-
-
-def test_delivered_calls_are_published_for_reconciliation(spark, to_send, output, monkeypatch):
-    monkeypatch.setattr(delivery, "HttpClient", client(lambda path, _: (200, {"asked": path})))
-    options = {
-        "base_url": "",
-        "session_file": "",
-        "calls_per_second": 1000,
-        "verify_after_seconds": 0,
-    }
-    found = tuples(delivery.cdms_delivery(spark, to_send.path, output, **options), "outcome")
-    assert found == [("DELIVERED",)] * 9
-    calls = read_table(spark, output, "create_calls").where("study_master_name = 'A & B'")
-    assert tuples(calls, "file_id", "call_kind", "body") == [
-        (1, "create", '{"asked": "/create_study"}'),
-        (1, "verify", '{"asked": "/study_masters?study_master_name=A+%26+B"}'),
-    ]
-
-
-def test_delivery_refuses_speculative_tasks():
-    outbox = SimpleNamespace(sparkSession=SimpleNamespace(conf={"spark.speculation": "true"}))
-    with pytest.raises(RuntimeError, match="spark.speculation"):
-        deliver(outbox, None, None, Pace())

@@ -1,7 +1,7 @@
 """All jobs and reports that the command line offers."""
 
 from trialsync.plans.accounts import identities, matching, roster
-from trialsync.plans.creation import delivery, requests
+from trialsync.plans.creation import delivery, provisioning, requests
 from trialsync.plans.creation import reconcile as creation
 from trialsync.plans.creation.onboarding import study_onboarding
 from trialsync.plans.lists import exports
@@ -29,6 +29,7 @@ SUBJECTS = {
         requests.study_create_requests,
         study_onboarding,
         delivery.cdms_delivery,
+        provisioning.cdms_provisioning,
         creation.study_create_reconcile,
         creation.study_create_resume,
         creation.registry_lookup_results,

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialsync import rules
 from trialsync.functions.template import under_headers
 from trialsync.operators.running import GroupOrder, running_sum
+from trialsync.storage.files import csv_line
 
 
 def number_batches(
@@ -23,18 +25,27 @@ def number_batches(
 
 
 def batch_payloads(rows: DataFrame, group: str, order: str) -> DataFrame:
-    """One row per numbered batch of template rows: its size, its span and its JSON ``payload``.
-
-    The import is told to add to a user's sites and countries, not to replace them.
-    """
-    entry = F.struct(order, F.struct(*under_headers()).alias("user"))
-    body = F.struct(
-        F.lit(True).alias("append_site_country_access"),
-        F.sort_array(F.collect_list(entry))["user"].alias("users"),
-    )
+    """One row per numbered batch of template rows: its size, its span and its JSON ``payload``."""
     return rows.groupBy(group, "batch_no").agg(
         F.count("*").alias("user_count"),
         F.min(order).alias(f"first_{order}"),
         F.max(order).alias(f"last_{order}"),
-        F.to_json(body).alias("payload"),
+        json_body(order).alias("payload"),
     )
+
+
+def json_body(order: str) -> Column:
+    """An aggregate: a batch as an import that adds to sites and countries, and replaces none."""
+    append = F.lit(True).alias("append_site_country_access")
+    return F.to_json(F.struct(append, _users(order).alias("users")))
+
+
+def csv_body(order: str) -> Column:
+    """An aggregate: a batch as the text of a template file."""
+    header = F.lit(",".join(rules.TEMPLATE_HEADERS))
+    return F.concat_ws("\n", header, F.transform(_users(order), csv_line), F.lit(""))
+
+
+def _users(order: str) -> Column:
+    entry = F.struct(order, F.struct(*under_headers()).alias("user"))
+    return F.sort_array(F.collect_list(entry))["user"]

@@ -6,27 +6,23 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsync import rules
 from trialsync.functions.times import utc_now
+from trialsync.operators.joins import lookup
 from trialsync.operators.remote_calls import check_connections, map_calls, wave_row_id
-from trialsync.plans.creation.requests import read_requests, request_body
-from trialsync.plans.templates.imports import upload_payloads
+from trialsync.plans.creation.outbox import CALL, ENDPOINTS, Outbox
+from trialsync.plans.creation.requests import read_requests
 from trialsync.sources.remote import Client, HttpClient, Response
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
 from trialsync.storage.versioned import AppendLog
 from trialsync.storage.workspace import stage
 
-# The path for each kind of call, below the API's base URL.
-ENDPOINTS = {"create": "/create_study", "verify": "/study_masters", "import": "/users"}
-
-# A call belongs to a record of a study list, or to a batch of an upload.
-_CALL = ["call_kind", "source_id", "item_no"]
 _ANSWER_SCHEMA = """
-    call_kind string, source_id bigint, item_no bigint, study_master_name string,
+    call_kind string, subject string, source_id bigint, study_master_name string,
     http_status int, body string, called_at timestamp_ntz, outcome string
 """
 _LOG_SCHEMA = f"{_ANSWER_SCHEMA}, call_id bigint"
@@ -40,41 +36,83 @@ class Pace:
     calls_per_second: float = 1.0
     connections: int = 4
     verify_after_seconds: float = 3.0
-    calls_per_wave: int = 1000
+    wave_seconds: float = 900.0
 
     def __post_init__(self):
         check_connections(self.connections)
-        if self.calls_per_second <= 0 or self.calls_per_wave < 1:
-            raise ValueError("calls_per_second and calls_per_wave must be positive")
+        if self.calls_per_second <= 0 or self.wave_seconds <= 0:
+            raise ValueError("calls_per_second and wave_seconds must be positive")
+
+
+class Delivery:
+    """The ``outbox`` in an output folder, and the log ``calls`` of all answers to it."""
+
+    def __init__(self, spark: SparkSession, output: str, endpoints: Mapping[str, str] = ENDPOINTS):
+        if spark.conf.get("spark.speculation", "false").lower() == "true":
+            raise RuntimeError("turn spark.speculation off: it would send requests twice")
+        self.outbox = Outbox(spark, f"{output}/outbox", endpoints)
+        self._log = AppendLog(spark, f"{output}/calls")
+        self._output = output
+
+    def answers(self) -> DataFrame:
+        """Every attempt at a call; a greater ``call_id`` is later."""
+        return self._log.read(_LOG_SCHEMA)
+
+    def send(self, connect: Callable[[], Client], pace: Pace) -> None:
+        """Make the calls that are not settled: studies first, then the users of settled studies.
+
+        Calls go out in waves of about ``wave_seconds``, and each wave's answers are committed. The
+        run stops after a wave in which a session was refused, and leaves that call pending. A lost
+        executor repeats its share of one wave at most, under the same idempotency keys.
+        """
+        is_import = F.col("call_kind") == "import"
+        if self._send_waves(self._pending().where(~is_import), connect, pace):
+            pending = self._pending()
+            awaited = pending.where("call_kind = 'create'").select("study_master_name")
+            needs = pending.select("subject", F.explode("studies").alias("study_master_name"))
+            held = lookup(needs, awaited, awaited.columns, "left_semi")
+            ready = pending.where(is_import).join(held, "subject", "left_anti")
+            self._send_waves(ready, connect, pace)
+
+    def status(self) -> DataFrame:
+        """Each call of the outbox with its attempts and last answer; WAITING if it was not made."""
+        last = F.max_by(F.struct("http_status", "body", "outcome"), "call_id").alias("last")
+        answers = self.answers().groupBy(*CALL).agg(F.count("*").alias("attempts"), last)
+        return (
+            self.outbox.calls()
+            .join(answers, CALL, "left")
+            .select("call_kind", "source_id", "item_no", "study_master_name", "attempts", "last.*")
+            .fillna({"attempts": 0, "outcome": "WAITING"})
+        )
 
-
-def build_outbox(
-    spark: SparkSession,
-    source: str,
-    endpoints: Mapping[str, str] = ENDPOINTS,
-    organization: str = rules.SPONSOR,
-) -> DataFrame:
-    """One row per call to make: a creation and a lookup per request, an import per batch."""
-
-    def call(kind: str, query: Column, body: Column) -> Column:
-        path = F.concat(F.lit(endpoints[kind]), query).alias("path")
-        return F.struct(F.lit(kind).alias("call_kind"), path, body.cast("string").alias("request"))
-
-    by_name = F.concat(F.lit("?study_master_name="), F.url_encode("study_master_name"))
-    create, verify = call("create", F.lit(""), request_body()), call("verify", by_name, F.lit(None))
-    studies = read_requests(spark, source, organization).where(F.col("decision") == "REQUEST")
-    studies = studies.select(
-        F.col("file_id").alias("source_id"),
-        F.col("row_no").alias("item_no"),
-        "study_master_name",
-        F.inline(F.array(create, verify)),
-    )
-    imports = upload_payloads(read_table(spark, source, "import_rows")).select(
-        F.col("upload_id").alias("source_id"),
-        F.col("batch_no").alias("item_no"),
-        F.inline(F.array(call("import", F.lit(""), F.col("payload")))),
-    )
-    return stage(studies.unionByName(imports, allowMissingColumns=True))
+    def publish(self) -> None:
+        """Replace ``create_calls.parquet``, so that the output can serve as a source."""
+        study_calls = self.answers().where(F.col("call_kind") != "import")
+        study_calls = study_calls.withColumnRenamed("source_id", "file_id")
+        write_table(study_calls, f"{self._output}/create_calls.parquet")
+
+    def _pending(self) -> DataFrame:
+        settled = self.answers().where(F.col("outcome").isin(*_SETTLED))
+        return self.outbox.calls().join(settled, CALL, "left_anti")
+
+    def _send_waves(self, calls: DataFrame, connect: Callable[[], Client], pace: Pace) -> bool:
+        """Returns whether the session lasted."""
+        n_waves = math.ceil(calls.count() / max(pace.calls_per_second * pace.wave_seconds, 1))
+        calls = calls.drop("row_ids", "studies")
+        calls = calls.withColumn("wave", F.pmod(F.xxhash64("subject"), F.lit(n_waves or 1)))
+        if n_waves > 1:
+            calls = stage(calls.repartition("wave"), partition_by=["wave"])
+        for version, wave in enumerate(range(n_waves), self._log.next_version()):
+            lanes = (
+                calls.where(F.col("wave") == wave)
+                .repartition(pace.connections, "subject")
+                .sortWithinPartitions("source_id", "item_no", "subject", "call_kind")
+            )
+            answers = map_calls(lanes, partial(_send, connect, pace), _ANSWER_SCHEMA)
+            answers = self._log.append(answers.withColumn("call_id", wave_row_id(version)), version)
+            if not answers.where(F.col("outcome") == "SESSION_EXPIRED").isEmpty():
+                return False
+        return True
 
 
 def _outcome(response: Response) -> str:
@@ -91,69 +129,39 @@ def _send(connect: Callable[[], Client], pace: Pace, calls: Iterator[dict]) -> I
     client, interval, to_retry = connect(), pace.connections / pace.calls_per_second, None
     last_call = time.monotonic()
     for call in calls:
-        item, pause = (call["source_id"], call["item_no"]), last_call + interval - time.monotonic()
+        pause = last_call + interval - time.monotonic()
         if call["call_kind"] == "verify":
-            if item == to_retry:
+            if call["subject"] == to_retry:
                 continue
             pause = max(pause, pace.verify_after_seconds)
         if pause > 0:
             time.sleep(pause)
         last_call = time.monotonic()
-        key = "-".join(str(call[name]) for name in _CALL)
-        headers = {"Content-Type": "application/json", "Idempotency-Key": key}
+        key = "-".join(call[name] for name in CALL)
+        headers = {"Content-Type": call["content_type"], "Idempotency-Key": key}
         response = client.call(call["path"], call["request"], headers)
         outcome = _outcome(response)
         answer = {"http_status": response.status, "body": response.body, "outcome": outcome}
         yield {**call, **answer, "called_at": utc_now()}
         if outcome == "SESSION_EXPIRED":
             return
-        to_retry = item if outcome == "RETRY" else None
-
-
-def deliver(outbox: DataFrame, log: AppendLog, connect: Callable[[], Client], pace: Pace) -> None:
-    """Make the calls that the log does not show as settled: all studies first, then their users.
-
-    Calls go out in waves, and each wave's answers are committed to the log. The run stops after a
-    wave in which the session expired. A lost executor repeats its share of one wave at most, under
-    the same idempotency keys.
-    """
-    if outbox.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
-        raise RuntimeError("turn spark.speculation off: it would send requests twice")
-    settled = log.read(_LOG_SCHEMA).where(F.col("outcome").isin(*_SETTLED))
-    pending = outbox.join(settled, _CALL, "left_anti")
-    is_import = F.col("call_kind") == "import"
-    sizes = pending.agg(F.count_if(~is_import), F.count_if(is_import)).first()
-    study_waves, import_waves = (math.ceil(size / pace.calls_per_wave) for size in sizes)
-
-    item = F.xxhash64("source_id", "item_no")
-    wave = F.when(is_import, study_waves + F.pmod(item, F.lit(import_waves or 1))).otherwise(
-        F.pmod(item, F.lit(study_waves or 1))
-    )
-    waves = pending.withColumn("wave", wave)
-    if max(study_waves, import_waves) > 1:
-        waves = stage(waves.repartition("wave"), partition_by=["wave"])
-    for wave_no in range(study_waves + import_waves):
-        lanes = (
-            waves.where(F.col("wave") == wave_no)
-            .repartition(pace.connections, "source_id", "item_no")
-            .sortWithinPartitions("source_id", "item_no", "call_kind")
-        )
-        version = log.next_version()
-        answers = map_calls(lanes, partial(_send, connect, pace), _ANSWER_SCHEMA)
-        answers = log.append(answers.withColumn("call_id", wave_row_id(version)), version)
-        if not answers.where(F.col("outcome") == "SESSION_EXPIRED").isEmpty():
-            return
+        to_retry = call["subject"] if outcome == "RETRY" else None
 
 
-def delivery_status(outbox: DataFrame, log: AppendLog) -> DataFrame:
-    """Each call of the outbox with its attempts and last answer; WAITING if it was never made."""
-    last = F.max_by(F.struct("http_status", "outcome"), "call_id").alias("last")
-    answers = log.read(_LOG_SCHEMA).groupBy(*_CALL).agg(F.count("*").alias("attempts"), last)
-    return (
-        outbox.join(answers, _CALL, "left")
-        .select(*_CALL, "study_master_name", "attempts", "last.*")
-        .fillna({"attempts": 0, "outcome": "WAITING"})
-    )
+def deliver_source(
+    spark: SparkSession,
+    source: str,
+    delivery: Delivery,
+    send: Callable[[], None],
+    organization: str = rules.SPONSOR,
+) -> DataFrame:
+    """Record a source's study lists and import rows as calls, ``send``, and report on each."""
+    requests = read_requests(spark, source, organization).where(F.col("decision") == "REQUEST")
+    skipped = delivery.outbox.add_studies(requests, read_table(spark, source, "cdms_studies"))
+    delivery.outbox.add_import_rows(read_table(spark, source, "import_rows"))
+    send()
+    skipped = skipped.withColumns({"call_kind": F.lit("create"), "attempts": F.lit(0)})
+    return delivery.status().drop("body").unionByName(skipped, allowMissingColumns=True)
 
 
 def cdms_delivery(
@@ -168,19 +176,19 @@ def cdms_delivery(
     calls_per_second: float = Pace.calls_per_second,
     connections: int = Pace.connections,
     verify_after_seconds: float = Pace.verify_after_seconds,
-    calls_per_wave: int = Pace.calls_per_wave,
+    wave_seconds: float = Pace.wave_seconds,
 ) -> DataFrame:
     """Send the creation requests and user imports to CDMS at a paced rate, and record the answers.
 
-    The import rows are sent as they are, so give it validated ones. After an expired session, renew
-    the ``session_file`` and run it again. All answers are kept in ``calls``; those of study
-    creation are published as ``create_calls.parquet`` for reconciliation.
+    Each name is created once and each row imported once, over all runs; requests for a name that
+    is REGISTERED, or the SAME_NAME as another, are only reported. Import rows are not checked here,
+    as they are by ``cdms_provisioning``. After an expired session, renew the ``session_file`` and
+    run it again. All answers are kept in ``calls``; those of study creation are published as
+    ``create_calls.parquet`` for reconciliation.
     """
-    outbox = build_outbox(spark, source, endpoints, organization)
-    log = AppendLog(spark, f"{output}/calls")
-    pace = Pace(calls_per_second, connections, verify_after_seconds, calls_per_wave)
-    deliver(outbox, log, partial(HttpClient, base_url, session_file), pace)
-    study_calls = log.read(_LOG_SCHEMA).where(F.col("call_kind") != "import")
-    study_calls = study_calls.withColumnRenamed("source_id", "file_id")
-    write_table(study_calls, f"{output}/create_calls.parquet")
-    return delivery_status(outbox, log)
+    delivery = Delivery(spark, output, endpoints)
+    pace = Pace(calls_per_second, connections, verify_after_seconds, wave_seconds)
+    send = partial(delivery.send, partial(HttpClient, base_url, session_file), pace)
+    report = deliver_source(spark, source, delivery, send, organization)
+    delivery.publish()
+    return report

@@ -67,6 +67,18 @@ def study_create_reconcile(
     return outcomes
 
 
+def waiting_requests(spark: SparkSession, source: str, organization: str) -> DataFrame:
+    """The first request for each name that is neither registered nor attempted."""
+    first = F.min(F.struct("file_id", "row_no", "external_id", "organization_name"))
+    return (
+        _outcomes(spark, source, organization)
+        .where((F.col("outcome") == "NOT_ATTEMPTED") & ~F.col("in_registry"))
+        .groupBy("study_master_name")
+        .agg(first.alias("first"), F.count("*").alias("waiting_requests"))
+        .select("study_master_name", "first.*", "waiting_requests")
+    )
+
+
 def study_create_resume(
     spark: SparkSession,
     source: str,
@@ -78,14 +90,7 @@ def study_create_resume(
 
     Replaces ``waiting_requests``, which has one JSON body per line.
     """
-    first = F.min(F.struct("file_id", "row_no", "external_id", "organization_name"))
-    waiting = materialize(
-        _outcomes(spark, source, organization)
-        .where((F.col("outcome") == "NOT_ATTEMPTED") & ~F.col("in_registry"))
-        .groupBy("study_master_name")
-        .agg(first.alias("first"), F.count("*").alias("waiting_requests"))
-        .select("study_master_name", "first.*", "waiting_requests")
-    )
+    waiting = materialize(waiting_requests(spark, source, organization))
     path = f"{output_folder(spark, output)}/waiting_requests"
     write_lines(waiting.select(request_body()), "body", path)
     return waiting.drop("organization_name")

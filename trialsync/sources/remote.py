@@ -6,6 +6,7 @@ from http.client import HTTPException
 from pathlib import Path
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
+from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
 
 from trialsync.sources.responses import EXPIRED_SESSION_ERROR
@@ -26,8 +27,10 @@ class Response(NamedTuple):
         return document if isinstance(document, dict) else {}
 
     def session_expired(self) -> bool:
-        """Whether the call was refused because the session is over."""
-        errors = self.document().get("errors") if self.status == 401 else None
+        """Whether the session was not accepted, which a body may say under any status."""
+        if self.status == 401:
+            return True
+        errors = self.document().get("errors")
         return isinstance(errors, list) and any(
             isinstance(error, dict) and error.get("type") == EXPIRED_SESSION_ERROR
             for error in errors
@@ -55,7 +58,7 @@ class HttpClient:
     """
 
     def __init__(self, base_url: str, session_file: str, timeout_seconds: float = 60):
-        self._base_url = base_url.rstrip("/")
+        self._base = urlsplit(base_url.rstrip("/"))
         self._session_id = Path(session_file).read_text().strip()
         self._timeout_seconds = timeout_seconds
         if not self._session_id:
@@ -64,8 +67,7 @@ class HttpClient:
     def call(self, path: str, body: str | None, headers: Mapping[str, str]) -> Response:
         """Make one call. Neither a path nor a redirect can take the session id to another host."""
         data = None if body is None else body.encode()
-        url = f"{self._base_url}/{path.lstrip('/')}"
-        request = Request(url, data, {"Accept": "application/json", **headers})
+        request = Request(self._url(path), data, {"Accept": "application/json", **headers})
         request.add_unredirected_header("Authorization", f"Bearer {self._session_id}")
         try:
             try:
@@ -76,3 +78,9 @@ class HttpClient:
                 return Response(reply.status, reply.read().decode(errors="replace"))
         except (OSError, HTTPException, UnicodeError):
             return Response(None, None)
+
+    def _url(self, path: str) -> str:
+        """Paths lie below the base URL, but a link that begins as its path does is the host's."""
+        path, root = path.lstrip("/"), self._base.path.lstrip("/").partition("/")[0]
+        prefix = "" if path.startswith(f"{root}/") else self._base.path
+        return f"{self._base.scheme}://{self._base.netloc}{prefix}/{path}"
