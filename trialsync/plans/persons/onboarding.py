@@ -17,7 +17,7 @@ from trialsync.sources.site_lists import live_sites
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_lines, write_table
 from trialsync.storage.sync_state import Run, SyncState
-from trialsync.storage.workspace import materialize, output_folder
+from trialsync.storage.workspace import output_folder, stage
 
 
 def person_onboarding(
@@ -41,11 +41,11 @@ def person_onboarding(
     is_valid = F.col("code") == "OK"
 
     def check(run: Run) -> DataFrame:
-        lines = materialize(changed_import_lines(spark, source, run.watermark_before, role_map))
+        lines = stage(changed_import_lines(spark, source, run.watermark_before, role_map))
         order = GroupOrder.of(lines.withColumn("study", tidy("study")), ["study"], "id")
         cells = lines.drop("id", "user_name", "study").columns
         checked = check_rows(lines, ["id"], study_sites, roster, keep=cells).drop("errors")
-        return materialize(number_batches(order.hold(checked), order, batch_size, only=is_valid))
+        return stage(number_batches(order.hold(checked), order, batch_size, only=is_valid))
 
     def export(rows: DataFrame, run: Run) -> None:
         template = rows.select("id", "code", "detail", "batch_no", *template_cells(constants))

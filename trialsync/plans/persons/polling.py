@@ -7,7 +7,7 @@ landing day or never. All polls can therefore be worked out at once, without a l
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialsync import rules
@@ -17,7 +17,7 @@ from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
 from trialsync.storage.sync_state import Run, SyncState
 from trialsync.storage.versioned import AppendLog
-from trialsync.storage.workspace import output_folder
+from trialsync.storage.workspace import materialize, output_folder
 
 
 def _landed_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -25,16 +25,19 @@ def _landed_changes(spark: SparkSession, source: str) -> DataFrame:
     return changes.withColumn("poll_date", F.col("landed_at").cast("date"))
 
 
-def _with_watermark(changes: DataFrame, first_watermark: str) -> DataFrame:
-    """Add the ``watermark`` with which the poll of each change's landing day starts.
+def _polls(changes: DataFrame, first_watermark: str, *totals: Column) -> DataFrame:
+    """Each landing day with the ``watermark`` at which its poll starts, and its ``newest`` change.
 
-    The polls are one row per calendar day, which bounds both the window and the broadcast.
+    One row per calendar day bounds both the window here and a broadcast of the result.
     """
-    days = changes.groupBy("poll_date").agg(F.max("modified_date__v").alias("newest"))
+    days = changes.groupBy("poll_date").agg(F.max("modified_date__v").alias("newest"), *totals)
     earlier_days = Window.orderBy("poll_date").rowsBetween(Window.unboundedPreceding, -1)
     watermark = F.greatest(F.max("newest").over(earlier_days), F.lit(first_watermark))
-    polls = days.select("poll_date", watermark.alias("watermark"))
-    return changes.join(F.broadcast(polls), "poll_date")
+    return days.withColumn("watermark", watermark)
+
+
+def _with_watermark(changes: DataFrame, polls: DataFrame) -> DataFrame:
+    return changes.join(F.broadcast(polls.select("poll_date", "watermark")), "poll_date")
 
 
 def person_sync_daily_polls(
@@ -50,17 +53,18 @@ def person_sync_daily_polls(
     regular sync can go on. Returns one row per poll with its watermarks and counts.
     """
     output = output_folder(spark, output)
-    changes = _with_watermark(_landed_changes(spark, source), first_watermark)
+    changes, landed = _landed_changes(spark, source), F.count_distinct("change_id")
+    polls = materialize(_polls(changes, first_watermark, landed.alias("landed_changes")))
     is_taken = F.col("modified_date__v") > F.col("watermark")
-    taken = changes.where(is_taken).drop("watermark").distinct()
+    taken = _with_watermark(changes, polls).where(is_taken).drop("watermark").distinct()
     state = SyncState(spark, f"{output}/state", first_watermark)
-    sync_increment(state, lambda _run: write_table(taken, f"{output}/taken_changes"))
-
-    landed = changes.select("change_id", "poll_date", "modified_date__v", "watermark").distinct()
-    return landed.groupBy("poll_date", F.col("watermark").alias("watermark_before")).agg(
-        F.max(F.greatest("modified_date__v", "watermark")).alias("watermark_after"),
-        F.count("*").alias("landed_changes"),
-        F.count_if(is_taken).alias("taken_changes"),
+    written, _ = sync_increment(state, lambda _run: write_table(taken, f"{output}/taken_changes"))
+    return polls.join(written.groupBy("poll_date").count(), "poll_date", "left").select(
+        "poll_date",
+        F.col("watermark").alias("watermark_before"),
+        F.greatest("newest", "watermark").alias("watermark_after"),
+        "landed_changes",
+        F.zeroifnull("count").alias("taken_changes"),
     )
 
 
@@ -79,7 +83,7 @@ def person_sync_missed_changes(
         .when(modified < watermark, "LATE")
     )
     missed = (
-        _with_watermark(changes, first_watermark)
+        _with_watermark(changes, _polls(changes, first_watermark))
         .select("change_id", "id", modified, watermark, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .distinct()
@@ -113,8 +117,9 @@ def person_sync_lookback(
         # No poll of this run reaches back further, so both scans can skip all that is older.
         first_day = date.fromisoformat(run.watermark_before[:10]) - lookback
         in_reach = modified >= first_day.isoformat()
+        recent = changes.where(in_reach)
         taken = (
-            _with_watermark(changes.where(in_reach), run.watermark_before)
+            _with_watermark(recent, _polls(recent, run.watermark_before))
             .where(strict_time(modified) >= F.col("watermark").cast("timestamp_ntz") - lookback)
             .withColumn("recovered", modified <= F.col("watermark"))
             .drop("watermark")

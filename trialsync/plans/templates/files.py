@@ -65,10 +65,10 @@ def csv_template_ingest(spark: SparkSession, source: str, output: str | None = N
     columns that identify the user and the access asked for.
     """
     output = output_folder(spark, output)
-    parsed = _parsed_templates(spark, source)
-    records = _template_records(parsed).dropna(subset="row_no")
+    lines = stage(_template_records(_parsed_templates(spark, source), "file_name", "defect"))
+    records = lines.dropna(subset="row_no").drop("file_name", "defect")
     records = write_table(records, f"{output}/template_rows")
-    _set_unreadable_aside(parsed, output)
+    _set_unreadable_aside(lines, output)
     shown = ("user_name", "last_name", "company", "federated_id", "study", "site_access")
     return records.select("file_id", "row_no", *shown)
 

@@ -7,7 +7,7 @@ from trialsync.functions.text import folded, listed_names, or_empty, tidy
 from trialsync.operators.edit_distance import near_matches
 from trialsync.operators.joins import lookup
 from trialsync.operators.validation import error_counts
-from trialsync.plans.templates.validate import validate_uploads
+from trialsync.plans.templates.validate import check_uploads
 from trialsync.sources.site_lists import active_studies
 from trialsync.sources.tables import read_table
 from trialsync.storage.workspace import materialize
@@ -38,19 +38,27 @@ def template_duplicate_grants(spark: SparkSession, source: str) -> DataFrame:
 
 def validation_error_summary(spark: SparkSession, source: str) -> DataFrame:
     """Count each study's errors by kind, and its good rows that are released or held back."""
+    good = F.count_if(F.col("code") == "OK").alias("good")
+    counts = materialize(
+        check_uploads(spark, source)
+        .groupBy("upload_id", "study")
+        .agg(F.count("*").alias("rows"), good, *error_counts())
+    )
+    is_clean = F.bool_and(F.col("good") == F.col("rows")).alias("released")
+    kinds = ("study_errors", "site_errors", "user_errors")
+    released = F.sum(F.when(F.col("released"), F.col("good")).otherwise(0))
     studies = (
-        validate_uploads(spark, source)
+        lookup(counts, counts.groupBy("upload_id").agg(is_clean), ["upload_id"])
         .groupBy("study")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("upload_id").alias("upload_count"),
-            *error_counts(),
-            F.count_if("released").alias("released_rows"),
-            F.count_if((F.col("code") == "OK") & ~F.col("released")).alias("held_rows"),
+            F.sum("rows").alias("row_count"),
+            F.count("*").alias("upload_count"),
+            *(F.sum(kind).alias(kind) for kind in kinds),
+            released.alias("released_rows"),
+            (F.sum("good") - released).alias("held_rows"),
         )
     )
-    errors = F.col("study_errors") + F.col("site_errors") + F.col("user_errors")
-    return studies.withColumn("error_rate", errors / F.col("row_count"))
+    return studies.withColumn("error_rate", sum(map(F.col, kinds)) / F.col("row_count"))
 
 
 def unknown_study_suggestions(spark: SparkSession, source: str) -> DataFrame:
