@@ -43,6 +43,7 @@ _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 # Deflate copies at most this many bytes unchanged before it puts in a block header.
 _STORED_BLOCK_BYTES = 65_535
+_SPLITS_PER_CORE, _MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES = 4, 256 << 10, 128 << 20
 _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 1 << 13
 _BATCH_BYTES = 4 << 20
@@ -107,18 +108,23 @@ def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return files.select("path", "length")
 
 
-def read_warc(archives: DataFrame, *, split_bytes: int = 32 << 20) -> DataFrame:
+def read_warc(archives: DataFrame, *, split_bytes: int | None = None) -> DataFrame:
     """Read every record of the files listed by ``path`` and ``length``, a byte range per task.
 
     A task scans its range for the gzip magic, takes the first candidate that decodes as a record,
     and reads on through all records that start inside the range. So each record is read once,
-    wherever the ranges end. A damaged record fails the job instead of being passed over.
+    wherever the ranges end. A damaged record fails the job instead of being passed over. By default
+    the ranges are sized to give every core a few, up to 128 MB each.
 
     Returns ``path``, ``offset``, ``record_type``, ``url``, ``headers`` (names in lower case) and
     ``payload`` (without HTTP headers), with ``payload_bytes`` and ``payload_digest`` (base32
     SHA-1), which for a revisit describe the omitted payload. ``page_id`` and ``refers_to`` are
     null for other writers' records.
     """
+    if split_bytes is None:
+        tasks = _SPLITS_PER_CORE * archives.sparkSession.sparkContext.defaultParallelism
+        share = (archives.agg(F.sum("length")).first()[0] or 0) // tasks
+        split_bytes = min(max(share, _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     splits = archives.where("length > 0").select("path", F.explode(starts).alias("start"))
     read = partial(_read_splits, split_bytes)
