@@ -30,7 +30,7 @@ START = 0
 _WORD_END = "\0"
 _NEVER = np.iinfo(np.int32).max - 1
 _CONTRACTIONS = tuple(option for option in WORD_PATTERN.split("|") if option.startswith("'"))
-_KINDS = {"letter": r"\p{L}", "digit": r"\p{N}", "space": r"\s"}
+_KINDS = (("letter", r"\p{L}"), ("digit", r"\p{N}"), ("space", r"\s"))
 _CHARACTER_BITS, _COUNT_BITS = 21, 24
 _MAX_TRANSITIONS = 1_200_000
 
@@ -112,6 +112,9 @@ class CountingTransducer:
             raise ValueError(f"{path} is not a byte-pair tokenizer with word ends")
         self.special_tokens = [token["content"] for token in definition["added_tokens"]]
         self._merges = Merges(model)
+        self._removers = {
+            kind: pre_tokenizers.Split(Regex(pattern), "removed") for kind, pattern in _KINDS
+        }
         self._reset()
 
     def step(self, states: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,8 +207,8 @@ class CountingTransducer:
         if character not in self._characters:
             kinds = (
                 kind
-                for kind, pattern in _KINDS.items()
-                if not pre_tokenizers.Split(Regex(pattern), "removed").pre_tokenize_str(character)
+                for kind, remover in self._removers.items()
+                if not remover.pre_tokenize_str(character)
             )
             as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
             self._characters[character] = (
