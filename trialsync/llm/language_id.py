@@ -35,7 +35,8 @@ FAMILIES = {
     "malayic": ("id", "ms"),
 }
 
-_MAX_LANGUAGES = 256
+# These bound what is collected and broadcast: a machine has 32 kB of weights.
+_MAX_LANGUAGES, _MAX_MACHINES = 1000, 4096
 _FEATURE_BITS = 13
 _FEATURES = 1 << _FEATURE_BITS
 # An odd multiplier for hashing the n-grams of one to four bytes.
@@ -92,9 +93,12 @@ def fit_language_classifier(
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
     grouped = _by_family(sorted(sizes), families)
+    contests = _contests(grouped)
+    if len(contests) > _MAX_MACHINES:
+        raise ValueError(f"{len(contests)} pairs are too many: sort more languages into families")
     seats = [
         {"lang": language, "contest": number, "sign": sign, "quota": sample_size // len(side) or 1}
-        for number, sides in enumerate(_contests(grouped))
+        for number, sides in enumerate(contests)
         for sign, side in zip((1.0, -1.0), sides)
         for language in side
     ]
