@@ -25,6 +25,14 @@ def chain(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def chain_one(hashed: int, following: int) -> int:
+    """:func:`chain` for a single pair, without the cost of arrays."""
+    mixed = (hashed * int(_GOLDEN) + following) % 2**64
+    for shift, scrambler in zip((30, 27), _SCRAMBLERS):
+        mixed = (mixed ^ mixed >> shift) * int(scrambler) % 2**64
+    return mixed ^ mixed >> 31
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of rows of these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

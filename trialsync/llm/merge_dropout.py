@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from trialsync.llm.arrays import (
     IntTable,
     chain,
+    chain_one,
     from_blobs,
     from_lists,
     offsets_of,
@@ -47,6 +48,9 @@ class _Dropout(NamedTuple):
         draws = chain(self.keys[positions], pieces.view(np.uint64)) >> 1
         return draws < int(self.rate * 2**63)
 
+    def skips_one(self, position: int, piece: int) -> bool:
+        return chain_one(self.keys.item(position), piece) >> 1 < int(self.rate * 2**63)
+
 
 class PieceCodec:
     """A byte-pair SentencePiece model that has byte fallback and leaves text unnormalised."""
@@ -75,7 +79,9 @@ class PieceCodec:
         single = {ord(text): piece for text, piece in pieces.items() if len(text) == 1}
         self._symbols[list(single)] = list(single.values())
         scores = [-model.get_score(piece) for piece in range(self._size)]
-        self._merges = self._merge_table(pieces, np.unique(scores, return_inverse=True)[1].tolist())
+        self._merges = self._entries(pieces, np.unique_inverse(scores).inverse_indices.tolist())
+        self._merge_table = IntTable()
+        self._merge_table.add(np.array(list(self._merges)), np.array(list(self._merges.values())))
 
         probe = self.encode(pa.array([_PROBE]), np.zeros(1, np.uint64), 0.0)
         if not model.is_byte(int(self._bytes[0])) or probe[0].as_py() != model.encode(_PROBE):
@@ -102,7 +108,9 @@ class PieceCodec:
                 self._merge_in_step(symbols, candidates, starts, size, skipping)
             else:
                 for start in starts.tolist():
-                    self._merge_by_heap(symbols, candidates, start, start + size, skipping)
+                    run = slice(start, start + size)
+                    in_run = _Dropout(dropout, skipping.keys[run])
+                    symbols[run] = self._merge_by_heap(symbols[run].tolist(), in_run)
         kept = np.flatnonzero(symbols != _GONE)
         return self._with_byte_fallback(symbols[kept], np.searchsorted(kept, offsets))
 
@@ -118,7 +126,7 @@ class PieceCodec:
         offsets = offsets - np.searchsorted(added_spaces, offsets)
         return to_blobs(np.delete(data, added_spaces), offsets)
 
-    def _merge_table(self, pieces: dict[str, int], ranks: list[int]) -> IntTable:
+    def _entries(self, pieces: dict[str, int], ranks: list[int]) -> dict[int, int]:
         """An agenda entry per pair that merges; characters that only meet inside get a blank."""
         entries = {}
         for text, piece in pieces.items():
@@ -130,12 +138,10 @@ class PieceCodec:
                 if left is not None and right is not None:
                     entry = ranks[piece] << (_PLACE_BITS + _PIECE_BITS) | piece
                     entries[left << _PIECE_BITS | right] = entry
-        table = IntTable()
-        table.add(np.array(list(entries)), np.array(list(entries.values())))
-        return table
+        return entries
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._merges.get(left << _PIECE_BITS | right)
+        return self._merge_table.get(left << _PIECE_BITS | right)
 
     def _merge_in_step(
         self,
@@ -182,32 +188,30 @@ class PieceCodec:
             offer(before[left], left)
         all_symbols[positions] = symbols
 
-    def _merge_by_heap(
-        self, symbols: np.ndarray, candidates: np.ndarray, start: int, end: int, dropout: _Dropout
-    ) -> None:
+    def _merge_by_heap(self, symbols: list[int], dropout: _Dropout) -> list[int]:
         """Work off the agenda of one long run, for which a turn per merge would be quadratic."""
-        shift = _PLACE_BITS + _PIECE_BITS
-        before, after = {}, {}
-        agenda = [
-            (entry >> shift, left, entry)
-            for left, entry in enumerate(candidates[start:end].tolist(), start)
-        ]
-        heapq.heapify(agenda)
-        while agenda and agenda[0][-1] != _NO_MERGE:
-            _, left, entry = heapq.heappop(agenda)
-            piece = np.array([entry & _PIECE_MASK])
-            if candidates[left] != entry or dropout.skips([left], piece)[0]:
-                continue
-            right = after.get(left, left + 1)
-            symbols[left], symbols[right] = piece[0], _GONE
-            candidates[left] = candidates[right] = _NO_MERGE
-            after[left] = after.pop(right, right + 1)
-            before[after[left]] = left
-            for first, second in ((before.get(left, left - 1), left), (left, after[left])):
-                if first >= start and second < end:
-                    found = int(self._candidates(symbols[[first]], symbols[[second]])[0])
-                    candidates[first] = found = found & _NO_MERGE
-                    heapq.heappush(agenda, (found >> shift, first, found))
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+        agenda = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and (right := after[left]) < len(symbols):
+                entry = self._merges.get(symbols[left] << _PIECE_BITS | symbols[right], _NO_MERGE)
+                if entry != _NO_MERGE:
+                    candidate = (entry >> _PIECE_BITS, left, after[right], entry & _PIECE_MASK)
+                    heapq.heappush(agenda, candidate)
+
+        for left in range(len(symbols)):
+            offer(left)
+        while agenda:
+            _, left, end, piece = heapq.heappop(agenda)
+            right = after[left]
+            outdated = symbols[left] == _GONE or right >= end or after[right] != end
+            if not outdated and not dropout.skips_one(left, piece):
+                symbols[left], symbols[right] = piece, _GONE
+                after[left], before[end] = end, left
+                offer(before[left])
+                offer(left)
+        return symbols
 
     def _with_byte_fallback(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         foreign = np.flatnonzero(symbols >= self._size)
