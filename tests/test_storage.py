@@ -8,6 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import tuples, written_csv
+from trialsync.session import (
+    GROUP_ROWS_SETTING,
+    group_rows_per_task,
+    private_session,
+    shuffle_partitions,
+)
 from trialsync.storage.files import read_csv, write_csv
 from trialsync.storage.sync_state import SyncState
 from trialsync.storage.versioned import AppendLog, MergedTable, SnapshotTable
@@ -113,6 +119,13 @@ def test_a_run_cannot_store_its_watermark_twice(spark, output):
         state.store_watermark(rival, "b")
 
 
+def test_a_private_session_inherits_settings_and_keeps_its_own(spark, configure):
+    configure({GROUP_ROWS_SETTING: "7"})
+    session = private_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert (group_rows_per_task(session), shuffle_partitions(session)) == (7, 3)
+    assert shuffle_partitions(spark) != 3
+
+
 def session_without_checkpoints(master, chosen):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append

@@ -1,5 +1,8 @@
 """Spark sessions, and the one tuning setting of the library."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.trialsync.groupRowsPerTask"
@@ -24,8 +27,10 @@ def private_session(spark: SparkSession, settings: dict[str, str]) -> SparkSessi
     session = spark.newSession()
     inherited = session.conf.getAll
     for name, value in spark.conf.getAll.items():
+        # Spark refuses settings of the whole application, which no session can change anyway.
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     for name, value in settings.items():
         session.conf.set(name, value)
     return session

@@ -99,12 +99,14 @@ class AppendLog(_Versions):
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add all of the rows or none, and return them as stored."""
         version = self.next_version() if version is None else version
+        previous = max(self.committed(before=version), default=version)
         for span in _spans(version):
-            parts = self._parts(version - span, version) if version % span == 0 else []
+            start = previous - previous % span
+            parts = self._parts(start, start + span) if start + span <= version else []
             size = sum(Folder(self.spark, part).size() for part in parts)
             if len(parts) > 1 and size <= _MAX_PACK_BYTES:
                 packed = _read(self.spark, parts, rows.schema).coalesce(1)
-                self._packs(span).replace(packed, version - span)
+                self._packs(span).replace(packed, start)
         return self._write(rows, version)
 
     def _parts(self, start: int, end: int) -> list[str]:
