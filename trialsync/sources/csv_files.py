@@ -6,15 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialsync.functions import csv_text
-from trialsync.operators.rows import compute_once, spread
-from trialsync.session import group_rows_per_task
-
-# The length of a short record, by which a file's size tells whether it may hold too many.
-_RECORD_BYTES = 40
+from trialsync.operators.rows import compute_once
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by its ``size``, ``header``, data ``records`` as texts, and ``defect``.
+    """Replace ``content`` by its ``header``, data ``records`` as texts, and ``defect``.
 
     The defect is null for a readable file, else MISSING, NO_HEADER, OPEN_QUOTE or WIDE_RECORD.
     A file with a defect has neither header nor records. Nothing is shuffled.
@@ -40,7 +36,6 @@ def parse_files(files: DataFrame) -> DataFrame:
     readable = F.col("defect").isNull()
     return parsed.select(
         *(name for name in files.columns if name != "content"),
-        F.zeroifnull(F.octet_length("content")).alias("size"),
         "defect",
         F.when(readable, F.col("_header")).alias("header"),
         F.when(readable, F.slice(lines, 2, F.size(lines))).alias("records"),
@@ -66,13 +61,9 @@ def file_records(parsed: DataFrame, columns: Mapping[str, str], *keep: str) -> D
     records = compute_once(parsed, positions=positions).select(
         "file_id",
         *keep,
-        "size",
         "positions",
         F.posexplode_outer("records").alias("index", "record"),
     )
-    # One task has to find the records of a file, but those of a large one are then shared out.
-    is_large = F.col("size") > _RECORD_BYTES * group_rows_per_task(parsed.sparkSession)
-    records = records.where(~is_large).union(spread(records.where(is_large)))
     records = compute_once(records, fields=csv_text.split_fields(F.col("record")))
     texts = F.transform("positions", lambda position: csv_text.unquote(F.get("fields", position)))
     return compute_once(records, cells=F.transform(texts, csv_text.cell_value)).selectExpr(
