@@ -2,9 +2,9 @@
 
 Each edit touches one place of a text. Both sides therefore produce keys by cutting out one gap per
 edit, and only texts with a common key are compared. In short texts the gaps are single characters.
-That would give long texts very many keys, so there a gap is one of a fixed number of segments. Where
-long texts crowd into one such key, as numbered copies of a title do, only its gaps are cut into
-finer segments. So the keys of such a text grow with its length, not with the square of it.
+That would give long texts very many keys, so there a gap is one of a fixed number of segments.
+Where long texts crowd into one such key, as numbered copies of a title do, only its gaps are cut
+into finer segments. So the keys of such a text grow with its length, not with the square of it.
 """
 
 from collections.abc import Iterator
