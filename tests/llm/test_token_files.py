@@ -48,7 +48,7 @@ def test_codes_of_skewed_numbers_are_shorter_than_a_fixed_width():
 def test_the_encoder_equals_the_library_even_when_its_memory_is_full(name, monkeypatch):
     monkeypatch.setattr(tokenizer_files, "_REMEMBERED_BYTES", 2000)
     encoder, chance = TextEncoder(tokenizer_path(name)), np.random.default_rng(0)
-    pieces = [*"aAbstrel' .,!<=|1é\u0301\u0338\n", "<|endoftext|>"]
+    pieces = [*"aAbstrel' .,!<=|01é\u0301\u0338\n", "<|endoftext|>"]
     jumbled = ["".join(chance.choice(pieces, 60)) for _ in range(300)]
     for texts in (ODD_TEXTS[:6], ODD_TEXTS, [], jumbled, ODD_TEXTS[::-1]):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))

@@ -1,5 +1,6 @@
 """Applying array code to a text column in slices of bounded size, and splitting texts to words."""
 
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ SLICE_BYTES = 1 << 20
 
 # What a row counts beyond its text, so that a slice of very short texts is bounded too.
 _ROW_BYTES = 512
+_LETTERS = string.ascii_letters.encode()
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -69,8 +71,7 @@ class Words:
         """Cut texts at runs of these ASCII characters. A null text has no words."""
         data, text_offsets = from_blobs(texts)
         content = data.tobytes() if keep_case else data.tobytes().lower()
-        in_word = bytes(byte not in separators for byte in range(256))
-        inside = np.frombuffer(content.translate(in_word), bool)
+        inside = ~np.frombuffer(content.translate(_flags(separators)), bool)
         follows_word = np.concatenate([[False], inside])
         follows_word[text_offsets] = False
         begins = inside & ~follows_word[:-1]
@@ -80,6 +81,16 @@ class Words:
             bounds=np.searchsorted(np.flatnonzero(begins), text_offsets),
         )
 
+    def cut_before(self, characters: bytes) -> "Words":
+        """The same words, cut again wherever one of these characters follows an ASCII letter."""
+        found = np.frombuffer(self.data.tobytes().translate(_flags(characters)), bool)
+        places = np.flatnonzero(found[1:]) + 1
+        begins = np.zeros(len(self.data) + 1, bool)
+        begins[places] = np.frombuffer(_flags(_LETTERS), bool)[self.data[places - 1]]
+        begins[self.offsets] = True
+        offsets = np.flatnonzero(begins)
+        return Words(self.data, offsets, np.searchsorted(offsets, self.offsets[self.bounds]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -104,3 +115,8 @@ class Words:
         content = sliding(self.data, np.uint64)[np.repeat(self.offsets[:-1], pieces) + done]
         content &= _LOW_BYTES[np.minimum(left, 8)]
         return np.add.reduceat(chain(left.view(np.uint64), content), offsets_of(pieces)[:-1])
+
+
+def _flags(characters: bytes) -> bytes:
+    """A table that translates these characters to 1 and all others to 0."""
+    return bytes(byte in characters for byte in range(256))

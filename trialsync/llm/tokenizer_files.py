@@ -2,6 +2,8 @@
 
 import json
 import os
+import string
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -30,6 +32,8 @@ _WORD_SPLITTERS = [
 
 _REMEMBERED_BYTES = 32 << 20
 _BYTES_PER_CALL = 1 << 20
+# A word-level tokenizer makes each digit a token, so one can mark the ends of words in a row.
+_MARK = "0"
 
 
 def tokenizer_path(name: str) -> Path:
@@ -63,7 +67,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = is_word_level(json.loads(definition))
+        settings = json.loads(definition)
+        added = "".join(token["content"] for token in settings["added_tokens"])
+        self._by_word = is_word_level(settings) and _MARK not in added
+        self._punctuation = "".join(set(string.punctuation) - set(added)).encode()
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -71,24 +78,33 @@ class TextEncoder:
         """The ids of all texts and the offsets of each. A null text is empty."""
         if not self._by_word:
             return from_lists(self._ask_library(texts.fill_null("")))
-        words = Words.split(texts, keep_case=True)
+        words = Words.split(texts, keep_case=True).cut_before(self._punctuation)
         distinct = words.cells().view(pa.string()).dictionary_encode()
         ids, offsets = from_lists(self._encode_words(distinct.dictionary).take(distinct.indices))
         return ids, offsets[words.bounds]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        # Hashing the few new words and probing with the many known ones is the cheaper way round.
+        # It is cheaper to hash the few words at hand and probe with the many known ones.
         met = np.asarray(pc.index_in(self._words, words).fill_null(-1))
         places = np.full(len(words), -1)
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
-        ids = pa.concat_arrays([self._ids, self._ask_library(new_words)])
+        ids = pa.concat_arrays([self._ids, *self._ask_in_rows(new_words)])
         if ids.nbytes + self._words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
 
+    def _ask_in_rows(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Encode many words as one text, since a call per word costs more than the word."""
+        for rows in text_cuts(words, _BYTES_PER_CALL):
+            row = f" {_MARK} ".join([*np.asarray(words[rows]), ""])
+            ids, _ = from_lists(self._ask_library(pa.array([row])))
+            marks = np.asarray(pc.count_substring(words[rows], _MARK)) + 1
+            ends = np.flatnonzero(ids == ids[-1])[np.cumsum(marks) - 1]
+            yield to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _ask_library(self, texts: pa.Array) -> pa.Array:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         ids = [
