@@ -23,12 +23,13 @@ from trialsync.session import private_session, shuffle_partitions
 from trialsync.storage.workspace import output_folder, stage
 
 _BEGIN, _END = np.uint64(1), np.uint64(2)
+_LARGE_COUNT = 255
 _BLOCK = """
     n_tokens long, train_tokens long, train_docs long, words binary, tokens binary,
     docs array<struct<doc_id: long, train: boolean, n_tokens: long>>
 """
-_QUESTION = "shard long, block long, keys binary, counts binary"
-_ANSWER = "block long, shard long, counts binary, distinct long"
+_QUESTION = "shard long, block long, keys binary, small binary, large binary"
+_ANSWER = "block long, shard long, small binary, large binary, distinct long"
 # Every step ends in a table, so its shuffle files can go as soon as it is done.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -85,8 +86,8 @@ class CountedCorpus:
     """
 
     def __init__(self, docs: DataFrame, order: int, block_bytes: int):
+        folder = output_folder(docs.sparkSession, None)
         spark = private_session(docs.sparkSession, _STEP_SETTINGS)
-        folder = output_folder(spark, None)
         rows = docs.select(F.col("doc_id").cast("long"), valid_text(), "train")
         blocks = rows.mapInArrow(partial(_cut_blocks, block_bytes), _BLOCK)
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
@@ -118,7 +119,7 @@ class CountedCorpus:
         def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block.load(row)
             answers = answers.sort_by([("n", "ascending"), ("shard", "ascending")])
-            totals, _ = from_blobs(answers["counts"], np.int64)
+            totals = _unpack_counts(answers)
             counts = np.empty((order, len(block.hashes)), np.int64)
             for n in range(1, order + 1):
                 keys, which = np.unique(block.ngrams(n), return_inverse=True)
@@ -164,7 +165,7 @@ def _ask(n: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 "shard": shards[offsets[:-1]],
                 "block": pa.repeat(row["block"][0], len(offsets) - 1),
                 "keys": to_blobs(keys, offsets),
-                "counts": to_blobs(counts.astype(np.uint32), offsets),
+                **_pack_counts(counts, offsets),
             }
         )
 
@@ -172,14 +173,29 @@ def _ask(n: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _answer(questions: pa.Table) -> pa.Table:
     keys, offsets = from_blobs(questions["keys"], np.uint64)
     _, which = np.unique(keys, return_inverse=True)
-    totals = np.bincount(which, from_blobs(questions["counts"], np.uint32)[0]).astype(np.int64)
+    totals = np.bincount(which, _unpack_counts(questions)).astype(np.int64)
     distinct = np.zeros(len(questions), np.int64)
     distinct[0] = np.count_nonzero(totals)
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "counts": to_blobs(totals[which], offsets),
+            **_pack_counts(totals[which], offsets),
             "distinct": distinct,
         }
     )
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """A byte per count, and beside them the few counts that need more."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "small": to_blobs(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), offsets),
+        "large": to_blobs(counts[large], np.searchsorted(large, offsets)),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = from_blobs(rows["small"])[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = from_blobs(rows["large"], np.int64)[0]
+    return counts
