@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
@@ -51,10 +51,10 @@ def parse_responses(responses: DataFrame, fields: str) -> DataFrame:
     typed = F.from_json(framed, frame, _STRICT_JSON)
     lenient = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
     parsed = F.when(F.expr("_typed.misfit IS NULL"), F.col("_typed")).otherwise(lenient)
-    is_whole = F.from_json(framed, bare_frame, _STRICT_JSON)[_SEAL][_SEAL] == F.lit([None, True])
-    whole_object = F.when(F.col("_values")[_SEAL] == F.lit([None, True]), F.col("_values")[0]).when(
-        F.when(F.col("_values").isNull(), is_whole),
-        F.expr(_by_levels(r"trim(LEADING ' \t\r\n' FROM body)", StructType.fromDDL(content))),
+    values, bare_values = F.col("_values"), F.from_json(framed, bare_frame, _STRICT_JSON)[_SEAL]
+    by_levels = _by_levels(r"trim(LEADING ' \t\r\n' FROM body)", StructType.fromDDL(content))
+    whole_object = F.when(_is_sealed(values), values[0]).when(
+        values.isNull(), F.when(_is_sealed(bare_values), F.expr(by_levels))
     )
     objects = (
         responses.withColumn("_typed", typed)
@@ -65,6 +65,11 @@ def parse_responses(responses: DataFrame, fields: str) -> DataFrame:
     return classified.drop("_typed", "_values", "_object")
 
 
+def _is_sealed(values: Column) -> Column:
+    """Whether a frame holds one value and then the seal."""
+    return values[_SEAL] == F.lit([None, True])
+
+
 def _by_levels(text: str, kind: DataType) -> str:
     """SQL that reads JSON text as a type, taking the members of each level as text first."""
     if isinstance(kind, ArrayType):
