@@ -57,7 +57,7 @@ def score_documents(
         raise ValueError(f"the order is from 1 to {_MAX_ORDER}")
     marked = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
     corpus = CountedCorpus(marked, order, block_bytes)
-    score = partial(_score, _sizes(corpus), fit_mixture_weights(corpus, order))
+    score = partial(_score, _sizes(corpus), fit_mixture_weights(corpus))
     schema = """
         doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
         base_score double, score double
@@ -69,12 +69,12 @@ def score_documents(
     return docs.sparkSession.read.parquet(folder).withColumn("perplexity", perplexity)
 
 
-def fit_mixture_weights(corpus: CountedCorpus, order: int) -> np.ndarray:
+def fit_mixture_weights(corpus: CountedCorpus) -> np.ndarray:
     """The weight of the uniform estimate and of each order (rows) in each bucket (columns).
 
     A bucket's events are bounded by the grid of rounded estimates, whatever the corpus size.
     """
-    uniform = 1 / (corpus.vocabulary + 1)
+    order, uniform = corpus.order, 1 / (corpus.vocabulary + 1)
 
     def fit(events: pa.Table) -> pa.Table:
         bucket = events["bucket"][0].as_py()

@@ -92,7 +92,7 @@ class CountedCorpus:
         blocks = rows.mapInArrow(partial(_cut_blocks, block_bytes), _BLOCK)
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
         blocks.write.options(**_LARGE_ROWS).parquet(folder)
-        self._order, self._blocks = order, spark.read.schema(blocks.schema).parquet(folder)
+        self.order, self._blocks = order, spark.read.schema(blocks.schema).parquet(folder)
 
         sums = (F.sum(name) for name in ("n_tokens", "train_tokens", "train_docs"))
         sizes = [size or 0 for size in self._blocks.agg(*sums).first()]
@@ -114,7 +114,7 @@ class CountedCorpus:
         self, compute: Callable[[Block, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
         """Apply ``compute(block, counts)``, where ``counts[n - 1]`` are the counts of n-grams."""
-        order = self._order
+        order = self.order
 
         def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block.load(row)
