@@ -54,9 +54,11 @@ class _Versions:
             return self._known
         return {int(marker.split("/")[0][1:]) for marker in self.folder.find("v[0-9]*/_SUCCESS")}
 
-    def _write(self, rows: DataFrame, version: int | None) -> DataFrame:
+    def _begin_write(self, version: int | None) -> int:
         self._known = self._numbers()
-        version = self.next_version() if version is None else version
+        return self.next_version() if version is None else version
+
+    def _write(self, rows: DataFrame, version: int) -> DataFrame:
         location = self._location(version)
         self._known.discard(version)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -77,7 +79,7 @@ class SnapshotTable(_Versions):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store a new copy, which may be computed from the old one, and return it."""
-        return self._write(rows, version)
+        return self._write(rows, self._begin_write(version))
 
 
 class AppendLog(_Versions):
@@ -98,7 +100,7 @@ class AppendLog(_Versions):
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add all of the rows or none, and return them as stored."""
-        version = self.next_version() if version is None else version
+        version = self._begin_write(version)
         previous = max(self.committed(before=version), default=version)
         for span in _spans(version):
             start = previous - previous % span
