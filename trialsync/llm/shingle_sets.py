@@ -110,9 +110,8 @@ class Similarity:
         """
         limits = sketches.values[sketches.offsets[1:] - 1]
         limits[sketches.sizes < self.sketch_size] = np.iinfo(np.int64).max
-        within = np.add.reduceat(
-            sketches.values[:, None] <= limits, sketches.offsets[:-1], dtype=np.int64
-        )
+        each = np.split(sketches.values, sketches.offsets[1:-1])
+        within = np.array([sketch.searchsorted(limits, side="right") for sketch in each])
         shared = sketches.overlaps()
         return shared >= self.least_shared[within + within.T - shared]
 
