@@ -55,7 +55,7 @@ def _writes_itself(job: Callable[..., DataFrame]) -> bool:
 
 def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run a job or a report, and store the rows that it returns in ``<output>/results``."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, skip_result = options.pop("job"), options.pop("skip_result", False)
     job, result_path = jobs[name], f"{options['output']}/results/{name}"
     if not _writes_itself(job):
