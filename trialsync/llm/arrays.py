@@ -97,6 +97,12 @@ def sliding(data: np.ndarray, dtype) -> np.ndarray:
     return np.ndarray(len(data), dtype, padded, strides=(1,))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold on to it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class IntTable:
     """A hash table from non-negative 64-bit keys to integers, for whole arrays of keys at once."""
 

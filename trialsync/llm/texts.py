@@ -10,7 +10,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialsync.llm.arrays import chain, cuts, from_blobs, offsets_of, ranges, sliding, to_blobs
+from trialsync.llm.arrays import (
+    chain,
+    cuts,
+    from_blobs,
+    offsets_of,
+    ranges,
+    release_memory,
+    sliding,
+    to_blobs,
+)
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 20
@@ -40,6 +49,7 @@ def apply_to_text(
         for batch in batches:
             for rows in text_cuts(batch.field(0), slice_bytes):
                 yield pa.record_batch(compute(*batch[rows].flatten())).to_struct_array()
+            release_memory()
 
     return F.arrow_udf(apply, f"struct<{fields}>")(F.struct(valid_text(), *more))
 
