@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame, stored_rows
@@ -81,6 +82,14 @@ def test_odd_vectors_ties_and_fewer_candidates_than_wanted(spark):
     ]
 
 
+@pytest.mark.parametrize("tile_bytes", [16 << 20, 500])
+def test_an_id_with_many_vectors_takes_one_place(spark, tile_bytes):
+    rows = [(0, [1.0, 0.0]), *((1, [10.0 + n, 0.0]) for n in range(40))]
+    table = frame(spark, [*rows, *((n, [float(n), 0.0]) for n in (2, 3, 4))], VECTORS)
+    result = nearest_neighbours(table, table.where("vec_id = 0"), k=3, tile_bytes=tile_bytes)
+    assert tuples(result) == [(0, 1, 1, 49.0), (0, 2, 4, 4.0), (0, 3, 3, 3.0)]
+
+
 def test_no_candidates(spark):
     one, none = frame(spark, [(0, [1.0])], VECTORS), frame(spark, [], VECTORS)
     for vectors, queries in ((none, one), (one, none), (one, one)):

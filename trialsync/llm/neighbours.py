@@ -72,7 +72,7 @@ def nearest_neighbours(
     contenders = vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1)
     vectors = stage(contenders.drop("copy").distinct())
     tables = _plan_tables(vectors, n_tables, tile_bytes)
-    sample = queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries).toArrow()
+    sample = queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_queries).toArrow()
     if tables is None or not len(sample):
         return _ranked(no_rows(vectors.sparkSession, _PAIRS), k)
 
@@ -109,7 +109,9 @@ def _plan_tables(vectors: DataFrame, n_tables: int, tile_bytes: int) -> _Tables
 def _calibrate(vectors: DataFrame, sample: pa.Table, tables: _Tables, k: int, recall: float) -> int:
     """The probes per table with which the sample finds this share of its true neighbours."""
     truth = _ranked(vectors.mapInArrow(partial(_brute_force, sample, tables, k), _PAIRS), k)
-    truth = vectors.join(F.broadcast(truth), "vec_id").toArrow()
+    # One vector stands for each id, so at most k rows per sampled query are collected.
+    truth = vectors.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
+    truth = truth.agg(F.min("embedding").alias("embedding")).toArrow()
     if not len(truth):
         return 1
     neighbours = tables.unit_rows(_matrix(truth["embedding"], tables.dimension))
@@ -151,7 +153,7 @@ def _search(
 
     def tiled(own: str, other: str):
         rows = lookup(sides[own], cells, ["cell"], "inner")
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.col(own)))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         return rows.groupBy("cell", "rows", "queries")
 
@@ -213,7 +215,7 @@ def _brute_force(
 
 
 class _Best:
-    """The best ``k`` rows of each query among those offered.
+    """The best ``k`` ids of each query among the rows offered, each with its best score.
 
     Matrix products pick the contenders. Their last bits depend on the shape of the product, so
     the contenders are then scored again by adding from left to right.
@@ -225,6 +227,9 @@ class _Best:
         self._rows = _matrix(rows["embedding"], dimension)
         self._rounding = 1e-12 * np.abs(self._queries).sum(1) * np.abs(self._rows).max(initial=0)
         self._k = k
+        # Only one row of an id may raise the bar, or its other rows would shut out other ids.
+        self._first_of_id = np.zeros(len(rows), bool)
+        self._first_of_id[np.unique(self._ids, return_index=True)[1]] = True
         self._leading = np.full((len(queries), k), -np.inf)
         self._contenders, self._waiting = [np.empty((2, 0), np.int64)], 0
 
@@ -234,7 +239,8 @@ class _Best:
         for asking in (queries[step] for step in _steps(len(queries), len(rows))):
             scores = self._queries[asking] @ candidates
             others = self._query_ids[asking, None] != self._ids[rows]
-            merged = np.hstack([np.where(others, scores, -np.inf), self._leading[asking]])
+            counted = np.where(others & self._first_of_id[rows], scores, -np.inf)
+            merged = np.hstack([counted, self._leading[asking]])
             self._leading[asking] = leading = np.partition(merged, len(rows))[:, len(rows) :]
             floor = leading[:, 0] - self._rounding[asking]
             query, row = np.nonzero(others & (scores >= floor[:, None]))
@@ -249,11 +255,15 @@ class _Best:
         scores = np.empty(len(query))
         for step in _steps(len(query), self._rows.shape[1]):
             scores[step] = np.cumsum(self._queries[query[step]] * self._rows[row[step]], 1)[:, -1]
-        order = np.lexsort((self._ids[row], -scores, query))
+        ids = self._ids[row]
+        by_id = np.lexsort((-scores, ids, query))
+        best = by_id[run_offsets(query[by_id], ids[by_id])[:-1]]
+        order = best[np.lexsort((ids[best], -scores[best], query[best]))]
         kept = order[ranges(0, np.diff(run_offsets(query[order]))) < self._k]
         self._contenders, self._waiting = [contenders[:, kept]], 0
-        ids = {"query_id": self._query_ids[query[kept]], "vec_id": self._ids[row[kept]]}
-        return pa.table(ids | {"score": scores[kept]})
+        return pa.table(
+            {"query_id": self._query_ids[query[kept]], "vec_id": ids[kept], "score": scores[kept]}
+        )
 
 
 def _steps(rows: int, width: int) -> Iterator[slice]:
