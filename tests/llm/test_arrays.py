@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, words_of
-from trialsync.llm.arrays import IntTable, cuts
+from trialsync.llm.arrays import IntTable, cuts, distinct_pairs
 from trialsync.llm.texts import Words
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
@@ -21,6 +21,13 @@ def test_words_and_their_hashes_agree_with_a_regular_expression(texts):
     assert len(set(zip(found, words.hashes()))) == len(set(found)) == len(set(words.hashes()))
 
 
+@repeatable
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2, 2**31 - 1])] * 2)))
+def test_distinct_pairs_are_a_sorted_set(pairs):
+    first, second = np.array(pairs, np.int32).reshape(-1, 2).T
+    assert list(zip(*distinct_pairs(first, second))) == sorted(set(pairs))
+
+
 def test_the_table_keeps_its_entries_as_it_grows():
     keys = np.random.default_rng(0).permutation(50_000) << 21
     table = IntTable()

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, frame, prose, sql_row
 from tests.support import assert_same_rows, dicts
 from trialsync.llm.decontamination import find_benchmark_passages
 from trialsync.llm.jobs import benchmark_overlap
+from trialsync.llm.texts import Words
+from trialsync.llm.wu_manber import WuManber
 
 ITEMS = "item_id long, text string"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -56,6 +60,16 @@ def test_a_passage_does_not_run_from_one_document_into_the_next(spark):
     assert [row["n_hit"] for row in by_id(result)] == [0, 0, 3]
 
 
+def test_a_prompt_that_many_items_share_names_each_item_once():
+    prompt = " ".join(prose(1, 40))
+    items = Words.split(pa.array([f"{prompt} q{n} {prompt}" for n in range(50)]))
+    starts = np.concatenate([first + np.arange(72) for first in items.bounds[:-1]])
+    matcher, words = WuManber(items, starts, 10), Words.split(pa.array([prompt]))
+    found, origins = matcher.find(words, words.hashes())
+    assert sorted(found) == list(range(31))
+    assert matcher.sources(np.unique(origins))[0].tolist() == list(range(50))
+
+
 def test_clashing_columns_are_replaced_and_odd_rows_stay(spark):
     docs = frame(spark, [(None, "a b"), (1, "c"), (1, "c")], "doc_id long, text string")
     docs = docs.withColumns({name: F.lit("own") for name in ("spans", "N_HIT", "item_id")})

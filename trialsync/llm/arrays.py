@@ -56,6 +56,13 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of numbers from 0 to 2 ** 31 - 1, in ascending order."""
+    pairs = np.sort(first.astype(np.int64) << 32 | second)
+    pairs = pairs[run_offsets(pairs)[:-1]]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows in slices that exceed the limit by at most their last row."""
     bounds = run_offsets(offsets_of(sizes)[:-1] // limit).tolist()

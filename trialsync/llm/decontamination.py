@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialsync.llm.arrays import ranges, run_offsets, to_lists
+from trialsync.llm.arrays import distinct_pairs, ranges, run_offsets, to_lists
 from trialsync.llm.sharing import share
 from trialsync.llm.texts import Words, apply_to_text, keep_where, valid_text
 from trialsync.llm.wu_manber import WuManber
@@ -95,13 +95,13 @@ def _search(index: Broadcast, texts: pa.Array) -> dict:
     hit = np.zeros(len(words), bool)
     text_items = [np.empty((2, 0), np.int64)]
     for matcher in matchers:
-        starts, patterns = matcher.find(words, hashes)
+        starts, origins = matcher.find(words, hashes)
         for at in range(matcher.length):
             hit[starts + at] = True
-        holders, patterns = np.unique([words.text_of(starts), patterns], axis=1)
-        items, counts = matcher.sources(patterns)
+        holders, origins = distinct_pairs(words.text_of(starts), origins)
+        items, counts = matcher.sources(origins)
         text_items.append(np.stack([np.repeat(holders, counts), items]))
-    holders, items = np.unique(np.hstack(text_items), axis=1)
+    holders, items = distinct_pairs(*np.hstack(text_items))
     return {
         "n_words": words.counts(),
         "spans": _spans(words, np.flatnonzero(hit)),

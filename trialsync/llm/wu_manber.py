@@ -7,7 +7,7 @@ characters, and many cursors cross a text side by side, so that each step is an
 import numpy as np
 import pyarrow.compute as pc
 
-from trialsync.llm.arrays import chain, ranges
+from trialsync.llm.arrays import chain, distinct_pairs, from_blobs, ranges, run_offsets, to_blobs
 from trialsync.llm.texts import Words
 
 _WORDS_PER_CURSOR = 64
@@ -16,7 +16,8 @@ _WORDS_PER_CURSOR = 64
 class WuManber:
     """The tables for the patterns of ``length`` words that begin at ``starts`` in ``words``.
 
-    Equal patterns are stored once, with all the texts that they came from.
+    Equal patterns are stored once. A pattern's origin is the set of texts that it came from, and
+    equal origins have one number: a prompt that many texts share is one origin, however long.
     """
 
     def __init__(self, words: Words, starts: np.ndarray, length: int):
@@ -38,11 +39,15 @@ class WuManber:
         repeats = repeats[self._equal(words, starts[repeats], starts[repeats - 1])]
         distinct = np.delete(np.arange(len(keys)), repeats)
         self._keys, self._starts = keys[distinct], starts[distinct]
-        self._sources = words.text_of(starts)
-        self._source_offsets = np.append(distinct, len(keys))
+
+        patterns = np.searchsorted(distinct, np.arange(len(keys)), side="right") - 1
+        patterns, sources = distinct_pairs(patterns, words.text_of(starts))
+        origins = to_blobs(sources, run_offsets(patterns)).dictionary_encode()
+        self._origins = np.asarray(origins.indices)
+        self._sources, self._source_offsets = from_blobs(origins.dictionary, np.int64)
 
     def find(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the pattern of every occurrence that lies within one text."""
+        """The first word and the origin of every occurrence that lies within one text."""
         starts = self._scan(hashes)
         starts = starts[words.text_of(starts) == words.text_of(starts + self.length - 1)]
         keys = self._bucket_keys(hashes, starts)
@@ -50,12 +55,12 @@ class WuManber:
         counts = np.searchsorted(self._keys, keys, side="right") - first
         starts, patterns = np.repeat(starts, counts), ranges(first, counts)
         confirmed = self._equal(words, starts, self._starts[patterns])
-        return starts[confirmed], patterns[confirmed]
+        return starts[confirmed], self._origins[patterns[confirmed]]
 
-    def sources(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The texts that these patterns came from, one pattern after the other, and how many."""
-        first = self._source_offsets[patterns]
-        counts = self._source_offsets[patterns + 1] - first
+    def sources(self, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The texts of these origins, one origin after the other, and how many each has."""
+        first = self._source_offsets[origins]
+        counts = self._source_offsets[origins + 1] - first
         return self._sources[ranges(first, counts)], counts
 
     def _scan(self, hashes: np.ndarray) -> np.ndarray:
