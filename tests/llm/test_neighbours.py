@@ -43,6 +43,12 @@ def test_probes_start_at_home_and_reach_every_bucket_once():
     assert (table.probes(vectors, 30) == probes[:, :30]).all()
 
 
+def test_a_bucket_does_not_depend_on_the_other_rows():
+    table = CrossPolytopeHash(600, 14, seed=1)
+    vectors = np.random.default_rng(0).normal(size=(100, 600))
+    assert table.buckets(vectors).tolist() == [table.buckets(row[None])[0] for row in vectors]
+
+
 def test_few_probes_find_close_vectors():
     chance, table = np.random.default_rng(0), CrossPolytopeHash(32, 12, seed=1)
     vectors = chance.normal(size=(300, 32))

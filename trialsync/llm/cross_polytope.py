@@ -10,6 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 
 _HADAMARD_PASSES = 3
+# A block of this many numbers stays in the processor's cache through all passes.
+_NUMBERS_PER_BLOCK = 1 << 15
 
 
 class CrossPolytopeHash:
@@ -47,20 +49,31 @@ class CrossPolytopeHash:
 
     def _vertices(self, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each part of the hash, the rotated rows' inner products with the signed axes."""
+        step = _NUMBERS_PER_BLOCK // self._width or 1
         for bits, passes in zip(self._part_bits, self._signs):
-            columns = np.zeros((self._width, len(vectors)))
-            columns[: vectors.shape[1]] = vectors.T
-            for signs in passes:
-                columns = hadamard(columns * signs)
-            axes = columns[: 1 << (bits - 1)].T
-            yield bits, np.hstack([axes, -axes])
+            closeness = np.empty((len(vectors), 1 << bits))
+            for start in range(0, len(vectors), step):
+                axes = self._rotate(vectors[start : start + step], passes)[:, : 1 << (bits - 1)]
+                closeness[start : start + step] = np.hstack([axes, -axes])
+            yield bits, closeness
+
+    def _rotate(self, vectors: np.ndarray, passes: np.ndarray) -> np.ndarray:
+        columns = np.zeros((self._width, len(vectors)))
+        columns[: vectors.shape[1]] = vectors.T
+        for signs in passes:
+            columns = hadamard(columns * signs)
+        return columns.T
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal fast Walsh-Hadamard transform of columns whose length is a power of two."""
     size, count = columns.shape
     result = np.ascontiguousarray(columns / np.sqrt(size))
+    spare = np.empty_like(result)
     for level in range(size.bit_length() - 1):
-        halves = result.reshape(size >> (level + 1), 2, count << level)
-        halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
+        shape = (size >> (level + 1), 2, count << level)
+        halves, mixed = result.reshape(shape), spare.reshape(shape)
+        np.add(halves[:, 0], halves[:, 1], out=mixed[:, 0])
+        np.subtract(halves[:, 0], halves[:, 1], out=mixed[:, 1])
+        result, spare = spare, result
     return result
