@@ -7,12 +7,15 @@ Tokenizers are named by absolute path, or by their name in the folder ``TOKENIZE
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialsync.llm.chat_format import format_conversations
+from trialsync.llm.collocations import mine_collocations
 from trialsync.llm.decontamination import find_benchmark_passages
 from trialsync.llm.language_id import fit_language_classifier, identify_languages
 from trialsync.llm.language_model import score_documents
 from trialsync.llm.near_duplicates import group_near_duplicates
 from trialsync.llm.neighbours import nearest_neighbours
 from trialsync.llm.pieces import encode_pieces
+from trialsync.llm.spelling_variants import group_spelling_variants
 from trialsync.llm.tables import read_corpus_table, use_all_cores
 from trialsync.llm.token_counts import count_tokens
 from trialsync.llm.token_files import read_token_files, write_token_files
@@ -139,6 +142,28 @@ def warc_export(spark: SparkSession, source: str, output: str | None = None) ->
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def phrase_collocations(
+    spark: SparkSession, source: str, *, min_count: int = 100, max_words: int = 5, top: int = 2000
+) -> DataFrame:
+    """Rank the phrases of each language whose words belong together most strongly."""
+    docs = read_corpus_table(spark, source, "documents").select("doc_id", "lang", "text")
+    return mine_collocations(use_all_cores(docs), min_count=min_count, max_words=max_words, top=top)
+
+
+def spelling_variants(
+    spark: SparkSession, source: str, *, min_length: int = 6, min_count: int = 5, ratio: int = 5
+) -> DataFrame:
+    """Group the words of all documents under much commoner spellings that are one edit away."""
+    docs = _documents(spark, source)
+    return group_spelling_variants(docs, min_length=min_length, min_count=min_count, ratio=ratio)
+
+
+def formatted_chats(spark: SparkSession, source: str, *, turns_per_part: int = 1024) -> DataFrame:
+    """Check the order of each conversation's turns, and format it as segments with loss flags."""
+    turns = read_corpus_table(spark, source, "conversations")
+    return format_conversations(turns, turns_per_part=turns_per_part)
+
+
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return use_all_cores(read_corpus_table(spark, source, "documents").select("doc_id", "text"))
 
@@ -160,5 +185,8 @@ JOBS = {
         sampled_piece_ids,
         url_verdicts,
         warc_export,
+        phrase_collocations,
+        spelling_variants,
+        formatted_chats,
     )
 }

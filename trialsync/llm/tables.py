@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One of ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of documents, benchmark, labels, pages, embeddings and conversations."""
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
