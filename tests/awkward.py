@@ -26,6 +26,7 @@ NEVER_NULL = {
     "create_calls": {"call_id", "call_kind", "called_at", "file_id", "study_master_name"},
     "api_pages": {"connector_id", "extract_id", "feed", "fetched_at", "page_id", "page_path"},
     "sync_log": {"connector_id", "line_id"},
+    "import_calls": {"batch_no", "call_id", "called_at", "upload_id"},
 }
 
 HOT_KEYS = {

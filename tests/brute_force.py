@@ -450,3 +450,82 @@ def sync_duration_model(source):
     fitted = design @ np.linalg.lstsq(design, [run["duration_ms"] for run in runs])[0]
     runs = pick(runs, "start_line_id", "duration_ms", "rows_saved", "store_failures")
     return [{**run, "expected_ms": value} for run, value in zip(runs, fitted.tolist())]
+
+
+def template_validate_stored(source):
+    return template_validate(source)
+
+
+def document(response):
+    """The body as a dict if it is one whole JSON object; else None."""
+    try:
+        parsed = json.loads(response["body"], parse_constant=int)
+    except (TypeError, ValueError):
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def landed_extracts(source):
+    """Each extract's pages in landing order, with ``good``, ``link`` and ``records`` added."""
+    extracts = defaultdict(list)
+    for page in sorted(source.rows("api_pages"), key=itemgetter("page_id")):
+        body = document(page)
+        good = page["http_status"] == 200 and body is not None and "errors" not in body
+        body = body if good else {}
+        details = body.get("responseDetails")
+        link = details.get("next_page") if isinstance(details, dict) else None
+        arrays = [body[key] for key in ("data", "users") if isinstance(body.get(key), list)]
+        key = page["connector_id"], page["feed"], page["extract_id"]
+        extracts[key].append({**page, "good": good, "link": link, "records": [*arrays, []][0]})
+    return extracts
+
+
+def is_complete(pages):
+    announced = {"/query", *(page["link"] for page in pages if page["link"])}
+    return all(page["good"] for page in pages) and announced <= {p["page_path"] for p in pages}
+
+
+def complete_records(source):
+    """(page, record_no, record) for each object in a complete extract."""
+    return [
+        (page, record_no, record)
+        for pages in filter(is_complete, landed_extracts(source).values())
+        for page in pages
+        for record_no, record in enumerate(page["records"], start=1)
+        if isinstance(record, dict)
+    ]
+
+
+def stream_extract_release(source):
+    result = []
+    for (connector_id, feed, extract_id), pages in landed_extracts(source).items():
+        prefixes = (pages[:size] for size in range(1, len(pages) + 1))
+        released = next(filter(is_complete, prefixes), [])
+        state = "OPEN" if all(page["good"] for page in pages) else "FAILED"
+        result.append(
+            {
+                "connector_id": connector_id,
+                "feed": feed,
+                "extract_id": extract_id,
+                "extract_state": (
+                    "RELEASED" if is_complete(pages) else "WITHDRAWN" if released else state
+                ),
+                "release_page_id": released[-1]["page_id"] if released else None,
+                "released_records": sum(len(page["records"]) for page in released),
+                "later_pages": len(pages) - len(released) if released else 0,
+            }
+        )
+    return result
+
+
+def import_waves(source, size):
+    result, last_of_pair = [], {}
+    for batch in sorted(payload_batches(source, size), key=itemgetter("first_row_id")):
+        users = json.loads(batch["payload"])["users"]
+        pairs = set(filter(all, ((trim(user["User Name"]), trim(user["Study"])) for user in users)))
+        before = {last_of_pair[pair] for pair in pairs if pair in last_of_pair}
+        wave = 1 + max((result[index]["wave"] for index in before), default=0)
+        last_of_pair |= dict.fromkeys(pairs, len(result))
+        (shown,) = pick([batch], "upload_id", "batch_no", "user_count", "first_row_id")
+        result.append({**shown, "predecessor_count": len(before), "wave": wave})
+    return result

@@ -12,12 +12,13 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trialsync.session import GROUP_ROWS_SETTING
+from trialsync.session import CSV_RANGE_SETTING, GROUP_ROWS_SETTING
 from trialsync.sources.schemas import TABLES
 
 # Settings under which small tables take the paths of large ones, in a zone with daylight saving.
 AS_IF_LARGE = {
     GROUP_ROWS_SETTING: "8",
+    CSV_RANGE_SETTING: "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
 }

@@ -19,6 +19,7 @@ STREAMED_TABLES = {
     "stream_template_gate": "import_rows",
     "stream_create_verify_match": "create_calls",
     "stream_page_health": "api_pages",
+    "stream_extract_release": "api_pages",
 }
 
 

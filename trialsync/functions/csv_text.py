@@ -42,9 +42,14 @@ def split_records(content: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
 
 
-def ends_inside_quotes(record: Column) -> Column:
-    """Whether a record has a quoted field that never closes."""
-    return ~record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a record, or a text of several, has a quoted field that never closes."""
+    return ~text.rlike(rf"\A\uFEFF?+{_CLOSED_FIELD}(?:(?:,|\r?\n){_CLOSED_FIELD})*+\z")
+
+
+def field_count(record: Column) -> Column:
+    """The number of fields in a record."""
+    return F.array_size(split_fields(record))
 
 
 def split_fields(record: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trialsync.storage.sync_state import Run, SyncState
@@ -20,17 +20,52 @@ def sync_increment(
     write them itself in place of an ``export``. The watermark moves last: a stop before that
     repeats the run and loses nothing. An empty increment exports nothing and keeps the watermark.
     """
+
+    def work(run: Run) -> tuple[DataFrame, dict]:
+        rows = select(run)
+        figures = rows.agg(*_figures()).first().asDict()
+        if export and figures["rows"]:
+            export(rows, run)
+        return rows, figures
+
+    return _recorded(state, work)
+
+
+def sync_in_one_scan(
+    state: SyncState,
+    select: Callable[[Run], DataFrame],
+    export: Callable[[DataFrame, Run, Callable[[], bool]], None],
+) -> tuple[DataFrame, Run]:
+    """Like :func:`sync_increment`, with the run's figures observed on the rows as they are written.
+
+    The source is read once, and one that changes during the run cannot move the watermark past a
+    row that was not exported. ``export`` must write the rows in its first action. It may then ask
+    its third argument whether there were any, and must publish nothing if not.
+    """
+
+    def work(run: Run) -> tuple[DataFrame, dict]:
+        rows, written = select(run), Observation()
+        export(rows.observe(written, *_figures()), run, lambda: written.get["rows"] > 0)
+        return rows, written.get
+
+    return _recorded(state, work)
+
+
+def _figures() -> list[Column]:
+    return [F.count("*").alias("rows"), F.max("modified_date__v").alias("newest")]
+
+
+def _recorded(
+    state: SyncState, work: Callable[[Run], tuple[DataFrame, dict]]
+) -> tuple[DataFrame, Run]:
     run = state.begin()
     try:
-        rows = select(run)
-        row_count, newest = rows.agg(F.count("*"), F.max("modified_date__v")).first()
-        if row_count == 0:
+        rows, figures = work(run)
+        if not figures["rows"]:
             return rows, state.finish(run, "EMPTY")
-        if export:
-            export(rows, run)
-        newest = max(newest, run.watermark_before)
+        newest = max(figures["newest"], run.watermark_before)
         state.store_watermark(run, newest)
     except Exception as error:
         state.finish(run, "FAILED", detail=f"{type(error).__name__}: {error}")
         raise
-    return rows, state.finish(run, "COMPLETED", rows_saved=row_count, watermark_after=newest)
+    return rows, state.finish(run, "COMPLETED", rows_saved=figures["rows"], watermark_after=newest)

@@ -1,11 +1,17 @@
 """The many-to-one join that all jobs use where one key may hold much of the input."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """The name, behind as many underscores as set it apart from the taken ones in any case."""
+    taken = {name.lower() for name in taken}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -17,6 +23,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     relies on the join's partitioning. A table just grouped by the key breaks the first condition,
     a later grouping by it the second. Joining on the key's hash as well satisfies both.
     """
-    key_hash = F.xxhash64(*on).alias(_KEY_HASH)
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [_KEY_HASH, *on], how)
-    return joined.drop(_KEY_HASH)
+    name = unused_name("_key_hash", rows.columns + table.columns)
+    key_hash = F.xxhash64(*on).alias(name)
+    return rows.select("*", key_hash).join(table.select("*", key_hash), [name, *on], how).drop(name)

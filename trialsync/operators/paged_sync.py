@@ -18,6 +18,8 @@ from trialsync.storage.files import write_table
 from trialsync.storage.versioned import SnapshotTable
 from trialsync.storage.workspace import materialize
 
+_WATERMARKS = "connector_id bigint, feed string, watermark string"
+
 
 def sync_pages(
     pages: DataFrame,
@@ -51,12 +53,15 @@ def sync_pages(
 
 def stored_watermarks(spark: SparkSession, path: str) -> DataFrame:
     """The ``watermark`` of each connector and feed that has one."""
-    return SnapshotTable(spark, path).read("connector_id bigint, feed string, watermark string")
+    return SnapshotTable(spark, path).read(_WATERMARKS)
 
 
 def advance_watermarks(rows: DataFrame, column: str, path: str) -> None:
     """Raise the stored watermark of each connector and feed to the column's greatest value."""
-    spark, feed = rows.sparkSession, ("connector_id", "feed")
-    marks = stored_watermarks(spark, path).union(rows.select(*feed, column).dropna())
-    greatest = marks.groupBy(*feed).agg(F.max("watermark").alias("watermark"))
-    SnapshotTable(spark, path).replace(greatest)
+    feed = ("connector_id", "feed")
+
+    def raised(stored: DataFrame) -> DataFrame:
+        marks = stored.union(rows.select(*feed, column).dropna())
+        return marks.groupBy(*feed).agg(F.max("watermark").alias("watermark"))
+
+    SnapshotTable(rows.sparkSession, path).update(raised, _WATERMARKS)

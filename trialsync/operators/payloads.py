@@ -1,12 +1,15 @@
 """Cutting template rows into bulk-import request bodies of bounded size."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from trialsync import rules
 from trialsync.functions.template import under_headers
 from trialsync.operators.running import GroupOrder, running_sum
-from trialsync.storage.files import csv_line
+from trialsync.storage.files import csv_line, no_rows, text_schema
 
 
 def number_batches(
@@ -42,8 +45,28 @@ def json_body(order: str) -> Column:
 
 def csv_body(order: str) -> Column:
     """An aggregate: a batch as the text of a template file."""
+    return template_text(_users(order))
+
+
+def template_text(users: Column) -> Column:
+    """An array of users as the text of a template file."""
     header = F.lit(",".join(rules.TEMPLATE_HEADERS))
-    return F.concat_ws("\n", header, F.transform(_users(order), csv_line), F.lit(""))
+    return F.concat_ws("\n", header, F.transform(users, csv_line), F.lit(""))
+
+
+def payload_users(payload: str) -> Column:
+    """The users in a JSON body, with their cells under the template's headers."""
+    user = text_schema(rules.TEMPLATE_HEADERS)
+    return F.from_json(payload, StructType().add("users", ArrayType(user)))["users"]
+
+
+def read_payloads(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The lines below the folders as ``request``, each with the ``run_no`` in its path, or 0."""
+    if not folders:
+        return no_rows(spark, "request string, run_no int")
+    run_no = F.regexp_extract("_metadata.file_path", r"/run_no=(\d+)/[^/]+$", 1).try_cast("int")
+    lines = spark.read.text(list(folders), recursiveFileLookup=True)
+    return lines.select(F.col("value").alias("request"), F.zeroifnull(run_no).alias("run_no"))
 
 
 def _users(order: str) -> Column:

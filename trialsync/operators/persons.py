@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsync import rules
+from trialsync.functions.times import strict_date
 from trialsync.operators.joins import lookup
 from trialsync.operators.rows import latest
 from trialsync.sources.tables import read_table
@@ -46,6 +48,12 @@ def import_fields(keep_country: bool = False) -> list[str]:
     ]
 
 
+def has_ended(as_of: str) -> Column:
+    """Whether an assignment is inactive, or has a valid end date before the day ``as_of``."""
+    expired = strict_date(F.col("end_date__clin")) < date.fromisoformat(as_of)
+    return ((F.col("state__v") == rules.INACTIVE_STATE) | expired).eqNullSafe(True)
+
+
 def current_assignments(changes: DataFrame, *columns: str) -> DataFrame:
     """``id`` and the given columns of each assignment's newest version, whenever it landed."""
     versions = changes.select("id", "change_id", *columns)

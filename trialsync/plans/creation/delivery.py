@@ -1,21 +1,21 @@
 """Sending creation requests and user imports to CDMS."""
 
 import math
-import time
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trialsync import rules
-from trialsync.functions.times import utc_now
+from trialsync.operators.dependencies import plan_waves
 from trialsync.operators.joins import lookup
-from trialsync.operators.remote_calls import check_connections, map_calls, wave_row_id
-from trialsync.plans.creation.outbox import CALL, ENDPOINTS, Outbox
+from trialsync.operators.remote_calls import map_calls, wave_row_id
+from trialsync.plans.creation.outbox import CALL, ENDPOINTS, GRANTEE, Outbox
 from trialsync.plans.creation.requests import read_requests
-from trialsync.sources.remote import Client, HttpClient, Response
+from trialsync.plans.creation.sending import SUBJECTS_AT_ONCE, UNANSWERED, Pace, send_calls
+from trialsync.sources.calls import parse_calls
+from trialsync.sources.remote import Client, HttpClient
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
 from trialsync.storage.versioned import AppendLog
@@ -23,56 +23,117 @@ from trialsync.storage.workspace import stage
 
 _ANSWER_SCHEMA = """
     call_kind string, subject string, source_id bigint, study_master_name string,
-    http_status int, body string, called_at timestamp_ntz, outcome string
+    http_status int, body string, called_at timestamp_ntz, outcome string, settled boolean,
+    batch_no int, position string, wave int
 """
 _LOG_SCHEMA = f"{_ANSWER_SCHEMA}, call_id bigint"
-_SETTLED = ("DELIVERED", "REFUSED")
 
+# The calls of a wave are dealt into this many lots, of which a commit takes a range.
+_LOTS = 1 << 30
 
-@dataclass(frozen=True)
-class Pace:
-    """How hard CDMS may be pressed, over all connections together."""
 
-    calls_per_second: float = 1.0
-    connections: int = 4
-    verify_after_seconds: float = 3.0
-    wave_seconds: float = 900.0
-
-    def __post_init__(self):
-        check_connections(self.connections)
-        if self.calls_per_second <= 0 or self.wave_seconds <= 0:
-            raise ValueError("calls_per_second and wave_seconds must be positive")
+def schedule(imports: DataFrame) -> DataFrame:
+    """Add each import's ``wave``, and its ``predecessors``: those that must be settled first."""
+    waves = plan_waves(imports.select("position", F.inline("grants")), GRANTEE)
+    return stage(imports.drop("grants").join(waves, "position", "left").fillna({"wave": 1}))
 
 
 class Delivery:
-    """The ``outbox`` in an output folder, and the log ``calls`` of all answers to it."""
+    """The ``outbox`` in an output folder, and the log ``calls`` of all answers to it.
+
+    A call is settled by a clear answer. With ``repeat_doubtful``, one that met a busy server, a
+    network fault or a broken answer is made again by the next run, and the imports behind it wait.
+    Without, any answer settles a creation or an import, and only lookups are repeated.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, endpoints: Mapping[str, str] = ENDPOINTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        endpoints: Mapping[str, str] = ENDPOINTS,
+        repeat_doubtful: bool = True,
+    ):
         if spark.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("turn spark.speculation off: it would send requests twice")
+        self.output = output
         self.outbox = Outbox(spark, f"{output}/outbox", endpoints)
         self._log = AppendLog(spark, f"{output}/calls")
-        self._output = output
+        self._repeat_doubtful = repeat_doubtful
 
     def answers(self) -> DataFrame:
-        """Every attempt at a call; a greater ``call_id`` is later."""
+        """Every attempt at a call; of calls that depend on each other, the greater id is later."""
         return self._log.read(_LOG_SCHEMA)
 
+    def pending(self, calls: DataFrame | None = None) -> DataFrame:
+        """Those of the calls, by default of all, that are not settled."""
+        calls = self.outbox.calls() if calls is None else calls
+        return calls.join(self.answers().where("settled"), CALL, "left_anti")
+
     def send(self, connect: Callable[[], Client], pace: Pace) -> None:
-        """Make the calls that are not settled: studies first, then the users of settled studies.
+        """Make the calls that are not settled: studies first, then the users of verified studies.
+
+        Answers are committed after about ``wave_seconds`` at the latest. The run stops where a
+        session is refused, and leaves that call pending. A lost executor repeats its calls since
+        the last commit, in the same order and under the same idempotency keys.
+        """
+        if self.send_studies(connect, pace):
+            self.send_imports(connect, pace)
+
+    def send_studies(self, connect: Callable[[], Client], pace: Pace) -> bool:
+        """Create and look up the pending studies. Returns whether the session lasted."""
+        unordered = {"wave": F.lit(1), "predecessors": F.lit(None).cast("array<string>")}
+        calls = self.pending().where("call_kind != 'import'").withColumns(unordered)
+        return self._send(calls, connect, pace)
+
+    def send_imports(
+        self,
+        connect: Callable[[], Client],
+        pace: Pace,
+        plan: DataFrame | None = None,
+        studies: DataFrame | None = None,
+    ) -> bool:
+        """Send the pending imports in order, but none for a study that is not verified.
+
+        A caller that has the :func:`schedule` or the :meth:`studies` already may pass them in.
+        """
+        calls = self.pending(plan).where("call_kind = 'import'")
+        calls = schedule(calls) if plan is None else calls
+        studies = self.studies() if studies is None else studies
+        unverified = studies.where("outcome != 'VERIFIED'").select("study_master_name")
+        needs = calls.select("subject", F.explode("studies").alias("study_master_name"))
+        held = lookup(needs, unverified, unverified.columns, "left_semi")
+        return self._send(calls.join(held, "subject", "left_anti"), connect, pace)
+
+    def studies(self) -> DataFrame:
+        """Each recorded study with its request's origin, and its ``outcome`` by the last answers.
 
-        Calls go out in waves of about ``wave_seconds``, and each wave's answers are committed. The
-        run stops after a wave in which a session was refused, and leaves that call pending. A lost
-        executor repeats its share of one wave at most, under the same idempotency keys.
+        It is PENDING until the creation is settled and the lookup answered, then VERIFIED if the
+        lookup found it, whatever became of the creation. Else the outcome is the failure's reason.
         """
-        is_import = F.col("call_kind") == "import"
-        if self._send_waves(self._pending().where(~is_import), connect, pace):
-            pending = self._pending()
-            awaited = pending.where("call_kind = 'create'").select("study_master_name")
-            needs = pending.select("subject", F.explode("studies").alias("study_master_name"))
-            held = lookup(needs, awaited, awaited.columns, "left_semi")
-            ready = pending.where(is_import).join(held, "subject", "left_anti")
-            self._send_waves(ready, connect, pace)
+        name, is_lookup = "study_master_name", F.col("call_kind") == "verify"
+        answered = (F.col("call_kind") != "import") & ~F.col("outcome").isin(*UNANSWERED)
+
+        def last(value: Column, of: Column) -> Column:
+            return F.max_by(value, F.when(of, F.col("call_id")))
+
+        found = last(F.col("match_count") > 0, is_lookup)
+        accepted = last(F.col("http_status").eqNullSafe(200), ~is_lookup & F.col("settled"))
+        outcome = (
+            F.when(found.isNull() | accepted.isNull(), "PENDING")
+            .when(found, "VERIFIED")
+            .when(accepted, rules.CREATED_NOT_FOUND)
+            .otherwise(rules.REQUEST_FAILED)
+        )
+        answers = parse_calls(self.answers().where(answered))
+        requests = self.outbox.calls().where("call_kind = 'create'")
+        outcomes = answers.groupBy(name).agg(outcome.alias("outcome"))
+        return requests.join(outcomes, name, "left").select(
+            name,
+            F.col("source_id").alias("file_id"),
+            F.col("item_no").alias("row_no"),
+            F.get_json_object("request", "$.external_id").alias("external_id"),
+            F.coalesce("outcome", F.lit("PENDING")).alias("outcome"),
+        )
 
     def status(self) -> DataFrame:
         """Each call of the outbox with its attempts and last answer; WAITING if it was not made."""
@@ -86,66 +147,71 @@ class Delivery:
         )
 
     def publish(self) -> None:
-        """Replace ``create_calls.parquet``, so that the output can serve as a source."""
-        study_calls = self.answers().where(F.col("call_kind") != "import")
-        study_calls = study_calls.withColumnRenamed("source_id", "file_id")
-        write_table(study_calls, f"{self._output}/create_calls.parquet")
-
-    def _pending(self) -> DataFrame:
-        settled = self.answers().where(F.col("outcome").isin(*_SETTLED))
-        return self.outbox.calls().join(settled, CALL, "left_anti")
-
-    def _send_waves(self, calls: DataFrame, connect: Callable[[], Client], pace: Pace) -> bool:
-        """Returns whether the session lasted."""
-        n_waves = math.ceil(calls.count() / max(pace.calls_per_second * pace.wave_seconds, 1))
-        calls = calls.drop("row_ids", "studies")
-        calls = calls.withColumn("wave", F.pmod(F.xxhash64("subject"), F.lit(n_waves or 1)))
-        if n_waves > 1:
-            calls = stage(calls.repartition("wave"), partition_by=["wave"])
-        for version, wave in enumerate(range(n_waves), self._log.next_version()):
+        """Replace ``create_calls`` and ``import_calls``, as a source for reconciliation."""
+        made = self.answers().where("outcome != 'NOT_SENT'")
+        study_calls = made.where("call_kind != 'import'").withColumnRenamed("source_id", "file_id")
+        write_table(study_calls, f"{self.output}/create_calls.parquet")
+        import_calls = made.dropna(subset="batch_no").withColumnRenamed("source_id", "upload_id")
+        write_table(import_calls, f"{self.output}/import_calls.parquet")
+
+    def _send(self, calls: DataFrame, connect: Callable[[], Client], pace: Pace) -> bool:
+        lot = F.pmod(F.xxhash64("subject"), F.lit(_LOTS))
+        calls = calls.drop("row_ids", "studies", "grants").withColumn("lot", lot)
+        # Sorted, so that each commit reads only the row groups of its own calls.
+        calls = stage(calls.sortWithinPartitions("wave", "lot"))
+        sizes = calls.groupBy("wave").count().orderBy("wave").toLocalIterator()
+        for share, n_tasks in _commits(sizes, pace):
+            version, seen = self._log.next_version(), Observation()
             lanes = (
-                calls.where(F.col("wave") == wave)
-                .repartition(pace.connections, "subject")
-                .sortWithinPartitions("source_id", "item_no", "subject", "call_kind")
+                self._with_awaited(calls.where(share))
+                .repartition(n_tasks, "subject")
+                .sortWithinPartitions("wave", "position", "source_id", "item_no", *CALL[::-1])
             )
-            answers = map_calls(lanes, partial(_send, connect, pace), _ANSWER_SCHEMA)
-            answers = self._log.append(answers.withColumn("call_id", wave_row_id(version)), version)
-            if not answers.where(F.col("outcome") == "SESSION_EXPIRED").isEmpty():
+            per_task = pace.connections // n_tasks
+            work = partial(send_calls, connect, pace, per_task, self._repeat_doubtful)
+            answers = (
+                map_calls(lanes, work, _ANSWER_SCHEMA)
+                .withColumn("call_id", wave_row_id(version))
+                .observe(seen, F.count_if(F.col("outcome") == "SESSION_EXPIRED").alias("expired"))
+            )
+            self._log.append(answers, version)
+            if seen.get["expired"]:
                 return False
         return True
 
+    def _with_awaited(self, calls: DataFrame) -> DataFrame:
+        """Add the predecessors that no committed answer has settled."""
+        awaited = (
+            calls.select("subject", F.explode("predecessors").alias("position"))
+            .join(self.answers().where("settled AND position IS NOT NULL"), "position", "left_anti")
+            .groupBy("subject")
+            .agg(F.collect_list("position").alias("awaited"))
+        )
+        return calls.drop("predecessors").join(awaited, "subject", "left")
+
 
-def _outcome(response: Response) -> str:
-    if response.session_expired():
-        return "SESSION_EXPIRED"
-    if response.status is None or response.status in (408, 429) or response.status >= 500:
-        return "RETRY"
-    accepted = response.status == 200 and "errors" not in response.document()
-    return "DELIVERED" if accepted else "REFUSED"
-
-
-def _send(connect: Callable[[], Client], pace: Pace, calls: Iterator[dict]) -> Iterator[dict]:
-    """Work off one connection's calls, up to the first that finds the session expired."""
-    client, interval, to_retry = connect(), pace.connections / pace.calls_per_second, None
-    last_call = time.monotonic()
-    for call in calls:
-        pause = last_call + interval - time.monotonic()
-        if call["call_kind"] == "verify":
-            if call["subject"] == to_retry:
-                continue
-            pause = max(pause, pace.verify_after_seconds)
-        if pause > 0:
-            time.sleep(pause)
-        last_call = time.monotonic()
-        key = "-".join(call[name] for name in CALL)
-        headers = {"Content-Type": call["content_type"], "Idempotency-Key": key}
-        response = client.call(call["path"], call["request"], headers)
-        outcome = _outcome(response)
-        answer = {"http_status": response.status, "body": response.body, "outcome": outcome}
-        yield {**call, **answer, "called_at": utc_now()}
-        if outcome == "SESSION_EXPIRED":
-            return
-        to_retry = call["subject"] if outcome == "RETRY" else None
+def _commits(sizes: Iterable[tuple[int, int]], pace: Pace) -> Iterator[tuple[Column, int]]:
+    """The calls of each commit in turn, and the number of tasks that share the connections.
+
+    A wide wave takes one or more commits, with a task for each connection. The narrow waves of a
+    long chain would each cost a Spark job, so consecutive ones go to one task with all connections.
+    """
+    wave, limit = F.col("wave"), pace.calls_per_commit()
+    first_narrow, gathered = None, 0
+    for number, size in sizes:
+        is_wide = size > min(SUBJECTS_AT_ONCE, limit)
+        if gathered and (is_wide or gathered + size > limit):
+            yield wave.between(first_narrow, number - 1), 1
+            gathered = 0
+        if is_wide:
+            lots = math.ceil(_LOTS / math.ceil(size / limit))
+            for first in range(0, _LOTS, lots):
+                share = (wave == number) & F.col("lot").between(first, first + lots - 1)
+                yield share, pace.connections
+        else:
+            first_narrow, gathered = first_narrow if gathered else number, gathered + size
+    if gathered:
+        yield wave >= first_narrow, 1
 
 
 def deliver_source(

@@ -2,6 +2,9 @@
 
 A recorded call never changes. If it has to be repeated, it goes out with the same content under the
 same idempotency key, and what arrives later goes into calls of its own.
+
+CDMS adds up the sites of a user's imports to a study, but takes role and access from the last one.
+So each import has a ``position`` in the order of all, and lists the ``grants`` that it makes.
 """
 
 from collections.abc import Mapping
@@ -10,9 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsync import rules
+from trialsync.functions.sort_keys import number_key
 from trialsync.functions.text import tidy
 from trialsync.operators.joins import lookup
-from trialsync.operators.payloads import csv_body, json_body, number_batches
+from trialsync.operators.payloads import (
+    csv_body,
+    json_body,
+    number_batches,
+    payload_users,
+    template_text,
+)
+from trialsync.operators.rows import compute_once, latest
 from trialsync.plans.creation.reconcile import mark_registered
 from trialsync.plans.creation.requests import request_body
 from trialsync.plans.templates.validate import file_order
@@ -29,8 +40,12 @@ CALL = ["call_kind", "subject"]
 # ``source_id`` and ``item_no`` are the list and record, or the upload and first row, if any.
 _SCHEMA = """
     call_kind string, subject string, source_id bigint, item_no bigint, study_master_name string,
-    path string, content_type string, request string, row_ids array<bigint>, studies array<string>
+    path string, content_type string, request string, row_ids array<bigint>, studies array<string>,
+    batch_no int, position string, grants array<struct<
+        user_name: string, study: string, row_id: bigint, study_role: string, study_access: string>>
 """
+GRANTEE = ["user_name", "study"]
+_REPLACED = ["study_role", "study_access"]
 _JSON, _CSV = "application/json", "text/csv"
 
 
@@ -82,7 +97,8 @@ class Outbox:
     ) -> None:
         """Record imports for the template rows that are in none yet, in batches per upload."""
         recorded = self.calls().select(F.explode("row_ids").alias("row_id"))
-        new = rows.join(recorded, "row_id", "left_anti")
+        new = self._yielding_to_newer(rows.join(recorded, "row_id", "left_anti"))
+        grant = _grant(*map(F.col, [*GRANTEE, "row_id", *_REPLACED]))
         batches = (
             number_batches(new, file_order(rows), batch_size)
             .groupBy(F.col("upload_id").alias("source_id"), "batch_no")
@@ -90,19 +106,47 @@ class Outbox:
                 F.min("row_id").alias("item_no"),
                 F.sort_array(F.collect_list("row_id")).alias("row_ids"),
                 F.collect_set(tidy("study")).alias("studies"),
+                F.collect_list(grant).alias("grants"),
                 (csv_body if as_csv else json_body)("row_id").alias("request"),
             )
+            .withColumn("position", number_key("item_no"))
         )
         content = F.concat(F.to_json("row_ids"), "request")
-        self._add_imports(batches.drop("batch_no"), content, _CSV if as_csv else _JSON)
+        self._add_imports(batches, content, _CSV if as_csv else _JSON)
+
+    def add_payloads(self, payloads: DataFrame, as_csv: bool = False) -> None:
+        """Record an import for each new JSON ``request``; a greater ``run_no`` is sent later."""
+        content, users = F.concat(number_key("run_no"), "payload"), F.col("users")
+        known = payloads.select(F.col("request").alias("payload"), "run_no")
+        known = known.withColumn("subject", F.sha2(content, 256))
+        new = known.join(self.calls(), "subject", "left_anti").dropDuplicates(["subject"])
+
+        def grant(user: Column) -> Column:
+            cells = [user[rules.TEMPLATE_COLUMNS[name]] for name in GRANTEE + _REPLACED]
+            return _grant(*cells[:2], F.lit(None).cast("bigint"), *cells[2:])
+
+        imports = compute_once(new, users=payload_users("payload")).withColumns(
+            {
+                "request": template_text(users) if as_csv else F.col("payload"),
+                "studies": F.array_distinct(F.transform(users["Study"], tidy)),
+                "grants": F.array_compact(F.transform(users, grant)),
+                "position": F.concat(F.lit("run "), number_key("run_no"), "subject"),
+            }
+        )
+        self._add_imports(imports, content, _CSV if as_csv else _JSON)
+
+    def _yielding_to_newer(self, rows: DataFrame) -> DataFrame:
+        """Give a row that was held or came late the role and access of a newer, recorded one.
 
-    def add_payloads(self, payloads: DataFrame) -> None:
-        """Record an import for each new JSON body in a frame of one column."""
-        users = F.from_json("request", "users array<struct<Study: string>>")["users"]
-        studies = F.array_distinct(F.transform(users["Study"], tidy))
-        new = payloads.toDF("request").withColumn("subject", F.sha2("request", 256))
-        new = new.join(self.calls(), "subject", "left_anti").dropDuplicates(["subject"])
-        self._add_imports(new.withColumn("studies", studies), F.col("request"), _JSON)
+        It still adds its sites, but cannot undo what CDMS may have been told already.
+        """
+        newest = latest(self.calls().select(F.inline("grants")), GRANTEE, "row_id")
+        newest = newest.select(*GRANTEE, F.struct("row_id", *_REPLACED).alias("newest"))
+        keys = {f"tidy_{name}": tidy(name) for name in GRANTEE}
+        paired = lookup(rows.withColumns(keys), newest.toDF(*keys, "newest"), list(keys))
+        overtaken = F.col("newest.row_id") > F.col("row_id")
+        cells = {n: F.when(overtaken, F.col(f"newest.{n}")).otherwise(F.col(n)) for n in _REPLACED}
+        return paired.withColumns(cells).select(*rows.columns)
 
     def _add_imports(self, imports: DataFrame, subject: Column, content_type: str) -> None:
         target = {"call_kind": F.lit("import"), "path": F.lit(self._endpoints["import"])}
@@ -111,4 +155,12 @@ class Outbox:
     def _add(self, calls: DataFrame, subject: Column, content_type: str = _JSON) -> None:
         known = {"subject": F.sha2(subject, 256), "content_type": F.lit(content_type)}
         layout = no_rows(calls.sparkSession, _SCHEMA)
-        self._log.append(layout.unionByName(calls.withColumns(known), allowMissingColumns=True))
+        calls = layout.unionByName(calls.withColumns(known), allowMissingColumns=True)
+        self._log.append(calls.select(*layout.columns))
+
+
+def _grant(user: Column, study: Column, row_id: Column, role: Column, access: Column) -> Column:
+    """What a row grants to whom; null if it names no user or no study."""
+    values = tidy(user), tidy(study), row_id, role, access
+    fields = (value.alias(name) for value, name in zip(values, [*GRANTEE, "row_id", *_REPLACED]))
+    return F.when((values[0] != "") & (values[1] != ""), F.struct(*fields))

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from trialsync import rules
 from trialsync.operators.joins import lookup
-from trialsync.plans.creation.delivery import Delivery, Pace
+from trialsync.operators.payloads import read_payloads
+from trialsync.plans.creation.delivery import Delivery
 from trialsync.plans.creation.outbox import ENDPOINTS
 from trialsync.plans.creation.reconcile import waiting_requests
+from trialsync.plans.creation.requests import read_request_bodies
+from trialsync.plans.creation.sending import CLEAR, Pace
 from trialsync.plans.templates.validate import failing_uploads
 from trialsync.sources.calls import parse_calls
 from trialsync.sources.remote import HttpClient
 from trialsync.sources.tables import read_table
 from trialsync.storage.workspace import materialize
 
-_REQUEST_FIELDS = "study_master_name string, organization_name string, external_id string"
-
 
 def provision(
     spark: SparkSession,
@@ -32,20 +33,16 @@ def provision(
     imports_as_csv: bool = False,
 ) -> DataFrame:
     """Record the calls of :func:`cdms_provisioning`, ``send`` them, and reconcile the answers."""
-    requests = waiting_requests(spark, source, organization)
-    if request_folders:
-        prepared = spark.read.json(
-            list(request_folders), _REQUEST_FIELDS, mode="FAILFAST", recursiveFileLookup=True
-        )
-        requests = requests.unionByName(prepared, allowMissingColumns=True)
+    requests = waiting_requests(spark, source, organization).unionByName(
+        read_request_bodies(spark, request_folders), allowMissingColumns=True
+    )
     delivery.outbox.add_studies(requests, read_table(spark, source, "cdms_studies"))
 
     failing = materialize(failing_uploads(spark, source))
     released = lookup(read_table(spark, source, "import_rows"), failing, ["upload_id"], "left_anti")
     delivery.outbox.add_import_rows(released, as_csv=imports_as_csv)
     if payload_folders:
-        payloads = spark.read.text(list(payload_folders), recursiveFileLookup=True)
-        delivery.outbox.add_payloads(payloads)
+        delivery.outbox.add_payloads(read_payloads(spark, payload_folders))
     send()
     status = materialize(delivery.status())
     uploads = _upload_outcomes(status, failing)
@@ -55,7 +52,7 @@ def provision(
 def _study_outcomes(status: DataFrame) -> DataFrame:
     accepted = (F.col("call_kind") == "create") & (F.col("outcome") == "DELIVERED")
     outcome = (
-        F.when(~F.bool_and(F.col("outcome").isin("DELIVERED", "REFUSED")), "WAITING")
+        F.when(~F.bool_and(F.col("outcome").isin(*CLEAR)), "WAITING")
         .when(F.bool_or((F.col("call_kind") == "verify") & (F.col("match_count") > 0)), "VERIFIED")
         .when(F.bool_or(accepted), "CREATED_NOT_FOUND")
         .otherwise("REQUEST_FAILED")
@@ -72,6 +69,7 @@ def _upload_outcomes(status: DataFrame, failing: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.bool_or(F.col("outcome") == "INVALID"), "INVALID")
         .when(F.bool_or(F.col("outcome") == "REFUSED"), "REFUSED")
+        .when(F.bool_or(F.col("outcome") == "UNCONFIRMED"), "UNCONFIRMED")
         .when(F.bool_and(F.col("outcome") == "DELIVERED"), "IMPORTED")
         .otherwise("WAITING")
     )
@@ -106,7 +104,8 @@ def cdms_provisioning(
     ``imports_as_csv`` uploads go out in the hand-off format. Sends as ``cdms_delivery`` does.
 
     A study is VERIFIED if the lookup found it, even after a refused creation; else it is WAITING,
-    CREATED_NOT_FOUND or REQUEST_FAILED. An upload is INVALID, REFUSED, IMPORTED or WAITING.
+    CREATED_NOT_FOUND or REQUEST_FAILED. An upload is INVALID, REFUSED, UNCONFIRMED (by a broken
+    answer; the next run repeats the call), IMPORTED or WAITING.
     """
     delivery = Delivery(spark, output, endpoints)
     pace = Pace(calls_per_second, connections, verify_after_seconds, wave_seconds)

@@ -1,5 +1,7 @@
 """The first stage of study creation: from study-list files to creation requests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from trialsync import rules
 from trialsync.functions.text import tidy
 from trialsync.sources.csv_files import absent_headers, file_records, parse_files
 from trialsync.sources.tables import read_table
-from trialsync.storage.files import write_lines, write_table
+from trialsync.storage.files import no_rows, write_lines, write_table
 from trialsync.storage.versioned import AppendLog
 from trialsync.storage.workspace import materialize, output_folder
 
@@ -18,6 +20,8 @@ _COLUMNS = {
     "global_id": "global_id__sys",
 }
 
+_BODY_FIELDS = "study_master_name string, organization_name string, external_id string"
+
 
 def study_list_lines(files: DataFrame, strict: bool = False) -> DataFrame:
     """The records of all study lists; a file that is skipped gives one row with its ``problem``.
@@ -60,17 +64,22 @@ def request_body() -> Column:
     return F.to_json(request).alias("body")
 
 
+def read_request_bodies(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The requests that jobs have written below the folders, one JSON body per line."""
+    if not folders:
+        return no_rows(spark, _BODY_FIELDS)
+    return spark.read.json(list(folders), _BODY_FIELDS, mode="FAILFAST", recursiveFileLookup=True)
+
+
 def log_failures(rows: DataFrame, output: str) -> None:
     """Append the rows with a ``reason`` to ``failure_log``, marked with the number of this run.
 
     A record is logged once per reason, so a repeated run adds nothing, and both stages of study
     creation can share one log.
     """
-    log = AppendLog(rows.sparkSession, f"{output}/failure_log")
-    run_no = log.next_version()
     entry = ["file_id", "row_no", "study_master_name", "external_id", "reason"]
-    failures = rows.dropna(subset="reason").select(*entry, F.lit(run_no).alias("run_no"))
-    log.append(failures.join(log.read(failures.schema), entry, "left_anti"), run_no)
+    failures = rows.dropna(subset="reason").select(*entry)
+    AppendLog(rows.sparkSession, f"{output}/failure_log").append_new(failures)
 
 
 def study_create_requests(

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count, islice
-from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from trialsync.operators.joins import lookup
 from trialsync.operators.paged_sync import stored_watermarks
 from trialsync.operators.remote_calls import check_connections, map_calls, wave_row_id
 from trialsync.sources.pages import EXTRACT, FIRST_PAGE, parse_pages
-from trialsync.sources.remote import Client, HttpClient
+from trialsync.sources.remote import Client, connect_to, follow_links
 from trialsync.sources.schemas import TABLES
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
@@ -31,25 +30,14 @@ _LANDED_SCHEMA = f"""
 """
 
 
-def _http_client(request: dict) -> Client:
-    return HttpClient(request["base_url"], request["session_file"])
-
-
 def _follow_links(
     connect: Callable[[dict], Client], max_pages: int, requests: Iterator[dict]
 ) -> Iterator[dict]:
     for request in requests:
-        client, path, visited = connect(request), request["page_path"], set()
-        while path and path not in visited and len(visited) < max_pages:
-            visited.add(path)
-            if path == FIRST_PAGE:
-                form = {"Content-Type": "application/x-www-form-urlencoded"}
-                response = client.call(path, urlencode({"q": request["query"]}), form)
-            else:
-                response = client.call(path, None, {})
+        pages = follow_links(connect(request), request["query"], request["page_path"])
+        for path, response in islice(pages, max_pages):
             answer = {"page_path": path, "http_status": response.status, "body": response.body}
             yield {**request, **answer, "fetched_at": utc_now()}
-            path = response.next_page()
 
 
 def _frontier(requests: DataFrame, landed: DataFrame, first_wave: int) -> DataFrame:
@@ -63,7 +51,7 @@ def _frontier(requests: DataFrame, landed: DataFrame, first_wave: int) -> DataFr
 def land_extracts(
     requests: DataFrame,
     log: AppendLog,
-    connect: Callable[[dict], Client] = _http_client,
+    connect: Callable[[dict], Client] = connect_to,
     *,
     connections: int = 8,
     pages_per_wave: int = 1000,

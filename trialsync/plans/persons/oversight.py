@@ -13,7 +13,7 @@ from trialsync.functions.text import folded, non_empty, or_empty
 from trialsync.functions.times import strict_date
 from trialsync.operators.intervals import uncovered_days
 from trialsync.operators.joins import lookup
-from trialsync.operators.persons import Directories, current_assignments
+from trialsync.operators.persons import Directories, current_assignments, has_ended
 from trialsync.sources.tables import read_table
 
 
@@ -37,17 +37,14 @@ def access_revocation_candidates(
     assignments = current.select(
         folded("email__clin").alias("user_name"),
         "study__clin",
-        "state__v",
+        has_ended(as_of).alias("ended"),
         strict_date(F.col("end_date__clin")).alias("end_date"),
     ).where((F.col("user_name") != "") & F.col("study__clin").isNotNull())
-    ended = (F.col("state__v") == rules.INACTIVE_STATE) | (
-        F.col("end_date") < date.fromisoformat(as_of)
-    )
     leavers = (
         assignments.groupBy("user_name", "study__clin")
         .agg(
             F.count("*").alias("assignment_count"),
-            F.count_if(ended).alias("ended_count"),
+            F.count_if("ended").alias("ended_count"),
             F.max("end_date").alias("last_end_date"),
         )
         .where(F.col("ended_count") == F.col("assignment_count"))

@@ -24,13 +24,14 @@ from trialsync.storage.sync_state import Run, SyncState
 from trialsync.storage.workspace import materialize, output_folder
 
 
-def _changed_staff(
+def changed_staff(
     spark: SparkSession,
     source: str,
     watermark: str,
     role_map: Mapping[str, str],
     fields: Sequence[str],
 ) -> DataFrame:
+    """The current site staff changed after the watermark: ``fields``, with references resolved."""
     changes = read_table(spark, source, "study_persons")
     changed = changes.where(F.col("modified_date__v") > watermark).select(*fields)
     directories = Directories.read(spark, source)
@@ -46,7 +47,7 @@ def changed_import_lines(
     keep_country: bool = False,
 ) -> DataFrame:
     """``id``, ``modified_date__v`` and import line of the staff changed after the watermark."""
-    staff = _changed_staff(spark, source, watermark, role_map, import_fields(keep_country))
+    staff = changed_staff(spark, source, watermark, role_map, import_fields(keep_country))
     return staff.select("id", "modified_date__v", *import_line(role_map, keep_country))
 
 
@@ -66,7 +67,7 @@ def person_extract(
 
     It shows what the template leaves out: person type, team role, country, study status, end date.
     """
-    staff = _changed_staff(spark, source, modified_after, role_map, ["*"])
+    staff = changed_staff(spark, source, modified_after, role_map, ["*"])
     fields = (F.col(f"`{name}`").alias(name.replace(".", "_")) for name in PERSON_FIELDS)
     return staff.select("id", *fields)
 

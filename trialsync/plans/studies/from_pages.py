@@ -20,7 +20,8 @@ from trialsync.storage.workspace import output_folder
 _ORGANIZATION_KEY = "organization__vr.name__v"
 
 
-def _study_pages(spark: SparkSession, source: str) -> DataFrame:
+def study_pages(spark: SparkSession, source: str) -> DataFrame:
+    """The landed pages of the study feed."""
     return read_table(spark, source, "api_pages").where(F.col("feed") == "study_changes")
 
 
@@ -29,7 +30,8 @@ def _identified_studies(pages: DataFrame) -> DataFrame:
     return records.select("extract_id", "page_id", "record_no", *STUDY_FIELDS)
 
 
-def _organizations(printed: bool) -> Column:
+def record_organizations(printed: bool) -> Column:
+    """The organization names in a study record, which may hold them ``printed`` as text."""
     cell = F.col("organization_names")
     if printed:
         cell = nested_value(cell, "data array<map<string, string>>")
@@ -48,7 +50,7 @@ def _sync(
     studies = sync_pages(
         pages,
         FLAT_STUDY_RECORD if printed_organizations else STUDY_RECORD,
-        export_columns(_organizations(printed_organizations), irt_partners),
+        export_columns(record_organizations(printed_organizations), irt_partners),
         lambda rows: write_csv(rows.select(*STUDY_FIELDS), f"{output}/studies_csv"),
         output,
         keep_leading_pages,
@@ -70,7 +72,7 @@ def study_sync_from_pages(
     Writes ``incomplete_extracts``, ``studies_csv`` and then each connector's ``watermarks``. With
     ``printed_organizations``, organizations may also arrive as the text of a Python literal.
     """
-    pages = _study_pages(spark, source)
+    pages = study_pages(spark, source)
     return _sync(pages, output, irt_partners, printed_organizations).drop("salvaged")
 
 
@@ -87,7 +89,7 @@ def study_sync_with_salvage(
     These ``salvaged`` studies need not wait for the next extract. They move no watermark, so that
     extract fetches them again, together with the ones that were lost.
     """
-    pages = _study_pages(spark, source)
+    pages = study_pages(spark, source)
     return _sync(pages, output, irt_partners, printed_organizations, keep_leading_pages=True)
 
 
@@ -101,7 +103,7 @@ def study_sync_skip_processed(
     the number of its later records that were skipped.
     """
     output = output_folder(spark, output)
-    records = _identified_studies(_study_pages(spark, source))
+    records = _identified_studies(study_pages(spark, source))
     order = F.struct("extract_id", "page_id", "record_no")
     firsts = (
         records.groupBy("id")
@@ -136,7 +138,7 @@ def study_pages_upsert(
     The landed extracts are merged in ``loads`` commits. Returns the table.
     """
     table = study_table(spark, output_folder(spark, output))
-    for load in split_loads(_study_pages(spark, source), "extract_id", loads):
+    for load in split_loads(study_pages(spark, source), "extract_id", loads):
         studies = table.merge(_identified_studies(load))
     return studies.select(
         "id", "name__v", "status__v", "protocol_title__clin", "modified_date__v", "page_id"

@@ -1,13 +1,13 @@
 """The incremental study sync."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsync import rules
 from trialsync.functions.studies import awaits_cdms, study_class
-from trialsync.operators.increment import sync_increment
+from trialsync.operators.increment import sync_in_one_scan
 from trialsync.operators.joins import lookup
 from trialsync.sources.schemas import STUDY_FIELDS
 from trialsync.sources.tables import read_table
@@ -53,12 +53,13 @@ def sync_studies(
             changed = changed.unionByName(tied)
         return pending_studies(changed, irt_partners)
 
-    def export(rows: DataFrame, run: Run) -> None:
-        write_csv(rows, f"{export_path}/run_no={run.run_no}" if keep_exports else export_path)
-        if exported:
+    def export(rows: DataFrame, run: Run, has_rows: Callable[[], bool]) -> None:
+        path = f"{export_path}/run_no={run.run_no}" if keep_exports else export_path
+        write_csv(rows, path, has_rows)
+        if exported and has_rows():
             exported.append(rows.select(*version), run.run_no)
 
-    return sync_increment(state, select, export)
+    return sync_in_one_scan(state, select, export)
 
 
 def kept_exports(state: SyncState, export_path: str) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from trialsync import rules
 from trialsync.operators.joins import lookup
 from trialsync.operators.validation import check_rows, error_message, login_roster
-from trialsync.sources.csv_files import absent_headers, file_records, parse_files
+from trialsync.sources.csv_files import (
+    absent_headers,
+    file_records,
+    parse_files,
+    parse_ranges,
+    per_file,
+)
+from trialsync.sources.csv_ranges import read_ranges
 from trialsync.sources.site_lists import listed_sites
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
@@ -25,8 +32,8 @@ def _template_records(parsed: DataFrame, *keep: str) -> DataFrame:
     return records.select("file_id", *keep, row_no, *rules.TEMPLATE_COLUMNS)
 
 
-def _set_unreadable_aside(files: DataFrame, output: str) -> None:
-    unreadable = files.select("file_id", "file_name", F.col("defect").alias("reason"))
+def _set_unreadable_aside(parsed: DataFrame, output: str) -> None:
+    unreadable = per_file(parsed).select("file_id", "file_name", F.col("defect").alias("reason"))
     write_table(unreadable.dropna(subset="reason"), f"{output}/unreadable_files")
 
 
@@ -44,16 +51,16 @@ def csv_header_check(spark: SparkSession, source: str) -> DataFrame:
         F.when(F.col("defect") == "MISSING", "MISSING")
         .when(F.col("defect").isNotNull(), "UNREADABLE")
         .when(required != "", "MISSING_COLUMNS")
-        .when(F.size("records") == 0, "EMPTY")
+        .when(F.col("record_count") == 0, "EMPTY")
         .otherwise("OK")
     )
-    return parse_files(files).select(
+    return per_file(parse_files(files)).select(
         "file_id",
         "file_kind",
         verdict.alias("verdict"),
         required.alias("missing_required"),
         optional.alias("missing_optional"),
-        F.array_size("records").cast("bigint").alias("record_count"),
+        "record_count",
         ((verdict == "OK") & (optional == "")).alias("passes_strict"),
     )
 
@@ -64,15 +71,27 @@ def csv_template_ingest(spark: SparkSession, source: str, output: str | None = N
     Replaces ``template_rows``, which has all 29 columns, and ``unreadable_files``. Returns the
     columns that identify the user and the access asked for.
     """
-    output = output_folder(spark, output)
-    lines = stage(_template_records(_parsed_templates(spark, source), "file_name", "defect"))
-    records = lines.dropna(subset="row_no").drop("file_name", "defect")
-    records = write_table(records, f"{output}/template_rows")
-    _set_unreadable_aside(lines, output)
+    records = _ingest(_parsed_templates(spark, source), output_folder(spark, output))
     shown = ("user_name", "last_name", "company", "federated_id", "study", "site_access")
     return records.select("file_id", "row_no", *shown)
 
 
+def template_folder_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Read a folder of plain template files, of any size, as ``csv_template_ingest`` reads a table.
+
+    Many tasks share each large file by byte ranges, whatever line breaks its cells hold. Replaces
+    ``unreadable_files`` and ``template_rows``, and returns the latter.
+    """
+    parsed = parse_ranges(read_ranges(spark, source))
+    return _ingest(parsed, output_folder(spark, output), "file_name")
+
+
+def _ingest(parsed: DataFrame, output: str, *keep: str) -> DataFrame:
+    _set_unreadable_aside(parsed, output)
+    records = _template_records(parsed, *keep).dropna(subset="row_no")
+    return write_table(records, f"{output}/template_rows")
+
+
 def template_file_validate(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -86,11 +105,10 @@ def template_file_validate(
         F.size(absent_headers(rules.REQUIRED_HEADERS["template"])) > 0, "NO_USER_COLUMN"
     )
     parsed = _parsed_templates(spark, source).withColumn("refusal", refusal)
-    lines = stage(_template_records(parsed, "file_name", "defect", "refusal"))
-    _set_unreadable_aside(lines, output)
+    _set_unreadable_aside(parsed, output)
 
-    is_record = F.col("refusal").isNull() & F.col("row_no").isNotNull()
-    records = lines.where(is_record).drop("file_name", "defect", "refusal")
+    accepted = F.col("refusal").isNull()
+    records = stage(_template_records(parsed.where(accepted)).dropna(subset="row_no"))
     checked = check_rows(
         records,
         ["file_id", "row_no"],
@@ -100,12 +118,11 @@ def template_file_validate(
     in_order = F.sort_array(F.collect_list(F.struct("row_no", error_message().alias("message"))))
     failing = checked.where("code != 'OK'")
     errors = failing.groupBy("file_id").agg(in_order["message"].alias("errors"))
-    files = lines.groupBy("file_id", "refusal").agg(F.count_if(is_record).alias("record_count"))
     outcome = F.when(F.col("errors").isNull(), "PASSED").otherwise("REJECTED")
-    reports = files.join(errors, "file_id", "left").select(
+    reports = per_file(parsed).join(errors, "file_id", "left").select(
         "file_id",
         F.coalesce("refusal", outcome).alias("verdict"),
-        "record_count",
+        F.when(accepted, F.col("record_count")).otherwise(0).alias("record_count"),
         F.zeroifnull(F.array_size("errors")).cast("bigint").alias("error_count"),
         F.concat_ws("\n", "errors").alias("error_report"),
     )

@@ -12,7 +12,8 @@ from trialsync.operators.rows import split_loads
 from trialsync.plans.templates.validate import failing_uploads, file_order
 from trialsync.session import shuffle_partitions
 from trialsync.sources.tables import read_table
-from trialsync.storage.files import write_csv, write_lines
+from trialsync.storage.files import csv_line, write_lines
+from trialsync.storage.task_files import write_named_files
 from trialsync.storage.versioned import MergedTable
 from trialsync.storage.workspace import materialize, output_folder
 
@@ -31,9 +32,12 @@ def user_import_csv_handoff(
     uploads = released.repartition(shuffle_partitions(spark), "upload_id")
     up_to_here = Window.partitionBy("upload_id").orderBy("row_id")
     numbered = materialize(uploads.withColumn("row_no", F.count("*").over(up_to_here) + 1))
-    files = numbered.sortWithinPartitions("upload_id", "row_id")
+    lines = numbered.sortWithinPartitions("upload_id", "row_id").select(
+        F.concat(F.lit("upload_id="), "upload_id", F.lit("/users.csv")).alias("name"),
+        csv_line(F.struct(*under_headers())).alias("line"),
+    )
     path = f"{output_folder(spark, output)}/uploads_csv"
-    write_csv(files.select("upload_id", *under_headers()), path, partition_by=["upload_id"])
+    write_named_files(lines, path, header=",".join(rules.TEMPLATE_HEADERS))
     return numbered.select("upload_id", "row_no", *rules.TEMPLATE_COLUMNS).fillna("")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsync import rules
-from trialsync.sources.csv_files import file_records, parse_files
+from trialsync.sources.csv_files import file_records, parse_files, per_file
 from trialsync.sources.schemas import TABLES
 from trialsync.storage.files import no_rows, write_table
 from trialsync.storage.folder import Folder
@@ -77,5 +77,4 @@ def csv_folder_ingest(spark: SparkSession, source: str, output: str | None = Non
         number.alias("account_id"),
         F.substring_index(kind, "_", 1).alias("source_system"),
     )
-    record_count = F.array_size("records").alias("record_count")
-    return parsed.select("file_id", "file_kind", "file_name", "defect", record_count)
+    return per_file(parsed).select("file_id", "file_kind", "file_name", "defect", "record_count")

@@ -11,7 +11,7 @@ from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
 from trialsync.storage.workspace import materialize, output_folder
 
-_FINDING = ("upload_id", "row_no", "user_name", "study", "code", "message", "released")
+FINDING = ("upload_id", "row_no", "user_name", "study", "code", "message", "released")
 
 
 def file_order(rows: DataFrame) -> GroupOrder:
@@ -73,7 +73,7 @@ def template_validate(
     rows = read_table(spark, source, "import_rows")
     released = lookup(rows, errors.select(*held_by).distinct(), held_by, "left_anti")
     write_table(released.select(*rows.columns), f"{output}/released_rows")
-    return findings.select(*_FINDING)
+    return findings.select(*FINDING)
 
 
 def template_validate_last_name(
@@ -93,13 +93,13 @@ def template_validate_inverted(
     """
     pairs = site_lists.inverted_sites(read_table(spark, source, "site_list_rows"))
     pairs = write_table(pairs, f"{output_folder(spark, output)}/study_site_lookup")
-    return validate_uploads(spark, source, pairs).select(*_FINDING)
+    return validate_uploads(spark, source, pairs).select(*FINDING)
 
 
 def template_validate_global(spark: SparkSession, source: str) -> DataFrame:
     """Validate against separate lists of active CDMS studies and sites; a study may be blank."""
     lists = _independent_lists(spark, source)
-    return validate_uploads(spark, source, lists, sites_per_study=False).select(*_FINDING)
+    return validate_uploads(spark, source, lists, sites_per_study=False).select(*FINDING)
 
 
 def template_validate_all_errors(spark: SparkSession, source: str) -> DataFrame:

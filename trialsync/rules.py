@@ -98,6 +98,9 @@ TEMPLATE_CONSTANTS = {
     "status": "Active",
 }
 
+# The value of Study Access by which an import withdraws all of a user's access to a study.
+ACCESS_DISABLED = "Disabled"
+
 # The most users that one bulk-import request may carry.
 IMPORT_BATCH_SIZE = 500
 

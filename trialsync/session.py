@@ -1,4 +1,4 @@
-"""Spark sessions, and the one tuning setting of the library."""
+"""Spark sessions, and the tuning settings of the library."""
 
 from contextlib import suppress
 
@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.trialsync.groupRowsPerTask"
 DEFAULT_GROUP_ROWS = 100_000
+CSV_RANGE_SETTING = "spark.trialsync.csvRangeBytes"
+DEFAULT_CSV_RANGE = 1 << 20
 
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
@@ -44,3 +46,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def group_rows_per_task(spark: SparkSession) -> int:
     """How many rows of one group a task may take; operators split groups that are larger."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
+def csv_range_bytes(spark: SparkSession) -> int:
+    """About how much of a CSV file is parsed at once; larger files are shared by several tasks."""
+    return max(int(spark.conf.get(CSV_RANGE_SETTING, str(DEFAULT_CSV_RANGE))), 1)

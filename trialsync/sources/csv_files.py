@@ -1,47 +1,79 @@
-"""Reading uploaded CSV files, each held as one text and each with a layout of its own."""
+"""Reading uploaded CSV files of any size, each with a layout of its own."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trialsync.functions import csv_text
 from trialsync.operators.rows import compute_once
+from trialsync.sources.csv_ranges import cut_contents, split_ranges
+from trialsync.storage.workspace import stage
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by its ``header``, data ``records`` as texts, and ``defect``.
+    """:func:`parse_ranges` for files whose ``content`` is a cell."""
+    return parse_ranges(cut_contents(files))
 
-    The defect is null for a readable file, else MISSING, NO_HEADER, OPEN_QUOTE or WIDE_RECORD.
-    A file with a defect has neither header nor records. Nothing is shuffled.
+
+def parse_ranges(ranges: DataFrame) -> DataFrame:
+    """One row per range: its data ``records`` as texts, and the number of ``records_before`` them.
+
+    Every row also has its file's ``header``, ``record_count`` and ``defect``. The defect is null
+    for a readable file, else MISSING, NO_HEADER, OPEN_QUOTE or WIDE_RECORD; a file with a defect
+    has neither header nor records. The source is scanned once. A file that is a single range needs
+    to know no other, so it is parsed in that scan and never shuffled.
     """
-    lines = F.col("_lines")
-    header = F.transform(csv_text.split_fields(F.get(lines, 0)), csv_text.unquote)
-    width = F.size("_header")
+    known, whole = ranges.drop("whole", "text").columns, F.col("whole")
+    first_pass = _judged(_split_whole(ranges), *known, "whole", "text")
+    first_pass = first_pass.withColumn("text", F.when(~whole, F.col("text")))
+    seen = Observation()
+    staged = stage(first_pass.observe(seen, F.count_if(~whole).alias("parts")))
+    parsed = staged.where(whole).drop("whole", "text")
+    if not seen.get["parts"]:
+        return parsed
+    parts = split_ranges(staged.where(~whole).select(*known, "text"))
+    return parsed.unionByName(_judged(parts, *known))
+
+
+def _split_whole(ranges: DataFrame) -> DataFrame:
+    """The columns of :func:`split_ranges`, for the ranges that are whole files."""
+    text = F.when(F.col("whole"), F.col("text"))
+    return compute_once(
+        compute_once(ranges, lines=csv_text.split_records(text)),
+        lines_before=F.lit(0).cast("bigint"),
+        line_count=F.array_size("lines").cast("bigint"),
+        header_line=F.get("lines", 0),
+        widest=F.array_max(F.transform("lines", csv_text.field_count)),
+        ends_open=csv_text.ends_inside_quotes(text),
+    )
 
-    def too_wide(record: Column) -> Column:
-        # Counting commas clears nearly all records without looking at their quotes.
-        return (F.size(F.split(record, ",")) > width) & (
-            F.size(csv_text.split_fields(record)) > width
-        )
 
+def _judged(split: DataFrame, *keep: str) -> DataFrame:
+    lines, before = F.col("lines"), F.col("lines_before")
+    header = F.transform(csv_text.split_fields(F.col("header_line")), csv_text.unquote)
     defect = (
         F.when(lines.isNull(), "MISSING")
-        .when(F.size(lines) == 0, "NO_HEADER")
-        .when(csv_text.ends_inside_quotes(F.try_element_at(lines, F.lit(-1))), "OPEN_QUOTE")
-        .when(F.exists(lines, too_wide), "WIDE_RECORD")
+        .when(F.col("line_count") == 0, "NO_HEADER")
+        .when(F.col("ends_open"), "OPEN_QUOTE")
+        .when(F.col("widest") > F.size("_header"), "WIDE_RECORD")
     )
-    parsed = compute_once(files, _lines=csv_text.split_records("content"))
-    parsed = compute_once(compute_once(parsed, _header=header), defect=defect)
-    readable = F.col("defect").isNull()
-    return parsed.select(
-        *(name for name in files.columns if name != "content"),
-        "defect",
-        F.when(readable, F.col("_header")).alias("header"),
-        F.when(readable, F.slice(lines, 2, F.size(lines))).alias("records"),
+    records = F.slice(lines, F.when(before == 0, 2).otherwise(1), F.size(lines))
+    return compute_once(split, _header=header).select(
+        *keep,
+        defect.alias("defect"),
+        F.when(defect.isNull(), F.col("_header")).alias("header"),
+        F.when(defect.isNull(), F.col("line_count") - 1).alias("record_count"),
+        F.greatest(before - 1, F.lit(0)).alias("records_before"),
+        F.when(defect.isNull(), records).alias("records"),
     )
 
 
+def per_file(parsed: DataFrame) -> DataFrame:
+    """One row per parsed file, without its records."""
+    return parsed.where("range_no = 0").drop("range_no", "records_before", "records")
+
+
 def absent_headers(headers: Sequence[str]) -> Column:
     """Those of the headers that a parsed file lacks, in the given order; null if unreadable."""
     return F.array_except(F.lit(list(headers)).cast("array<string>"), "header")
@@ -58,10 +90,13 @@ def file_records(parsed: DataFrame, columns: Mapping[str, str], *keep: str) -> D
         F.lit(list(columns.values())),
         lambda header: F.array_position("header", header).cast("int") - 1,
     )
+    has_none = F.col("records").isNull() | (F.col("record_count") == 0)
+    parsed = parsed.where((F.array_size("records") > 0) | (has_none & (F.col("range_no") == 0)))
     records = compute_once(parsed, positions=positions).select(
         "file_id",
         *keep,
         "positions",
+        "records_before",
         F.posexplode_outer("records").alias("index", "record"),
     )
     records = compute_once(records, fields=csv_text.split_fields(F.col("record")))
@@ -69,6 +104,6 @@ def file_records(parsed: DataFrame, columns: Mapping[str, str], *keep: str) -> D
     return compute_once(records, cells=F.transform(texts, csv_text.cell_value)).selectExpr(
         "file_id",
         *keep,
-        "bigint(index + 1) AS record_no",
+        "records_before + index + 1 AS record_no",
         *(f"cells[{index}] AS {name}" for index, name in enumerate(columns)),
     )

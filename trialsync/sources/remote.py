@@ -1,14 +1,16 @@
 """The HTTP client with which tasks call the remote systems."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from http.client import HTTPException
 from pathlib import Path
+from socket import gaierror
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.parse import urlencode, urlsplit
 from urllib.request import Request, urlopen
 
+from trialsync.sources.pages import FIRST_PAGE
 from trialsync.sources.responses import EXPIRED_SESSION_ERROR
 
 
@@ -20,11 +22,18 @@ class Response(NamedTuple):
 
     def document(self) -> dict:
         """The body as a JSON object; empty if it is none."""
+        return self._object() or {}
+
+    def is_object(self) -> bool:
+        """Whether the body is one whole JSON object, and not a web page or cut off."""
+        return self._object() is not None
+
+    def _object(self) -> dict | None:
         try:
             document = json.loads(self.body or "")
         except (ValueError, RecursionError):
-            return {}
-        return document if isinstance(document, dict) else {}
+            return None
+        return document if isinstance(document, dict) else None
 
     def session_expired(self) -> bool:
         """Whether the session was not accepted, which a body may say under any status."""
@@ -36,6 +45,19 @@ class Response(NamedTuple):
             for error in errors
         )
 
+    def fault(self) -> str | None:
+        """Why the response is no good page; None if it is one."""
+        if self.status is None:
+            return "NETWORK_ERROR"
+        document = self._object() if self.status == 200 else None
+        if document is not None and "errors" not in document:
+            return None
+        if self.session_expired():
+            return "SESSION_EXPIRED"
+        if self.status != 200:
+            return "HTTP_ERROR"
+        return "BAD_BODY" if document is None else "API_ERROR"
+
     def next_page(self) -> str | None:
         """The path that a faultless page announces as the next."""
         document = self.document() if self.status == 200 else {}
@@ -44,6 +66,10 @@ class Response(NamedTuple):
         return path if path and isinstance(path, str) else None
 
 
+class NotSent(Response):
+    """A network fault before the request left, so the remote system cannot have acted on it."""
+
+
 class Client(Protocol):
     """A connection to one remote system."""
 
@@ -76,11 +102,34 @@ class HttpClient:
                 reply = refusal
             with reply:
                 return Response(reply.status, reply.read().decode(errors="replace"))
-        except (OSError, HTTPException, UnicodeError):
-            return Response(None, None)
+        except (OSError, HTTPException, UnicodeError) as fault:
+            cause = getattr(fault, "reason", None)
+            unreached = isinstance(cause, ConnectionRefusedError | gaierror)
+            return (NotSent if unreached else Response)(None, None)
 
     def _url(self, path: str) -> str:
         """Paths lie below the base URL, but a link that begins as its path does is the host's."""
         path, root = path.lstrip("/"), self._base.path.lstrip("/").partition("/")[0]
         prefix = "" if path.startswith(f"{root}/") else self._base.path
         return f"{self._base.scheme}://{self._base.netloc}{prefix}/{path}"
+
+
+def connect_to(request: dict) -> Client:
+    """A client for a row of ``feed_requests``."""
+    return HttpClient(request["base_url"], request["session_file"])
+
+
+def follow_links(
+    client: Client, query: str, path: str = FIRST_PAGE
+) -> Iterator[tuple[str, Response]]:
+    """The pages of a query from ``path`` on, up to the last, a faulty one, or a link that loops."""
+    visited = set()
+    while path and path not in visited:
+        visited.add(path)
+        if path == FIRST_PAGE:
+            form = {"Content-Type": "application/x-www-form-urlencoded"}
+            response = client.call(path, urlencode({"q": query}), form)
+        else:
+            response = client.call(path, None, {})
+        yield path, response
+        path = response.next_page()

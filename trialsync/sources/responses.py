@@ -20,12 +20,16 @@ _STRICT_JSON = {
 # A key that no body can know, and so no body can open or close a frame that is made with it.
 _SEAL = f"seal_{uuid.uuid4().hex}"
 
+_EXPIRED = f"""
+    array_contains(
+        try_variant_get({{}}.errors, '$', 'array<struct<type: string>>').type,
+        '{EXPIRED_SESSION_ERROR}')
+"""
+
 _FAULT = f"""
     CASE
         WHEN http_status IS NULL THEN 'NETWORK_ERROR'
-        WHEN http_status = 401 AND array_contains(
-            try_variant_get(_object.errors, '$', 'array<struct<type: string>>').type,
-            '{EXPIRED_SESSION_ERROR}') THEN 'SESSION_EXPIRED'
+        WHEN http_status = 401 AND {_EXPIRED.format("_object")} THEN 'SESSION_EXPIRED'
         WHEN http_status != 200 THEN 'HTTP_ERROR'
         WHEN _object IS NULL THEN 'BAD_BODY'
         WHEN _object.errors IS NOT NULL THEN 'API_ERROR'
@@ -65,6 +69,11 @@ def parse_responses(responses: DataFrame, fields: str) -> DataFrame:
     return classified.drop("_typed", "_values", "_object")
 
 
+def reports_expired_session() -> Column:
+    """Whether the errors of a parsed ``response`` name an expired session, under any status."""
+    return F.expr(_EXPIRED.format("response")).eqNullSafe(True)
+
+
 def _is_sealed(values: Column) -> Column:
     """Whether a frame holds one value and then the seal."""
     return values[_SEAL] == F.lit([None, True])

@@ -69,6 +69,7 @@ NESTED_NAMES = "struct<data: array<struct<name__v: string>>>"
 # Organizations are maps, because a struct cannot tell a lacking name from a null one.
 STUDY_RECORD = f"struct<{_ddl(_study('map<string, string>'))}>"
 FLAT_STUDY_RECORD = f"struct<{_ddl(_study('string') | {'organization_names': 'string'})}>"
+TEXT_STUDY_RECORD = STUDY_RECORD.replace(" boolean", " string")
 PERSON_RECORD = f"struct<{_texts(*PERSON_FIELDS)}>"
 STUDY_USER_RECORD = f"struct<{_texts('user_name__v', 'user_email__v', 'study_name')}>"
 
@@ -97,6 +98,9 @@ TABLES = {
     "feed_requests": """
         connector_id bigint, feed string, extract_id bigint, base_url string, session_file string,
         query string""",
+    "import_calls": """
+        call_id bigint, upload_id bigint, batch_no int, http_status int, body string,
+        called_at timestamp_ntz""",
     "import_rows": f"""
         row_id bigint, upload_id bigint, uploaded_at timestamp_ntz,
         {_texts(*rules.TEMPLATE_COLUMNS)}""",

@@ -1,4 +1,2 @@
 -- Whether `http_status` and the parsed body `doc` tell of an expired session.
-coalesce(http_status = 401 AND list_contains(
-    [json_extract_string(e, 'type') FOR e IN try_cast((doc -> 'errors') AS JSON[])],
-    'INVALID_SESSION_ID'), false)
+coalesce(http_status = 401 AND $reports_expired_session, false)

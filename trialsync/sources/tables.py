@@ -1,6 +1,7 @@
 """Reading the raw tables. A source folder holds ``<table>.parquet``, as a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialsync.sources.schemas import TABLES
 
@@ -10,6 +11,13 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{source}/{name}.parquet")
 
 
+def table_stamp(spark: SparkSession, source: str, name: str) -> str:
+    """A text that changes when a file of the table is added, removed or rewritten."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return str(reader.load(f"{source}/{name}.parquet").agg(stamp).first()[0])
+
+
 def stream_table(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """File sinks. Each replaces the dataset at its path, so that running a job again adds nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from trialsync.storage.drafts import Draft, published
+
 Schema = StructType | str
 
 # RFC 4180, with nothing trimmed and line breaks inside cells left as they are.
@@ -38,13 +40,31 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write CSV files, each with the header. Cells keep their text exactly."""
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_table`, but a stop in mid-write leaves the old table."""
+    with Draft(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft.path, mode="append")
+        draft.replace(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_csv(rows: DataFrame, path: str, approve: Callable[[], bool] = lambda: True) -> None:
+    """Replace a CSV snapshot. After a stop at any point, readers get the old one or the new one.
+
+    ``approve`` is asked once the rows are written; if it declines, the old snapshot stays.
+    """
+    with Draft(rows.sparkSession, path) as draft:
+        write_csv_files(rows, draft.path)
+        if approve():
+            draft.replace(path)
+
+
+def write_csv_files(rows: DataFrame, path: str) -> None:
+    """Add CSV files to a folder, each with the header. Cells keep their text exactly."""
     if len(rows.columns) == 1:
         # A lone null would be an empty line, which readers skip. An empty text is quoted.
         rows = rows.fillna("")
-    writer = rows.write.options(maxRecordsPerFile=0, **_CSV_FORMAT)
-    writer.partitionBy(*partition_by).mode("overwrite").csv(path)
+    rows.write.options(maxRecordsPerFile=0, **_CSV_FORMAT).mode("append").csv(path)
 
 
 def csv_line(record: Column) -> Column:
@@ -58,7 +78,7 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     ``columns`` are the headers in file order, followed by any partition columns.
     """
     reader = spark.read.options(multiLine=True, **_CSV_FORMAT)
-    return reader.csv(path, text_schema(columns)).fillna("")
+    return reader.csv(published(spark, path), text_schema(columns)).fillna("")
 
 
 def write_lines(rows: DataFrame, column: str, path: str) -> None:

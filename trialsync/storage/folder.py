@@ -58,5 +58,11 @@ class Folder:
         if not self._files.rename(draft, target):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def move_to(self, path: str) -> bool:
+        """Rename the folder, and tell whether the file system agreed."""
+        target = self._path_class(path)
+        self._files.mkdirs(self._files.makeQualified(target).getParent())
+        return self._files.rename(self._path_class(self.path), target)
+
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")

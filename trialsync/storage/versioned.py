@@ -1,17 +1,21 @@
 """Tables that are kept between runs, as numbered Parquet folders.
 
-A version counts once Spark has left its ``_SUCCESS`` marker in it. A stop in mid-write therefore
-leaves the table as it was, and the next attempt writes that version anew. A stream passes its
-batch id as the version, which makes a repeated batch harmless. Each table has one writer at a time.
-Superseded versions are left to the storage's retention rules, so a reader never loses its files.
+A version is written as a draft and then claims its number by one rename, so a stop in mid-write
+leaves the table as it was. Of two writers that want the same number, one gets it. The other either
+takes a later number, if its rows do not depend on the table, or fails with :class:`CommitConflict`.
+A stream passes its batch id as the version; writing a version that one has seen repeats it, which
+makes a repeated batch harmless. Superseded versions are left to the storage's retention rules.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from functools import cache
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trialsync.storage.drafts import Draft
 from trialsync.storage.files import Schema, no_rows
 from trialsync.storage.folder import Folder
 
@@ -23,6 +27,13 @@ _MAX_PENDING_SHARE = 0.25
 _PARTS_PER_PACK = 8
 _MAX_PACK_BYTES = 512 << 20
 
+# A writer that keeps being overtaken gives up after this many tries.
+_COMMIT_ATTEMPTS = 8
+
+
+class CommitConflict(RuntimeError):
+    """Another writer has committed the version that this one was writing."""
+
 
 def _read(spark: SparkSession, locations: Sequence[str], schema: Schema | None) -> DataFrame:
     if locations:
@@ -37,7 +48,7 @@ class _Versions:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._partition_by = list(partition_by)
-        # Once it has written, this object is the table's one writer and need not list it again.
+        # What a writer has seen. It lists the table again only when a claim shows it a rival.
         self._known: set[int] | None = None
 
     def committed(self, before: int | None = None) -> dict[int, str]:
@@ -46,25 +57,41 @@ class _Versions:
         return {n: self._location(n) for n in numbers if before is None or n < before}
 
     def next_version(self) -> int:
-        """The version that the next write gets."""
-        return max(self._numbers(), default=0) + 1
+        """The version to write next. From now on, reads show only what that version builds on."""
+        self._known = self._numbers()
+        return max(self._known, default=0) + 1
 
     def _numbers(self) -> set[int]:
-        if self._known is not None:
-            return self._known
+        return self._listed() if self._known is None else self._known
+
+    def _listed(self) -> set[int]:
         return {int(marker.split("/")[0][1:]) for marker in self.folder.find("v[0-9]*/_SUCCESS")}
 
     def _begin_write(self, version: int | None) -> int:
-        self._known = self._numbers()
-        return self.next_version() if version is None else version
+        following = self.next_version()
+        return following if version is None else version
+
+    def _write(self, rows: DataFrame, version: int, or_later: bool = False) -> DataFrame:
+        with Draft(self.spark, self._location(version)) as draft:
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(draft.path, mode="append", partitionBy=self._partition_by)
+            while not self._commit(draft, version):
+                self._known = self._listed()
+                if not or_later:
+                    raise CommitConflict(f"another writer has committed {self._location(version)}")
+                version = self.next_version()
+        self._known.add(version)
+        return _read(self.spark, [self._location(version)], rows.schema)
 
-    def _write(self, rows: DataFrame, version: int) -> DataFrame:
+    def _commit(self, draft: Draft, version: int) -> bool:
         location = self._location(version)
-        self._known.discard(version)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(location, mode="overwrite", partitionBy=self._partition_by)
-        self._known.add(version)
-        return _read(self.spark, [location], rows.schema)
+        if draft.claim(location):
+            return True
+        # A folder without the marker is no rival's version, but the remains of a broken copy.
+        if version in self._known or not Folder(self.spark, location).find("_SUCCESS"):
+            draft.replace(location)
+            return True
+        return False
 
     def _location(self, version: int) -> str:
         return f"{self.folder.path}/v{version:08d}"
@@ -78,9 +105,13 @@ class SnapshotTable(_Versions):
         return _read(self.spark, list(self.committed().values())[-1:], schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store a new copy, which may be computed from the old one, and return it."""
+        """Store a new copy and return it. For one computed from the old, see :meth:`update`."""
         return self._write(rows, self._begin_write(version))
 
+    def update(self, change: Callable[[DataFrame], DataFrame], schema: Schema) -> DataFrame:
+        """Store ``change`` of the newest copy, and start over if a rival commits meanwhile."""
+        return _retried(self, lambda version: self.replace(change(self.read(schema)), version))
+
 
 class AppendLog(_Versions):
     """A table to which every version adds rows.
@@ -95,31 +126,57 @@ class AppendLog(_Versions):
 
     def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
         """All committed rows. Given a schema, a log that was never written reads as empty."""
-        end = self.next_version() if before is None else before
-        return _read(self.spark, self._parts(0, end), schema)
+        end = max(self._numbers(), default=0) + 1 if before is None else before
+        return _read(self.spark, self.locations(0, end), schema)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add all of the rows or none, and return them as stored."""
-        version = self._begin_write(version)
+        """Add all of the rows or none, and return them as stored.
+
+        Without a version they take the first free number, however many writers there are.
+        """
+        any_number, version = version is None, self._begin_write(version)
         previous = max(self.committed(before=version), default=version)
         for span in _spans(version):
             start = previous - previous % span
-            parts = self._parts(start, start + span) if start + span <= version else []
+            parts = self.locations(start, start + span) if start + span <= version else []
             size = sum(Folder(self.spark, part).size() for part in parts)
             if len(parts) > 1 and size <= _MAX_PACK_BYTES:
                 packed = _read(self.spark, parts, rows.schema).coalesce(1)
-                self._packs(span).replace(packed, start)
-        return self._write(rows, version)
+                with suppress(CommitConflict):
+                    self._packs(span).replace(packed, start)
+        return self._write(rows, version, or_later=any_number)
+
+    def append_new(self, entries: DataFrame) -> DataFrame:
+        """Add the entries that the log lacks, marked with their version as ``run_no``.
+
+        Overlapping runs neither lose nor repeat an entry: one that is overtaken compares again.
+        """
+        entry = F.struct(*entries.columns).alias("entry")
 
-    def _parts(self, start: int, end: int) -> list[str]:
-        """The fewest locations that hold the versions from ``start`` up to ``end``."""
+        def add(run_no: int) -> DataFrame:
+            logged = self.read(entries.schema).select(entry)
+            new = entries.select(entry).join(logged, "entry", "left_anti")
+            return self.append(new.select("entry.*", F.lit(run_no).alias("run_no")), run_no)
+
+        return _retried(self, add)
+
+    def locations(self, start: int, end: int) -> list[str]:
+        """The fewest locations that hold just the versions from ``start`` up to ``end``."""
         parts = {n: location for n, location in self.committed(end).items() if n >= start}
         for span in _spans(end - start):
             packs = self._packs(span).committed(before=end - span + 1)
+            packs = {first: location for first, location in packs.items() if first >= start}
             parts = {n: packs.get(n - n % span, location) for n, location in parts.items()}
         return list(dict.fromkeys(parts.values()))
 
 
+def _retried(table: _Versions, write: Callable[[int], DataFrame]) -> DataFrame:
+    for _ in range(_COMMIT_ATTEMPTS - 1):
+        with suppress(CommitConflict):
+            return write(table.next_version())
+    return write(table.next_version())
+
+
 def _spans(limit: int) -> Iterator[int]:
     return takewhile(lambda span: span <= limit, (_PARTS_PER_PACK**level for level in count(1)))
 
@@ -166,8 +223,8 @@ class MergedTable:
         copies = self._copies.committed(before)
         if not copies:
             return []
-        newest, loads = max(copies), self._loads.committed(before)
-        return [copies[newest], *(loads[version] for version in loads if version > newest)]
+        newest, end = max(copies), max(self._loads.committed(before), default=0) + 1
+        return [copies[newest], *self._loads.locations(newest + 1, end)]
 
     def _rewrite_is_due(self, parts: list[str]) -> bool:
         if not parts or len(parts) > _MAX_PENDING_LOADS:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from trialsync import rules
 from trialsync.functions.template import import_line, template_cells
 from trialsync.operators.persons import Directories, import_fields, site_staff, with_study_and_site
-from trialsync.operators.rows import latest
 from trialsync.sources.tables import stream_table
+from trialsync.storage.clustered import ClusteredTable
 from trialsync.storage.versioned import AppendLog, MergedTable
 from trialsync.storage.workspace import materialize, output_folder
 from trialsync.streaming.runner import drain_batches
@@ -62,7 +62,7 @@ def stream_person_template(
     )
 
 
-def _moves(batch: DataFrame, posts: MergedTable, batch_id: int) -> DataFrame:
+def _moves(batch: DataFrame, posts: ClusteredTable, batch_id: int) -> DataFrame:
     """The assignments for which a batch brings a newer ``post``, with the ``old_post`` it ends."""
     post = F.struct(
         "change_id",
@@ -121,12 +121,11 @@ def stream_study_staffing(
 ) -> DataFrame:
     """Keep the table ``staffing`` current as assignments begin, move and end.
 
-    A batch is compared with the current ``posts``, never with their history, and adds only the
-    differences to ``site_counts`` and ``staffing``. Returns the table.
+    A batch is compared with the files of current ``posts`` that its ids fall into, and adds only
+    the differences to ``site_counts`` and ``staffing``. Returns the table.
     """
     output = output_folder(spark, output)
-    newest_post = partial(latest, key=["id"], order="post.change_id")
-    posts = MergedTable(spark, f"{output}/posts", newest_post)
+    posts = ClusteredTable(spark, f"{output}/posts", "id")
     site_counts = MergedTable(spark, f"{output}/site_counts", partial(_add_up, _SITE))
     staffing = staffing_table(spark, output)
 
@@ -136,7 +135,7 @@ def stream_study_staffing(
         counts_before = site_counts.read(steps.schema, batch_id, keys=steps.select(*_SITE))
         staffing.merge(_study_steps(steps, counts_before), batch_id)
         site_counts.merge(steps, batch_id)
-        posts.merge(moves.drop("old_post"), batch_id)
+        posts.upsert(moves.drop("old_post"), batch_id)
 
     changes = stream_table(spark, source, "study_persons", files_per_batch)
     drain_batches(changes.select("id", "change_id", *_SITE, "state__v"), output, update)
