@@ -49,7 +49,8 @@ def rank_plainly(counts, min_count, percent, top):
             if other_lang == lang and other != words and f" {phrase} " in f" {' '.join(other)} "
         )
         if not any(100 * f >= percent * a for f in around):
-            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            parts = [(words[:k], words[k:]) for k in range(1, len(words))]
+            cuts = [(counts[lang, first], counts[lang, rest]) for first, rest in parts]
             left, right = min(cuts, key=lambda cut: 1000 * a * n // (cut[0] * cut[1]))
             score = 1000 * a * n // (left * right)
             rows.append(dict(lang=lang, phrase=phrase, a=a, l=left, r=right, n=n, score=score))

@@ -22,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trialsync.llm.arrays import (
@@ -37,7 +37,6 @@ from trialsync.llm.arrays import (
 )
 from trialsync.llm.language_id import UNDETERMINED
 from trialsync.llm.texts import Words, text_cuts, valid_text
-from trialsync.session import shuffle_partitions
 
 # No phrase runs across one of these characters.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -46,6 +45,7 @@ _IS_PIECE_END = np.isin(np.arange(256), list(PIECE_ENDS))
 _BLOCK_BYTES = 2 << 20
 _TEXT_BYTES_PER_WINDOW = 3
 _SAMPLED_BYTES_PER_SHARD = 1 << 16
+_SHARDS_PER_TASK = 2
 # Only so many of the most crowded slices get more shards, which bounds what the driver holds.
 _MOST_CROWDED = 10_000
 
@@ -58,7 +58,7 @@ def frequent_phrases(
     min_count: int = 100,
     max_words: int = 5,
     shards: int = 4,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Count, per ``lang``, every phrase of up to ``max_words`` words that occurs often enough.
 
@@ -83,14 +83,14 @@ def frequent_phrases(
     layout = _choose_layout(rows, shards, shard_bytes)
     messages = rows.mapInArrow(partial(_deal, layout, max_words), _MESSAGE)
     # Both passes read this one shuffle.
-    dealt = messages.repartition(layout.tasks(), "shard").groupBy("shard")
+    dealt = _by_shard(messages, layout)
 
     mined = dealt.applyInArrow(
         lambda shard: _mine(shard, min_count), "first_shard long, shards long, phrase binary"
     )
     of_its_slice = F.explode(F.expr("sequence(first_shard, first_shard + shards - 1)"))
     candidates = mined.distinct().select(of_its_slice.alias("shard"), "phrase")
-    counted = dealt.cogroup(candidates.groupBy("shard")).applyInArrow(
+    counted = dealt.cogroup(_by_shard(candidates, layout)).applyInArrow(
         lambda shard, wanted: _count(shard, wanted, min_count), "phrase string, count long"
     )
     totals = counted.groupBy("phrase").agg(F.sum("count").alias("count"))
@@ -121,17 +121,23 @@ class _Layout:
     extra: tuple[int, ...] = ()
 
     def tasks(self) -> int:
-        return self.slices + sum(self.extra) // self.shards
+        return math.ceil((self.slices * self.shards + sum(self.extra)) / _SHARDS_PER_TASK)
 
     def first_shard(self, slices: np.ndarray) -> np.ndarray:
         return slices * self.shards + offsets_of(self.extra)[np.searchsorted(self.crowded, slices)]
 
 
+def _by_shard(rows: DataFrame, layout: _Layout) -> GroupedData:
+    """Deal the shards to the tasks in turn. A hash would give some task several times its share."""
+    numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+    return numbered.repartitionById(layout.tasks(), "shard").groupBy("shard")
+
+
 def _choose_layout(rows: DataFrame, shards: int, shard_bytes: int) -> _Layout:
     """As many slices as the texts need, and more shards for those that a sample finds crowded."""
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     needed = math.ceil(size / (shards * shard_bytes))
-    layout = _Layout(max(needed, shuffle_partitions(rows.sparkSession)), shards)
+    layout = _Layout(max(needed, rows.sparkSession.sparkContext.defaultParallelism), shards)
     if needed <= 1:
         return layout
 
