@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, prose, sql_rows, words_of
 from tests.support import assert_same_rows, dicts, tuples
+from trialsync.llm import near_duplicates
 from trialsync.llm.jobs import near_duplicate_groups
-from trialsync.llm.near_duplicates import group_near_duplicates
+from trialsync.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from trialsync.llm.shingle_sets import Sets, Similarity
 
 
@@ -58,6 +60,39 @@ def test_groups_equal_comparing_all_pairs(spark, nodes_per_task):
     assert by_id(result) == compare_all_pairs(texts, 4)
 
 
+def test_the_work_on_a_template_family_grows_as_the_family_does(spark, monkeypatch):
+    connect, sent = near_duplicates._spanning_edges, []
+
+    def counting(nodes, keys, similar):
+        sent[-1][similar.__name__] += nodes.count()
+        return connect(nodes, keys, similar)
+
+    monkeypatch.setattr(near_duplicates, "_spanning_edges", counting)
+    for size in (400, 800):
+        # No two filled templates link, but each links with the bare one, which few blocks hold.
+        texts = [" ".join(prose(0, 88) + prose(n, 15 * (n > 0))) for n in range(size)]
+        sent.append(Counter())
+        groups = group_near_duplicates(documents(spark, texts), shingle_words=4, nodes_per_task=16)
+        assert tuples(groups, "component_id") == [(0,)] * size
+        assert sent[-1]["plausible"] >= size
+    for test in ("plausible", "confirmed"):
+        assert sent[1][test] < 2.4 * sent[0][test] and sent[1][test] < 4 * 800
+
+
+def test_only_pairs_that_pass_the_sketch_filter_are_verified(monkeypatch):
+    similarity, sets = Similarity(0.8, 64), Sets.of_texts(pa.array(["a b c"] * 3), 1)
+    assert similarity.confirmed(sets).sum() == 3
+    monkeypatch.setattr(similarity, "plausible", lambda _: np.eye(3, k=2, dtype=bool))
+    assert np.argwhere(similarity.confirmed(sets)).tolist() == [[0, 2]]
+
+
+def test_dropping_copies_aggregates_no_whole_documents(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, ["a b", "A b", "c"]))
+    kept.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert tuples(kept) == [(0, "a b"), (2, "c")]
+
+
 def test_overlaps_are_exact_for_rare_and_common_values():
     texts = [" ".join(prose(n, 40, vocabulary=3 + n // 8)) for n in range(200)]
     sets = [shingles(text, 2) for text in texts]

@@ -7,8 +7,10 @@
    connect their nodes into neighbourhoods.
 4. Within a neighbourhood, the whole sets are compared, and links connect groups of duplicates.
 
-Tasks return spanning edges, never pairs, and each gets a bounded number of nodes. A list that is
-too long for that goes on unfiltered, and a neighbourhood that is too large is confirmed in blocks.
+Tasks return spanning edges, never pairs, and each gets a bounded number of nodes, so long lists and
+large neighbourhoods go through steps 3 and 4 in blocks. Their nodes could have links that no block
+sees. Exact prefix, length and position filters (Xiao, Wang, Lin and Yu, WWW 2008) find the few
+that can, and those pairs take the same two tests: every link has passed the sketch filter first.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,6 +28,7 @@ from trialsync.llm.shingle_sets import Sets, Similarity, component_roots
 from trialsync.llm.texts import apply_to_text
 from trialsync.operators.components import connected_components
 from trialsync.operators.joins import lookup
+from trialsync.operators.rows import latest
 from trialsync.session import shuffle_partitions
 from trialsync.storage.workspace import stage
 
@@ -48,9 +51,10 @@ def group_near_duplicates(
     is false, and one at the very threshold is missed with a chance of about 1e-8.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the least id of its group)
-    and ``kept`` (that is its own). A text without words, or null, is a group by itself. Repeated
-    rows get equal results, a null id ranks last, other columns are ignored, and no rows give none.
-    ``nodes_per_task`` bounds a task's memory and does not change the result.
+    and ``kept`` (that is its own). A text of any length is read whole. One without words, or null,
+    is a group by itself. Repeated rows get equal results, a null id ranks last, other columns are
+    ignored, and no rows give none. ``nodes_per_task`` bounds a task's memory and does not change
+    the result.
     """
     rows = _label(docs, shingle_words, Similarity(threshold, sketch_size), nodes_per_task)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -68,18 +72,19 @@ def drop_near_duplicates(
     """Keep one row of each group of :func:`group_near_duplicates`, all columns unchanged.
 
     It is the row with the least id. If several have it, a hash of the text chooses, then the other
-    columns, and of repeated rows one stays.
+    columns, and of repeated rows one stays. The rows to leave out are found without their texts,
+    and only rows that share both id and text are ever aggregated whole.
     """
     rows = _label(docs, shingle_words, Similarity(threshold, sketch_size), nodes_per_task)
-    keepers = rows.where("identity = keeper").select("identity")
-    other_columns = F.to_json(F.col("document").dropFields("text"))
-    return (
-        docs.select(_identity(), F.struct("*").alias("document"))
-        .groupBy("identity")
-        .agg(F.min_by("document", other_columns).alias("document"))
-        .join(keepers, "identity", "semi")
-        .select("document.*")
-    )
+    tally = rows.groupBy("identity", F.expr("identity = keeper").alias("kept")).count()
+    exceptions = stage(tally.where("NOT kept OR count > 1").drop("count"))
+    wrapped = docs.select(_identity(), F.struct("*").alias("document"))
+    kept = lookup(wrapped, exceptions, ["identity"], "left_anti")
+    if not exceptions.where("kept").isEmpty():
+        repeated = lookup(wrapped, exceptions.where("kept"), ["identity"], "left_semi")
+        chosen = F.min_by("document", F.to_json(F.col("document").dropFields("text")))
+        kept = kept.union(repeated.groupBy("identity").agg(chosen))
+    return kept.select("document.*")
 
 
 def _identity() -> Column:
@@ -104,13 +109,18 @@ def _label(docs: DataFrame, width: int, similarity: Similarity, limit: int) -> D
     nodes = stage(nodes.select("fingerprint", "first", "first.node", "first.identity"))
 
     sketches = rows.select("node", "values").join(nodes, "node", "semi")
-    neighbourhoods = stage(connected_components(_plausible_edges(sketches, similarity, limit)))
-    members = nodes.join(neighbourhoods, "node").select("identity", "node", "component")
+    listed = _listed(sketches, similarity, limit)
+    visiting = _visits(listed.join(sketches, "node"))
+    plausible = _spanning_edges(visiting, ["value", "block"], similarity.plausible)
+    neighbourhoods = connected_components(plausible).toDF("node", "group")
+    in_long_lists = listed.where("blocks > 1").select("node", F.lit(True).alias("in_long_list"))
+    involved = stage(neighbourhoods.join(in_long_lists, "node", "full"))
+    members = nodes.select("identity", "node").join(involved, "node")
     whole_set = apply_to_text(partial(_whole_set, width), "values:array<long>")
     sets = stage(
         lookup(docs.select(_identity(), "text"), members, ["identity"], "inner")
         .dropDuplicates(["identity"])
-        .select("node", F.col("component").alias("group"), whole_set["values"].alias("values"))
+        .select(*involved.columns, whole_set["values"].alias("values"))
     )
 
     linked = nodes.join(_confirmed_components(sets, similarity, limit), "node")
@@ -127,30 +137,36 @@ def _label(docs: DataFrame, width: int, similarity: Similarity, limit: int) -> D
     )
 
 
-def _plausible_edges(sketches: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
-    """Edges that connect every two nodes whose sketches do not rule out a link."""
+def _listed(sketches: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
+    """The lists (``value``, ``node``) in which sketches meet, and the ``blocks`` that each needs.
+
+    A node's long lists hold much the same crowd. It joins only the longest: the pairs that no block
+    sees are found later in any case.
+    """
     needed = F.lit(similarity.least_shared.tolist())[F.size("values")]
     postings = _inverted_lists(sketches.withColumn("side", F.col("node")), needed)
+    postings = stage(postings.select("node", "value"))
     membership = [F.bit_xor(F.xxhash64("node", F.lit(half))).alias(half) for half in ("x", "y")]
     lists = stage(
         postings.groupBy("value")
-        .agg(F.count("*").alias("length"), F.min("node").alias("head"), *membership)
+        .agg(F.count("*").alias("length"), *membership)
         .where("length > 1")
         # Near copies share most of their lists. One list of each membership is enough.
-        .groupBy("length", "head", "x", "y")
+        .groupBy("length", "x", "y")
         .agg(F.min("value").alias("value"))
+        .select("value", F.ceil(F.col("length") / limit).alias("blocks"))
     )
-    listed = stage(lookup(postings, lists.drop("x", "y"), ["value"], "inner"))
-    short = listed.where(F.col("length") <= limit).join(sketches, "node")
-    crowded = listed.where(F.col("length") > limit).select("head", "node")
-    return _spanning_edges(short, ["value"], similarity.plausible).union(crowded)
+    listed = stage(lookup(postings, lists, ["value"], "inner"))
+    longest = latest(listed.where("blocks > 1"), ["node"], F.struct("blocks", "value"))
+    return listed.where("blocks = 1").unionByName(longest)
 
 
 def _inverted_lists(nodes: DataFrame, needed: Column) -> DataFrame:
     """Postings (value, node) in which nodes of different ``side`` meet if they share enough.
 
     A node that shares ``needed`` values with another can leave out its ``needed - 1`` commonest:
-    their rarest shared value remains on both sides. That keeps boilerplate out of the lists.
+    their rarest shared value remains on both sides. That keeps boilerplate out of the lists. If a
+    posting is that rarest value, the two have at most its ``most_shared`` values in common.
     """
     value = F.explode("values").alias("value")
     postings = nodes.select("node", "side", needed.alias("needed"), value)
@@ -163,58 +179,109 @@ def _inverted_lists(nodes: DataFrame, needed: Column) -> DataFrame:
     ranked = (
         lookup(postings.drop("side"), shared.drop("crosses"), ["value"], "inner")
         .groupBy("node", "needed")
-        .agg(rarest_first.alias("values"))
+        .agg(rarest_first.alias("values"), F.count("*").alias("n_shared"))
     )
     prefix = F.slice("values", 1, F.greatest(F.size("values") - F.col("needed") + 1, F.lit(0)))
-    return stage(ranked.select("node", F.explode(prefix).alias("value")))
+    placed = ranked.select("node", "n_shared", F.posexplode(prefix).alias("place", "value"))
+    return placed.selectExpr("node", "value", "n_shared - place AS most_shared")
 
 
 def _confirmed_components(sets: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
-    """The ``component`` of each ``node`` that has an exact link within its ``group``.
+    """The ``component`` of each ``node`` that has an exact link.
 
-    Every node goes to two random blocks of its group. In a small group that is all of it, and in a
-    large group of copies it is enough to connect them. Links that the blocks could not see join
-    different components, so inverted lists of the whole sets find the nodes that may have one.
+    Links that the blocks of lists and groups could not see join different components, so inverted
+    lists of the whole sets find the nodes that may have one.
     """
-    blocks = stage(sets.groupBy("group").agg(_blocks(limit).alias("blocks")))
-    dealt = lookup(sets, blocks, ["group"])
-    visits = F.array_distinct(F.array(_block("blocks", draw=0), _block("blocks", draw=1)))
-    visiting = dealt.withColumn("block", F.explode(visits))
+    blocks = sets.dropna(subset="group").groupBy("group").agg(_blocks(limit).alias("blocks"))
+    dealt = lookup(sets, stage(blocks), ["group"])
+    visiting = _visits(dealt.dropna(subset="group"))
     links = _spanning_edges(visiting, ["group", "block"], similarity.confirmed)
     components = stage(connected_components(links))
-    if blocks.where("blocks > 1").isEmpty():
+    split = dealt.where("blocks > 1 OR in_long_list")
+    if split.isEmpty():
         return components
 
-    split = dealt.where("blocks > 1").join(components, "node", "left")
-    split = split.select("node", F.coalesce("component", "node").alias("side"), "values")
-    share = similarity.threshold
-    needed = F.ceil(F.size("values").cast("long") * share.numerator / share.denominator)
-    postings = _inverted_lists(split, needed.cast("int"))
+    side = F.coalesce("component", "node").alias("side")
+    split = split.join(components, "node", "left").select("node", side, "values")
+    postings = stage(_promising_postings(split, similarity))
+    if postings.isEmpty():
+        return components
     heads = postings.groupBy("value").agg(F.min("node").alias("head"))
-    suspects = connected_components(lookup(postings, heads, ["value"]).select("head", "node"))
-    suspects = stage(split.join(suspects.toDF("node", "group"), "node"))
+    groups = connected_components(lookup(postings, heads, ["value"]).select("head", "node"))
+    roles = postings.groupBy("node").agg(F.bool_or("may_be_smaller").alias("may_be_smaller"))
+    suspects = stage(split.join(groups.toDF("node", "group"), "node").join(roles, "node"))
     return stage(connected_components(components.union(_stray_links(suspects, similarity, limit))))
 
 
+def _promising_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings of whole sets for which the list has a node of a fitting size on another side.
+
+    A link needs t / (1 + t) of the two sizes in common. So what a posting can share at most sets
+    its ``reach``, the size of its largest partner. Texts that are mostly one template, but too
+    short of the threshold, reach none of each other, and so cost no comparison however many they
+    are.
+    """
+    top, bottom = similarity.threshold.as_integer_ratio()
+    size = F.size("values").cast("long")
+    postings = stage(
+        _inverted_lists(nodes, F.ceil(size * top / bottom).cast("int"))
+        .join(nodes.select("node", "side", size.alias("size")), "node")
+        .withColumn("reach", F.expr(f"most_shared * {top + bottom} div {top} - size"))
+    )
+    marked = _with_strays(postings, "value")
+
+    def fitting(among: Column) -> Column:
+        return F.struct(
+            F.min(F.when(among, F.col("size"))).alias("size"),
+            F.max(F.when(among, F.col("reach"))).alias("reach"),
+        )
+
+    bounds = marked.groupBy("value").agg(
+        fitting(F.lit(True)).alias("of_all"), fitting(F.col("stray")).alias("of_strays")
+    )
+    partner = F.when(F.col("stray"), F.col("of_all")).otherwise(F.col("of_strays"))
+    return (
+        lookup(marked, bounds, ["value"])
+        .where((partner["size"] <= F.col("reach")) & (F.col("size") <= partner["reach"]))
+        .selectExpr("value", "node", "size <= reach AS may_be_smaller")
+    )
+
+
+def _with_strays(nodes: DataFrame, key: str) -> DataFrame:
+    """Add ``stray``: whether a node is outside the largest ``side`` of its key."""
+    sides = nodes.groupBy(key, "side").count()
+    cores = sides.groupBy(key).agg(F.max(F.struct("count", "side"))["side"].alias("core"))
+    return lookup(nodes, stage(cores), [key]).withColumn("stray", F.col("side") != F.col("core"))
+
+
 def _stray_links(suspects: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
-    """Compare, in tiles, the nodes outside each group's largest ``side`` with the whole group."""
-    sides = suspects.groupBy("group", "side").count()
-    cores = sides.groupBy("group").agg(F.max(F.struct("count", "side"))["side"].alias("core"))
-    suspects = lookup(suspects, stage(cores), ["group"])
-    stray = F.col("side") != F.col("core")
-    grids = suspects.groupBy("group").agg(
-        _blocks(limit, stray).alias("rows"), _blocks(limit).alias("columns")
+    """Compare, in tiles, the pairs of a group in which one is a stray and one may be the smaller.
+
+    Such strays meet the whole group in one grid, and the other strays meet the rest in a second.
+    """
+    stray, smaller = F.col("stray"), F.col("may_be_smaller")
+    seats = _with_strays(suspects, "group").withColumn("grid", F.explode(F.lit([0, 1])))
+    first = F.col("grid") == 0
+    in_rows, in_columns = stray & (smaller == first), first | (smaller & ~stray)
+    grids = seats.groupBy("group", "grid").agg(
+        _blocks(limit, in_rows).alias("rows"), _blocks(limit, in_columns).alias("columns")
     )
-    suspects = lookup(suspects, stage(grids.where("rows > 0")), ["group"], "inner")
+    seats = lookup(seats, stage(grids.dropna()), ["group", "grid"], "inner")
 
     def across(nodes: DataFrame, own: str, other: str) -> DataFrame:
         every_block = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
         return nodes.withColumn(own, _block(own)).withColumn(other, every_block)
 
-    tiles = across(suspects.where(stray), "rows", "columns").union(
-        across(suspects, "columns", "rows")
+    tiles = across(seats.where(in_rows), "rows", "columns").union(
+        across(seats.where(in_columns), "columns", "rows")
     )
-    return _spanning_edges(tiles, ["group", "rows", "columns"], similarity.confirmed)
+    return _spanning_edges(tiles, ["group", "grid", "rows", "columns"], similarity.confirmed)
+
+
+def _visits(nodes: DataFrame) -> DataFrame:
+    """Send every node to two random ones of its ``blocks``: enough to connect a crowd of copies."""
+    chosen = F.array_distinct(F.array(_block("blocks", draw=0), _block("blocks", draw=1)))
+    return nodes.withColumn("block", F.explode(chosen))
 
 
 def _blocks(limit: int, counted: Column | None = None) -> Column:

@@ -56,6 +56,11 @@ class Sets:
         sizes = np.minimum(self.sizes, k)
         return Sets(self.values[ranges(self.offsets[:-1], sizes)], offsets_of(sizes))
 
+    def take(self, rows: np.ndarray) -> "Sets":
+        """The sets of these numbers."""
+        sizes = self.sizes[rows]
+        return Sets(self.values[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
+
     def fingerprints(self) -> np.ndarray:
         """Two 64-bit sums per set, which are equal for equal sets."""
         plain = self.values.view(np.uint64)
@@ -116,10 +121,18 @@ class Similarity:
         return shared >= self.least_shared[within + within.T - shared]
 
     def confirmed(self, sets: Sets) -> np.ndarray:
-        """Which pairs of whole sets reach the threshold."""
-        shared = sets.overlaps()
-        union = sets.sizes[:, None] + sets.sizes - shared
-        return self.threshold.denominator * shared >= self.threshold.numerator * union
+        """Which pairs of whole sets pass the test by sketch and then reach the threshold.
+
+        A set that the sketches leave without a partner is not compared at all.
+        """
+        linked = self.plausible(sets.bottom(self.sketch_size))
+        rows = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
+        survivors = sets.take(rows)
+        shared = survivors.overlaps()
+        union = survivors.sizes[:, None] + survivors.sizes - shared
+        reached = self.threshold.denominator * shared >= self.threshold.numerator * union
+        linked[np.ix_(rows, rows)] &= reached
+        return linked
 
 
 def component_roots(linked: np.ndarray) -> np.ndarray:
