@@ -1,8 +1,8 @@
 """Language identification in two steps: the family first, then the language within it.
 
-Both steps are contests between pairs, each decided by a linear support vector machine on hashed
-byte n-grams. A machine for two related languages sees only those two, so it learns what tells them
-apart and not what they share.
+Both steps use linear support vector machines on hashed byte n-grams. Each family has one against
+all others, so their number grows only as the labels do. Within a family every pair has one, which
+sees only those two and so learns what tells them apart and not what they share.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -35,8 +35,6 @@ FAMILIES = {
     "malayic": ("id", "ms"),
 }
 
-# These bound what is collected and broadcast: a machine has 32 kB of weights.
-_MAX_LANGUAGES, _MAX_MACHINES = 1000, 4096
 _FEATURE_BITS = 13
 _FEATURES = 1 << _FEATURE_BITS
 # An odd multiplier for hashing the n-grams of one to four bytes.
@@ -45,6 +43,8 @@ _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else 0 for byte
 _SLICE_BYTES = 1 << 18
 _BYTES_PER_COUNT = 1 << 19
 
+# The machines that learn from a language: on which side, and from how many of its texts.
+_SEATS = pa.list_(pa.struct({"contest": pa.int64(), "sign": pa.float64(), "quota": pa.int64()}))
 _ERROR_COST = 10.0
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.05
@@ -54,15 +54,16 @@ _MARGIN_SLOPE = 4.0
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """The languages by family, and a row of weights for each of their :func:`_contests`."""
+    """The languages by family, and rows of weights: one per family, then per pair within each."""
 
     families: list[list[str]]
     weights: np.ndarray
 
     def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The language of each row, and a confidence from 0 to 1."""
-        margins = iter(self.weights @ features.T)
-        family, confidence = _vote(margins, len(self.families), len(features))
+        margins = self.weights @ features.T
+        family, confidence = _greatest(margins[: len(self.families)])
+        margins = iter(margins[len(self.families) :])
         labels = np.empty(len(features), object)
         for number, languages in enumerate(self.families):
             language, within_family = _vote(margins, len(languages), len(features))
@@ -82,37 +83,27 @@ def fit_language_classifier(
 
     Each machine is trained in a task of its own, on at most ``sample_size`` distinct whole texts
     for each of its two sides. A hash of the text chooses them, so neither repeated rows nor the
-    order of rows give a text more weight.
+    order of rows give a text more weight. A side of more languages than that gets one text of each.
+
+    There may be any number of languages. The model takes 32 kB for each family and for each pair
+    within a family, whatever the size of the corpus.
     """
     usable = labelled.select(F.col("lang").cast("string"), "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     usable = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
     counted = usable.groupBy("lang").agg(F.approx_count_distinct("draw"))
-    sizes = dict(counted.take(_MAX_LANGUAGES + 1))
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
+    sizes = dict(counted.collect())
     grouped = _by_family(sorted(sizes), families)
-    contests = _contests(grouped)
-    if len(contests) > _MAX_MACHINES:
-        raise ValueError(f"{len(contests)} pairs are too many: sort more languages into families")
-    seats = [
-        {"lang": language, "contest": number, "sign": sign, "quota": sample_size // len(side) or 1}
-        for number, sides in enumerate(contests)
-        for sign, side in zip((1.0, -1.0), sides)
-        for language in side
-    ]
-    if not seats:
-        return LanguageClassifier(grouped, np.empty((0, _FEATURES), np.float32))
+    if len(sizes) < 2:
+        return LanguageClassifier(grouped, np.zeros((len(grouped), _FEATURES), np.float32))
 
     features = apply_to_text(
         _sparse_features, "columns:binary, values:binary", slice_bytes=_SLICE_BYTES
     )
     examples = _sample(usable, sizes, sample_size).select("lang", "place", features.alias("x"))
-    seating = labelled.sparkSession.createDataFrame(pa.Table.from_pylist(seats))
     machines = (
-        examples.join(F.broadcast(seating), "lang")
-        .where(F.col("place") <= F.col("quota"))
+        _seated(examples, grouped, sample_size)
         .select("contest", "sign", "lang", "place", "x.*")
         .groupBy("contest")
         .applyInArrow(_train_machine, "contest long, weights binary")
@@ -156,10 +147,30 @@ def _by_family(languages: list[str], families: Mapping[str, Sequence[str]]) -> l
     return list(grouped.values())
 
 
-def _contests(families: list[list[str]]) -> list[tuple[list[str], list[str]]]:
-    """The languages on the two sides of each machine: between families, then within each."""
-    within = [([a], [b]) for languages in families for a, b in combinations(languages, 2)]
-    return [*combinations(families, 2), *within]
+def _seated(examples: DataFrame, families: list[list[str]], sample_size: int) -> DataFrame:
+    """A row for each example and each machine (``contest``) that learns from it, with its side."""
+    seats = {
+        language: [(family, 1.0, sample_size // len(languages) or 1)]
+        for family, languages in enumerate(families)
+        for language in languages
+    }
+    pairs = (pair for languages in families for pair in combinations(languages, 2))
+    for contest, pair in enumerate(pairs, len(families)):
+        for language, sign in zip(pair, (1.0, -1.0)):
+            seats[language].append((contest, sign, sample_size))
+    table = pa.table({"lang": list(seats), "seats": pa.array(list(seats.values()), _SEATS)})
+    seating = F.broadcast(examples.sparkSession.createDataFrame(table))
+
+    # Every language also opposes every other family. Those seats are made where they are needed.
+    quotas = [sample_size // max(len(seats) - len(languages), 1) or 1 for languages in families]
+    against = f"""
+        transform(array({", ".join(map(str, quotas))}), (quota, family) -> named_struct(
+            'contest', bigint(family), 'sign', -1D,
+            'quota', if(family = seats[0].contest, 0L, quota)))
+    """
+    all_seats = f"if(place <= {max(quotas)}, concat(seats, {against}), seats)"
+    seated = examples.join(seating, "lang").selectExpr(*examples.columns, f"inline({all_seats})")
+    return seated.where(F.col("place") <= F.col("quota"))
 
 
 def _sample(usable: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:
@@ -225,6 +236,16 @@ def _train_machine(examples: pa.Table) -> pa.Table:
     )
 
 
+def _greatest(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take a margin for each class; return the winner and how sure its lead over the next is."""
+    second, first = np.sort(np.vstack([np.full_like(margins[:1], -np.inf), margins]), axis=0)[-2:]
+    return margins.argmax(axis=0), _certainty((first - second) / 2)
+
+
+def _certainty(lead: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * _MARGIN_SLOPE * lead)
+
+
 def _vote(margins: Iterator[np.ndarray], classes: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Take a margin for each pair of classes; return the winner and how sure its closest win is."""
     wins = np.zeros((classes, rows))
@@ -233,7 +254,7 @@ def _vote(margins: Iterator[np.ndarray], classes: int, rows: int) -> tuple[np.nd
         for side, lead in ((first, margin), (second, -margin)):
             wins[side] += lead > 0
             closest[side] = np.minimum(closest[side], lead)
-    confidence = 0.5 + 0.5 * np.tanh(0.5 * _MARGIN_SLOPE * closest)
+    confidence = _certainty(closest)
     winners = np.argmax(wins + 0.5 * confidence, axis=0)
     return winners, confidence[winners, np.arange(rows)]
 
