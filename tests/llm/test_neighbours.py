@@ -1,5 +1,5 @@
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import frame, stored_rows
 from tests.support import tuples
+from trialsync.llm import neighbours
 from trialsync.llm.cross_polytope import CrossPolytopeHash, hadamard
 from trialsync.llm.jobs import embedding_neighbours
 from trialsync.llm.neighbours import nearest_neighbours
@@ -23,10 +24,10 @@ def checked_recall(result, vectors, query_ids, k):
         found[query_id].append((-score, vec_id))
     assert list(found) == list(query_ids)
     hits = 0
-    for query_id, neighbours in found.items():
-        assert neighbours == sorted(set(neighbours)) and len(neighbours) == k
+    for query_id, nearest in found.items():
+        assert nearest == sorted(set(nearest)) and len(nearest) == k
         order = np.argsort(-np.cumsum(vectors * vectors[query_id], axis=1)[:, -1], kind="stable")
-        hits += len({*order[order != query_id][:k]} & {vec_id for _, vec_id in neighbours})
+        hits += len({*order[order != query_id][:k]} & {vec_id for _, vec_id in nearest})
     return hits / (k * len(found))
 
 
@@ -73,6 +74,26 @@ def test_unequal_norms_and_crowds_of_copies_in_small_tiles(spark):
     assert checked_recall(result, vectors, range(0, 1500, 10), k=5) >= 0.9
 
 
+def test_one_very_long_vector_hardly_adds_to_the_pairs_that_are_scored(spark, monkeypatch):
+    chance, rerank, pairs = np.random.default_rng(0), neighbours._rerank, []
+    vectors = np.repeat(chance.normal(size=(60, 24)), 50, 0) + 0.3 * chance.normal(size=(3000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def counting(rows, queries, *rest):
+        sizes = Counter(bucket for (bucket,) in rows["buckets"].to_pylist())
+        pairs[-1].add(sum(sizes[b] for probed in queries["buckets"].to_pylist() for b in probed))
+        return rerank(rows, queries, *rest)
+
+    monkeypatch.setattr(neighbours, "_rerank", counting)
+    for stretch in (1, 100):
+        vectors[7] *= stretch
+        pairs.append(spark.sparkContext.accumulator(0))
+        table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+        result = nearest_neighbours(table, table.where("vec_id % 20 = 0"))
+        assert checked_recall(result, vectors, range(0, 3000, 20), k=20) >= 0.9
+    assert 0 < pairs[1].value < 1.1 * pairs[0].value < 0.25 * 3000 * 150
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_wanted(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(1, [1.0, 1.0]), (3, [0.0, 2.0]), (2, [2.0]), (2, [2.0]), (4, [-1.0, 0.0, 9.0])]

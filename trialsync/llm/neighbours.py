@@ -1,13 +1,17 @@
 """Approximate nearest neighbours by inner product, from multiprobe cross-polytope tables.
 
-Every vector is hashed into each table. Consecutive buckets form a cell, and a query travels to the
+Vectors of about the same length form a band, with tables of its own (Yan et al., NeurIPS 2018): one
+scale for all would let a single long vector squeeze the others into one bucket.
+
+A vector is hashed into each table. Consecutive buckets form a cell, and a query travels to the
 cells of the buckets that it probes, where its candidates are scored exactly. A cell that is
 crowded with vectors or queries is cut into tiles, so that no task gets more than a fixed share.
 """
 
 import math
+import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -24,18 +28,18 @@ from trialsync.storage.workspace import stage
 
 _PAIRS = "query_id long, vec_id long, score double"
 _ROWS_PER_BUCKET = 48
+_BANDS_PER_OCTAVE = 2
 _NUMBERS_PER_STEP = 1 << 20
 
 
 @dataclass(frozen=True)
-class _Tables:
-    """The hash functions, and what they need to know of the vectors."""
+class _Band:
+    """The hash functions for one range of norms, and how many buckets a query probes in each."""
 
     hashes: list[CrossPolytopeHash]
-    dimension: int
     max_norm: float
     n_buckets: int
-    buckets_per_cell: int
+    n_probes: int = 1
 
     def unit_rows(self, vectors: np.ndarray) -> np.ndarray:
         """Unit vectors whose angles to a query rank as the inner products do (Neyshabur, 2015)."""
@@ -43,6 +47,20 @@ class _Tables:
         return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
 
+@dataclass(frozen=True)
+class _Tables:
+    """The bands by their number. The range of doubles allows only a few thousand."""
+
+    bands: dict[int, _Band]
+    dimension: int
+    buckets_per_cell: int
+
+    def exhaustive(self) -> "_Tables":
+        """One table of each band, in which a query probes every bucket."""
+        whole = (replace(b, hashes=b.hashes[:1], n_probes=b.n_buckets) for b in self.bands.values())
+        return replace(self, bands=dict(zip(self.bands, whole)))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -58,9 +76,10 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision, ties to the lesser id.
 
-    The number of probes is the least that reaches ``recall`` on up to ``sample_queries`` queries,
-    measured against a brute-force pass over all vectors. A query whose probes hold fewer than ``k``
-    vectors probes all buckets of a table. Vectors without structure need many probes.
+    Each band uses as many of ``n_tables`` tables as reach ``recall`` with the fewest probes in all,
+    measured on up to ``sample_queries`` queries against a brute-force pass over all vectors. A
+    query whose probes hold fewer than ``k`` vectors probes all buckets of a table. Vectors without
+    structure need many probes.
 
     Rows without an id, and vectors that are null, zero or hold null or non-finite numbers, take no
     part. Shorter vectors are padded with zeros. Repeated rows count once, and an id with several
@@ -70,20 +89,22 @@ def nearest_neighbours(
     # Of equal vectors, those beyond the least k + 1 ids lose every tie.
     copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     contenders = vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    vectors = stage(contenders.drop("copy").distinct())
-    tables = _plan_tables(vectors, n_tables, tile_bytes)
+    norm = F.aggregate("embedding", F.lit(0.0), lambda norm, x: F.hypot(norm, x))
+    band = F.round(_BANDS_PER_OCTAVE * F.log2(F.least("norm", F.lit(sys.float_info.max))))
+    measured = contenders.drop("copy").distinct().withColumn("norm", norm)
+    measured = stage(measured.withColumn("band", band.cast("int")))
+    vectors, tables = measured.drop("norm"), _plan_tables(measured, n_tables, tile_bytes)
     sample = queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_queries).toArrow()
     if tables is None or not len(sample):
         return _ranked(no_rows(vectors.sparkSession, _PAIRS), k)
 
-    n_probes = _calibrate(vectors, sample, tables, k, recall)
-    search = partial(_search, vectors, tables=tables, k=k, tile_bytes=tile_bytes)
-    found = stage(search(queries, n_tables=n_tables, n_probes=n_probes))
+    tables = _calibrate(vectors, sample, tables, k, recall)
+    found = stage(_search(vectors, queries, tables, k, tile_bytes))
     served = found.where(F.col("rank") == k).select("query_id")
     short = stage(queries.join(served.toDF("vec_id"), "vec_id", "anti"))
     if short.isEmpty():
         return found
-    exhaustive = search(short, n_tables=1, n_probes=tables.n_buckets)
+    exhaustive = _search(vectors, short, tables.exhaustive(), k, tile_bytes)
     return found.join(served, "query_id", "semi").unionByName(exhaustive)
 
 
@@ -94,59 +115,64 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _plan_tables(vectors: DataFrame, n_tables: int, tile_bytes: int) -> _Tables | None:
-    norm = F.aggregate("embedding", F.lit(0.0), lambda norm, x: F.hypot(norm, x))
-    size, dimension, max_norm = vectors.agg(
-        F.count("*"), F.max(F.size("embedding")), F.max(norm)
-    ).first()
-    if not size:
+    extents = vectors.groupBy("band").agg(F.count("*"), F.max("norm"), F.max(F.size("embedding")))
+    extents = sorted(extents.collect())
+    if not extents:
         return None
-    bits = (size // _ROWS_PER_BUCKET).bit_length()
-    hashes = [CrossPolytopeHash(dimension + 1, bits, seed) for seed in range(n_tables)]
-    buckets_per_cell = tile_bytes // (8 * dimension * _ROWS_PER_BUCKET) or 1
-    return _Tables(hashes, dimension, max_norm, 1 << bits, buckets_per_cell)
-
-
-def _calibrate(vectors: DataFrame, sample: pa.Table, tables: _Tables, k: int, recall: float) -> int:
-    """The probes per table with which the sample finds this share of its true neighbours."""
+    dimension, bands = max(extent[-1] for extent in extents), {}
+    for number, size, max_norm, _ in extents:
+        bits = (size // _ROWS_PER_BUCKET).bit_length()
+        hashes = [CrossPolytopeHash(dimension + 1, bits, seed) for seed in range(n_tables)]
+        bands[number] = _Band(hashes, max_norm, 1 << bits)
+    return _Tables(bands, dimension, tile_bytes // (8 * dimension * _ROWS_PER_BUCKET) or 1)
+
+
+def _calibrate(
+    vectors: DataFrame, sample: pa.Table, tables: _Tables, k: int, recall: float
+) -> _Tables:
+    """The tables and probes with which the sample finds this share of its neighbours per band."""
     truth = _ranked(vectors.mapInArrow(partial(_brute_force, sample, tables, k), _PAIRS), k)
     # One vector stands for each id, so at most k rows per sampled query are collected.
     truth = vectors.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
-    truth = truth.agg(F.min("embedding").alias("embedding")).toArrow()
-    if not len(truth):
-        return 1
-    neighbours = tables.unit_rows(_matrix(truth["embedding"], tables.dimension))
-    homes = [table.buckets(neighbours) for table in tables.hashes]
-    queries = _directions(sample["embedding"], tables.dimension)
-    asked_by = np.asarray(truth["query_id"]) == np.asarray(sample["vec_id"])[:, None]
-    count = 64
+    truth = truth.agg(F.min(F.struct("embedding", "band")).alias("vector"))
+    truth = truth.select("query_id", "vector.*").toArrow()
+    queries, bands = _directions(sample["embedding"], tables.dimension), {}
+    for number, band in tables.bands.items():
+        found = truth.filter(np.asarray(truth["band"]) == number)
+        asked_by = np.asarray(found["query_id"]) == np.asarray(sample["vec_id"])[:, None]
+        neighbours = band.unit_rows(_matrix(found["embedding"], tables.dimension))
+        bands[number] = _cheapest(band, queries, neighbours, asked_by, recall)
+    return replace(tables, bands=bands)
+
+
+def _cheapest(
+    band: _Band, queries: np.ndarray, neighbours: np.ndarray, asked_by: np.ndarray, recall: float
+) -> _Band:
+    if not len(neighbours):
+        return replace(band, hashes=band.hashes[:1])
+    homes, count = [table.buckets(neighbours) for table in band.hashes], 64
     while True:
-        needed = np.full(len(truth), np.inf)
-        for table, home in zip(tables.hashes, homes):
-            for rows in _steps(len(queries), count + tables.dimension):
+        needed, choices = np.full(len(neighbours), np.inf), []
+        for used, (table, home) in enumerate(zip(band.hashes, homes), start=1):
+            for rows in _steps(len(queries), count + queries.shape[1]):
                 for probes, own in zip(table.probes(queries[rows], count), asked_by[rows]):
                     neighbour, place = np.nonzero(home[own, None] == probes)
                     np.minimum.at(needed, np.flatnonzero(own)[neighbour], place + 1)
-        enough = np.quantile(needed, recall, method="higher")
-        if enough <= count:
-            return int(enough)
+            choices.append((used * np.quantile(needed, recall, method="higher"), used))
+        all_probes, used = min(choices)
+        if all_probes < np.inf:
+            return replace(band, hashes=band.hashes[:used], n_probes=int(all_probes) // used)
         count *= 4
 
 
 def _search(
-    vectors: DataFrame,
-    queries: DataFrame,
-    *,
-    tables: _Tables,
-    n_tables: int,
-    n_probes: int,
-    k: int,
-    tile_bytes: int,
+    vectors: DataFrame, queries: DataFrame, tables: _Tables, k: int, tile_bytes: int
 ) -> DataFrame:
-    def placed(rows: DataFrame, probes: int | None) -> DataFrame:
-        schema = f"cell long, buckets array<long>, {rows.schema.toDDL()}"
-        return rows.mapInArrow(partial(_place, tables, n_tables, probes), schema)
+    def placed(rows: DataFrame, probing: bool) -> DataFrame:
+        schema = f"cell long, buckets array<long>, {rows.drop('band').schema.toDDL()}"
+        return rows.mapInArrow(partial(_place, tables, probing), schema)
 
-    sides = {"rows": placed(vectors, None), "queries": placed(queries, n_probes)}
+    sides = {"rows": placed(vectors, probing=False), "queries": placed(queries, probing=True)}
     parts = F.ceil(F.sum(8 * (F.size("buckets") + tables.dimension)) / tile_bytes)
     loads = [side.groupBy("cell").agg(parts.alias(name)) for name, side in sides.items()]
     cells = stage(loads[0].join(loads[1], "cell"))
@@ -169,21 +195,23 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def _place(
-    tables: _Tables, n_tables: int, n_probes: int | None, batches: Iterator[pa.RecordBatch]
+    tables: _Tables, probing: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A row per vector and cell, with its own bucket or, for a query, those that it probes."""
+    hashes = [(number, b, table) for number, b in tables.bands.items() for table in b.hashes]
     for batch in batches:
-        for step in _steps(len(batch), (n_probes or 1) + tables.dimension):
-            rows = batch[step]
-            for number, table in enumerate(tables.hashes[:n_tables]):
-                if n_probes:
+        for table_no, (number, band, table) in enumerate(hashes):
+            own = batch if probing else batch.filter(np.asarray(batch["band"]) == number)
+            for step in _steps(len(own), probing * band.n_probes + tables.dimension):
+                rows = own[step].select(["vec_id", "embedding"])
+                if probing:
                     directions = _directions(rows["embedding"], tables.dimension)
-                    buckets = np.sort(table.probes(directions, n_probes))
+                    buckets = np.sort(table.probes(directions, band.n_probes))
                 else:
                     vectors = _matrix(rows["embedding"], tables.dimension)
-                    buckets = table.buckets(tables.unit_rows(vectors))[:, None]
+                    buckets = table.buckets(band.unit_rows(vectors))[:, None]
                 sources = np.repeat(np.arange(len(rows)), buckets.shape[1])
-                cells = buckets.ravel() // tables.buckets_per_cell * n_tables + number
+                cells = buckets.ravel() // tables.buckets_per_cell * len(hashes) + table_no
                 runs = run_offsets(sources, cells)
                 places = {"cell": cells[runs[:-1]], "buckets": to_lists(buckets.ravel(), runs)}
                 copies = rows.take(sources[runs[:-1]])
