@@ -2,12 +2,15 @@
 
 import base64
 import hashlib
+import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -19,10 +22,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from trialsync.llm.task_files import create_file, new_file_name, open_file
 from trialsync.llm.texts import text_cuts, valid_text
 from trialsync.operators.joins import lookup
+from trialsync.session import shuffle_partitions
+from trialsync.storage.drafts import Draft
 from trialsync.storage.folder import Folder
 from trialsync.storage.workspace import stage
 
 _MANIFEST = "name string, length long"
+_DRAFTED = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "content": pa.binary(),
+        "payload_bytes": pa.int64(),
+        "digest": pa.string(),
+        "draft": pa.string(),
+        "offset": pa.int64(),
+        "length": pa.int64(),
+    }
+)
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -59,8 +76,11 @@ def write_warc(
     """Archive ``page_id``, ``url`` and ``html`` in a new folder; return :func:`written_archives`.
 
     Of the pages with one payload of at least ``revisit_min_bytes``, that with the least id is a
-    response record, and the others are revisit records that refer to it and omit the payload. Only
-    digests are shuffled to find them; Spark broadcasts the repeated ones if their size allows.
+    response record, and the others are revisit records that refer to it and omit the payload.
+
+    No payload is shuffled. The pages are read once, and each task compresses its own into a draft
+    file. Digests then decide which records are revisits, and each draft is copied with those
+    changed.
 
     Every row becomes a record, whatever its length, and rows tied for the least id are all
     responses. A null ``html`` is an empty payload, a null ``url`` is ``about:blank``, and a null id
@@ -76,8 +96,22 @@ def write_warc(
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )
-    originals = stage(
-        pages.where(F.length("payload") >= revisit_min_bytes)
+    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    with Draft(spark, f"{target}/manifest") as drafts:
+        write_draft = partial(_write_draft, drafts.uri(), date)
+        drafted = stage(pages.mapInArrow(write_draft, from_arrow_schema(_DRAFTED)))
+        records = _with_originals(drafted, revisit_min_bytes)
+        in_order = records.repartition(shuffle_partitions(spark), "draft")
+        finish = partial(_write_archives, drafts.uri(), target, date)
+        manifest = in_order.sortWithinPartitions("draft", "offset").mapInArrow(finish, _MANIFEST)
+        manifest.write.parquet(f"{target}/manifest")
+    return written_archives(spark, target)
+
+
+def _with_originals(drafted: DataFrame, revisit_min_bytes: int) -> DataFrame:
+    """Add the ``original`` page to which a record refers, if it is a revisit."""
+    originals = (
+        drafted.where(F.col("payload_bytes") >= revisit_min_bytes)
         .groupBy("content")
         .agg(
             F.count("*").alias("copies"),
@@ -85,14 +119,9 @@ def write_warc(
         )
         .where("copies > 1")
     )
-    is_revisit = ~F.col("page_id").eqNullSafe(F.col("first.page_id"))
-    records = lookup(pages, originals, ["content"]).select(
-        "page_id", "url", "payload", F.when(is_revisit, F.col("first")).alias("original")
-    )
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    manifest = records.mapInArrow(partial(_write_archive, target, date), _MANIFEST)
-    manifest.write.parquet(f"{target}/manifest")
-    return written_archives(spark, target)
+    original = F.when(~F.col("page_id").eqNullSafe(F.col("first.page_id")), F.col("first"))
+    records = lookup(drafted, originals, ["content"])
+    return records.select(*drafted.drop("content").columns, original.alias("original"))
 
 
 def written_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,28 +160,42 @@ def read_warc(archives: DataFrame, *, split_bytes: int | None = None) -> DataFra
     return splits.repartition(splits.count() or 1).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def _write_archive(
+def _write_draft(
     folder: str, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    members = (
-        zlib.compress(_format_record(date=date, **page), wbits=_GZIP_FORMAT)
-        for batch in batches
-        for rows in text_cuts(batch["payload"])
-        for page in batch[rows].to_pylist()
-    )
-    if first := next(members, None):
-        name = new_file_name(".warc.gz")
-        with create_file(f"{folder}/{name}") as file:
-            length = file.write(first) + sum(map(file.write, members))
+    """Write every page as a response, and give a row without the payload for each."""
+    name, offset = new_file_name(".warc.gz"), 0
+    with create_file(f"{folder}/{name}") as file:
+        for pages in (batch[rows] for batch in batches for rows in text_cuts(batch["payload"])):
+            drafted = pages.to_pylist()
+            for page in drafted:
+                payload = page.pop("payload")
+                page |= {"payload_bytes": len(payload), "digest": _digest(payload)}
+                length = file.write(_compressed_record(page, date, payload))
+                page |= {"draft": name, "offset": offset, "length": length}
+                offset += length
+            yield pa.RecordBatch.from_pylist(drafted, _DRAFTED)
+
+
+def _write_archives(
+    drafts: str, folder: str, date: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Copy each draft's members as they are, but for those that become revisits."""
+    records = (record for batch in batches for record in batch.to_pylist())
+    for draft, pages in groupby(records, itemgetter("draft")):
+        name, length = new_file_name(".warc.gz"), 0
+        source = io.BufferedReader(open_file(f"{drafts}/{draft}"), _READ_BYTES)
+        with source, create_file(f"{folder}/{name}") as file:
+            for page in pages:
+                member = source.read(page["length"])
+                length += file.write(_compressed_record(page, date) if page["original"] else member)
         yield pa.record_batch({"name": [name], "length": [length]})
 
 
-def _format_record(
-    page_id: int | None, url: str | None, payload: bytes, original: dict | None, date: str
-) -> bytes:
-    digest = _digest(payload)
-    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
-    block = _format_headers("HTTP/1.1 200 OK", http) + (b"" if original else payload)
+def _compressed_record(page: dict, date: str, payload: bytes = b"") -> bytes:
+    page_id, url, digest, original = map(page.get, ("page_id", "url", "digest", "original"))
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["payload_bytes"]}
+    block = _format_headers("HTTP/1.1 200 OK", http) + payload
     headers = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page_id, url, digest),
@@ -171,7 +214,8 @@ def _format_record(
             "WARC-Refers-To-Date": date,
             "WARC-Refers-To-Page-ID": original["page_id"],
         }
-    return _format_headers("WARC/1.1", headers) + block + _BLANK_LINE
+    record = _format_headers("WARC/1.1", headers) + block + _BLANK_LINE
+    return zlib.compress(record, wbits=_GZIP_FORMAT)
 
 
 def _format_headers(first_line: str, headers: dict) -> bytes:
