@@ -1,7 +1,7 @@
 """Finding passages of evaluation benchmarks in a corpus, so that no model is trained on them."""
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from trialsync.llm.arrays import distinct_pairs, ranges, run_offsets, to_lists
 from trialsync.llm.sharing import share
 from trialsync.llm.texts import Words, apply_to_text, keep_where, valid_text
 from trialsync.llm.wu_manber import WuManber
+from trialsync.operators.joins import lookup, unused_name
 from trialsync.storage.workspace import stage
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -40,27 +41,29 @@ def find_benchmark_passages(
     none. A null or empty text has no words. Items without words match nothing, and those without
     an id mark words but are not listed.
 
-    The corpus is never shuffled. The benchmark is measured, and broadcast in parts of about
-    ``bytes_per_pass`` bytes of text; each part beyond the first costs another pass.
+    The benchmark is measured, and broadcast in parts of about ``bytes_per_pass`` bytes of text. One
+    part needs no shuffle. Each further one costs another scan, of which only the findings are
+    stored, to be looked up by a digest of the text.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), valid_text()).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     passes = math.ceil(size / bytes_per_pass)
-    for number in range(passes):
+
+    def findings(number: int) -> Column:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
         index = share(docs.sparkSession, _index(part, window))
-        found = apply_to_text(partial(_search, index), _FINDINGS)
-        spans, item_ids = found["spans"], found["item_ids"]
-        if number:
-            docs = stage(docs)
-            spans, item_ids = _joined(F.concat("spans", spans)), F.concat("item_ids", item_ids)
-        docs = docs.withColumns({"n_words": found["n_words"], "spans": spans, "item_ids": item_ids})
+        return apply_to_text(partial(_search, index), _FINDINGS)
+
+    found = findings(0)
+    marked = docs.withColumns({name: found[name] for name in ("n_words", "spans", "item_ids")})
+    if passes > 1:
+        marked = _with_further(marked, [_hits(docs, findings(n)) for n in range(1, passes)])
     n_hit = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda words, span: words + span["end"] - span["start"]
     )
-    return docs.withColumns(
+    return marked.withColumns(
         {
             "item_ids": F.array_sort(F.array_distinct(F.array_compact("item_ids"))),
             "n_hit": n_hit,
@@ -75,6 +78,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10
     return keep_where(docs, search, ~F.col("contaminated"))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.col("text").cast("string"), 256))
+
+
+def _hits(docs: DataFrame, found: Column) -> DataFrame:
+    """What one pass finds, for the texts in which it finds anything."""
+    searched = docs.select(_digest().alias("digest"), found.alias("found"))
+    return stage(searched.where("size(found.spans) > 0").distinct())
+
+
+def _with_further(marked: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    """Add the hits of further passes to the spans and items that the rows have."""
+    key, more = (unused_name(name, marked.columns) for name in ("digest", "further"))
+    hits = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("found"))
+    joined = lookup(marked.withColumn(key, _digest()), hits.toDF(key, more), [key])
+    spans, item_ids = (
+        F.coalesce(F.concat(name, F.flatten(F.col(more)[name])), name)
+        for name in ("spans", "item_ids")
+    )
+    return joined.withColumns({"spans": _joined(spans), "item_ids": item_ids}).drop(key, more)
+
+
 def _index(items: pa.Table, window: int) -> tuple[list[WuManber], pa.Array]:
     """A matcher per pattern length, so that a short item does not shorten the others' shifts."""
     words = Words.split(items["text"], _SEPARATORS)
