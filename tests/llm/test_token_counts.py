@@ -1,10 +1,14 @@
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, stored_rows
+from trialsync.llm import token_counts
+from trialsync.llm.bpe_transducer import CountingTransducer
 from trialsync.llm.jobs import document_token_counts
 from trialsync.llm.token_counts import count_tokens
 from trialsync.llm.tokenizer_files import WORD_TOKENIZER, tokenizer_path
@@ -33,6 +37,14 @@ def test_counts_equal_the_librarys_wherever_chunks_end(spark, library, chunk_siz
     assert [row["n_bytes"] for row in rows] == [len((text or "").encode()) for text in texts]
 
 
+def test_a_long_run_of_one_character_is_not_read_chunk_after_chunk(library, monkeypatch):
+    transducer, steps = CountingTransducer(tokenizer_path(WORD_TOKENIZER)), []
+    step, texts = transducer.step, ["a" * 300_000, "=" * 50_001]
+    monkeypatch.setattr(transducer, "step", lambda *both: steps.append(1) or step(*both))
+    counted = token_counts._count(SimpleNamespace(value=transducer), 128, pa.array(texts))
+    assert counted["n_tokens"].tolist() == library_counts(library, texts) and len(steps) < 2000
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     path = tokenizer_path(WORD_TOKENIZER)
     docs = frame(spark, [(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")

@@ -71,12 +71,12 @@ def _chunk_maps(transducer: CountingTransducer, chunks: np.ndarray) -> tuple[np.
     rows = np.arange(len(chunks))
     states, places = np.full(len(rows), START), np.zeros(len(rows), np.int64)
     entries.add(np.arange(len(chunks) + 1) << 32 | START, n_entries - 1)
-    runs = []
+    runs, remembered = [], {}
     while len(rows):
-        emitted = np.zeros(len(rows), np.int64)
-        for characters in np.ascontiguousarray(chunks[rows].T):
-            states, tokens = transducer.step(states, characters)
-            emitted += tokens
+        if len(runs) < 2:
+            states, emitted = _run(transducer, chunks[rows], states)
+        else:
+            states, emitted = _run_once(transducer, chunks[rows], states, remembered)
         # No chunk has two runs in one pass, so these keys are distinct.
         exits = (rows + 1) << 32 | states
         new = entries.get(exits) == IntTable.MISSING
@@ -92,6 +92,28 @@ def _chunk_maps(transducer: CountingTransducer, chunks: np.ndarray) -> tuple[np.
     return leads_to, counts
 
 
+def _run(
+    transducer: CountingTransducer, chunks: np.ndarray, states: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Read the chunks side by side; return the states that they end in and the tokens emitted."""
+    emitted = np.zeros(len(chunks), np.int64)
+    for characters in np.ascontiguousarray(chunks.T):
+        states, tokens = transducer.step(states, characters)
+        emitted += tokens
+    return states, emitted
+
+
+def _run_once(
+    transducer: CountingTransducer, chunks: np.ndarray, states: np.ndarray, remembered: dict
+) -> np.ndarray:
+    """Like :func:`_run`, inside very long words, where equal chunks mostly come again and again."""
+    keys = list(zip(map(np.ndarray.tobytes, chunks), states.tolist()))
+    if new := [row for row, key in enumerate(keys) if key not in remembered]:
+        results = zip(*_run(transducer, chunks[new], states[new]))
+        remembered.update(zip((keys[row] for row in new), results))
+    return np.array([remembered[key] for key in keys]).T
+
+
 def _prefix_totals(leads_to: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The tokens before each chunk and after the last, by a Hillis-Steele scan over the maps."""
     reach = 1
