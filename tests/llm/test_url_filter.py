@@ -1,4 +1,7 @@
+import random
 import re
+from collections import defaultdict
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -13,7 +16,8 @@ OUTCOMES = "url string, bad boolean"
 
 def judged(spark, urls, outcomes=(), **options):
     pages = frame(spark, enumerate(urls), "page_id long, url string")
-    pages = pages.withColumns({name: F.lit("own") for name in ("host", "verdict", "bad_rate")})
+    clashing = ("host", "verdict", "bad_rate", "_key_hash")
+    pages = pages.withColumns({name: F.lit("own") for name in clashing})
     return by_id(judge_urls(pages, frame(spark, outcomes, OUTCOMES), **options), "page_id")
 
 
@@ -82,6 +86,45 @@ def test_the_prior_strength_and_the_bound_match_the_beta_distribution(spark):
     assert row["bad_rate_bound"] == pytest.approx(np.quantile(draws, 0.05), abs=0.015)
 
 
+def plain_strength(labels, depth):
+    """Kleinman's estimate from the labels of (suffix, domain, host), for one of these levels."""
+    families, excess, room = defaultdict(lambda: defaultdict(list)), 0, 0
+    for lineage, bad in labels:
+        families[lineage[:depth]][lineage[depth]].append(bad)
+    for siblings in (list(family.values()) for family in families.values()):
+        pages, rate = sum(map(len, siblings)), np.mean(np.concatenate(siblings))
+        noise, others = rate * (1 - rate), len(siblings) - 1
+        excess += sum(len(own) * (np.mean(own) - rate) ** 2 for own in siblings) - noise * others
+        room += noise * (pages - sum(len(own) ** 2 for own in siblings) / pages - others)
+    return min(max(room / excess - 1, 2), 1000) if excess > 0 else 1000
+
+
+def test_rates_and_verdicts_equal_a_plain_model_of_three_levels(spark):
+    chance, labels, hosts = random.Random(0), [], {}
+    for suffix, tendency in (("org", 0.1), ("co.il", 0.35), ("net", 0.7)):
+        for domain in "abcde":
+            rate = tendency + chance.uniform(-0.25, 0.25)
+            for name in ("www", "m", "shop", "new"):
+                own_rate, pages = rate + chance.uniform(-0.2, 0.2), chance.randrange(40)
+                hosts[f"{name}.{domain}.{suffix}"] = lineage = (suffix, domain, name)
+                labels += [(lineage, chance.random() < own_rate) for _ in range(pages)]
+    labels = [label for label in labels if label[0][2] != "new"]
+    strengths = [2, *(plain_strength(labels, depth) for depth in range(3))]
+    outcomes = [(f"https://{'.'.join(lineage[::-1])}/", bad) for lineage, bad in labels]
+    rows = judged(spark, [f"https://{host}/" for host in hosts], outcomes, suffixes=["co.il"])
+    for lineage, row in zip(hosts.values(), rows, strict=True):
+        mean, z = 0.5, 1.6448536
+        for shared, strength in enumerate(strengths):
+            own = [bad for other, bad in labels if len(commonprefix([lineage, other])) == shared]
+            weight = strength + len(own)
+            mean = (strength * mean + sum(own)) / weight
+        # The bound is the lesser rate from which the mean is z standard errors away.
+        bound = min(np.roots([weight + z * z, -2 * weight * mean - z * z, weight * mean**2]))
+        assert (row["bad_rate"], row["bad_rate_bound"]) == pytest.approx((mean, bound))
+        assert (row["verdict"], row["_key_hash"]) == (BLOCK if bound > 0.5 else ALLOW, "own")
+    assert {row["verdict"] for row in rows} == {ALLOW, BLOCK}
+
+
 def test_no_rows(spark):
     assert not judged(spark, [])
 

@@ -4,6 +4,8 @@ Jobs that write files take an ``output`` folder, and refuse to replace an earlie
 Tokenizers are named by absolute path, or by their name in the folder ``TOKENIZER_DIR``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from trialsync.llm.tables import read_corpus_table, use_all_cores
 from trialsync.llm.token_counts import count_tokens
 from trialsync.llm.token_files import read_token_files, write_token_files
 from trialsync.llm.tokenizer_files import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
-from trialsync.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from trialsync.llm.url_filter import ALLOW, BLOCK, PUBLIC_SUFFIXES, Rule, judge_urls
 from trialsync.llm.warc import read_warc, write_warc
 from trialsync.operators.joins import lookup
 from trialsync.storage.workspace import output_folder
@@ -115,11 +117,18 @@ def sampled_piece_ids(
     return encoded.select("doc_id", "ids", "n_tokens", "lossless")
 
 
-def url_verdicts(spark: SparkSession, source: str, *, max_bad_rate: float = 0.5) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession,
+    source: str,
+    *,
+    max_bad_rate: float = 0.5,
+    suffixes: Sequence[str] = PUBLIC_SUFFIXES,
+) -> DataFrame:
     """Allow or block each page's url, by rule or else by the reputation of its host.
 
     A page at ``/<language>/<number>`` shows the document of that number. It counts as bad if that
     document is labelled toxic or of low quality; other pages teach nothing, but are judged too.
+    ``suffixes`` are the public suffixes of more than one label, such as ``co.uk``.
     """
     pages = read_corpus_table(spark, source, "pages").select("page_id", "url")
     labels = read_corpus_table(spark, source, "labels")
@@ -131,7 +140,9 @@ def url_verdicts(spark: SparkSession, source: str, *, max_bad_rate: float = 0.5)
         ["doc_id"],
         "inner",
     )
-    judged = judge_urls(pages, outcomes, rules=URL_RULES, max_bad_rate=max_bad_rate)
+    judged = judge_urls(
+        pages, outcomes, rules=URL_RULES, max_bad_rate=max_bad_rate, suffixes=suffixes
+    )
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
 
