@@ -76,6 +76,17 @@ def test_files_hold_all_rows_in_order_and_any_token_can_be_read(spark, tmp_path)
     assert sorted(tuples(tokens_at(positions, folder))) == [(i, stream[i]) for i in inside]
 
 
+def test_the_texts_of_one_id_keep_one_order_however_they_arrive(spark, tmp_path):
+    texts, orders = ["one", "two words", "and three more", None], []
+    for name, given in (("as_listed", texts), ("reversed", texts[::-1])):
+        docs = frame(spark, [(7, text) for text in given], "doc_id long, text string")
+        write_token_files(docs, f"{tmp_path}/{name}", tokenizer_path(WORD_TOKENIZER), end_id=1)
+        rows = by_id(read_token_files(spark, f"{tmp_path}/{name}"), "start")
+        orders.append([np.frombuffer(row["ids"], "<u4").tolist() for row in rows])
+    assert orders[0] == orders[1]
+    assert sorted(orders[0]) == sorted([*ids, 1] for ids in library_ids(texts))
+
+
 def test_no_rows_and_a_folder_in_use(spark, output):
     arguments = (documents(spark, []), output, tokenizer_path(WORD_TOKENIZER))
     write_token_files(*arguments, end_id=1)
