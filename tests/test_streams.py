@@ -53,7 +53,8 @@ def test_batches_and_restarts_do_not_change_the_result(
     if has_sql(name):
         assert_same_rows(result, awkward_source.sql(load_sql(name)))
     else:
-        assert_same_rows(result, brute_force.stream_template_gate(awkward_source))
+        assert_same_rows(result, getattr(brute_force, name)(awkward_source))
+    if name == "stream_template_gate":
         failing = sum(row["code"] != "OK" for row in brute_force.template_validate(awkward_source))
         assert AppendLog(spark, f"{output}/errors").read().count() == failing
 

@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialsync.storage.drafts import Draft
+from trialsync.storage.folder import Folder
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -37,9 +37,10 @@ def write_named_files(lines: DataFrame, path: str, header: str) -> None:
     """Replace ``path`` by a text file for each ``name``: the header, then each ``line`` in order.
 
     A file's lines must be consecutive within one partition. Spark's own partitioned writer makes
-    several calls to the storage per file and then moves each on the driver; here the tasks write
-    straight into a draft, and one rename commits all files.
+    several calls to the storage per file and then moves each on the driver. Here the tasks of the
+    write put the files in place themselves, and its ``_SUCCESS`` marker says that all are there.
     """
+    uri = Folder(lines.sparkSession, path).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = locate(uri)
@@ -47,12 +48,8 @@ def write_named_files(lines: DataFrame, path: str, header: str) -> None:
             put_file(files, f"{root}/{name}", chain([f"{header}\n"], map(itemgetter(1), runs)))
         yield from ()
 
-    with Draft(lines.sparkSession, path) as draft:
-        uri = draft.uri()
-        ended = lines.select("name", F.concat("line", F.lit("\n")))
-        ended.mapInArrow(write, "name string").write.format("noop").mode("overwrite").save()
-        draft.create("_SUCCESS", "")
-        draft.replace(path)
+    ended = lines.select("name", F.concat("line", F.lit("\n")).alias("line"))
+    ended.mapInArrow(write, ended.schema).write.partitionBy("name").mode("overwrite").text(path)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:

@@ -72,26 +72,29 @@ class _Versions:
         return following if version is None else version
 
     def _write(self, rows: DataFrame, version: int, or_later: bool = False) -> DataFrame:
-        with Draft(self.spark, self._location(version)) as draft:
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(draft.path, mode="append", partitionBy=self._partition_by)
-            while not self._commit(draft, version):
-                self._known = self._listed()
-                if not or_later:
-                    raise CommitConflict(f"another writer has committed {self._location(version)}")
-                version = self.next_version()
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if version in self._known:
+            self._known.discard(version)
+            writer.parquet(self._location(version), "overwrite", self._partition_by)
+        else:
+            with Draft(self.spark, self._location(version)) as draft:
+                writer.parquet(draft.path, "append", self._partition_by)
+                while not self._claim(draft, self._location(version)):
+                    self._known = self._listed()
+                    if not or_later:
+                        raise CommitConflict(f"another writer committed {self._location(version)}")
+                    version = self.next_version()
         self._known.add(version)
         return _read(self.spark, [self._location(version)], rows.schema)
 
-    def _commit(self, draft: Draft, version: int) -> bool:
-        location = self._location(version)
+    def _claim(self, draft: Draft, location: str) -> bool:
         if draft.claim(location):
             return True
-        # A folder without the marker is no rival's version, but the remains of a broken copy.
-        if version in self._known or not Folder(self.spark, location).find("_SUCCESS"):
+        # A folder without the marker is no rival's version, but a repeat that was stopped.
+        is_broken = not Folder(self.spark, location).find("_SUCCESS")
+        if is_broken:
             draft.replace(location)
-            return True
-        return False
+        return is_broken
 
     def _location(self, version: int) -> str:
         return f"{self.folder.path}/v{version:08d}"
