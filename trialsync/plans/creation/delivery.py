@@ -14,7 +14,6 @@ from trialsync.operators.remote_calls import map_calls, wave_row_id
 from trialsync.plans.creation.outbox import CALL, ENDPOINTS, GRANTEE, Outbox
 from trialsync.plans.creation.requests import read_requests
 from trialsync.plans.creation.sending import SUBJECTS_AT_ONCE, UNANSWERED, Pace, send_calls
-from trialsync.sources.calls import parse_calls
 from trialsync.sources.remote import Client, HttpClient
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
@@ -24,7 +23,7 @@ from trialsync.storage.workspace import stage
 _ANSWER_SCHEMA = """
     call_kind string, subject string, source_id bigint, study_master_name string,
     http_status int, body string, called_at timestamp_ntz, outcome string, settled boolean,
-    batch_no int, position string, wave int
+    found boolean, batch_no int, position string, wave int
 """
 _LOG_SCHEMA = f"{_ANSWER_SCHEMA}, call_id bigint"
 
@@ -35,7 +34,7 @@ _LOTS = 1 << 30
 def schedule(imports: DataFrame) -> DataFrame:
     """Add each import's ``wave``, and its ``predecessors``: those that must be settled first."""
     waves = plan_waves(imports.select("position", F.inline("grants")), GRANTEE)
-    return stage(imports.drop("grants").join(waves, "position", "left").fillna({"wave": 1}))
+    return imports.drop("grants").join(waves, "position", "left").fillna({"wave": 1})
 
 
 class Delivery:
@@ -81,8 +80,7 @@ class Delivery:
 
     def send_studies(self, connect: Callable[[], Client], pace: Pace) -> bool:
         """Create and look up the pending studies. Returns whether the session lasted."""
-        unordered = {"wave": F.lit(1), "predecessors": F.lit(None).cast("array<string>")}
-        calls = self.pending().where("call_kind != 'import'").withColumns(unordered)
+        calls = self.pending().where("call_kind != 'import'").withColumn("wave", F.lit(1))
         return self._send(calls, connect, pace)
 
     def send_imports(
@@ -97,11 +95,11 @@ class Delivery:
         A caller that has the :func:`schedule` or the :meth:`studies` already may pass them in.
         """
         calls = self.pending(plan).where("call_kind = 'import'")
-        calls = schedule(calls) if plan is None else calls
         studies = self.studies() if studies is None else studies
         unverified = studies.where("outcome != 'VERIFIED'").select("study_master_name")
         needs = calls.select("subject", F.explode("studies").alias("study_master_name"))
         held = lookup(needs, unverified, unverified.columns, "left_semi")
+        calls = schedule(calls) if plan is None else calls
         return self._send(calls.join(held, "subject", "left_anti"), connect, pace)
 
     def studies(self) -> DataFrame:
@@ -116,7 +114,7 @@ class Delivery:
         def last(value: Column, of: Column) -> Column:
             return F.max_by(value, F.when(of, F.col("call_id")))
 
-        found = last(F.col("match_count") > 0, is_lookup)
+        found = last(F.col("found"), is_lookup)
         accepted = last(F.col("http_status").eqNullSafe(200), ~is_lookup & F.col("settled"))
         outcome = (
             F.when(found.isNull() | accepted.isNull(), "PENDING")
@@ -124,7 +122,7 @@ class Delivery:
             .when(accepted, rules.CREATED_NOT_FOUND)
             .otherwise(rules.REQUEST_FAILED)
         )
-        answers = parse_calls(self.answers().where(answered))
+        answers = self.answers().where(answered)
         requests = self.outbox.calls().where("call_kind = 'create'")
         outcomes = answers.groupBy(name).agg(outcome.alias("outcome"))
         return requests.join(outcomes, name, "left").select(
@@ -181,6 +179,8 @@ class Delivery:
 
     def _with_awaited(self, calls: DataFrame) -> DataFrame:
         """Add the predecessors that no committed answer has settled."""
+        if "predecessors" not in calls.columns:
+            return calls
         awaited = (
             calls.select("subject", F.explode("predecessors").alias("position"))
             .join(self.answers().where("settled AND position IS NOT NULL"), "position", "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trialsync import rules
 from trialsync.operators.joins import lookup
+from trialsync.operators.parallel import side_by_side
 from trialsync.operators.payloads import read_payloads
 from trialsync.plans.creation.delivery import Delivery
 from trialsync.plans.creation.outbox import ENDPOINTS
@@ -18,7 +19,7 @@ from trialsync.plans.templates.validate import failing_uploads
 from trialsync.sources.calls import parse_calls
 from trialsync.sources.remote import HttpClient
 from trialsync.sources.tables import read_table
-from trialsync.storage.workspace import materialize
+from trialsync.storage.workspace import materialize, stage
 
 
 def provision(
@@ -33,12 +34,15 @@ def provision(
     imports_as_csv: bool = False,
 ) -> DataFrame:
     """Record the calls of :func:`cdms_provisioning`, ``send`` them, and reconcile the answers."""
-    requests = waiting_requests(spark, source, organization).unionByName(
-        read_request_bodies(spark, request_folders), allowMissingColumns=True
-    )
-    delivery.outbox.add_studies(requests, read_table(spark, source, "cdms_studies"))
 
-    failing = materialize(failing_uploads(spark, source))
+    def record_studies() -> None:
+        requests = waiting_requests(spark, source, organization).unionByName(
+            read_request_bodies(spark, request_folders), allowMissingColumns=True
+        )
+        delivery.outbox.add_studies(requests, read_table(spark, source, "cdms_studies"))
+
+    validate = partial(stage, failing_uploads(spark, source))
+    _, failing = side_by_side(spark, [record_studies, validate])
     released = lookup(read_table(spark, source, "import_rows"), failing, ["upload_id"], "left_anti")
     delivery.outbox.add_import_rows(released, as_csv=imports_as_csv)
     if payload_folders:

@@ -13,6 +13,7 @@ from trialsync.plans.creation.sending import Pace
 from trialsync.sources.remote import Client, HttpClient
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
+from trialsync.storage.workspace import stage
 
 
 def send_in_order(
@@ -24,7 +25,7 @@ def send_in_order(
 ) -> DataFrame:
     """The work of :func:`user_import_send_order` on import rows, with any kind of connection."""
     delivery.outbox.add_import_rows(rows, batch_size)
-    plan = schedule(delivery.outbox.calls().where("call_kind = 'import'"))
+    plan = stage(schedule(delivery.outbox.calls().where("call_kind = 'import'")))
     batches = plan.select(
         F.col("source_id").alias("upload_id"),
         "batch_no",

@@ -91,7 +91,7 @@ def send_calls(
         answers = []
         for subject in subjects:
             for call in subject:
-                if expired or not settled_positions.issuperset(call["awaited"] or ()):
+                if expired or not settled_positions.issuperset(call.get("awaited") or ()):
                     break
                 answer = _answer(call, connection.send(call), repeat_doubtful)
                 answers.append(answer)
@@ -114,11 +114,14 @@ def send_calls(
 def _answer(call: dict, response: Response, repeat_doubtful: bool) -> dict:
     outcome = judge(response)
     is_final = not repeat_doubtful and call["call_kind"] != "verify" and outcome not in UNANSWERED
+    is_listing = call["call_kind"] == "verify" and response.status == 200
+    matches = response.document().get("study_masters") if is_listing else None
     return call | {
         "http_status": response.status,
         "body": response.body,
         "outcome": outcome,
         "settled": outcome in CLEAR or is_final,
+        "found": isinstance(matches, list) and bool(matches),
         "called_at": utc_now(),
         "answered_after": time.monotonic(),
     }

@@ -13,7 +13,7 @@ from trialsync.operators.joins import lookup
 from trialsync.operators.paged_sync import stored_watermarks
 from trialsync.operators.remote_calls import check_connections, map_calls, wave_row_id
 from trialsync.sources.pages import EXTRACT, FIRST_PAGE, parse_pages
-from trialsync.sources.remote import Client, connect_to, follow_links
+from trialsync.sources.remote import Client, HttpClient, follow_links
 from trialsync.sources.schemas import TABLES
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import write_table
@@ -30,6 +30,11 @@ _LANDED_SCHEMA = f"""
 """
 
 
+def connect_to(request: dict) -> Client:
+    """A client for a row of ``feed_requests``."""
+    return HttpClient(request["base_url"], request["session_file"])
+
+
 def _follow_links(
     connect: Callable[[dict], Client], max_pages: int, requests: Iterator[dict]
 ) -> Iterator[dict]:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialsync import rules
+from trialsync.plans.pages.landing import connect_to
 from trialsync.sources.paged_query import SOURCE, RemoteObject, fetch
-from trialsync.sources.remote import connect_to
 from trialsync.sources.schemas import TABLES
 from trialsync.sources.tables import read_table
 from trialsync.storage.files import replace_table

@@ -114,11 +114,6 @@ class HttpClient:
         return f"{self._base.scheme}://{self._base.netloc}{prefix}/{path}"
 
 
-def connect_to(request: dict) -> Client:
-    """A client for a row of ``feed_requests``."""
-    return HttpClient(request["base_url"], request["session_file"])
-
-
 def follow_links(
     client: Client, query: str, path: str = FIRST_PAGE
 ) -> Iterator[tuple[str, Response]]:

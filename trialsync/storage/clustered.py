@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialsync.operators.running import GroupOrder, last_seen, running_count
+from trialsync.session import shuffle_partitions
 from trialsync.storage.files import Schema, no_rows
 from trialsync.storage.versioned import SnapshotTable
 from trialsync.storage.workspace import materialize, stage
@@ -117,7 +118,8 @@ class ClusteredTable:
         part = F.expr(f"concat(md5(_file), '-', _before * {n_files} div (_before + _rest))")
         parts = counted.select(*rows.drop("_file").columns, part.alias("part"))
         batch = uuid.uuid4().hex
-        writer = parts.repartition("part").sortWithinPartitions("part", self._key).write
+        spread = parts.repartition(shuffle_partitions(self.spark), "part")
+        writer = spread.sortWithinPartitions("part", self._key).write
         writer.parquet(f"{self._data}/{batch}", partitionBy="part")
         written = self.spark.read.schema(parts.schema).parquet(f"{self._data}/{batch}")
         return written.groupBy(F.concat(F.lit(f"{batch}/part="), "part").alias("file")).agg(
