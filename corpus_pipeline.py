@@ -25,7 +25,8 @@ from trialsync.storage.workspace import stage
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no language with a score of one half.
 
-    The classifier learns from the rows that have a ``lang``; rows without one are judged too.
+    The classifier learns from the rows that have a ``lang``; rows without one are judged too. A
+    text of any length is judged whole, and repeated rows all stay or all go.
     """
     return drop_unidentified(use_all_cores(docs), fit_language_classifier(docs), min_score=0.5)
 
@@ -33,7 +34,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group with 80% of five-word shingles in common, and that once.
 
-    Texts without words are like no other, and stay.
+    Texts without words are like no other, and stay. A very long text is compared whole, and of
+    repeated rows one stays.
     """
     return drop_near_duplicates(use_all_cores(docs), shingle_words=5, threshold=0.8)
 
@@ -41,14 +43,18 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that hold ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Null and empty texts hold none, and stay.
+    Null and empty texts hold none, and stay. A text of any length is searched whole, and repeated
+    rows all stay or all go.
     """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(use_all_cores(docs), benchmark, window=10)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each row with a tenth of the merges dropped. Null and empty texts have no ids."""
+    """Encode each row with a tenth of the merges dropped. Null and empty texts have no ids.
+
+    A very long text is encoded whole, and repeated rows each give a row with the same ids.
+    """
     encoded = encode_pieces(use_all_cores(docs), tokenizer_path(PIECE_MODEL), dropout=0.1)
     return encoded.select("doc_id", "ids", "n_tokens", "lossless")
 
