@@ -72,7 +72,8 @@ def score_documents(
 def fit_mixture_weights(corpus: CountedCorpus) -> np.ndarray:
     """The weight of the uniform estimate and of each order (rows) in each bucket (columns).
 
-    A bucket's events are bounded by the grid of rounded estimates, whatever the corpus size.
+    A bucket's events are bounded by the grid of rounded estimates, whatever the corpus size. After
+    a context seen 2 ** b times an estimate has about 3 b steps, which makes a few million at most.
     """
     order, uniform = corpus.order, 1 / (corpus.vocabulary + 1)
 

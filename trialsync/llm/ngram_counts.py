@@ -3,33 +3,38 @@
 The corpus is cut into blocks of whole documents. Each block sends its distinct n-grams, with its
 own counts, to shards of the hash range; a shard adds them up and answers every block in the order
 of its question. So a word that makes up a third of the corpus costs one entry per block, the
-answers carry no keys, and no table of n-grams is ever gathered in one place.
+answers carry no keys, and no table of n-grams is ever gathered in one place. Where there are more
+blocks than one task should hear from, relays add up their questions first and pass the answers on.
 
 N-grams are known by 64-bit hashes. Numbers travel packed in binary cells.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from trialsync.llm.arrays import chain, from_blobs, offsets_of, run_offsets, to_blobs, to_lists
 from trialsync.llm.texts import Words, text_cuts, valid_text
-from trialsync.session import private_session, shuffle_partitions
+from trialsync.session import private_session
 from trialsync.storage.workspace import output_folder, stage
 
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 _LARGE_COUNT = 255
+# A task adds up the questions of at most this many blocks or relays.
+_FAN_IN = 1 << 16
+_GROUPS_PER_TASK = 2
 _BLOCK = """
     n_tokens long, train_tokens long, train_docs long, words binary, tokens binary,
     docs array<struct<doc_id: long, train: boolean, n_tokens: long>>
 """
-_QUESTION = "shard long, block long, keys binary, small binary, large binary"
-_ANSWER = "block long, shard long, small binary, large binary, distinct long"
+_QUESTION = "shard int, block int, keys binary, small binary, large binary"
+_ANSWER = "block int, shard int, small binary, large binary, distinct long"
 # Every step ends in a table, so its shuffle files can go as soon as it is done.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -92,21 +97,18 @@ class CountedCorpus:
         blocks = rows.mapInArrow(partial(_cut_blocks, block_bytes), _BLOCK)
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
         blocks.write.options(**_LARGE_ROWS).parquet(folder)
-        self.order, self._blocks = order, spark.read.schema(blocks.schema).parquet(folder)
+        stored = spark.read.schema(blocks.schema).parquet(folder)
+        self.order, self._blocks = order, _numbered(stored)
 
         sums = (F.sum(name) for name in ("n_tokens", "train_tokens", "train_docs"))
-        sizes = [size or 0 for size in self._blocks.agg(*sums).first()]
-        n_tokens, self.train_tokens, self.train_docs = sizes
-        n_shards = max(shuffle_partitions(spark), 8 * n_tokens // block_bytes)
-        answers = [
-            stage(
-                self._blocks.mapInArrow(partial(_ask, n, n_shards), _QUESTION)
-                .groupBy("shard")
-                .applyInArrow(_answer, _ANSWER)
-                .withColumn("n", F.lit(n))
-            )
-            for n in range(1, order + 1)
-        ]
+        sizes = [size or 0 for size in stored.agg(F.count("*"), *sums).first()]
+        self._n_blocks, n_tokens, self.train_tokens, self.train_docs = sizes
+        n_shards = max(spark.sparkContext.defaultParallelism, 8 * n_tokens // block_bytes)
+        answers = []
+        for n in range(1, order + 1):
+            questions = self._blocks.mapInArrow(partial(_ask, n, n_shards), _QUESTION)
+            answered = _answered(questions, self._n_blocks, n_shards)
+            answers.append(stage(answered.withColumn("n", F.lit(n))))
         self.vocabulary = answers[0].agg(F.sum("distinct")).first()[0] or 0
         self._answers = reduce(DataFrame.unionByName, answers)
 
@@ -126,8 +128,37 @@ class CountedCorpus:
                 counts[n - 1], totals = totals[which], totals[len(keys) :]
             return compute(block, counts)
 
-        together = self._blocks.groupBy("block").cogroup(self._answers.groupBy("block"))
-        return together.applyInArrow(apply, schema)
+        blocks, answers = (
+            _dealt(rows, "block", self._n_blocks) for rows in (self._blocks, self._answers)
+        )
+        return blocks.cogroup(answers).applyInArrow(apply, schema)
+
+
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Close the gaps between the ids that Spark gave each task's blocks."""
+    placed = blocks.selectExpr("*", "block >> 33 AS task", "block % (1L << 33) AS place")
+    # One row per task of the first step.
+    first = F.sum("count").over(Window.orderBy("task")) - F.col("count")
+    firsts = stage(placed.groupBy("task").count().select("task", first.alias("first")))
+    numbered = placed.join(F.broadcast(firsts), "task")
+    return numbered.withColumn("block", F.expr("int(first + place)")).select(*blocks.columns)
+
+
+def _dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Deal numbered groups to tasks in turn. A hash would give some several times their share."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / _GROUPS_PER_TASK), cores)
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
+def _answered(questions: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
+    if n_blocks <= _FAN_IN:
+        return _dealt(questions, "shard", n_shards).applyInArrow(_answer, _ANSWER)
+    relayed = stage(questions.withColumn("relay", F.expr(f"int(block div {_FAN_IN})")))
+    relays = relayed.groupBy("shard", "relay")
+    merged = relays.applyInArrow(_merge, _QUESTION)
+    totals = stage(_answered(merged, math.ceil(n_blocks / _FAN_IN), n_shards))
+    return relays.cogroup(totals.groupBy("shard", "block")).applyInArrow(_pass_on, _ANSWER)
 
 
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +189,7 @@ def _ask(n: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         keys, counts = np.unique(ngrams, return_counts=True)
         unused, unused_counts = np.unique(ngrams[~block.in_training], return_counts=True)
         counts[np.searchsorted(keys, unused)] -= unused_counts
-        shards = ((keys >> 32) * n_shards >> 32).view(np.int64)
+        shards = ((keys >> 32) * n_shards >> 32).astype(np.int32)
         offsets = run_offsets(shards)
         yield pa.record_batch(
             {
@@ -170,17 +201,39 @@ def _ask(n: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
+def _added_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, their totals, and which of them each asked key is."""
+    keys, which = np.unique(from_blobs(questions["keys"], np.uint64)[0], return_inverse=True)
+    return keys, np.bincount(which, _unpack_counts(questions)).astype(np.int64), which
+
+
 def _answer(questions: pa.Table) -> pa.Table:
-    keys, offsets = from_blobs(questions["keys"], np.uint64)
-    _, which = np.unique(keys, return_inverse=True)
-    totals = np.bincount(which, _unpack_counts(questions)).astype(np.int64)
+    _, totals, which = _added_up(questions)
+    return _replies(questions, totals[which], np.count_nonzero(totals))
+
+
+def _merge(questions: pa.Table) -> pa.Table:
+    """The one question that a relay asks for all its blocks."""
+    keys, totals, _ = _added_up(questions)
+    whole = [0, len(keys)]
+    asker = {"shard": questions["shard"][:1], "block": questions["relay"][:1]}
+    return pa.table({**asker, "keys": to_blobs(keys, whole), **_pack_counts(totals, whole)})
+
+
+def _pass_on(questions: pa.Table, answer: pa.Table) -> pa.Table:
+    *_, which = _added_up(questions)
+    return _replies(questions, _unpack_counts(answer)[which], answer["distinct"][0].as_py())
+
+
+def _replies(questions: pa.Table, counts: np.ndarray, n_distinct: int) -> pa.Table:
+    _, offsets = from_blobs(questions["small"])
     distinct = np.zeros(len(questions), np.int64)
-    distinct[0] = np.count_nonzero(totals)
+    distinct[0] = n_distinct
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            **_pack_counts(totals[which], offsets),
+            **_pack_counts(counts, offsets),
             "distinct": distinct,
         }
     )
