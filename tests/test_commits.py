@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import pending_study
 from tests.support import Stop, tuples, written_csv
+from trialsync.operators.increment import sync_increment
 from trialsync.plans.studies.sync import sync_studies
 from trialsync.sources.tables import read_table
 from trialsync.storage.drafts import Draft
@@ -59,8 +60,20 @@ def test_a_merge_never_replaces_a_rivals_load(spark, output):
     one.merge(numbers(spark, 1))
     other.merge(numbers(spark, 2))
     with pytest.raises(CommitConflict):
-        one.merge(numbers(spark, 3))
+        one.merge(numbers(spark, 3), version=2)
     assert tuples(one.merge(numbers(spark, 3))) == [(1,), (2,), (3,)]
+    assert tuples(other.merge(numbers(spark, 4))) == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_merge_that_missed_a_rewrite_keeps_the_rewritten_load(spark, output):
+    one, other = (MergedTable(spark, output, lambda rows: rows.distinct()) for _ in range(2))
+    one.merge(numbers(spark, 1))
+    for value in (2, 3, 4):
+        other.merge(numbers(spark, value))
+    assert Path(output, "whole", "v00000003").exists()
+    with pytest.raises(CommitConflict):
+        one.merge(numbers(spark, 5), version=2)
+    assert tuples(one.merge(numbers(spark, 5))) == [(1,), (2,), (3,), (4,), (5,)]
 
 
 def test_an_overtaken_update_builds_on_the_rivals_copy(spark, output):
@@ -131,3 +144,33 @@ def test_the_study_sync_takes_its_figures_from_its_one_scan(spark, source, outpu
     _, run = sync_studies(studies, state, f"{output}/csv")
     assert (run.status, len(written_csv(f"{output}/csv")[1])) == ("EMPTY", 2)
     assert sorted(path.name for path in Path(output).iterdir()) == ["csv", "state"]
+
+
+def test_an_overtaken_sync_does_not_replace_the_newer_export(spark, source, output, monkeypatch):
+    source.add("ctms_studies", [pending_study("A", "2025-01")])
+    older_view = read_table(spark, source.path, "ctms_studies")
+    slow, fast = (SyncState(spark, f"{output}/state") for _ in range(2))
+    begun = slow.begin()
+    monkeypatch.setattr(slow, "begin", lambda: begun)
+
+    source.add("ctms_studies", [pending_study("B", "2025-02")])
+    sync_studies(read_table(spark, source.path, "ctms_studies"), fast, f"{output}/csv")
+    with pytest.raises(Exception) as failure:
+        sync_studies(older_view, slow, f"{output}/csv")
+    assert (fast.watermark(), len(written_csv(f"{output}/csv")[1])) == ("2025-02", 2)
+    assert failure.type is CommitConflict
+    assert tuples(fast.runs(), "attempt", "status") == [(1, "FAILED"), (2, "COMPLETED")]
+
+
+@pytest.mark.parametrize("n_rows", [0, 1])
+def test_only_the_newest_attempt_exports_or_closes_a_run(spark, output, n_rows):
+    state, exports, rivals = SyncState(spark, output), [], []
+
+    def select(_run):
+        rivals.append(state.begin())
+        return names(spark, "2025").toDF("modified_date__v").limit(n_rows)
+
+    with pytest.raises(CommitConflict):
+        sync_increment(state, select, lambda _rows, run: exports.append(run))
+    assert (exports, state.watermark(), state.next_run_no()) == ([], state.fallback, 1)
+    state.require_newest(rivals[0])

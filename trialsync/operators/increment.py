@@ -19,12 +19,14 @@ def sync_increment(
     ``modified_date__v``. They are read more than once, so it should checkpoint costly rows, or
     write them itself in place of an ``export``. The watermark moves last: a stop before that
     repeats the run and loses nothing. An empty increment exports nothing and keeps the watermark.
+    Of overlapping runs the later goes on, and the earlier fails before it exports.
     """
 
     def work(run: Run) -> tuple[DataFrame, dict]:
         rows = select(run)
         figures = rows.agg(*_figures()).first().asDict()
         if export and figures["rows"]:
+            state.require_newest(run)
             export(rows, run)
         return rows, figures
 
@@ -39,13 +41,18 @@ def sync_in_one_scan(
     """Like :func:`sync_increment`, with the run's figures observed on the rows as they are written.
 
     The source is read once, and one that changes during the run cannot move the watermark past a
-    row that was not exported. ``export`` must write the rows in its first action. It may then ask
-    its third argument whether there were any, and must publish nothing if not.
+    row that was not exported. ``export`` must write the rows in its first action. It must then ask
+    its third argument whether to publish: no if there were none, and an error if it was overtaken.
     """
 
     def work(run: Run) -> tuple[DataFrame, dict]:
         rows, written = select(run), Observation()
-        export(rows.observe(written, *_figures()), run, lambda: written.get["rows"] > 0)
+
+        def may_publish() -> bool:
+            state.require_newest(run)
+            return written.get["rows"] > 0
+
+        export(rows.observe(written, *_figures()), run, may_publish)
         return rows, written.get
 
     return _recorded(state, work)
@@ -61,6 +68,7 @@ def _recorded(
     run = state.begin()
     try:
         rows, figures = work(run)
+        state.require_newest(run)
         if not figures["rows"]:
             return rows, state.finish(run, "EMPTY")
         newest = max(figures["newest"], run.watermark_before)

@@ -53,10 +53,10 @@ def sync_studies(
             changed = changed.unionByName(tied)
         return pending_studies(changed, irt_partners)
 
-    def export(rows: DataFrame, run: Run, has_rows: Callable[[], bool]) -> None:
+    def export(rows: DataFrame, run: Run, may_publish: Callable[[], bool]) -> None:
         path = f"{export_path}/run_no={run.run_no}" if keep_exports else export_path
-        write_csv(rows, path, has_rows)
-        if exported and has_rows():
+        write_csv(rows, path, may_publish)
+        if exported and may_publish():
             exported.append(rows.select(*version), run.run_no)
 
     return sync_in_one_scan(state, select, export)

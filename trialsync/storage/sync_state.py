@@ -12,6 +12,7 @@ from trialsync import rules
 from trialsync.functions.times import utc_now
 from trialsync.storage.files import no_rows
 from trialsync.storage.folder import Folder
+from trialsync.storage.versioned import CommitConflict
 
 _LOG = logging.getLogger(__name__)
 
@@ -69,6 +70,16 @@ class SyncState:
         watermark = self.watermark()
         return self._record(Run(run_no, attempt, _now(), watermark, watermark))
 
+    def require_newest(self, run: Run) -> None:
+        """Refuse an attempt once a later one has begun, or another has stored the run's watermark.
+
+        An overtaken attempt has read an older source. Its export would take the place of rows that
+        the watermark has passed, and no later run would send them again.
+        """
+        successor = f"{run.run_no:08d}-{run.attempt + 1:03d}-STARTED.json"
+        if self._runs.find(successor) or self._watermarks.find(f"{run.run_no:08d}.json"):
+            raise CommitConflict(f"attempt {run.attempt} at run {run.run_no} was overtaken")
+
     def store_watermark(self, run: Run, watermark: str) -> None:
         """Move the watermark, which closes the run for good. Its output must be written first."""
         document = {"run_no": run.run_no, "previous": run.watermark_before, "watermark": watermark}

@@ -9,7 +9,7 @@ makes a repeated batch harmless. Superseded versions are left to the storage's r
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
-from functools import cache
+from functools import cache, partial
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +61,11 @@ class _Versions:
         self._known = self._numbers()
         return max(self._known, default=0) + 1
 
+    def catch_up(self) -> int:
+        """Like :meth:`next_version`, after looking again for what rivals have committed."""
+        self._known = None
+        return self.next_version()
+
     def _numbers(self) -> set[int]:
         return self._listed() if self._known is None else self._known
 
@@ -113,7 +118,11 @@ class SnapshotTable(_Versions):
 
     def update(self, change: Callable[[DataFrame], DataFrame], schema: Schema) -> DataFrame:
         """Store ``change`` of the newest copy, and start over if a rival commits meanwhile."""
-        return _retried(self, lambda version: self.replace(change(self.read(schema)), version))
+
+        def store(version: int) -> DataFrame:
+            return self.replace(change(self.read(schema)), version)
+
+        return _retried(self.next_version, store)
 
 
 class AppendLog(_Versions):
@@ -161,7 +170,7 @@ class AppendLog(_Versions):
             new = entries.select(entry).join(logged, "entry", "left_anti")
             return self.append(new.select("entry.*", F.lit(run_no).alias("run_no")), run_no)
 
-        return _retried(self, add)
+        return _retried(self.next_version, add)
 
     def locations(self, start: int, end: int) -> list[str]:
         """The fewest locations that hold just the versions from ``start`` up to ``end``."""
@@ -173,11 +182,11 @@ class AppendLog(_Versions):
         return list(dict.fromkeys(parts.values()))
 
 
-def _retried(table: _Versions, write: Callable[[int], DataFrame]) -> DataFrame:
+def _retried(next_version: Callable[[], int], write: Callable[[int], DataFrame]) -> DataFrame:
     for _ in range(_COMMIT_ATTEMPTS - 1):
         with suppress(CommitConflict):
-            return write(table.next_version())
-    return write(table.next_version())
+            return write(next_version())
+    return write(next_version())
 
 
 def _spans(limit: int) -> Iterator[int]:
@@ -200,9 +209,12 @@ class MergedTable:
         self._loads = AppendLog(spark, f"{path}/loads")
 
     def merge(self, load: DataFrame, version: int | None = None) -> DataFrame:
-        """Merge rows that have the table's columns, and return the table."""
+        """Merge rows that have the table's columns, and return the table.
+
+        Without a version, a merge that is overtaken starts over on what its rival has committed.
+        """
         if version is None:
-            version = max(self._copies.next_version(), self._loads.next_version())
+            return _retried(self._next_version, partial(self.merge, load))
         parts = self._parts(before=version)
         if self._rewrite_is_due(parts):
             stored = _read(self.spark, parts, load.schema)
@@ -221,12 +233,20 @@ class MergedTable:
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._combine(rows) if len(parts) > 1 else rows
 
+    def _next_version(self) -> int:
+        return max(self._loads.catch_up(), self._copies.catch_up())
+
     def _parts(self, before: int | None) -> list[str]:
-        """The locations of the newest whole copy and of the loads since."""
+        """The locations of the newest whole copy and of the loads since.
+
+        Loads are always listed before copies. The load that caused a rewrite is only in its copy,
+        so whoever sees a later load must see that copy too.
+        """
+        end = max(self._loads.committed(before), default=0) + 1
         copies = self._copies.committed(before)
         if not copies:
             return []
-        newest, end = max(copies), max(self._loads.committed(before), default=0) + 1
+        newest = max(copies)
         return [copies[newest], *self._loads.locations(newest + 1, end)]
 
     def _rewrite_is_due(self, parts: list[str]) -> bool:
