@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from trialsync.catalog import JOBS
 from trialsync.session import build_session
 from trialsync.storage.files import write_table
+from trialsync.storage.workspace import scratch_space
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
@@ -60,6 +61,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     job, result_path = jobs[name], f"{options['output']}/results/{name}"
     if not _writes_itself(job):
         del options["output"]
-    result = job(build_session(f"trialsync {name}"), **options)
-    if not skip_result:
-        print(f"{write_table(result, result_path).count()} rows in {result_path}")
+    with scratch_space():
+        result = job(build_session(f"trialsync {name}"), **options)
+        if not skip_result:
+            print(f"{write_table(result, result_path).count()} rows in {result_path}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,11 @@ _ACTIONS_AT_ONCE = 6
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The steps' results in order. They run in the caller's job group; any failure is raised."""
+    """The steps' results in order; any failure is raised.
+
+    They run in the caller's job group and scratch space.
+    """
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_job_group = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in in_job_group]
         return [step.result() for step in running]

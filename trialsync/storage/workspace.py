@@ -1,12 +1,37 @@
 """The shared folder for intermediate results, named by ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from trialsync.storage.files import write_table
+from trialsync.storage.folder import Folder
+
+_LOG = logging.getLogger(__name__)
+
+# The folders that the innermost ``scratch_space`` has to release.
+_IN_USE: ContextVar[list["_Scratch"]] = ContextVar("scratch folders")
+
+
+class _Scratch(Folder):
+    """A folder with a new random name in the shared folder, so releasing it harms no other."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/trialsync-{uuid.uuid4().hex}")
+        _IN_USE.get([]).append(self)
+
+    def release(self) -> None:
+        """Delete it. A failure only wastes space, and must neither end a job nor hide its error."""
+        try:
+            self._files.delete(self._path_class(self.path), True)
+        except Py4JError as error:
+            _LOG.warning("Could not release %s: %s", self.path, error)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,9 +49,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """A job's output location; without one, a new folder in the shared folder (a trial run)."""
-    if output:
-        return output.rstrip("/")
-    return f"{shared_folder(spark)}/trialsync-{uuid.uuid4().hex}"
+    return output.rstrip("/") if output else _Scratch(spark).path
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Release the staged tables and trial outputs that a block makes, however the block ends.
+
+    The block must store what it wants to keep: frames that read those tables end with it. Blocks
+    nest, and one in another thread has tables of its own. Outside any block nothing is released.
+    """
+    folders = []
+    token = _IN_USE.set(folders)
+    try:
+        yield
+    finally:
+        _IN_USE.reset(token)
+        for folder in folders:
+            folder.release()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,3 +78,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, but as a table, for readers that each need only a part of it."""
     return write_table(rows, output_folder(rows.sparkSession, None), partition_by)
+
+
+def stage_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the staged result of the one before, and return the last as staged.
+
+    Once a result is stored, the step's own tables and the result before it are released. So a
+    chain of any length needs the room of its largest step, and leaves one table.
+    """
+    previous = None
+    for step in steps:
+        result = _Scratch(rows.sparkSession)
+        with scratch_space():
+            rows = write_table(step(rows), result.path)
+        if previous:
+            previous.release()
+        previous = result
+    return rows

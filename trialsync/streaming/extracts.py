@@ -16,7 +16,7 @@ from trialsync.sources.pages import EXTRACT, FIRST_PAGE, parse_pages
 from trialsync.sources.tables import read_table, stream_table
 from trialsync.storage.versioned import AppendLog, MergedTable
 from trialsync.storage.workspace import output_folder, stage
-from trialsync.streaming.runner import drain
+from trialsync.streaming.runner import drain_batches
 
 # What is remembered of a page. Its body never enters the state.
 _PAGE = ["page_id", "page_path", "next_page", "good", "record_count"]
@@ -176,6 +176,5 @@ def stream_extract_release(
         extracts.merge(changes.drop(*_EVENT), batch_id)
 
     landed = stream_table(session, source, "api_pages", files_per_batch)
-    changes = track_extracts(landed, timeout_seconds)
-    drain(changes.writeStream.outputMode("update").foreachBatch(publish), output)
+    drain_batches(track_extracts(landed, timeout_seconds), output, publish, "update")
     return extracts.read(_STANDING_SCHEMA).drop("page_count")

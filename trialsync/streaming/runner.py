@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from trialsync.storage.workspace import scratch_space
+
 BatchHandler = Callable[[DataFrame, int], object]
 
 
@@ -14,11 +16,21 @@ def drain(writer: DataStreamWriter, output: str) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def drain_batches(stream: DataFrame, output: str, handle: BatchHandler) -> None:
-    """Pass each batch and its id to ``handle``. After a stop, the last batch may come again."""
-    drain(stream.writeStream.foreachBatch(handle), output)
+def drain_batches(
+    stream: DataFrame, output: str, handle: BatchHandler, mode: str = "append"
+) -> None:
+    """Pass each batch and its id to ``handle``. After a stop, the last batch may come again.
+
+    The tables that a batch stages end with it, so a stream's scratch space does not grow.
+    """
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space():
+            handle(batch, batch_id)
+
+    drain(stream.writeStream.outputMode(mode).foreachBatch(handle_and_release), output)
 
 
 def drain_totals(totals: DataFrame, output: str, handle: BatchHandler) -> None:
     """Pass the whole of a small streaming aggregate to ``handle`` after each batch."""
-    drain(totals.writeStream.outputMode("complete").foreachBatch(handle), output)
+    drain_batches(totals, output, handle, "complete")
