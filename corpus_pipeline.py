@@ -2,13 +2,15 @@
 
 Documents of no recognisable language go first, then all but one of each group of near copies, then
 those that quote a benchmark; the rest are encoded. Every stage is stored as a Parquet table before
-the next reads it, so a lost executor repeats at most a part of one stage.
+the next reads it, so a lost executor repeats at most a part of one stage. A stage's tables are
+released once no other needs them, and only the encoded documents remain.
 
 The filters return the rows that they keep with all columns unchanged, whatever their names.
 Every stage gives no rows for no rows. Run it as ``python corpus_pipeline.py SOURCE OUTPUT``.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,7 @@ from trialsync.llm.pieces import encode_pieces
 from trialsync.llm.tables import read_corpus_table, use_all_cores
 from trialsync.llm.tokenizer_files import PIECE_MODEL, tokenizer_path
 from trialsync.session import build_session
-from trialsync.storage.workspace import stage
+from trialsync.storage.workspace import stage_steps
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,10 +71,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    steps = (partial(apply, spark, sf_dir=sf_dir) for _, apply in STAGES)
+    return stage_steps(read_corpus_table(spark, sf_dir, "documents"), steps)
 
 
 if __name__ == "__main__":
