@@ -3,12 +3,17 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import by_id, frame, sql_rows, stored_rows
-from trialsync.storage.workspace import stage
+from trialsync.storage.folder import Folder
+from trialsync.storage.workspace import shared_folder, stage
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ("score", "lang_pred", "document", "identity", "kept", "contaminated", "ids", "a.b")
 
 
+def staged_tables(spark):
+    return set(Folder(spark, shared_folder(spark)).find("trialsync-*"))
+
+
 def test_each_stage_drops_its_own_cases_and_leaves_all_columns(spark, corpus):
     tainted = {row["doc_id"] for row in sql_rows(corpus, "benchmark_overlap") if row["n_hit"]}
     unique = {row["doc_id"] for row in sql_rows(corpus, "near_duplicate_groups") if row["kept"]}
@@ -51,5 +56,7 @@ def test_no_rows_and_rows_of_nulls(spark, corpus, name, apply):
 
 def test_the_whole_pipeline_keeps_most_documents_and_no_copy(spark, corpus):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(corpus, "documents")}
+    before = staged_tables(spark)
     kept = [texts[row["doc_id"]] for row in by_id(corpus_pipeline.run(spark, str(corpus)))]
     assert 0.8 * len(texts) < len(kept) == len(set(kept)) < len(set(texts.values()))
+    assert len(staged_tables(spark) - before) == 1
