@@ -1,7 +1,9 @@
 """Chat formatting. All turns are made up for the tests."""
 
+import json
 import random
-from dataclasses import replace
+import re
+from dataclasses import asdict, replace
 from hashlib import sha256
 from itertools import product
 
@@ -9,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, frame, stored_rows
-from tests.support import tuples
+from tests.support import tuples, written_table
+from trialsync.cli import main
 from trialsync.llm.chat_format import (
     INSTRUCTION_TEMPLATE,
     START,
@@ -18,9 +21,10 @@ from trialsync.llm.chat_format import (
     digest_conversations,
     format_conversations,
     format_turns,
+    loss_spans,
     parse_turns,
 )
-from trialsync.llm.jobs import formatted_chats
+from trialsync.llm.jobs import JOBS, formatted_chats
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 MARKUP = ChatTemplate(
@@ -144,3 +148,35 @@ def test_the_job_keeps_every_turn_with_one_shuffle_and_no_python(spark, corpus,
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
     assert digests.agg(F.sum("n_turns")).first()[0] == len(stored_rows(corpus, "conversations"))
+
+
+def test_loss_spans_equal_the_runs_of_a_mask_per_character(spark):
+    kinds = list(product(["", "a😀"], [False, True]))
+    cases = [list(case) for size in range(5) for case in product(kinds, repeat=size)]
+    schema = "id int, segments array<struct<text: string, loss: boolean>>"
+    rows = frame(spark, enumerate(cases), schema).withColumn("spans", loss_spans(F.col("segments")))
+    for row, case in zip(by_id(rows, "id"), cases, strict=True):
+        mask = "".join("01"[loss] * len(text) for text, loss in case)
+        expected = [run.span() for run in re.finditer("1+", mask)]
+        assert [(span["start"], span["end"]) for span in row["spans"]] == expected
+
+
+def test_a_template_is_declared_in_json():
+    declaration = json.loads(json.dumps(asdict(MARKUP)))
+    assert ChatTemplate.declared(declaration) == MARKUP
+    with pytest.raises(ValueError, match="controls"):
+        ChatTemplate.declared(declaration | {"controls": "<|"})
+    with pytest.raises(TypeError, match="closng"):
+        ChatTemplate.declared(declaration | {"closng": ""})
+
+
+def test_the_command_line_takes_a_template(spark, tmp_path, output):
+    chat = [("user", "hi <|end|>"), ("assistant", "é😀"), ("user", ""), ("assistant", None)]
+    conversations(spark, [chat]).write.parquet(str(tmp_path / "conversations.parquet"))
+    markers = {"opening": "<|start|>{label}\n", "closing": "<|end|>", "controls": ["<|"]}
+    options = ["--template", json.dumps(markers | {"learn_closing": True})]
+    main(["formatted_chats", "--source", str(tmp_path), "--output", output, *options], JOBS)
+    (row,) = written_table(f"{output}/results/formatted_chats")
+    assert row["formatted"].startswith("<|start|>User\nhi <\\|end|><|end|><|start|>Assistant\n")
+    learnt = [row["formatted"][span["start"] : span["end"]] for span in row["loss_spans"]]
+    assert (learnt, row["verdict"]) == (["é😀<|end|>", "<|end|>"], "VALID")

@@ -63,6 +63,18 @@ class ChatTemplate:
         if not {s for role in self.roles.values() for s in role.follows} <= {START, *self.roles}:
             raise ValueError("a role follows a state that does not exist")
 
+    @classmethod
+    def declared(cls, declaration: Mapping[str, object]) -> "ChatTemplate":
+        """A template from plain values such as parsed JSON, under the names of its fields."""
+
+        def frozen(fields: Mapping[str, object], listed: str) -> dict:
+            if isinstance(fields.get(listed), str):
+                raise ValueError(f"{listed} is a list of texts")
+            return {key: tuple(value) if key == listed else value for key, value in fields.items()}
+
+        roles = {n: Role(**frozen(rule, "follows")) for n, rule in declaration["roles"].items()}
+        return cls(**frozen(declaration, "controls") | {"roles": roles})
+
     def around_label(self) -> tuple[str, str]:
         """The opening before and after its label."""
         before, _, after = self.opening.partition("{label}")
@@ -161,6 +173,31 @@ def format_conversations(
     )
 
 
+def loss_spans(segments: Column) -> Column:
+    """Where the loss applies in the joined ``segments``, for masking by a tokenizer's offsets.
+
+    Each span has a ``start`` from 0 and an exclusive ``end``, in code points. Touching segments
+    make one span, and an empty one makes none.
+    """
+
+    def extend(state: Column, segment: Column) -> Column:
+        is_open = F.size(state["edges"]) % 2 == 1
+        flipped = F.array_append(state["edges"], state["length"])
+        edges = F.when(segment["loss"] == is_open, state["edges"]).otherwise(flipped)
+        return _scan_state(state["length"] + F.length(segment["text"]), edges)
+
+    def paired(state: Column) -> Column:
+        def span(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(state["edges"], number + 1), state["length"])
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        return F.filter(F.transform(state["edges"], span), lambda _, number: number % 2 == 0)
+
+    filled = F.filter(segments, lambda segment: segment["text"] != "")
+    nothing = _scan_state(F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(filled, nothing, extend, paired)
+
+
 def parse_turns(formatted: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> Column:
     """The ``role`` and the unescaped ``text`` of each turn, from the formatted text alone."""
     before, after = template.around_label()
@@ -215,6 +252,11 @@ def _by_role(template: ChatTemplate, role: Column, value: Callable[[Role], Colum
     return F.try_element_at(F.create_map(*(cell for pair in pairs for cell in pair)), role)
 
 
+def _scan_state(length: Column, edges: Column) -> Column:
+    """The code points so far, and the places at which the loss began or ended."""
+    return F.struct(length.alias("length"), edges.alias("edges"))
+
+
 def _sortable(number: Column) -> Column:
     """Sixteen hexadecimal digits that sort as the signed 64-bit number does."""
     return F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0")

@@ -4,12 +4,19 @@ Jobs that write files take an ``output`` folder, and refuse to replace an earlie
 Tokenizers are named by absolute path, or by their name in the folder ``TOKENIZER_DIR``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialsync.llm.chat_format import format_conversations
+from trialsync.llm.chat_format import (
+    INSTRUCTION_TEMPLATE,
+    ChatTemplate,
+    format_conversations,
+    loss_spans,
+)
 from trialsync.llm.collocations import mine_collocations
 from trialsync.llm.decontamination import find_benchmark_passages
 from trialsync.llm.language_id import fit_language_classifier, identify_languages
@@ -169,10 +176,22 @@ def spelling_variants(
     return group_spelling_variants(docs, min_length=min_length, min_count=min_count, ratio=ratio)
 
 
-def formatted_chats(spark: SparkSession, source: str, *, turns_per_part: int = 1024) -> DataFrame:
-    """Check the order of each conversation's turns, and format it as segments with loss flags."""
+def formatted_chats(
+    spark: SparkSession,
+    source: str,
+    *,
+    template: Mapping[str, object] = MappingProxyType({}),
+    turns_per_part: int = 1024,
+) -> DataFrame:
+    """Check the order of each conversation's turns, and format it as segments with loss flags.
+
+    ``template`` declares the fields of ``ChatTemplate`` that differ from the instruction format.
+    ``loss_spans`` are the places of the formatted text that the model is to learn.
+    """
     turns = read_corpus_table(spark, source, "conversations")
-    return format_conversations(turns, turns_per_part=turns_per_part)
+    declared = ChatTemplate.declared({**asdict(INSTRUCTION_TEMPLATE), **template})
+    parts = format_conversations(turns, declared, turns_per_part=turns_per_part)
+    return parts.withColumn("loss_spans", loss_spans(F.col("segments")))
 
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
