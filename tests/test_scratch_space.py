@@ -62,6 +62,14 @@ def test_steps_side_by_side_belong_to_the_block_and_other_threads_do_not(spark,
     assert (tables(), tuples(foreign)) == (1, [(0,)])
 
 
+def test_code_that_refers_to_staging_can_travel_with_a_task(spark):
+    def passed_on(batches):
+        yield from batches if callable(stage) else ()
+
+    with scratch_space():
+        assert spark.range(1, numPartitions=1).mapInArrow(passed_on, "id long").count() == 1
+
+
 def test_a_chain_of_steps_keeps_its_input_and_its_last_result(spark, tables):
     rows, held = stage(spark.range(2, numPartitions=1)), []
 

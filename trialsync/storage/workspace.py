@@ -15,8 +15,19 @@ from trialsync.storage.folder import Folder
 
 _LOG = logging.getLogger(__name__)
 
-# The folders that the innermost ``scratch_space`` has to release.
-_IN_USE: ContextVar[list["_Scratch"]] = ContextVar("scratch folders")
+
+class _InUse:
+    """The ``folders`` that the innermost :func:`scratch_space` has to release."""
+
+    def __init__(self):
+        self.folders: ContextVar[list[_Scratch]] = ContextVar("scratch folders")
+
+    def __reduce__(self):
+        # Code that travels with a task may refer to this, and a context variable cannot be pickled.
+        return _InUse, ()
+
+
+_IN_USE = _InUse()
 
 
 class _Scratch(Folder):
@@ -24,7 +35,7 @@ class _Scratch(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark)}/trialsync-{uuid.uuid4().hex}")
-        _IN_USE.get([]).append(self)
+        _IN_USE.folders.get([]).append(self)
 
     def release(self) -> None:
         """Delete it. A failure only wastes space, and must neither end a job nor hide its error."""
@@ -60,11 +71,11 @@ def scratch_space() -> Iterator[None]:
     nest, and one in another thread has tables of its own. Outside any block nothing is released.
     """
     folders = []
-    token = _IN_USE.set(folders)
+    token = _IN_USE.folders.set(folders)
     try:
         yield
     finally:
-        _IN_USE.reset(token)
+        _IN_USE.folders.reset(token)
         for folder in folders:
             folder.release()
 
