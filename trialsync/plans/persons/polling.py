@@ -109,11 +109,15 @@ def person_sync_lookback(
     if lookback_days < 0:
         raise ValueError("lookback_days must not be negative")
     output = output_folder(spark, output)
+    state = SyncState(spark, f"{output}/state", fallback)
     log = AppendLog(spark, f"{output}/taken_changes")
     modified, lookback = F.col("modified_date__v"), timedelta(days=lookback_days)
     changes = _landed_changes(spark, source).where(strict_time(modified).isNotNull())
 
     def poll(run: Run) -> DataFrame:
+        # From here on, a rival's version of this run is a conflict, and not one to be repeated.
+        log.next_version()
+        state.require_newest(run)
         # No poll of this run reaches back further, so both scans can skip all that is older.
         first_day = date.fromisoformat(run.watermark_before[:10]) - lookback
         in_reach = modified >= first_day.isoformat()
@@ -129,5 +133,5 @@ def person_sync_lookback(
         sent = log.read(taken.schema, before=run.run_no).where(in_reach)
         return log.append(taken.join(sent, "change_id", "left_anti"), run.run_no)
 
-    taken, _ = sync_increment(SyncState(spark, f"{output}/state", fallback), poll)
+    taken, _ = sync_increment(state, poll)
     return taken.select("change_id", "id", "poll_date", "recovered")
