@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trialsync import rules
 from trialsync.operators.dependencies import plan_waves
 from trialsync.operators.joins import lookup
+from trialsync.operators.parallel import side_by_side
 from trialsync.operators.remote_calls import map_calls, wave_row_id
 from trialsync.plans.creation.outbox import CALL, ENDPOINTS, GRANTEE, Outbox
 from trialsync.plans.creation.requests import read_requests
@@ -63,9 +64,8 @@ class Delivery:
         """Every attempt at a call; of calls that depend on each other, the greater id is later."""
         return self._log.read(_LOG_SCHEMA)
 
-    def pending(self, calls: DataFrame | None = None) -> DataFrame:
-        """Those of the calls, by default of all, that are not settled."""
-        calls = self.outbox.calls() if calls is None else calls
+    def pending(self, calls: DataFrame) -> DataFrame:
+        """Those of the calls that are not settled."""
         return calls.join(self.answers().where("settled"), CALL, "left_anti")
 
     def send(self, connect: Callable[[], Client], pace: Pace) -> None:
@@ -80,7 +80,7 @@ class Delivery:
 
     def send_studies(self, connect: Callable[[], Client], pace: Pace) -> bool:
         """Create and look up the pending studies. Returns whether the session lasted."""
-        calls = self.pending().where("call_kind != 'import'").withColumn("wave", F.lit(1))
+        calls = self.pending(self.outbox.study_calls()).withColumn("wave", F.lit(1))
         return self._send(calls, connect, pace)
 
     def send_imports(
@@ -92,15 +92,18 @@ class Delivery:
     ) -> bool:
         """Send the pending imports in order, but none for a study that is not verified.
 
-        A caller that has the :func:`schedule` or the :meth:`studies` already may pass them in.
+        A caller that has the :func:`schedule` or the :meth:`studies` already may pass them in. The
+        schedule of all imports serves only a first run: later, a settled import in mid-chain would
+        hide a pending one before it from those behind.
         """
-        calls = self.pending(plan).where("call_kind = 'import'")
+        calls = self.pending(self.outbox.imports())
         studies = self.studies() if studies is None else studies
         unverified = studies.where("outcome != 'VERIFIED'").select("study_master_name")
         needs = calls.select("subject", F.explode("studies").alias("study_master_name"))
         held = lookup(needs, unverified, unverified.columns, "left_semi")
-        calls = schedule(calls) if plan is None else calls
-        return self._send(calls.join(held, "subject", "left_anti"), connect, pace)
+        if plan is None or self._log.committed():
+            plan = schedule(calls)
+        return self._send(plan.join(held, "subject", "left_anti"), connect, pace)
 
     def studies(self) -> DataFrame:
         """Each recorded study with its request's origin, and its ``outcome`` by the last answers.
@@ -123,7 +126,7 @@ class Delivery:
             .otherwise(rules.REQUEST_FAILED)
         )
         answers = self.answers().where(answered)
-        requests = self.outbox.calls().where("call_kind = 'create'")
+        requests = self.outbox.study_calls().where("call_kind = 'create'")
         outcomes = answers.groupBy(name).agg(outcome.alias("outcome"))
         return requests.join(outcomes, name, "left").select(
             name,
@@ -222,9 +225,15 @@ def deliver_source(
     organization: str = rules.SPONSOR,
 ) -> DataFrame:
     """Record a source's study lists and import rows as calls, ``send``, and report on each."""
-    requests = read_requests(spark, source, organization).where(F.col("decision") == "REQUEST")
-    skipped = delivery.outbox.add_studies(requests, read_table(spark, source, "cdms_studies"))
-    delivery.outbox.add_import_rows(read_table(spark, source, "import_rows"))
+
+    def record_studies() -> DataFrame:
+        requests = read_requests(spark, source, organization).where("decision = 'REQUEST'")
+        return delivery.outbox.add_studies(requests, read_table(spark, source, "cdms_studies"))
+
+    def record_imports() -> None:
+        delivery.outbox.add_import_rows(read_table(spark, source, "import_rows"))
+
+    skipped, _ = side_by_side(spark, [record_studies, record_imports])
     send()
     skipped = skipped.withColumns({"call_kind": F.lit("create"), "attempts": F.lit(0)})
     return delivery.status().drop("body").unionByName(skipped, allowMissingColumns=True)

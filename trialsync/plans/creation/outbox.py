@@ -1,13 +1,15 @@
 """The calls that CDMS is to receive, each recorded before it is first made.
 
 A recorded call never changes. If it has to be repeated, it goes out with the same content under the
-same idempotency key, and what arrives later goes into calls of its own.
+same idempotency key, and what arrives later goes into calls of its own. A run that is overtaken
+while it records compares again, so overlapping runs record no study and no row twice.
 
 CDMS adds up the sites of a user's imports to a study, but takes role and access from the last one.
 So each import has a ``position`` in the order of all, and lists the ``grants`` that it makes.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from trialsync.plans.creation.requests import request_body
 from trialsync.plans.templates.validate import file_order
 from trialsync.storage.files import no_rows
 from trialsync.storage.versioned import AppendLog
-from trialsync.storage.workspace import materialize
+from trialsync.storage.workspace import stage
 
 # The path for each kind of call, below the API's base URL.
 ENDPOINTS = {"create": "/create_study", "verify": "/study_masters", "import": "/users"}
@@ -45,20 +47,30 @@ _SCHEMA = """
         user_name: string, study: string, row_id: bigint, study_role: string, study_access: string>>
 """
 GRANTEE = ["user_name", "study"]
+_NAME = "study_master_name"
 _REPLACED = ["study_role", "study_access"]
 _JSON, _CSV = "application/json", "text/csv"
 
 
 class Outbox:
-    """The recorded calls in a folder."""
+    """The recorded calls in a folder. Studies and imports may be recorded at the same time."""
 
     def __init__(self, spark: SparkSession, path: str, endpoints: Mapping[str, str] = ENDPOINTS):
-        self._log = AppendLog(spark, path)
+        self._studies = AppendLog(spark, f"{path}/studies")
+        self._imports = AppendLog(spark, f"{path}/imports")
         self._endpoints = endpoints
 
     def calls(self) -> DataFrame:
         """All calls, whether or not they have been made."""
-        return self._log.read(_SCHEMA)
+        return self.study_calls().union(self.imports())
+
+    def study_calls(self) -> DataFrame:
+        """The creations and their lookups."""
+        return self._studies.read(_SCHEMA)
+
+    def imports(self) -> DataFrame:
+        """The user imports."""
+        return self._imports.read(_SCHEMA)
 
     def add_studies(self, requests: DataFrame, cdms_studies: DataFrame) -> DataFrame:
         """Record a creation and a lookup for each new name, from its first request.
@@ -66,38 +78,46 @@ class Outbox:
         Returns the other requests with their ``outcome``: REGISTERED, or SAME_NAME as a recorded
         one. ``file_id`` and ``row_no`` may be null for requests that come from no list.
         """
-        name, origin = "study_master_name", F.struct("source_id", "item_no").alias("origin")
         requests = requests.withColumnsRenamed({"file_id": "source_id", "row_no": "item_no"})
-        requests = materialize(mark_registered(requests, cdms_studies))
+        requests = stage(mark_registered(requests, cdms_studies))
+        self._studies.extend(partial(self._new_studies, requests), _SCHEMA)
+
+        is_sent = F.col("origin").eqNullSafe(_origin())
+        outcome = F.when(F.col("in_registry"), "REGISTERED").otherwise("SAME_NAME")
+        skipped = lookup(requests, _creations(self.study_calls()), [_NAME]).where(~is_sent)
+        return skipped.select("source_id", "item_no", _NAME, outcome.alias("outcome"))
+
+    def add_import_rows(
+        self, rows: DataFrame, batch_size: int = rules.IMPORT_BATCH_SIZE, as_csv: bool = False
+    ) -> None:
+        """Record imports for the template rows that are in none yet, in batches per upload."""
+        self._imports.extend(partial(self._new_batches, rows, batch_size, as_csv), _SCHEMA)
 
-        def recorded() -> DataFrame:
-            return self.calls().where("call_kind = 'create'").select(name, origin)
+    def add_payloads(self, payloads: DataFrame, as_csv: bool = False) -> None:
+        """Record an import for each new JSON ``request``; a greater ``run_no`` is sent later."""
+        self._imports.extend(partial(self._new_payloads, payloads, as_csv), _SCHEMA)
 
+    def _new_studies(self, requests: DataFrame, recorded: DataFrame) -> DataFrame:
         def call(kind: str, query: Column, body: Column) -> Column:
             path = F.concat(F.lit(self._endpoints[kind]), query).alias("path")
             return F.struct(F.lit(kind).alias("call_kind"), path, body.alias("request"))
 
-        by_name = F.concat(F.lit(f"?{name}="), F.url_encode(name))
+        by_name = F.concat(F.lit(f"?{_NAME}="), F.url_encode(_NAME))
         both = call("create", F.lit(""), F.col("first.body")), call("verify", by_name, F.lit(None))
-        self._add(
+        return _as_calls(
             requests.where("NOT in_registry")
-            .groupBy(name)
-            .agg(F.min(F.struct(origin, request_body())).alias("first"))
-            .join(recorded(), name, "left_anti")
-            .select(name, "first.origin.*", F.inline(F.array(*both))),
-            subject=F.col(name),
+            .groupBy(_NAME)
+            .agg(F.min(F.struct(_origin(), request_body())).alias("first"))
+            .join(_creations(recorded), _NAME, "left_anti")
+            .select(_NAME, "first.origin.*", F.inline(F.array(*both))),
+            subject=F.col(_NAME),
         )
-        is_sent = F.col("origin").eqNullSafe(origin)
-        outcome = F.when(F.col("in_registry"), "REGISTERED").otherwise("SAME_NAME")
-        skipped = lookup(requests, recorded(), [name]).where(~is_sent)
-        return skipped.select("source_id", "item_no", name, outcome.alias("outcome"))
 
-    def add_import_rows(
-        self, rows: DataFrame, batch_size: int = rules.IMPORT_BATCH_SIZE, as_csv: bool = False
-    ) -> None:
-        """Record imports for the template rows that are in none yet, in batches per upload."""
-        recorded = self.calls().select(F.explode("row_ids").alias("row_id"))
-        new = self._yielding_to_newer(rows.join(recorded, "row_id", "left_anti"))
+    def _new_batches(
+        self, rows: DataFrame, batch_size: int, as_csv: bool, recorded: DataFrame
+    ) -> DataFrame:
+        taken = recorded.select(F.explode("row_ids").alias("row_id"))
+        new = _yielding_to_newer(rows.join(taken, "row_id", "left_anti"), recorded)
         grant = _grant(*map(F.col, [*GRANTEE, "row_id", *_REPLACED]))
         batches = (
             number_batches(new, file_order(rows), batch_size)
@@ -111,15 +131,13 @@ class Outbox:
             )
             .withColumn("position", number_key("item_no"))
         )
-        content = F.concat(F.to_json("row_ids"), "request")
-        self._add_imports(batches, content, _CSV if as_csv else _JSON)
+        return self._as_imports(batches, F.concat(F.to_json("row_ids"), "request"), as_csv)
 
-    def add_payloads(self, payloads: DataFrame, as_csv: bool = False) -> None:
-        """Record an import for each new JSON ``request``; a greater ``run_no`` is sent later."""
+    def _new_payloads(self, payloads: DataFrame, as_csv: bool, recorded: DataFrame) -> DataFrame:
         content, users = F.concat(number_key("run_no"), "payload"), F.col("users")
         known = payloads.select(F.col("request").alias("payload"), "run_no")
         known = known.withColumn("subject", F.sha2(content, 256))
-        new = known.join(self.calls(), "subject", "left_anti").dropDuplicates(["subject"])
+        new = known.join(recorded, "subject", "left_anti").dropDuplicates(["subject"])
 
         def grant(user: Column) -> Column:
             cells = [user[rules.TEMPLATE_COLUMNS[name]] for name in GRANTEE + _REPLACED]
@@ -133,30 +151,40 @@ class Outbox:
                 "position": F.concat(F.lit("run "), number_key("run_no"), "subject"),
             }
         )
-        self._add_imports(imports, content, _CSV if as_csv else _JSON)
+        return self._as_imports(imports, content, as_csv)
 
-    def _yielding_to_newer(self, rows: DataFrame) -> DataFrame:
-        """Give a row that was held or came late the role and access of a newer, recorded one.
-
-        It still adds its sites, but cannot undo what CDMS may have been told already.
-        """
-        newest = latest(self.calls().select(F.inline("grants")), GRANTEE, "row_id")
-        newest = newest.select(*GRANTEE, F.struct("row_id", *_REPLACED).alias("newest"))
-        keys = {f"tidy_{name}": tidy(name) for name in GRANTEE}
-        paired = lookup(rows.withColumns(keys), newest.toDF(*keys, "newest"), list(keys))
-        overtaken = F.col("newest.row_id") > F.col("row_id")
-        cells = {n: F.when(overtaken, F.col(f"newest.{n}")).otherwise(F.col(n)) for n in _REPLACED}
-        return paired.withColumns(cells).select(*rows.columns)
-
-    def _add_imports(self, imports: DataFrame, subject: Column, content_type: str) -> None:
+    def _as_imports(self, imports: DataFrame, subject: Column, as_csv: bool) -> DataFrame:
         target = {"call_kind": F.lit("import"), "path": F.lit(self._endpoints["import"])}
-        self._add(imports.withColumns(target), subject, content_type)
+        return _as_calls(imports.withColumns(target), subject, _CSV if as_csv else _JSON)
+
+
+def _as_calls(calls: DataFrame, subject: Column, content_type: str = _JSON) -> DataFrame:
+    known = {"subject": F.sha2(subject, 256), "content_type": F.lit(content_type)}
+    layout = no_rows(calls.sparkSession, _SCHEMA)
+    calls = layout.unionByName(calls.withColumns(known), allowMissingColumns=True)
+    return calls.select(*layout.columns)
+
+
+def _origin() -> Column:
+    return F.struct("source_id", "item_no").alias("origin")
+
+
+def _creations(calls: DataFrame) -> DataFrame:
+    return calls.where("call_kind = 'create'").select(_NAME, _origin())
+
+
+def _yielding_to_newer(rows: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Give a row that was held or came late the role and access of a newer, recorded one.
 
-    def _add(self, calls: DataFrame, subject: Column, content_type: str = _JSON) -> None:
-        known = {"subject": F.sha2(subject, 256), "content_type": F.lit(content_type)}
-        layout = no_rows(calls.sparkSession, _SCHEMA)
-        calls = layout.unionByName(calls.withColumns(known), allowMissingColumns=True)
-        self._log.append(calls.select(*layout.columns))
+    It still adds its sites, but cannot undo what CDMS may have been told already.
+    """
+    newest = latest(recorded.select(F.inline("grants")), GRANTEE, "row_id")
+    newest = newest.select(*GRANTEE, F.struct("row_id", *_REPLACED).alias("newest"))
+    keys = {f"tidy_{name}": tidy(name) for name in GRANTEE}
+    paired = lookup(rows.withColumns(keys), newest.toDF(*keys, "newest"), list(keys))
+    overtaken = F.col("newest.row_id") > F.col("row_id")
+    cells = {n: F.when(overtaken, F.col(f"newest.{n}")).otherwise(F.col(n)) for n in _REPLACED}
+    return paired.withColumns(cells).select(*rows.columns)
 
 
 def _grant(user: Column, study: Column, row_id: Column, role: Column, access: Column) -> Column:

@@ -41,12 +41,16 @@ def provision(
         )
         delivery.outbox.add_studies(requests, read_table(spark, source, "cdms_studies"))
 
-    validate = partial(stage, failing_uploads(spark, source))
-    _, failing = side_by_side(spark, [record_studies, validate])
-    released = lookup(read_table(spark, source, "import_rows"), failing, ["upload_id"], "left_anti")
-    delivery.outbox.add_import_rows(released, as_csv=imports_as_csv)
-    if payload_folders:
-        delivery.outbox.add_payloads(read_payloads(spark, payload_folders))
+    def record_imports() -> DataFrame:
+        failing = stage(failing_uploads(spark, source))
+        rows = read_table(spark, source, "import_rows")
+        released = lookup(rows, failing, ["upload_id"], "left_anti")
+        delivery.outbox.add_import_rows(released, as_csv=imports_as_csv)
+        if payload_folders:
+            delivery.outbox.add_payloads(read_payloads(spark, payload_folders))
+        return failing
+
+    _, failing = side_by_side(spark, [record_studies, record_imports])
     send()
     status = materialize(delivery.status())
     uploads = _upload_outcomes(status, failing)

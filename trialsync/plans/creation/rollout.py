@@ -52,9 +52,10 @@ def roll_out(
     session_lasted = delivery.send_studies(connect, pace)
     studies = stage(delivery.studies())
     failed = F.col("outcome").isin(rules.CREATED_NOT_FOUND, rules.REQUEST_FAILED)
-    log_failures(studies.where(failed).withColumnRenamed("outcome", "reason"), output)
+    failures = studies.where(failed).withColumnRenamed("outcome", "reason")
+    find_holds = partial(_with_holds, uploads, staff, studies)
+    imports, _ = side_by_side(spark, [find_holds, partial(log_failures, failures, output)])
 
-    imports = _with_holds(uploads, staff, studies)
     held = imports.where("held").select(*_ITEM)
     free_rows, free_staff = (lookup(part, held, _ITEM, "left_anti") for part in (uploads, staff))
     delivery.outbox.add_import_rows(free_rows, as_csv=imports_as_csv)
@@ -78,8 +79,9 @@ def _record_studies(
     spark: SparkSession, source: str, delivery: Delivery, organization: str
 ) -> None:
     folder = f"{delivery.output}/studies"
-    study_onboarding(spark, source, folder, organization=organization)
-    requests = waiting_requests(spark, source, organization).unionByName(
+    sync = partial(study_onboarding, spark, source, folder, organization=organization)
+    _, listed = side_by_side(spark, [sync, partial(waiting_requests, spark, source, organization)])
+    requests = listed.unionByName(
         read_request_bodies(spark, _written(spark, f"{folder}/requests")), allowMissingColumns=True
     )
     delivery.outbox.add_studies(requests, read_table(spark, source, "cdms_studies"))
@@ -122,8 +124,7 @@ def _with_holds(uploads: DataFrame, staff: DataFrame, studies: DataFrame) -> Dat
 def _pending_items(delivery: Delivery) -> DataFrame:
     upload = F.col("source_id").cast("string")
     return (
-        delivery.pending()
-        .where("call_kind = 'import'")
+        delivery.pending(delivery.outbox.imports())
         .select(
             F.when(upload.isNull(), "STAFF").otherwise("UPLOAD").alias("kind"),
             F.coalesce(upload, F.get("studies", 0)).alias("item"),

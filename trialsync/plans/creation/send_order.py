@@ -25,7 +25,7 @@ def send_in_order(
 ) -> DataFrame:
     """The work of :func:`user_import_send_order` on import rows, with any kind of connection."""
     delivery.outbox.add_import_rows(rows, batch_size)
-    plan = stage(schedule(delivery.outbox.calls().where("call_kind = 'import'")))
+    plan = stage(schedule(delivery.outbox.imports()))
     batches = plan.select(
         F.col("source_id").alias("upload_id"),
         "batch_no",

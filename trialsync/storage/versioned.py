@@ -158,6 +158,14 @@ class AppendLog(_Versions):
                     self._packs(span).replace(packed, start)
         return self._write(rows, version, or_later=any_number)
 
+    def extend(self, lacking: Callable[[DataFrame], DataFrame], schema: Schema) -> DataFrame:
+        """Add the rows that the log is ``lacking``, and start over if a rival commits meanwhile."""
+
+        def add(version: int) -> DataFrame:
+            return self.append(lacking(self.read(schema)), version)
+
+        return _retried(self.next_version, add)
+
     def append_new(self, entries: DataFrame) -> DataFrame:
         """Add the entries that the log lacks, marked with their version as ``run_no``.
 
