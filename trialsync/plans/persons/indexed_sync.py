@@ -12,7 +12,9 @@ from trialsync.operators.rows import latest
 from trialsync.sources.tables import read_table, table_stamp
 from trialsync.storage.bucketed import StoredLookup
 from trialsync.storage.clustered import DEFAULT_ROWS_PER_FILE, ClusteredTable
-from trialsync.storage.files import write_csv
+from trialsync.storage.drafts import Draft
+from trialsync.storage.files import no_rows, write_csv, write_table
+from trialsync.storage.folder import Folder
 from trialsync.storage.workspace import output_folder, stage
 
 _VERSION = ["id", "change_id", "landed_at"]
@@ -42,15 +44,27 @@ def newer_changes(changes: DataFrame, versions: ClusteredTable) -> DataFrame:
     return compared.where("known IS NULL OR change_id > known").drop("known")
 
 
+def _changes_of_run(changes: DataFrame, versions: ClusteredTable, path: str) -> DataFrame:
+    """The :func:`newer_changes` as fixed at ``path`` by the first attempt that found any."""
+    spark = changes.sparkSession
+    if not Folder(spark, path).exists():
+        with Draft(spark, path) as draft:
+            if write_table(newer_changes(changes, versions), draft.path).isEmpty():
+                return no_rows(spark, changes.schema)
+            draft.claim(path)
+    return spark.read.schema(changes.schema).parquet(path)
+
+
 def _stored_directories(
     spark: SparkSession, source: str, folder: str, staff: DataFrame
 ) -> Directories:
     """The studies and sites that some staff point to, taken from bucketed copies of the tables."""
 
     def named_by(table: str, field: str) -> DataFrame:
-        entries = read_table(spark, source, table).select("id", "name__v", "status__v")
-        stored = StoredLookup(spark, f"{folder}/{table}", ["id"])
-        stored.refresh(lambda: entries, table_stamp(spark, source, table))
+        stored = StoredLookup(spark, f"{folder}/{table}", ["id"]).refresh(
+            lambda: read_table(spark, source, table).select("id", "name__v", "status__v"),
+            table_stamp(spark, source, table),
+        )
         return stored.matching(staff.select(F.col(field).alias("id")))
 
     return Directories(
@@ -78,8 +92,9 @@ def person_sync_indexed(
     also takes late changes. ``landed_before`` is a time that ends a step of a backfill. With
     ``store_directories``, studies and sites are kept bucketed in ``directories`` and not shuffled.
 
-    Writes this run's folder in ``template_csv`` and then commits ``versions``, so a stop in between
-    repeats the run. Returns the template's rows with their assignment's ``id``.
+    A run fixes its changes in ``taken_changes``, writes its folder in ``template_csv`` and then
+    commits ``versions``. So a restart or an overlapping run exports the same changes, and leaves
+    later ones to the next run. Returns the template's rows with their assignment's ``id``.
     """
     output = output_folder(spark, output)
     versions = version_table(spark, output, rows_per_file)
@@ -87,7 +102,7 @@ def person_sync_indexed(
     changes = read_table(spark, source, "study_persons").select(*import_fields(), "landed_at")
     if landed_before:
         changes = changes.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
-    newer = stage(newer_changes(changes, versions))
+    newer = _changes_of_run(changes, versions, f"{output}/taken_changes/run_no={run_no}")
 
     dated = newer.where(F.col("modified_date__v") > rules.FIRST_WATERMARK)
     if store_directories:

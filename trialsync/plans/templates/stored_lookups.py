@@ -26,8 +26,9 @@ class ValidationLookups:
 
     def __init__(self, spark: SparkSession, source: str, folder: str):
         def stored(name: str, key: list[str], table: str, build: Build) -> StoredLookup:
-            rows, stamp = read_table(spark, source, table), table_stamp(spark, source, table)
-            return StoredLookup(spark, f"{folder}/{name}", key).refresh(partial(build, rows), stamp)
+            return StoredLookup(spark, f"{folder}/{name}", key).refresh(
+                lambda: build(read_table(spark, source, table)), table_stamp(spark, source, table)
+            )
 
         self.roster, self.study_sites = side_by_side(
             spark,

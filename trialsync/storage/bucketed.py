@@ -25,7 +25,11 @@ class StoredLookup:
         self.spark, self._path, self._key = spark, path, list(key)
 
     def refresh(self, build: Callable[[], DataFrame], stamp: str) -> "StoredLookup":
-        """Store what ``build`` gives, unless the stored table was made under the same ``stamp``."""
+        """Store what ``build`` gives, unless the stored table was made under the same ``stamp``.
+
+        ``build`` must open its source itself. A frame opened before the stamp was taken may lack a
+        file that the stamp covers, and the lookup would then pass for fresh without it.
+        """
         if self._layout().get("stamp") != stamp:
             rows, buckets = build(), shuffle_partitions(self.spark)
             with Draft(self.spark, self._path) as draft, self._catalog_name() as name:
