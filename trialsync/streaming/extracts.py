@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trialsync.operators.joins import lookup
+from trialsync.operators.parallel import side_by_side
 from trialsync.operators.rows import latest
 from trialsync.session import private_session
 from trialsync.sources.pages import EXTRACT, FIRST_PAGE, parse_pages
@@ -171,9 +172,12 @@ def stream_extract_release(
         changes = stage(batch.observe(span, first, last))
         pages = read_table(batch.sparkSession, source, "api_pages")
         pages = pages.where(F.col("page_id").between(span.get["first"], span.get["last"]))
-        records.append(_released_records(pages, changes.where(released_now)), batch_id)
-        alerts.append(changes.select(*EXTRACT, "alert", "page_count").dropna(), batch_id)
-        extracts.merge(changes.drop(*_EVENT), batch_id)
+        writes = (
+            (records.append, _released_records(pages, changes.where(released_now))),
+            (alerts.append, changes.select(*EXTRACT, "alert", "page_count").dropna()),
+            (extracts.merge, changes.drop(*_EVENT)),
+        )
+        side_by_side(spark, (partial(write, rows, batch_id) for write, rows in writes))
 
     landed = stream_table(session, source, "api_pages", files_per_batch)
     drain_batches(track_extracts(landed, timeout_seconds), output, publish, "update")
