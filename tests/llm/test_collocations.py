@@ -2,7 +2,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, frame, sql_rows, words_of
@@ -72,6 +75,23 @@ def test_counts_equal_counting_every_phrase(spark, min_count, spreading):
     assert sorted((lang, tuple(words), f) for lang, words, f in found.collect()) == sorted(expected)
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.text("aB  .", max_size=60), max_size=4), st.integers(1, 9))
+def test_a_text_is_dealt_in_bounded_stretches_that_lose_no_phrase(texts, stretch):
+    def deal(windows):
+        assert len(windows.words) <= stretch + 4
+        return son._deal(son._Layout(1, 1), windows)
+
+    rows = [(0, "@en", text) for text in ["one piece of more than five words", *texts]]
+    block = pa.record_batch(list(map(list, zip(*rows))), ["draw", "lang", "text"])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(son, "_WORDS_PER_STRETCH", stretch)
+        shard = pa.Table.from_batches(son._map_windows(deal, 5, [block]))
+    counted = son._grow(shard, lambda _, counts: counts > 0).to_pydict()
+    expected = {" ".join([lang, *words]): f for (lang, words), f in count_plainly(rows).items()}
+    assert dict(zip(map(bytes.decode, counted["phrase"]), counted["count"])) == expected
+
+
 @pytest.mark.parametrize(("percent", "top"), [(100, 2000), (60, 7)])
 def test_ranks_equal_the_plain_definition(spark, percent, top):
     rows = corpus_rows()

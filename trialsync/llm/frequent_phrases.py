@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 from trialsync.llm.arrays import (
     chain,
+    cuts,
     from_blobs,
     offsets_of,
+    owners,
     ranges,
     release_memory,
     run_offsets,
@@ -43,6 +45,8 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 _IS_PIECE_END = np.isin(np.arange(256), list(PIECE_ENDS))
 _BLOCK_BYTES = 2 << 20
+_WORDS_PER_STRETCH = 400_000
+_WORDS_PER_JOIN = 1 << 17
 _TEXT_BYTES_PER_WINDOW = 3
 _SAMPLED_BYTES_PER_SHARD = 1 << 16
 _SHARDS_PER_TASK = 2
@@ -81,7 +85,7 @@ def frequent_phrases(
         F.shiftrightunsigned(draw, 1).alias("draw"),
     )
     layout = _choose_layout(rows, shards, shard_bytes)
-    messages = rows.mapInArrow(partial(_deal, layout, max_words), _MESSAGE)
+    messages = rows.mapInArrow(partial(_map_windows, partial(_deal, layout), max_words), _MESSAGE)
     # Both passes read this one shuffle.
     dealt = _by_shard(messages, layout)
 
@@ -141,16 +145,11 @@ def _choose_layout(rows: DataFrame, shards: int, shard_bytes: int) -> _Layout:
     if needed <= 1:
         return layout
 
-    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            slices = _Windows(block, max_words=2).slices(layout)
-            yield pa.record_batch(list(np.unique(slices, return_counts=True)), ["slice", "load"])
-
     share = min(1.0, _SAMPLED_BYTES_PER_SHARD / shard_bytes)
     extra = F.ceil(F.sum("load") * _TEXT_BYTES_PER_WINDOW / share / shard_bytes) - shards
     crowded = (
         rows.sample(share, seed=0)
-        .mapInArrow(loads, "slice long, load long")
+        .mapInArrow(partial(_map_windows, partial(_loads, layout), 2), "slice long, load long")
         .groupBy("slice")
         .agg(extra.alias("extra"))
         .where("extra > 0")
@@ -161,76 +160,112 @@ def _choose_layout(rows: DataFrame, shards: int, shard_bytes: int) -> _Layout:
     return replace(layout, crowded=tuple(extras), extra=tuple(extras.values()))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch[rows] for rows in text_cuts(batch["text"], _BLOCK_BYTES))
-        release_memory()
+@dataclass(frozen=True)
+class _Stretch:
+    """Consecutive words of a block of documents, piece by piece.
+
+    Windows begin at the first ``size`` words. The few behind them only complete those windows.
+    """
+
+    block: pa.RecordBatch
+    words: Words
+    row_of_piece: np.ndarray
+    size: int
+
+
+def _stretches(block: pa.RecordBatch, max_words: int) -> Iterator[_Stretch]:
+    data, offsets = from_blobs(block["text"])
+    bounds = np.sort(np.concatenate([offsets, np.flatnonzero(_IS_PIECE_END[data])]))
+    words = Words.split(to_blobs(data, bounds), PIECE_ENDS + b" \t")
+    row_of_piece = np.searchsorted(offsets, bounds[:-1], side="right") - 1
+    for first in range(0, len(words), _WORDS_PER_STRETCH):
+        size = min(_WORDS_PER_STRETCH, len(words) - first)
+        cells = words.offsets[first : first + size + max_words]
+        pieces = np.clip(words.bounds - first, 0, len(cells) - 1)
+        part = Words(words.data[cells[0] : cells[-1]], cells - cells[0], pieces)
+        yield _Stretch(block, part, row_of_piece, size)
 
 
 class _Windows:
-    """The windows of a block of documents, each with its row, first word, size and weight."""
+    """The windows of a stretch, each with its row, first word, size and weight."""
 
-    def __init__(self, block: pa.RecordBatch, max_words: int):
-        data, offsets = from_blobs(block["text"])
-        bounds = np.sort(np.concatenate([offsets, np.flatnonzero(_IS_PIECE_END[data])]))
-        self.words = words = Words.split(to_blobs(data, bounds), PIECE_ENDS + b" \t")
-        self.langs = Words.split(block["lang"], keep_case=True)
+    def __init__(self, stretch: _Stretch, max_words: int):
+        block, words = stretch.block, stretch.words
+        self.words, self.langs = words, Words.split(block["lang"], keep_case=True)
+        self.draws = np.asarray(block["draw"])
 
-        places, texts = np.arange(len(words)), np.arange(len(block))
-        rows = np.repeat(np.searchsorted(offsets, bounds[:-1], side="right") - 1, words.counts())
-        room = np.repeat(words.bounds[1:], words.counts()) - places
+        places, texts = (np.arange(count, dtype=np.int32) for count in (stretch.size, len(block)))
+        pieces = owners(words.counts())[: stretch.size]
+        rows, room = stretch.row_of_piece[pieces], words.bounds[pieces + 1] - places
         longer = np.flatnonzero(room > 1)
-        self.rows = np.concatenate([texts, rows, rows[longer]])
-        self.starts = np.concatenate([np.zeros_like(texts), places, longer])
+        self.rows = np.concatenate([texts, rows, rows[longer]], dtype=np.int32)
+        self.starts = np.concatenate([np.zeros_like(texts), places, longer], dtype=np.int32)
         self.sizes = np.concatenate(
-            [np.zeros_like(texts), np.ones_like(places), np.minimum(room[longer], max_words)]
+            [np.zeros_like(texts), np.ones_like(places), np.minimum(room[longer], max_words)],
+            dtype=np.int32,
         )
         self.weights = np.ones(len(self.rows), np.uint32)
         self.weights[texts] = np.bincount(rows, minlength=len(block))
 
         lang_hashes, word_hashes = self.langs.hashes(), words.hashes()
-        one_word = chain(lang_hashes[rows], word_hashes)
+        one_word = chain(lang_hashes[rows], word_hashes[places])
         two_words = chain(one_word[longer], word_hashes[longer + 1])
         self._leads = np.concatenate([lang_hashes, one_word, two_words])
 
     def slices(self, layout: _Layout) -> np.ndarray:
         return (self._leads % np.uint64(layout.slices)).view(np.int64)
 
-    def lines(self) -> pa.BinaryArray:
-        offsets, tokens = offsets_of(self.sizes + 1), ranges(self.starts - 1, self.sizes + 1)
-        tokens[offsets[:-1]] = len(self.words) + self.rows
-        cells = pa.concat_arrays([self.words.cells(), self.langs.cells()])
-        return pc.binary_join(to_lists(cells.take(tokens), offsets), b" ")
+    def lines(self) -> pa.DictionaryArray:
+        """Each window as text. Its words take far more room apart, so few are joined at a time."""
+        cells, lines = pa.concat_arrays([self.words.cells(), self.langs.cells()]), []
+        for some in cuts(self.sizes + 1, _WORDS_PER_JOIN):
+            sizes = self.sizes[some] + 1
+            offsets, tokens = offsets_of(sizes), ranges(self.starts[some] - 1, sizes)
+            tokens[offsets[:-1]] = len(self.words) + self.rows[some]
+            lines.append(pc.binary_join(to_lists(cells.take(tokens), offsets), b" "))
+        return pa.concat_arrays(lines).dictionary_encode()
 
 
-def _deal(
-    layout: _Layout, max_words: int, batches: Iterator[pa.RecordBatch]
+def _map_windows(
+    work: Callable[[_Windows], pa.RecordBatch], max_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One message from each block to each shard, in which equal windows are added up."""
-    for block in _blocks(batches):
-        windows = _Windows(block, max_words)
-        slices, lines = windows.slices(layout), windows.lines().dictionary_encode()
-        first_shard = layout.first_shard(slices)
-        shards = layout.first_shard(slices + 1) - first_shard
-        shard = first_shard + np.asarray(block["draw"])[windows.rows] % shards
-
-        keys = shard << 31 | np.asarray(lines.indices)
-        order = np.argsort(keys)
-        runs = run_offsets(keys[order])[:-1]
-        distinct = order[runs]
-        bounds = run_offsets(shard[distinct])
-        heads = distinct[bounds[:-1]]
-        texts = to_lists(lines.take(distinct).dictionary_decode(), bounds)
-        weights = np.add.reduceat(windows.weights[order], runs, dtype=np.uint32)
-        yield pa.record_batch(
-            {
-                "shard": shard[heads],
-                "first_shard": first_shard[heads],
-                "shards": shards[heads],
-                "windows": pc.binary_join(texts, b"\n"),
-                "weights": to_blobs(weights, bounds),
-            }
-        )
+    """Apply ``work`` to all windows. They outweigh their text, so only one stretch's are held."""
+    for batch in batches:
+        for rows in text_cuts(batch["text"], _BLOCK_BYTES):
+            for stretch in _stretches(batch[rows], max_words):
+                yield work(_Windows(stretch, max_words))
+                release_memory()
+
+
+def _loads(layout: _Layout, windows: _Windows) -> pa.RecordBatch:
+    counted = np.unique(windows.slices(layout), return_counts=True)
+    return pa.record_batch(list(counted), ["slice", "load"])
+
+
+def _deal(layout: _Layout, windows: _Windows) -> pa.RecordBatch:
+    """One message to each shard, in which equal windows are added up."""
+    lines, slices = windows.lines(), windows.slices(layout)
+    first_shard = layout.first_shard(slices)
+    shards = layout.first_shard(slices + 1) - first_shard
+    shard = first_shard + windows.draws[windows.rows] % shards
+
+    keys = shard << 31 | np.asarray(lines.indices)
+    order = np.argsort(keys)
+    runs = run_offsets(keys[order])[:-1]
+    distinct = order[runs]
+    bounds = run_offsets(shard[distinct])
+    heads = distinct[bounds[:-1]]
+    texts = to_lists(lines.take(distinct).dictionary_decode(), bounds)
+    weights = np.add.reduceat(windows.weights[order], runs, dtype=np.uint32)
+    return pa.record_batch(
+        {
+            "shard": shard[heads],
+            "first_shard": first_shard[heads],
+            "shards": shards[heads],
+            "windows": pc.binary_join(texts, b"\n"),
+            "weights": to_blobs(weights, bounds),
+        }
+    )
 
 
 def _grow(shard: pa.Table, accept: Callable[[pa.Array, np.ndarray], np.ndarray]) -> pa.Table:
