@@ -15,6 +15,7 @@ from trialsync.plans.accounts.roster import approx_existing_user_screen, approx_
 from trialsync.plans.persons.estimates import approx_landing_lag, approx_study_headcount
 from trialsync.plans.runs.duration import least_squares
 from trialsync.plans.studies.class_model import fit_class_model, study_class_model
+from trialsync.plans.studies.sync import study_sync
 from trialsync.specs import load_sql
 
 
@@ -110,6 +111,11 @@ def test_the_class_model_ranks_held_out_studies(spark, generated, output):
     assert PipelineModel.load(f"{output}/model").stages
 
 
+def test_the_class_model_works_in_a_session_that_has_run_a_sync(spark, generated):
+    study_sync(spark, generated.path)
+    assert study_class_model(spark, generated.path).where("irt_probability > 0.5").count()
+
+
 def test_the_class_model_learns_from_rare_terms_too(spark):
     rows = [(float(n % 2), ["study", f"drug{n % 300}"]) for n in range(1200)]
     training = spark.createDataFrame(rows, "label double, terms array<string>")

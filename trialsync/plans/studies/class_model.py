@@ -28,15 +28,19 @@ def study_terms() -> Column:
     return F.array_union(words, F.array(*attributes))
 
 
-def fit_class_model(training: DataFrame) -> PipelineModel:
-    """Fit a ridge logistic regression of ``label`` on the presence of ``terms``.
+def fit_class_model(training: DataFrame, path: str | None = None) -> PipelineModel:
+    """Fit a ridge logistic regression of ``label`` on the presence of ``terms``, and store it.
 
     Terms are not standardised, so the penalty holds back the rare ones, mostly names of drugs and
     diseases, far more than the common ones.
     """
     hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=_WEIGHTS)
     regression = LogisticRegression(regParam=0.01, standardization=False, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hashing, regression]).fit(training)
+    path = output_folder(training.sparkSession, path)
+    Pipeline(stages=[hashing, regression]).fit(training).write().overwrite().save(path)
+    # A fresh model's training summary holds the session, which cannot travel to tasks once any job
+    # has used an Observation in it. The stored model has no summary.
+    return PipelineModel.load(path)
 
 
 def _quality(held_out: DataFrame, has_both_classes: bool) -> DataFrame:
@@ -82,8 +86,7 @@ def study_class_model(
     can_train, can_rank = studies.agg(*(F.min(label) < F.max(label) for label in labels)).first()
 
     if can_train:
-        model = fit_class_model(studies.where(in_training))
-        model.write().overwrite().save(f"{output}/model")
+        model = fit_class_model(studies.where(in_training), f"{output}/model")
         scored = model.transform(studies).withColumn(
             "irt_probability", vector_to_array(F.col("probability"))[1]
         )
