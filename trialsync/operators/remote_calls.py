@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 # Few rows per batch, as each may hold a whole response.
 _ROWS_PER_BATCH = 256
 
+# Requests take several times their size as Python objects, so few are converted at a time.
+_REQUESTS_AT_ONCE = 32
+
 # Spark numbers a task's rows in 33 bits. The next 11 bits are for the task, the rest for the wave.
 _WAVE_SHIFT = 44
 MAX_CONNECTIONS = 2048
@@ -24,13 +27,19 @@ def map_calls(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answers = work(row for batch in batches for row in batch.to_pylist())
+        answers = work(_requests(batches))
         while rows := list(islice(answers, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return requests.mapInArrow(run, schema)
 
 
+def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _REQUESTS_AT_ONCE):
+            yield from batch.slice(start, _REQUESTS_AT_ONCE).to_pylist()
+
+
 def check_connections(connections: int) -> None:
     """Refuse a number of parallel connections that :func:`wave_row_id` cannot tell apart."""
     if not 1 <= connections <= MAX_CONNECTIONS:
