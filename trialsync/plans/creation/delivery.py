@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ _LOG_SCHEMA = f"{_ANSWER_SCHEMA}, call_id bigint"
 # The calls of a wave are dealt into this many lots, of which a commit takes a range.
 _LOTS = 1 << 30
 
+# A commit's links to predecessors, of about 100 bytes each, are broadcast up to this number.
+_MAX_BROADCAST_LINKS = 100_000
+
+
+class _Commit(NamedTuple):
+    """A ``share`` of the calls, with about so many ``links`` to predecessors."""
+
+    share: Column
+    n_tasks: int
+    first_wave: int
+    links: int
+
 
 def schedule(imports: DataFrame) -> DataFrame:
     """Add each import's ``wave``, and its ``predecessors``: those that must be settled first."""
@@ -160,61 +173,86 @@ class Delivery:
         calls = calls.drop("row_ids", "studies", "grants").withColumn("lot", lot)
         # Sorted, so that each commit reads only the row groups of its own calls.
         calls = stage(calls.sortWithinPartitions("wave", "lot"))
-        sizes = calls.groupBy("wave").count().orderBy("wave").toLocalIterator()
-        for share, n_tasks in _commits(sizes, pace):
+        links = F.array_size("predecessors") if "predecessors" in calls.columns else F.lit(0)
+        sizes = calls.groupBy("wave").agg(F.count("*"), F.zeroifnull(F.sum(links)))
+        last_settled_wave = 0
+        for commit in _commits(sizes.orderBy("wave").toLocalIterator(), pace):
+            # Each call waits for one of the wave before, so none gets past a wave without any.
+            if commit.first_wave > last_settled_wave + 1:
+                break
             version, seen = self._log.next_version(), Observation()
             lanes = (
-                self._with_awaited(calls.where(share))
-                .repartition(n_tasks, "subject")
+                self._with_awaited(calls.where(commit.share), commit)
+                .repartition(commit.n_tasks, "subject")
                 .sortWithinPartitions("wave", "position", "source_id", "item_no", *CALL[::-1])
             )
-            per_task = pace.connections // n_tasks
+            per_task = pace.connections // commit.n_tasks
             work = partial(send_calls, connect, pace, per_task, self._repeat_doubtful)
+            expired = F.count_if(F.col("outcome") == "SESSION_EXPIRED").alias("expired")
+            settled_wave = F.max(F.when(F.col("settled"), F.col("wave"))).alias("settled_wave")
             answers = (
                 map_calls(lanes, work, _ANSWER_SCHEMA)
                 .withColumn("call_id", wave_row_id(version))
-                .observe(seen, F.count_if(F.col("outcome") == "SESSION_EXPIRED").alias("expired"))
+                .observe(seen, expired, settled_wave)
             )
             self._log.append(answers, version)
             if seen.get["expired"]:
                 return False
+            last_settled_wave = seen.get["settled_wave"] or last_settled_wave
         return True
 
-    def _with_awaited(self, calls: DataFrame) -> DataFrame:
-        """Add the predecessors that no committed answer has settled."""
-        if "predecessors" not in calls.columns:
+    def _with_awaited(self, calls: DataFrame, commit: _Commit) -> DataFrame:
+        """Add the predecessors that no committed answer has settled.
+
+        The log grows with every commit. So the commit's links go to the log, and only the answers
+        that they ask for come back.
+        """
+        if not commit.links:
             return calls
-        awaited = (
-            calls.select("subject", F.explode("predecessors").alias("position"))
-            .join(self.answers().where("settled AND position IS NOT NULL"), "position", "left_anti")
+        links = calls.select("subject", F.explode("predecessors").alias("position"))
+        links = links.hint("broadcast" if commit.links <= _MAX_BROADCAST_LINKS else "merge")
+        settled = (
+            self.answers()
+            .where("settled")
+            .select("position")
+            .join(links, "position")
+            .repartition(commit.n_tasks, "subject")
             .groupBy("subject")
-            .agg(F.collect_list("position").alias("awaited"))
+            .agg(F.collect_set("position").alias("settled"))
+        )
+        awaited = F.array_except("predecessors", F.coalesce("settled", F.array()))
+        return (
+            calls.repartition(commit.n_tasks, "subject")
+            .join(settled.hint("merge"), "subject", "left")
+            .withColumn("awaited", awaited)
+            .drop("predecessors", "settled")
         )
-        return calls.drop("predecessors").join(awaited, "subject", "left")
 
 
-def _commits(sizes: Iterable[tuple[int, int]], pace: Pace) -> Iterator[tuple[Column, int]]:
-    """The calls of each commit in turn, and the number of tasks that share the connections.
+def _commits(sizes: Iterable[tuple[int, int, int]], pace: Pace) -> Iterator[_Commit]:
+    """The commits in turn, from the number, the calls and the links of each wave.
 
     A wide wave takes one or more commits, with a task for each connection. The narrow waves of a
     long chain would each cost a Spark job, so consecutive ones go to one task with all connections.
     """
     wave, limit = F.col("wave"), pace.calls_per_commit()
-    first_narrow, gathered = None, 0
-    for number, size in sizes:
+    first_narrow, gathered, gathered_links = None, 0, 0
+    for number, size, links in sizes:
         is_wide = size > min(SUBJECTS_AT_ONCE, limit)
         if gathered and (is_wide or gathered + size > limit):
-            yield wave.between(first_narrow, number - 1), 1
-            gathered = 0
+            yield _Commit(wave.between(first_narrow, number - 1), 1, first_narrow, gathered_links)
+            gathered = gathered_links = 0
         if is_wide:
-            lots = math.ceil(_LOTS / math.ceil(size / limit))
+            parts = math.ceil(size / limit)
+            lots = math.ceil(_LOTS / parts)
             for first in range(0, _LOTS, lots):
                 share = (wave == number) & F.col("lot").between(first, first + lots - 1)
-                yield share, pace.connections
+                yield _Commit(share, pace.connections, number, math.ceil(links / parts))
         else:
             first_narrow, gathered = first_narrow if gathered else number, gathered + size
+            gathered_links += links
     if gathered:
-        yield wave >= first_narrow, 1
+        yield _Commit(wave >= first_narrow, 1, first_narrow, gathered_links)
 
 
 def deliver_source(
