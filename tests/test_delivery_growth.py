@@ -1,12 +1,17 @@
 """What a delivery moves and plans does not grow with its history. Users are made up."""
 
+import random
+import re
+
 import pytest
 
 from tests.support import tuples
 from tests.test_delivery import cdms, import_row
-from tests.test_import_order import pace
+from tests.test_import_order import pace, plain_waves
+from trialsync.operators import dependencies
 from trialsync.plans.creation import delivery
 from trialsync.plans.creation.delivery import Delivery
+from trialsync.session import GROUP_ROWS_SETTING
 from trialsync.sources.tables import read_table
 from trialsync.storage.versioned import AppendLog
 
@@ -57,3 +62,24 @@ def test_waves_behind_an_unsettled_one_take_no_commits(spark, chained, output):
     assert chained.send_imports(cdms(), pace())
     answers = chained.answers().orderBy("call_id").collect()
     assert [answer.source_id for answer in answers] == [0, 1, 1, 2, 3, 4, 5]
+
+
+def test_planning_shuffles_the_requests_once(chained, configure, plans_given_to):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chained.send_imports(cdms(title2=(503, "")), pace())
+    plans = plans_given_to(delivery, "stage", "formatted")
+    chained.send_imports(cdms(), pace())
+    assert len(re.findall(r"\) Exchange\nInput .*\brequest#", "".join(plans))) == 1
+    assert tuples(chained.status(), "outcome") == [("DELIVERED",)] * 6
+
+
+def test_size_estimates_do_not_compound_while_waves_are_planned(spark, configure, plans_given_to):
+    configure({GROUP_ROWS_SETTING: "70"})
+    plans, dice = plans_given_to(dependencies, "materialize", "cost"), random.Random(3)
+    touches = [(n // 2, dice.randrange(20)) for n in range(300)]
+    frame = spark.createDataFrame(touches, "position long, key long")
+    planned = dependencies.plan_waves(frame, ["key"])
+    assert tuples(planned, "position", "wave") == plain_waves(touches)
+    digits = [max(map(int, re.findall(r"E\+(\d+) B", plan)), default=0) for plan in plans]
+    choices = [size for size, plan in zip(digits, plans) if "FlatMapGroupsInArrow" in plan]
+    assert len(choices) > 2 and choices[-1] <= choices[1] + 1

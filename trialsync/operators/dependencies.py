@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trialsync.operators.joins import lookup
 from trialsync.operators.running import GroupOrder, last_seen
 from trialsync.session import group_rows_per_task
-from trialsync.storage.workspace import materialize
+from trialsync.storage.workspace import materialize, stage
 
 
 def plan_waves(touches: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -57,7 +57,9 @@ def _longest_paths(links: DataFrame) -> DataFrame:
         previous_total, (total,) = total, paths.agg(F.sum("steps")).first()
         if total == previous_total:
             return paths
-        known = paths.select("position", "steps").toDF("predecessor", "known")
+        # A checkpoint keeps its estimated size, which each jump squares. A table has its true size,
+        # so that planning does not come to multiply numbers of millions of digits.
+        known = stage(paths.select("position", "steps").toDF("predecessor", "known"))
         informed = lookup(blocks, known, ["predecessor"]).fillna({"known": 0})
 
 

@@ -109,14 +109,18 @@ class Delivery:
         schedule of all imports serves only a first run: later, a settled import in mid-chain would
         hide a pending one before it from those behind.
         """
-        calls = self.pending(self.outbox.imports())
+        imports = self.outbox.imports()
+        # The requests outweigh all else, so they join the plan only when it is complete.
+        calls = stage(self.pending(imports.select(*CALL, "position", "studies", "grants")))
         studies = self.studies() if studies is None else studies
         unverified = studies.where("outcome != 'VERIFIED'").select("study_master_name")
         needs = calls.select("subject", F.explode("studies").alias("study_master_name"))
         held = lookup(needs, unverified, unverified.columns, "left_semi")
-        if plan is None or self._log.committed():
-            plan = schedule(calls)
-        return self._send(plan.join(held, "subject", "left_anti"), connect, pace)
+        if plan is not None and not self._log.committed():
+            return self._send(plan.join(held, "subject", "left_anti"), connect, pace)
+        free = schedule(calls).join(held, "subject", "left_anti")
+        turns = free.select("subject", "wave", "predecessors").dropDuplicates(["subject"])
+        return self._send(imports.join(turns.hint("merge"), "subject"), connect, pace)
 
     def studies(self) -> DataFrame:
         """Each recorded study with its request's origin, and its ``outcome`` by the last answers.

@@ -56,7 +56,7 @@ def roll_out(
     find_holds = partial(_with_holds, uploads, staff, studies)
     imports, _ = side_by_side(spark, [find_holds, partial(log_failures, failures, output)])
 
-    held = imports.where("held").select(*_ITEM)
+    held = stage(imports.where("held").select(*_ITEM))
     free_rows, free_staff = (lookup(part, held, _ITEM, "left_anti") for part in (uploads, staff))
     delivery.outbox.add_import_rows(free_rows, as_csv=imports_as_csv)
     delivery.outbox.add_payloads(free_staff, as_csv=imports_as_csv)
