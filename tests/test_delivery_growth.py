@@ -83,3 +83,21 @@ def test_size_estimates_do_not_compound_while_waves_are_planned(spark, configure
     digits = [max(map(int, re.findall(r"E\+(\d+) B", plan)), default=0) for plan in plans]
     choices = [size for size, plan in zip(digits, plans) if "FlatMapGroupsInArrow" in plan]
     assert len(choices) > 2 and choices[-1] <= choices[1] + 1
+
+
+def test_paths_are_not_broadcast_while_waves_are_planned(spark, configure, plans_given_to):
+    configure({GROUP_ROWS_SETTING: "100"})
+    plans = plans_given_to(dependencies, "materialize", run=True)
+    chain = [(n, n + step) for n in range(150) for step in (0, 1)]
+    frame = spark.createDataFrame(chain, "position long, key long")
+    assert tuples(dependencies.plan_waves(frame, ["key"]), "position", "wave") == plain_waves(chain)
+    joins = [plan for plan in plans if "_key_hash" in plan]
+    assert joins and not any("Broadcast" in plan for plan in joins)
+
+
+def test_reports_do_not_broadcast_the_log_of_answers(chained, capsys):
+    chained.send_imports(cdms(title2=(503, "")), pace())
+    for report, rows in [(chained.pending(chained.outbox.imports()), 4), (chained.status(), 6)]:
+        assert len(report.collect()) == rows
+        report.explain()
+        assert "Broadcast" not in capsys.readouterr().out

@@ -38,7 +38,8 @@ def _longest_paths(links: DataFrame) -> DataFrame:
     The order is cut into blocks of bounded size. Given the lengths known so far, a task picks each
     item's best path back to the ``entry`` of its block. Pointer jumping then measures those paths
     through all blocks in logarithmically many joins. So the rounds depend on how often a choice of
-    path improves, and not on how long a chain is.
+    path improves, and not on how long a chain is. Their joins shuffle, since a broadcast would take
+    all paths through the driver each time.
     """
     n_blocks = math.ceil(links.count() / group_rows_per_task(links.sparkSession))
     kind = links.schema["position"].dataType.simpleString()
@@ -60,7 +61,7 @@ def _longest_paths(links: DataFrame) -> DataFrame:
         # A checkpoint keeps its estimated size, which each jump squares. A table has its true size,
         # so that planning does not come to multiply numbers of millions of digits.
         known = stage(paths.select("position", "steps").toDF("predecessor", "known"))
-        informed = lookup(blocks, known, ["predecessor"]).fillna({"known": 0})
+        informed = lookup(blocks, known.hint("merge"), ["predecessor"]).fillna({"known": 0})
 
 
 def _best_paths(links: pa.Table) -> pa.Table:
@@ -80,7 +81,8 @@ def _best_paths(links: pa.Table) -> pa.Table:
 def _followed_to_their_start(paths: DataFrame) -> DataFrame:
     paths = materialize(paths)
     while not paths.dropna(subset="entry").isEmpty():
-        further = lookup(paths, paths.toDF("entry", "earlier_entry", "earlier_steps"), ["entry"])
+        earlier = paths.toDF("entry", "earlier_entry", "earlier_steps")
+        further = lookup(paths, earlier.hint("merge"), ["entry"])
         steps = F.col("steps") + F.zeroifnull("earlier_steps")
         paths = materialize(further.select("position", "earlier_entry", steps).toDF(*paths.columns))
     return paths

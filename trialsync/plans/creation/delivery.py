@@ -78,8 +78,8 @@ class Delivery:
         return self._log.read(_LOG_SCHEMA)
 
     def pending(self, calls: DataFrame) -> DataFrame:
-        """Those of the calls that are not settled."""
-        return calls.join(self.answers().where("settled"), CALL, "left_anti")
+        """Those of the calls that are not settled. The growing log is never broadcast."""
+        return calls.join(self.answers().where("settled").hint("merge"), CALL, "left_anti")
 
     def send(self, connect: Callable[[], Client], pace: Pace) -> None:
         """Make the calls that are not settled: studies first, then the users of verified studies.
@@ -145,7 +145,7 @@ class Delivery:
         answers = self.answers().where(answered)
         requests = self.outbox.study_calls().where("call_kind = 'create'")
         outcomes = answers.groupBy(name).agg(outcome.alias("outcome"))
-        return requests.join(outcomes, name, "left").select(
+        return requests.join(outcomes.hint("merge"), name, "left").select(
             name,
             F.col("source_id").alias("file_id"),
             F.col("item_no").alias("row_no"),
@@ -159,7 +159,7 @@ class Delivery:
         answers = self.answers().groupBy(*CALL).agg(F.count("*").alias("attempts"), last)
         return (
             self.outbox.calls()
-            .join(answers, CALL, "left")
+            .join(answers.hint("merge"), CALL, "left")
             .select("call_kind", "source_id", "item_no", "study_master_name", "attempts", "last.*")
             .fillna({"attempts": 0, "outcome": "WAITING"})
         )
