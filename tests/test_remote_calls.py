@@ -19,3 +19,17 @@ def test_requests_become_python_objects_a_few_at_a_time(spark):
     seen = map_calls(requests, work, "ids array<long>, peak long").first()
     assert seen.ids == list(range(2001))
     assert seen.peak < 2_000_000
+
+
+def test_large_answers_leave_the_task_before_they_pile_up(spark):
+    def work(requests):
+        tracemalloc.start()
+        for request in requests:
+            _, peak = tracemalloc.get_traced_memory()
+            yield request | {"body": "x" * (500_000 + request["id"]), "peak": peak}
+        tracemalloc.stop()
+
+    answers = map_calls(spark.range(101, numPartitions=1), work, "id long, body string, peak long")
+    rows = answers.select("id", F.length("body"), "peak").collect()
+    assert [row[:2] for row in rows] == [(n, 500_000 + n) for n in range(101)]
+    assert rows[-1].peak < 10_000_000

@@ -1,7 +1,6 @@
 """Making remote calls from tasks and streaming the answers back as rows."""
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Few rows per batch, as each may hold a whole response.
+# Each answer may hold a whole response, so a batch of them ends at either of these sizes.
 _ROWS_PER_BATCH = 256
+_CHARACTERS_PER_BATCH = 2 << 20
 
 # Requests take several times their size as Python objects, so few are converted at a time.
 _REQUESTS_AT_ONCE = 32
@@ -27,9 +27,7 @@ def map_calls(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answers = work(_requests(batches))
-        while rows := list(islice(answers, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        return _answer_batches(work(_requests(batches)), arrow_schema)
 
     return requests.mapInArrow(run, schema)
 
@@ -40,6 +38,18 @@ def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _REQUESTS_AT_ONCE).to_pylist()
 
 
+def _answer_batches(answers: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    names, rows, characters = schema.names, [], 0
+    for answer in answers:
+        rows.append({name: answer.get(name) for name in names})
+        characters += sum(len(cell) for cell in rows[-1].values() if isinstance(cell, str))
+        if len(rows) == _ROWS_PER_BATCH or characters >= _CHARACTERS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, characters = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def check_connections(connections: int) -> None:
     """Refuse a number of parallel connections that :func:`wave_row_id` cannot tell apart."""
     if not 1 <= connections <= MAX_CONNECTIONS:
