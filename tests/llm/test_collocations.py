@@ -119,6 +119,32 @@ def test_only_the_slice_of_a_hot_pair_gets_many_more_shards(spark):
     assert 1 <= sum(extra > 10 for extra in layout.extra) <= 4 < layout.slices
 
 
+@pytest.mark.parametrize("lead", ["hot pair", "hot run of four"])
+def test_rare_phrases_behind_common_words_are_not_counted(spark, monkeypatch, lead):
+    counted, count = spark.sparkContext.accumulator(0), son._count
+
+    def counting(*arguments):
+        counts = count(*arguments)
+        counted.add(len(counts))
+        return counts
+
+    monkeypatch.setattr(son, "_count", counting)
+    texts = [". ".join(f"{lead} a{n}x{k} b{k}" for k in range(4)) for n in range(1000)]
+    rows = [(n, "en", text) for n, text in enumerate(texts)]
+    crowded = son._Layout(2, 2, crowded=(0, 1), extra=(9, 9))
+    monkeypatch.setattr(son, "_choose_layout", lambda *_: crowded)
+    found = frequent_phrases(frame(spark, rows, SCHEMA), shards=2).collect()
+    expected = [(*key, f) for key, f in count_plainly(rows).items() if f >= 100]
+    assert sorted((lang, tuple(words), f) for lang, words, f in found) == sorted(expected)
+    assert len(expected) <= counted.value <= 2 * len(expected)
+
+
+def test_a_common_single_word_crowds_no_slice(spark):
+    rows = [(n, "@en", f"w{n} the. x{n} the") for n in range(4000)]
+    layout = son._choose_layout(frame(spark, rows, "draw long, lang string, text string"), 2, 2000)
+    assert layout.slices > 10 and not layout.crowded
+
+
 def test_both_passes_read_one_shuffle(spark, capsys):
     found = frequent_phrases(frame(spark, corpus_rows(), SCHEMA))
     found.collect()

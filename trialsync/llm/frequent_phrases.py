@@ -12,6 +12,10 @@ size of a shard and the candidates that it must count stay the same. Nothing is
 A shard holds windows: lines of a language and the words from one position on. A window counts for
 its beginnings of two words or more. Single words have windows of their own, so that a common word
 crowds no slice, and windows without words count all words. Phrases are compared as text.
+
+A common pair of words crowds its slice, which then gets more shards. Where that would lower the
+support too far, the slice is divided into parts of k shards: each beginning of a window becomes a
+window that counts only whole, and goes to a part by all of its words.
 """
 
 import math
@@ -47,13 +51,15 @@ _IS_PIECE_END = np.isin(np.arange(256), list(PIECE_ENDS))
 _BLOCK_BYTES = 2 << 20
 _WORDS_PER_STRETCH = 400_000
 _WORDS_PER_JOIN = 1 << 17
-_TEXT_BYTES_PER_WINDOW = 3
+_TEXT_BYTES_PER_WORD = 6
 _SAMPLED_BYTES_PER_SHARD = 1 << 16
 _SHARDS_PER_TASK = 2
 # Only so many of the most crowded slices get more shards, which bounds what the driver holds.
 _MOST_CROWDED = 10_000
 
-_MESSAGE = "shard long, first_shard long, shards long, windows binary, weights binary"
+_MESSAGE = """
+    shard long, first_shard long, shards long, whole boolean, windows binary, weights binary
+"""
 
 
 def frequent_phrases(
@@ -84,7 +90,7 @@ def frequent_phrases(
         valid_text(),
         F.shiftrightunsigned(draw, 1).alias("draw"),
     )
-    layout = _choose_layout(rows, shards, shard_bytes)
+    layout = _choose_layout(rows, shards, shard_bytes).divide(min_count, max_words)
     messages = rows.mapInArrow(partial(_map_windows, partial(_deal, layout), max_words), _MESSAGE)
     # Both passes read this one shuffle.
     dealt = _by_shard(messages, layout)
@@ -109,20 +115,35 @@ def frequent_phrases(
 def local_support(min_count: int, shards: int) -> int:
     """The support at which each of so many shards is mined.
 
-    A crowded slice has so many shards that their united candidates could outgrow any one of them.
-    It is mined at a support of 1, at which a shard needs no other's candidates.
+    With too many shards for ``min_count``, their united candidates could outgrow any one of them.
+    They are mined at a support of 1, at which a shard needs no other's candidates.
     """
     return math.ceil(min_count / shards) if shards**2 <= min_count else 1
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """Numbers the shards, slice by slice. The ascending ``crowded`` slices have ``extra`` ones."""
+    """Numbers the shards, slice by slice. The ascending ``crowded`` slices have ``extra`` ones.
+
+    In those that are ``divided``, every ``shards`` consecutive ones are mined as a slice.
+    """
 
     slices: int
     shards: int
     crowded: tuple[int, ...] = ()
     extra: tuple[int, ...] = ()
+    divided: tuple[int, ...] = ()
+
+    def divide(self, min_count: int, max_words: int) -> "_Layout":
+        """Divide the crowded slices in which every phrase would be a candidate."""
+        extras, divided = [], []
+        for number, extra in zip(self.crowded, self.extra):
+            if local_support(min_count, self.shards + extra) == 1:
+                parts = math.ceil((self.shards + extra) * (max_words - 1) / self.shards)
+                extra = (parts - 1) * self.shards
+                divided.append(number)
+            extras.append(extra)
+        return replace(self, extra=tuple(extras), divided=tuple(divided))
 
     def tasks(self) -> int:
         return math.ceil((self.slices * self.shards + sum(self.extra)) / _SHARDS_PER_TASK)
@@ -146,7 +167,7 @@ def _choose_layout(rows: DataFrame, shards: int, shard_bytes: int) -> _Layout:
         return layout
 
     share = min(1.0, _SAMPLED_BYTES_PER_SHARD / shard_bytes)
-    extra = F.ceil(F.sum("load") * _TEXT_BYTES_PER_WINDOW / share / shard_bytes) - shards
+    extra = F.ceil(F.sum("load") * _TEXT_BYTES_PER_WORD / share / shard_bytes) - shards
     crowded = (
         rows.sample(share, seed=0)
         .mapInArrow(partial(_map_windows, partial(_loads, layout), 2), "slice long, load long")
@@ -207,14 +228,33 @@ class _Windows:
         self.weights = np.ones(len(self.rows), np.uint32)
         self.weights[texts] = np.bincount(rows, minlength=len(block))
 
-        lang_hashes, word_hashes = self.langs.hashes(), words.hashes()
-        one_word = chain(lang_hashes[rows], word_hashes[places])
-        two_words = chain(one_word[longer], word_hashes[longer + 1])
+        lang_hashes, self._word_hashes = self.langs.hashes(), words.hashes()
+        one_word = chain(lang_hashes[rows], self._word_hashes[places])
+        two_words = chain(one_word[longer], self._word_hashes[longer + 1])
         self._leads = np.concatenate([lang_hashes, one_word, two_words])
 
     def slices(self, layout: _Layout) -> np.ndarray:
         return (self._leads % np.uint64(layout.slices)).view(np.int64)
 
+    def unfold(self, chosen: np.ndarray) -> None:
+        """Add a window for each shorter beginning, of two words or more, of the chosen ones."""
+        longer = np.flatnonzero(chosen & (self.sizes > 2))
+        beginnings = self.sizes[longer] - 2
+        copies = np.repeat(longer, beginnings)
+        self.sizes = np.concatenate([self.sizes, ranges(2, beginnings)], dtype=np.int32)
+        self.rows, self.starts, self.weights, self._leads = (
+            np.concatenate([values, values[copies]])
+            for values in (self.rows, self.starts, self.weights, self._leads)
+        )
+
+    def hashes(self, chosen: np.ndarray) -> np.ndarray:
+        """A 32-bit hash of the language and all words of each chosen window."""
+        hashes, starts, sizes = self._leads[chosen], self.starts[chosen], self.sizes[chosen]
+        for place in range(2, sizes.max(initial=0)):
+            longer = sizes > place
+            hashes[longer] = chain(hashes[longer], self._word_hashes[starts[longer] + place])
+        return (hashes >> 32).view(np.int64)
+
     def lines(self) -> pa.DictionaryArray:
         """Each window as text. Its words take far more room apart, so few are joined at a time."""
         cells, lines = pa.concat_arrays([self.words.cells(), self.langs.cells()]), []
@@ -238,15 +278,20 @@ def _map_windows(
 
 
 def _loads(layout: _Layout, windows: _Windows) -> pa.RecordBatch:
-    counted = np.unique(windows.slices(layout), return_counts=True)
+    """The longer windows of each slice. Those of a common word are added up and crowd none."""
+    counted = np.unique(windows.slices(layout)[windows.sizes > 1], return_counts=True)
     return pa.record_batch(list(counted), ["slice", "load"])
 
 
 def _deal(layout: _Layout, windows: _Windows) -> pa.RecordBatch:
     """One message to each shard, in which equal windows are added up."""
+    windows.unfold(np.isin(windows.slices(layout), layout.divided))
     lines, slices = windows.lines(), windows.slices(layout)
     first_shard = layout.first_shard(slices)
     shards = layout.first_shard(slices + 1) - first_shard
+    whole = np.isin(slices, layout.divided)
+    first_shard[whole] += windows.hashes(whole) % (shards[whole] // layout.shards) * layout.shards
+    shards[whole] = layout.shards
     shard = first_shard + windows.draws[windows.rows] % shards
 
     keys = shard << 31 | np.asarray(lines.indices)
@@ -262,6 +307,7 @@ def _deal(layout: _Layout, windows: _Windows) -> pa.RecordBatch:
             "shard": shard[heads],
             "first_shard": first_shard[heads],
             "shards": shards[heads],
+            "whole": whole[heads],
             "windows": pc.binary_join(texts, b"\n"),
             "weights": to_blobs(weights, bounds),
         }
@@ -276,6 +322,8 @@ def _grow(shard: pa.Table, accept: Callable[[pa.Array, np.ndarray], np.ndarray])
     last_gap = np.flatnonzero(data[gaps] == ord("\n"))
     starts = np.concatenate([[0], gaps[last_gap[:-1]] + 1])
     gap = np.minimum(np.concatenate([[0], last_gap[:-1] + 1]) + 2, last_gap)
+    if shard["whole"][0].as_py():
+        gap = last_gap
     levels = []
     while len(gap):
         phrases_and_rests = to_blobs(data, np.column_stack([starts, gaps[gap]]).ravel())
