@@ -2,6 +2,7 @@
 
 import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from trialsync.operators.remote_calls import map_calls
@@ -24,6 +25,8 @@ def test_requests_become_python_objects_a_few_at_a_time(spark):
 
 def test_large_answers_leave_the_task_before_they_pile_up(spark):
     def work(requests):
+        # Arrow imports pandas on its first conversion, which is not to be measured.
+        pa.array([""])
         tracemalloc.start()
         for request in requests:
             _, peak = tracemalloc.get_traced_memory()
