stream_extract_release: keep pages in a plain aggregate

Symptom: Releasing extracts took 7876 CPU seconds per GB of pages, 7018 of them in Python.
Evidence: The applyInPandasWithState stage took 83 of 98 task seconds for 28,000 extracts of under three pages on average, because it builds several pandas frames for each extract.
Fix: A streaming aggregate now holds the pages, a plain function judges them by the same rule, and a small table of open extracts finds the stalls. A checkpoint written before this change cannot be continued.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1803 -> 319 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 8752 -> 724 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.53 GB, longest task 53 -> 12 s, peak JVM execution memory of a task 268 -> 68 MB; with hot keys, at 1 GB of input CPU 3678 -> 382 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.29 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 84 -> 38 MB.

@@ -1,13 +1,11 @@
 """Releasing paged extracts as their pages stream in."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trialsync.operators.joins import lookup
 from trialsync.operators.parallel import side_by_side
@@ -15,25 +13,28 @@ from trialsync.operators.rows import latest
 from trialsync.session import private_session
 from trialsync.sources.pages import EXTRACT, FIRST_PAGE, parse_pages
 from trialsync.sources.tables import read_table, stream_table
-from trialsync.storage.versioned import AppendLog, MergedTable
+from trialsync.storage.files import no_rows
+from trialsync.storage.versioned import AppendLog, MergedTable, SnapshotTable
 from trialsync.storage.workspace import output_folder, stage
 from trialsync.streaming.runner import drain_batches
 
 # What is remembered of a page. Its body never enters the state.
 _PAGE = ["page_id", "page_path", "next_page", "good", "record_count"]
-_STATE_SCHEMA = """
-    page_id array<bigint>, page_path array<string>, next_page array<string>, good array<boolean>,
-    record_count array<int>, last_fetched_ms bigint, written boolean
-"""
 _STANDING_SCHEMA = """
     connector_id bigint, feed string, extract_id bigint, extract_state string,
     release_page_id bigint, released_records bigint, later_pages bigint, page_count bigint
 """
 _EVENT = ("first_page_id", "released_now", "alert")
-_CHANGE_SCHEMA = f"{_STANDING_SCHEMA}, first_page_id bigint, released_now boolean, alert string"
-
-# An event time that no watermark passes, and that still fits the timestamps of pandas.
-_NEVER_LATE = "2250-01-01"
+_ALERT = (*EXTRACT, "alert", "page_count")
+_CHANGE_SCHEMA = """
+    extract_state string, release_page_id bigint, released_records bigint, later_pages bigint,
+    page_count bigint, first_page_id bigint, released_now boolean, alert string
+"""
+_WAITING_SCHEMA = """
+    connector_id bigint, feed string, extract_id bigint, page_count bigint, fetched_ms bigint,
+    stalled boolean
+"""
+_IS_OPEN = "extract_state = 'OPEN'"
 
 
 @dataclass
@@ -69,61 +70,89 @@ def standing_after(pages: Iterable[tuple]) -> Standing:
     return standing
 
 
-def _track(
-    timeout_ms: int, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Add a batch's pages to one extract's state, or take its timeout, and say what has changed."""
-    *columns, last_fetched, written = state.getOption or (0, False)
-    pages = list(zip(*columns))
-    state_before = standing_after(pages).extract_state
-    for frame in () if state.hasTimedOut else arrivals:
-        pages += zip(*(frame[name].tolist() for name in _PAGE))
-        last_fetched = max(last_fetched, int(frame["fetched_ms"].max()))
-    standing = standing_after(pages)
-    released_now = standing.release_page_id is not None and not written
-    state.update((*map(list, zip(*pages)), last_fetched, written or released_now))
-
-    alert = None
-    if standing.extract_state == "OPEN":
-        if last_fetched + timeout_ms < state.getCurrentWatermarkMs():
-            alert = "STALLED"
-        else:
-            state.setTimeoutTimestamp(last_fetched + timeout_ms)
-    elif standing.extract_state not in ("RELEASED", state_before):
-        alert = standing.extract_state
-    event = dict(zip(_EVENT, (min(pages)[0], released_now, alert)))
-    yield pd.DataFrame([dict(zip(EXTRACT, key)) | asdict(standing) | event], dtype=object)
-
-
-def track_extracts(pages: DataFrame, timeout_seconds: float) -> DataFrame:
+def _track(arrivals: list[tuple[int, tuple]], this_batch: int) -> dict:
+    """An extract's standing and what this batch has changed, from its pages and their batches."""
+    pages = [page for _, page in arrivals]
+    earlier = [(batch, page) for batch, page in arrivals if batch != this_batch]
+    standing, before = standing_after(pages), standing_after(page for _, page in earlier)
+    # A page that lands out of order can take a release back, so any earlier batch may have had one.
+    history = (
+        standing_after(page for batch, page in earlier if batch <= last)
+        for last in sorted({batch for batch, _ in earlier}, reverse=True)
+    )
+    released_now = standing.release_page_id is not None and all(
+        past.release_page_id is None for past in history
+    )
+    is_trouble = standing.extract_state not in ("OPEN", "RELEASED", before.extract_state)
+    alert = standing.extract_state if is_trouble else None
+    return vars(standing) | dict(zip(_EVENT, (min(pages)[0], released_now, alert)))
+
+
+def track_extracts(pages: DataFrame) -> DataFrame:
     """A stream of the changes to each extract's :class:`Standing`, from a stream of landed pages.
 
-    The newest ``fetched_at`` of all pages is the clock for timeouts, so a backfill reports the same
-    stalls as a live run. Spark would drop the pages behind that watermark; they are kept by giving
-    every page a far event time once the watermark has read the true one.
+    A plain aggregate remembers the pages. Most extracts have only a few, and a stateful Python
+    function would spend far more on building frames for each extract than on judging it.
+
+    The watermark drops no page, since no event time is in the key. It makes Spark run one more
+    batch whenever the newest ``fetched_at`` has moved, in which :class:`_StallWatch` sees the time.
     """
-    if timeout_seconds <= 0:
-        raise ValueError("timeout_seconds must be positive")
     clocked = parse_pages(pages).withColumn("clock", F.col("fetched_at").cast("timestamp"))
-    clocked = clocked.withWatermark("clock", "0 seconds")
-    never_late = F.greatest("clock", F.lit(_NEVER_LATE).cast("timestamp"))
-    marks = clocked.select(
-        *EXTRACT,
-        "page_id",
-        "page_path",
-        F.coalesce("next_page", F.lit("")).alias("next_page"),
-        (F.col("page_status") == "OK").alias("good"),
-        "record_count",
-        F.unix_millis("clock").alias("fetched_ms"),
-        never_late.alias("clock", metadata=clocked.schema["clock"].metadata),
+    # In a stream this is the batch's start as the checkpoint has it, also when a batch is repeated.
+    this_batch = F.unix_millis(F.current_timestamp())
+    marks = clocked.withWatermark("clock", "0 seconds").withColumns(
+        {
+            "next_page": F.coalesce("next_page", F.lit("")),
+            "good": F.col("page_status") == "OK",
+            # As with a watermark, no time counts as earlier than 1970.
+            "fetched_ms": F.greatest(F.unix_millis("clock"), F.lit(0)),
+            "batch": this_batch,
+        }
     )
-    return marks.groupBy(*EXTRACT).applyInPandasWithState(
-        partial(_track, max(int(timeout_seconds * 1000), 1)),
-        _CHANGE_SCHEMA,
-        _STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
+    extracts = marks.groupBy(*EXTRACT).agg(
+        F.collect_list(F.struct("batch", F.struct(*_PAGE))).alias("arrivals"),
+        F.max("fetched_ms").alias("fetched_ms"),
     )
+    change = F.udf(_track, _CHANGE_SCHEMA, useArrow=False)("arrivals", this_batch)
+    return extracts.withColumn("change", change).select(*EXTRACT, "change.*", "fetched_ms")
+
+
+class _StallWatch:
+    """The open extracts that have not been reported since their last page, and the time.
+
+    The newest ``fetched_at`` of the earlier batches is the clock for timeouts, so a backfill
+    reports the same stalls as a live run.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, timeout_seconds: float):
+        if timeout_seconds <= 0:
+            raise ValueError("timeout_seconds must be positive")
+        self._spark, self._timeout_ms = spark, max(int(timeout_seconds * 1000), 1)
+        self._waiting = SnapshotTable(spark, f"{path}/waiting")
+        self._clock = SnapshotTable(spark, f"{path}/clock")
+
+    def advance(self, changes: DataFrame, fetched_ms: int, batch_id: int) -> DataFrame:
+        """Take a batch's changes and the time of its newest page, and return the new stalls."""
+        (now,) = self._before(self._clock, "ms bigint", batch_id).first() or (0,)
+        following = F.lit(max(now, fetched_ms)).cast("bigint").alias("ms")
+        self._clock.replace(self._spark.range(1, numPartitions=1).select(following), batch_id)
+
+        # As a struct, a key with a null in it equals itself.
+        key = F.struct(*EXTRACT).alias("key")
+        earlier = self._before(self._waiting, _WAITING_SCHEMA, batch_id).where("NOT stalled")
+        silent = earlier.select("*", key).join(changes.select(key), "key", "left_anti")
+        fresh = changes.where(_IS_OPEN).select(*EXTRACT, "page_count", "fetched_ms")
+        waiting = fresh.union(silent.select(*fresh.columns))
+        stalled = F.col("fetched_ms") < now - self._timeout_ms
+        stored = self._waiting.replace(waiting.withColumn("stalled", stalled), batch_id)
+        return stored.where("stalled").withColumn("alert", F.lit("STALLED"))
+
+    def _before(self, table: SnapshotTable, schema: str, batch_id: int) -> DataFrame:
+        """A table as a batch first found it, even if that batch is being repeated."""
+        versions = table.committed(before=batch_id)
+        if not versions:
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(versions[max(versions)])
 
 
 def _released_records(pages: DataFrame, releases: DataFrame) -> DataFrame:
@@ -164,21 +193,26 @@ def stream_extract_release(
     records = AppendLog(spark, f"{output}/released_records")
     alerts = AppendLog(spark, f"{output}/alerts")
     extracts = extract_table(spark, output)
+    stalls = _StallWatch(spark, f"{output}/stall_watch", timeout_seconds)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        span, released_now = Observation(), F.col("released_now")
+        seen, released_now = Observation(), F.col("released_now")
         first = F.min(F.when(released_now, F.col("first_page_id"))).alias("first")
         last = F.max(F.when(released_now, F.col("release_page_id"))).alias("last")
-        changes = stage(batch.observe(span, first, last))
+        newest = F.zeroifnull(F.max("fetched_ms")).alias("newest")
+        # Only an open extract can stall, so no other's time is worth storing.
+        since = F.when(F.expr(_IS_OPEN), F.col("fetched_ms"))
+        changes = stage(batch.observe(seen, first, last, newest).withColumn("fetched_ms", since))
+        stalled = stalls.advance(changes, seen.get["newest"], batch_id)
         pages = read_table(batch.sparkSession, source, "api_pages")
-        pages = pages.where(F.col("page_id").between(span.get["first"], span.get["last"]))
+        pages = pages.where(F.col("page_id").between(seen.get["first"], seen.get["last"]))
         writes = (
             (records.append, _released_records(pages, changes.where(released_now))),
-            (alerts.append, changes.select(*EXTRACT, "alert", "page_count").dropna()),
-            (extracts.merge, changes.drop(*_EVENT)),
+            (alerts.append, changes.select(*_ALERT).union(stalled.select(*_ALERT)).dropna()),
+            (extracts.merge, changes.drop(*_EVENT, "fetched_ms")),
         )
         side_by_side(spark, (partial(write, rows, batch_id) for write, rows in writes))
 
     landed = stream_table(session, source, "api_pages", files_per_batch)
-    drain_batches(track_extracts(landed, timeout_seconds), output, publish, "update")
+    drain_batches(track_extracts(landed), output, publish, "update")
     return extracts.read(_STANDING_SCHEMA).drop("page_count")
