op5_language_model_scores: leave token blocks in their files

Symptom: Scoring 0.51 GB of documents wrote and read 4063 MB of shuffle, 7.98 times the input.
Evidence: Fitting the weights and scoring each shuffled all stored blocks of tokens, 607 MB a time, only to pair them with 232 MB of counts.
Fix: Each block is stored as its own row group, and the task that gets its counts opens it there. On storage that Arrow cannot open, blocks are shuffled as before.
Effect: at 0.6 GB of input CPU 794 -> 728 s, shuffle 4.58 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.65 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 7838 -> 5941 s, shuffle 49.01 -> 35.31 GB, spill 0.00 -> 0.00 GB, read 38.17 -> 27.83 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 0.6 GB of input CPU 470 -> 380 s, shuffle 1.30 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.77 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -6,6 +6,9 @@ of its question. So a word that makes up a third of the corpus costs one entry p
 answers carry no keys, and no table of n-grams is ever gathered in one place. Where there are more
 blocks than one task should hear from, relays add up their questions first and pass the answers on.
 
+Blocks outweigh their answers, so they stay in their files: the task that receives a block's answers
+opens it there. Only on storage that Arrow cannot open are the blocks shuffled to their answers.
+
 N-grams are known by 64-bit hashes. Numbers travel packed in binary cells.
 """
 
@@ -16,12 +19,16 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from trialsync.llm.arrays import chain, from_blobs, offsets_of, run_offsets, to_blobs, to_lists
 from trialsync.llm.texts import Words, text_cuts, valid_text
 from trialsync.session import private_session
+from trialsync.storage.folder import Folder
+from trialsync.storage.task_files import locate
 from trialsync.storage.workspace import output_folder, stage
 
 _BEGIN, _END = np.uint64(1), np.uint64(2)
@@ -42,7 +49,12 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "2",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-_LARGE_ROWS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
+# Each block is a row group of its own, so that it can be read without the others.
+_LARGE_ROWS = {
+    "compression": "zstd",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.row.count.limit": "1",
+}
 
 
 @dataclass(frozen=True)
@@ -54,7 +66,11 @@ class Block:
 
     @classmethod
     def load(cls, row: pa.Table | pa.RecordBatch) -> "Block":
-        """The block stored in a single row."""
+        """The block that a single row holds, or points to by its ``file`` and ``row_group``."""
+        if "tokens" not in row.column_names:
+            files, path = locate(row["file"][0].as_py())
+            with pq.ParquetFile(path, filesystem=files) as file:
+                row = file.read_row_group(row["row_group"][0].as_py(), use_threads=False)
         words, tokens = from_blobs(row["words"], np.uint64), from_blobs(row["tokens"], np.int32)
         return cls(row["docs"][0].values, words[0].take(tokens[0]))
 
@@ -98,7 +114,13 @@ class CountedCorpus:
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
         blocks.write.options(**_LARGE_ROWS).parquet(folder)
         stored = spark.read.schema(blocks.schema).parquet(folder)
-        self.order, self._blocks = order, _numbered(stored)
+        uri = Folder(spark, folder).uri()
+        address = {
+            "file": F.concat(F.lit(f"{uri}/"), "_metadata.file_name"),
+            "row_group": F.col("_metadata.row_index"),
+        }
+        self.order, self._blocks = order, _numbered(stored.withColumns(address))
+        self._movable = self._blocks.select("block", *address) if _can_open(uri) else self._blocks
 
         sums = (F.sum(name) for name in ("n_tokens", "train_tokens", "train_docs"))
         sizes = [size or 0 for size in stored.agg(F.count("*"), *sums).first()]
@@ -129,11 +151,20 @@ class CountedCorpus:
             return compute(block, counts)
 
         blocks, answers = (
-            _dealt(rows, "block", self._n_blocks) for rows in (self._blocks, self._answers)
+            _dealt(rows, "block", self._n_blocks) for rows in (self._movable, self._answers)
         )
         return blocks.cogroup(answers).applyInArrow(apply, schema)
 
 
+def _can_open(uri: str) -> bool:
+    """Whether Arrow knows a folder's file system, and has what it needs to reach it."""
+    try:
+        files, path = locate(uri)
+        return files.get_file_info(path).type == FileType.Directory
+    except (OSError, ImportError, ValueError, pa.ArrowException):
+        return False
+
+
 def _numbered(blocks: DataFrame) -> DataFrame:
     """Close the gaps between the ids that Spark gave each task's blocks."""
     placed = blocks.selectExpr("*", "block >> 33 AS task", "block % (1L << 33) AS place")
