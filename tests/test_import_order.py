@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, dicts, tuples, written_table
 from tests.test_delivery import JOB_OPTIONS, cdms, import_row, study_list
 from trialsync.operators import dependencies
 from trialsync.operators.dependencies import plan_waves
+from trialsync.operators.running import GroupOrder
 from trialsync.plans.creation import rollout
 from trialsync.plans.creation.delivery import Delivery
 from trialsync.plans.creation.send_order import send_in_order
@@ -209,6 +210,36 @@ def test_an_expired_session_leaves_the_rest_of_the_rollout_pending(source, journ
     assert sorted(users) == ["user1", "user2"]
 
 
+def test_only_large_uploads_that_may_go_are_sampled_for_cuts(
+    source, journal, roll_out, configure, monkeypatch
+):
+    configure({GROUP_ROWS_SETTING: "8"})
+    source.add("csv_files", [study_list(1, "N")])
+    uploads = {1: "K" * 20, None: "K" * 20, 2: "KK", 3: "N" * 20, 4: "K" * 19 + "?"}
+    cells = [(upload, study) for upload, studies in uploads.items() for study in studies]
+    rows = [import_row(n, upload, study) for n, (upload, study) in enumerate(cells)]
+    rows += [rows[0], rows[40]]
+    source.add("import_rows", rows)
+    sampled, find_order = [], GroupOrder.of
+
+    def watching(frame, group, column):
+        order = find_order(frame, group, column)
+        if group == ["upload_id"]:
+            sampled.append(({row.upload_id for row in frame.collect()}, len(order.cuts)))
+        return order
+
+    monkeypatch.setattr(GroupOrder, "of", watching)
+    sent = dict.fromkeys(["1", None, "2"], "SENT")
+    held = {"N": "Created but not found", "3": "HELD"}
+    assert roll_out({"name=N": (200, "<html>")}) == sent | held
+    batches = [json.loads(body)["users"] for body in received(journal)[1:]]
+    rows.sort(key=lambda row: row["row_id"])
+    assert sorted([user["User Name"] for user in users] for users in batches) == sorted(
+        [row["user_name"] for row in rows if row["upload_id"] == upload] for upload in (1, None, 2)
+    )
+    assert sampled == [({1, None}, 2)]
+
+
 def test_each_row_gets_its_element_of_the_last_real_answer(spark, source, output):
     good, bad = {"responseStatus": "SUCCESS"}, {"errors": [{"type": "FIRST"}, {"type": "SECOND"}]}
     answers = [

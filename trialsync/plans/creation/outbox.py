@@ -26,6 +26,7 @@ from trialsync.operators.payloads import (
     template_text,
 )
 from trialsync.operators.rows import compute_once, latest
+from trialsync.operators.running import GroupOrder
 from trialsync.plans.creation.reconcile import mark_registered
 from trialsync.plans.creation.requests import request_body
 from trialsync.plans.templates.validate import file_order
@@ -88,10 +89,18 @@ class Outbox:
         return skipped.select("source_id", "item_no", _NAME, outcome.alias("outcome"))
 
     def add_import_rows(
-        self, rows: DataFrame, batch_size: int = rules.IMPORT_BATCH_SIZE, as_csv: bool = False
+        self,
+        rows: DataFrame,
+        batch_size: int = rules.IMPORT_BATCH_SIZE,
+        as_csv: bool = False,
+        order: GroupOrder | None = None,
     ) -> None:
-        """Record imports for the template rows that are in none yet, in batches per upload."""
-        self._imports.extend(partial(self._new_batches, rows, batch_size, as_csv), _SCHEMA)
+        """Record imports for the template rows that are in none yet, in batches per upload.
+
+        A caller that has the rows' :func:`file_order` may pass it in, which saves reading them.
+        """
+        order = order or file_order(rows)
+        self._imports.extend(partial(self._new_batches, rows, order, batch_size, as_csv), _SCHEMA)
 
     def add_payloads(self, payloads: DataFrame, as_csv: bool = False) -> None:
         """Record an import for each new JSON ``request``; a greater ``run_no`` is sent later."""
@@ -114,13 +123,13 @@ class Outbox:
         )
 
     def _new_batches(
-        self, rows: DataFrame, batch_size: int, as_csv: bool, recorded: DataFrame
+        self, rows: DataFrame, order: GroupOrder, batch_size: int, as_csv: bool, recorded: DataFrame
     ) -> DataFrame:
         taken = recorded.select(F.explode("row_ids").alias("row_id"))
         new = _yielding_to_newer(rows.join(taken, "row_id", "left_anti"), recorded)
         grant = _grant(*map(F.col, [*GRANTEE, "row_id", *_REPLACED]))
         batches = (
-            number_batches(new, file_order(rows), batch_size)
+            number_batches(new, order, batch_size)
             .groupBy(F.col("upload_id").alias("source_id"), "batch_no")
             .agg(
                 F.min("row_id").alias("item_no"),

@@ -11,6 +11,7 @@ from trialsync.functions.text import tidy
 from trialsync.operators.joins import lookup
 from trialsync.operators.parallel import side_by_side
 from trialsync.operators.payloads import payload_users, read_payloads
+from trialsync.operators.running import GroupOrder
 from trialsync.plans.creation.delivery import Delivery
 from trialsync.plans.creation.onboarding import study_onboarding
 from trialsync.plans.creation.outbox import ENDPOINTS
@@ -18,7 +19,8 @@ from trialsync.plans.creation.reconcile import waiting_requests
 from trialsync.plans.creation.requests import log_failures, read_request_bodies
 from trialsync.plans.creation.sending import Pace
 from trialsync.plans.persons.onboarding import person_onboarding
-from trialsync.plans.templates.validate import failing_uploads
+from trialsync.plans.templates.validate import failing_uploads, file_order
+from trialsync.session import group_rows_per_task
 from trialsync.sources.remote import Client, HttpClient
 from trialsync.sources.tables import read_table
 from trialsync.storage.folder import Folder
@@ -58,7 +60,8 @@ def roll_out(
 
     held = stage(imports.where("held").select(*_ITEM))
     free_rows, free_staff = (lookup(part, held, _ITEM, "left_anti") for part in (uploads, staff))
-    delivery.outbox.add_import_rows(free_rows, as_csv=imports_as_csv)
+    order = _upload_order(spark, source, imports)
+    delivery.outbox.add_import_rows(free_rows, as_csv=imports_as_csv, order=order)
     delivery.outbox.add_payloads(free_staff, as_csv=imports_as_csv)
     if session_lasted:
         delivery.send_imports(connect, pace, studies=studies)
@@ -121,6 +124,18 @@ def _with_holds(uploads: DataFrame, staff: DataFrame, studies: DataFrame) -> Dat
     )
 
 
+def _upload_order(spark: SparkSession, source: str, imports: DataFrame) -> GroupOrder:
+    """The order of the rows that may go, with cuts in the uploads too large for one task.
+
+    The sizes are known, so only those uploads are sampled. Without any, Spark skips the scan.
+    """
+    free = imports.where("kind = 'UPLOAD' AND NOT held")
+    large = stage(free.where(F.col("user_count") > group_rows_per_task(spark)).select("item"))
+    same_upload = F.col("upload_id").eqNullSafe(F.col("item").cast("bigint"))
+    rows = read_table(spark, source, "import_rows")
+    return file_order(rows.join(large, same_upload, "left_semi"))
+
+
 def _pending_items(delivery: Delivery) -> DataFrame:
     upload = F.col("source_id").cast("string")
     return (
