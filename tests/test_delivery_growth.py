@@ -56,6 +56,22 @@ def test_no_commit_broadcasts_the_log_of_answers(chained, plans_given_to, monkey
     assert tuples(chained.answers(), "source_id", "settled") == [(n, n < 4) for n in range(5)]
 
 
+def test_a_commit_opens_only_the_bands_of_its_waves(spark, source, output, plans_given_to):
+    rows = [import_row(n, n, "S", user_name="u") for n in range(14)]
+    nameless = [import_row(n, n, None, user_name=None) for n in range(20, 25)]
+    source.add("import_rows", [*rows, rows[3], *nameless])
+    job = Delivery(spark, output)
+    job.outbox.add_import_rows(read_table(spark, source.path, "import_rows"))
+    plans = plans_given_to(delivery, "map_calls", "formatted")
+    for _ in range(2):
+        assert job.send_imports(cdms(), pace(2, 4))
+    pruned = r"PartitionFilters: .*band\S+ >= (\d+)\), \(band\S+ <= (\d+)"
+    bands = [{"-".join(ends) for ends in re.findall(pruned, plan)} for plan in plans]
+    assert bands == [{"0-0"}, {"0-0"}, {"1-1"}, {"1-1"}, {"1-2"}, {"2-2"}]
+    sent = [answer.source_id for answer in job.answers().orderBy("call_id").collect()]
+    assert sorted(sent[:6]) == [0, *range(20, 25)] and sent[6:] == [*range(1, 14)]
+
+
 def test_waves_behind_an_unsettled_one_take_no_commits(spark, chained, output):
     assert chained.send_imports(cdms(title1=(503, "")), pace(2, 1))
     assert len(AppendLog(spark, f"{output}/calls").committed()) == 2

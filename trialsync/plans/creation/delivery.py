@@ -175,8 +175,9 @@ class Delivery:
     def _send(self, calls: DataFrame, connect: Callable[[], Client], pace: Pace) -> bool:
         lot = F.pmod(F.xxhash64("subject"), F.lit(_LOTS))
         calls = calls.drop("row_ids", "studies", "grants").withColumn("lot", lot)
-        # Sorted, so that each commit reads only the row groups of its own calls.
-        calls = stage(calls.sortWithinPartitions("wave", "lot"))
+        calls = calls.withColumn("band", _band(F.col("wave")))
+        # Each commit opens only the folders of its bands, and there the row groups of its calls.
+        calls = stage(calls.sortWithinPartitions("band", "wave", "lot"), ["band"])
         links = F.array_size("predecessors") if "predecessors" in calls.columns else F.lit(0)
         sizes = calls.groupBy("wave").agg(F.count("*"), F.zeroifnull(F.sum(links)))
         last_settled_wave = 0
@@ -186,7 +187,7 @@ class Delivery:
                 break
             version, seen = self._log.next_version(), Observation()
             lanes = (
-                self._with_awaited(calls.where(commit.share), commit)
+                self._with_awaited(calls.where(commit.share).drop("band"), commit)
                 .repartition(commit.n_tasks, "subject")
                 .sortWithinPartitions("wave", "position", "source_id", "item_no", *CALL[::-1])
             )
@@ -233,30 +234,40 @@ class Delivery:
         )
 
 
+def _band(wave: Column) -> Column:
+    """Wave 1, waves 2 to 10, 11 to 100 and so on: few folders, however long a chain is."""
+    return F.ceil(F.log10(wave))
+
+
+def _in_waves(first: int, last: int) -> Column:
+    in_bands = F.col("band").between(_band(F.lit(first)), _band(F.lit(last)))
+    return in_bands & F.col("wave").between(first, last)
+
+
 def _commits(sizes: Iterable[tuple[int, int, int]], pace: Pace) -> Iterator[_Commit]:
     """The commits in turn, from the number, the calls and the links of each wave.
 
     A wide wave takes one or more commits, with a task for each connection. The narrow waves of a
     long chain would each cost a Spark job, so consecutive ones go to one task with all connections.
     """
-    wave, limit = F.col("wave"), pace.calls_per_commit()
+    limit = pace.calls_per_commit()
     first_narrow, gathered, gathered_links = None, 0, 0
     for number, size, links in sizes:
         is_wide = size > min(SUBJECTS_AT_ONCE, limit)
         if gathered and (is_wide or gathered + size > limit):
-            yield _Commit(wave.between(first_narrow, number - 1), 1, first_narrow, gathered_links)
+            yield _Commit(_in_waves(first_narrow, number - 1), 1, first_narrow, gathered_links)
             gathered = gathered_links = 0
         if is_wide:
             parts = math.ceil(size / limit)
             lots = math.ceil(_LOTS / parts)
             for first in range(0, _LOTS, lots):
-                share = (wave == number) & F.col("lot").between(first, first + lots - 1)
+                share = _in_waves(number, number) & F.col("lot").between(first, first + lots - 1)
                 yield _Commit(share, pace.connections, number, math.ceil(links / parts))
         else:
             first_narrow, gathered = first_narrow if gathered else number, gathered + size
             gathered_links += links
     if gathered:
-        yield _Commit(wave >= first_narrow, 1, first_narrow, gathered_links)
+        yield _Commit(_in_waves(first_narrow, number), 1, first_narrow, gathered_links)
 
 
 def deliver_source(
